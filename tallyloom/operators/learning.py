@@ -1,0 +1,30 @@
+"""The supervised model that churn and outage scoring share."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.linear import dot
+
+
+def predict_probability(
+    training: DataFrame, rows: DataFrame, features: Sequence[str], label: str
+) -> DataFrame:
+    """Fit a logistic regression of the boolean `label` on `training`, and add its `score` to `rows`.
+
+    Features must be finite. Without examples of both classes nothing can be learned, and every row gets
+    the smoothed base rate.
+    """
+    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
+    if positives in (0, examples):
+        return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
+    values = [F.col(name).cast("double") for name in features]
+    vectors = training.select(
+        array_to_vector(F.array(*values)).alias("features"), F.col(label).cast("double").alias("label")
+    )
+    model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(vectors)
+    log_odds = model.intercept + dot(F.lit(model.coefficients.toArray().tolist()), values)
+    return rows.withColumn("score", 1 / (1 + F.exp(-log_odds)))
