@@ -4,7 +4,8 @@ Spark aggregates each model's moments, the small normal equations are solved on
 and the coefficients are joined back to the units.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,73 +17,67 @@ from tallyloom.operators.joins import attach
 from tallyloom.sources.reuse import checkpoint
 
 
-def _arm_moments(units: DataFrame, by: Sequence[str], covariates: Sequence[str], y: str) -> DataFrame:
-    """Each treatment arm beside its control, with the `means` and the `scatter` matrix of [covariates, y]."""
-    names = [*covariates, y]
-
-    def scatter(first: str, second: str) -> Column:
-        first, second = sorted((first, second))
-        return F.when(varies(first) & varies(second), F.covar_pop(first, second) * F.count("*")).otherwise(0.0)
-
-    arms = units.groupBy(*by, "arm").agg(
-        F.count("*").alias("n"),
-        F.array(*(F.avg(name).cast("double") for name in names)).alias("means"),
-        F.array(*(F.array(*(scatter(row, column) for column in names)) for row in names)).alias("scatter"),
-    )
-    return against_control(arms, by).withColumnRenamed("arm", "treatment")
-
-
-def _with_own_fit(units: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join each fit to the units of its treatment arm and of the control."""
-    arms = fits.withColumn("arm", F.explode(F.array(F.lit(CONTROL), "treatment")))
-    return attach(units, arms, [*by, "arm"])
-
-
 def regression_adjusted(units: DataFrame, y: str, covariates: Sequence[str], min_units: int = 5) -> DataFrame:
     """Each arm's effect in a least-squares fit of y on an intercept, the treatment and the covariates.
 
     `std_error` is robust to unequal variances (HC0). The results are null if an arm has under
     `min_units` units, y is constant or the regressors are linearly dependent.
     """
-    units = checkpoint(units)
-    xs, last = range(len(covariates)), len(covariates)
-
-    def within(row: int, column: int) -> Column:
-        return F.col("scatter_a")[row][column] + F.col("scatter_b")[row][column]
 
     def own(name: str) -> Column:
         return F.when(is_control(), F.col(f"{name}_a")).otherwise(F.col(f"{name}_b"))
 
-    gaps = [F.col("means_b")[index] - F.col("means_a")[index] for index in range(last + 1)]
-    matrix = [[within(row, column) for column in xs] for row in xs]
-    between = gaps[last] ** 2 * F.col("n_a") * F.col("n_b") / (F.col("n_a") + F.col("n_b"))
-    fits = _arm_moments(units, BY_EXPERIMENT, covariates, y).withColumns(
-        {
-            "slopes": solve(matrix, [within(row, last) for row in xs]),
-            "balance": solve(matrix, gaps[:last]),
-            "total": within(last, last) + between,
-        }
-    )
-    effect = gaps[last] - dot(F.col("slopes"), gaps[:last])
-    fits = fits.withColumn("effect", F.when(both_have(min_units) & (F.col("total") > 0), effect))
-
+    units = checkpoint(units)
+    *centred, outcome = (F.col(name) - own("means")[index] for index, name in enumerate([*covariates, y]))
+    residual = outcome - dot(F.col("slopes"), centred)
     # The effect is a weighted sum of the outcomes, so its variance sums (weight * residual)^2.
-    centred = [F.col(name) - own("means")[index] for index, name in enumerate([*covariates, y])]
-    residual = centred[last] - dot(F.col("slopes"), centred[:last])
-    weight = F.when(is_control(), -1).otherwise(1) / own("n") - dot(F.col("balance"), centred[:last])
-    fitted = F.col("effect").isNotNull()
-    pairs = _with_own_fit(units, fits.drop("scatter_a", "scatter_b"), BY_EXPERIMENT)
-    results = pairs.groupBy("experiment", "treatment", "n_a", "n_b", "effect").agg(
+    weight = F.when(is_control(), -1).otherwise(1) / own("n") - dot(F.col("balance"), centred)
+    fitted = both_have(min_units) & (F.col("total") > 0)
+    pairs = _with_own_fit(units, _common_slope_fits(units, y, covariates))
+    results = pairs.groupBy("experiment", "treatment", "n_a", "n_b", "total").agg(
+        F.when(fitted, F.max("effect")).alias("effect"),
         F.when(fitted, F.sqrt(F.sum((weight * residual) ** 2))).alias("std_error"),
-        F.when(fitted, 1 - F.sum(residual**2) / F.max("total")).alias("r_squared"),
+        F.when(fitted, 1 - F.sum(residual**2) / F.col("total")).alias("r_squared"),
     )
-    return results.withColumnRenamed("treatment", "arm")
+    return results.withColumnRenamed("treatment", "arm").drop("total")
+
+
+def _common_slope_fits(units: DataFrame, y: str, covariates: Sequence[str]) -> DataFrame:
+    """For each treatment: the `slopes` within the two arms, and the `effect` left between them.
+
+    `balance` solves the same equations for the gap between the arms' covariates, and `total` is the
+    sum of squares of y.
+    """
+    names, last = [*covariates, y], len(covariates)
+    varying = [varies(name) for name in names]
+
+    def scatter(row: int, column: int) -> Column:
+        products = F.covar_pop(names[row], names[column]) * F.count("*")
+        return F.when(varying[row] & varying[column], products).otherwise(0.0)
+
+    arms = units.groupBy(*BY_EXPERIMENT, "arm").agg(
+        F.count("*").alias("n"),
+        F.array(*(F.avg(name).cast("double") for name in names)).alias("means"),
+        F.array(*map(F.array, _symmetric(len(names), scatter))).alias("scatter"),
+    )
+    within = _symmetric(len(names), lambda i, j: F.col("scatter_a")[i][j] + F.col("scatter_b")[i][j])
+    matrix = [row[:last] for row in within[:last]]
+    *gaps, raw_effect = (F.col("means_b")[index] - F.col("means_a")[index] for index in range(len(names)))
+    between = raw_effect**2 * F.col("n_a") * F.col("n_b") / (F.col("n_a") + F.col("n_b"))
+    fits = against_control(arms, BY_EXPERIMENT).withColumns(
+        {
+            "slopes": solve(matrix, within[last][:last]),
+            "balance": solve(matrix, gaps),
+            "total": within[last][last] + between,
+        }
+    )
+    return fits.withColumn("effect", raw_effect - dot(F.col("slopes"), gaps)).drop("scatter_a", "scatter_b")
 
 
 def uplift_scores(
     units: DataFrame, y: str, features: Sequence[str], penalty: float = 10.0, salt: str = "uplift"
 ) -> DataFrame:
-    """How much each treatment is predicted to change y, for each unit of its arm and of the control.
+    """How much each `treatment` is predicted to change y, for each unit of its arm and of the control.
 
     A ridge regression per arm predicts y from features known before the experiment, which should be on
     similar scales; `uplift` is the treated prediction minus the control's. Units are split in two
@@ -90,28 +85,34 @@ def uplift_scores(
     among the units with high scores is an honest estimate of what targeting would gain. A prediction is
     null where the other half has no units in that arm.
     """
-    units = checkpoint(units.withColumn("half", F.pmod(F.xxhash64(F.lit(salt), "unit_id"), F.lit(2))))
-    xs, last = range(len(features)), len(features)
-
-    def slopes(side: str) -> Column:
-        scatter = F.col(f"scatter_{side}")
-        matrix = [[scatter[row][column] + penalty * (row == column) for column in xs] for row in xs]
-        return solve(matrix, [scatter[row][last] for row in xs])
-
-    def prediction(side: str) -> Column:
-        means = F.col(f"means_{side}")
-        centred = [F.col(name) - means[index] for index, name in enumerate(features)]
-        return means[last] + dot(F.col(f"slopes_{side}"), centred)
-
-    fits = _arm_moments(units, ["experiment", "half"], features, y).select(
-        *("experiment", "treatment", "means_a", "means_b"),
-        (1 - F.col("half")).alias("half"),
-        slopes("a").alias("slopes_a"),
-        slopes("b").alias("slopes_b"),
+    units = checkpoint(units.withColumn("half", F.pmod(F.xxhash64(F.lit(salt), "unit_id"), F.lit(2)).cast("int")))
+    terms = [F.lit(1.0), *(F.col(name).cast("double") for name in features)]
+    gram = _symmetric(len(terms), lambda i, j: F.sum(terms[i] * terms[j]))
+    for index in range(1, len(terms)):
+        gram[index][index] += penalty
+    halves = units.groupBy(*BY_EXPERIMENT, "arm", "half").agg(
+        F.count("*").alias("n"), solve(gram, [F.sum(term * F.col(y)) for term in terms]).alias("weights")
     )
-    return _with_own_fit(units, fits, ["experiment", "half"]).select(
+    arms = halves.groupBy(*BY_EXPERIMENT, "arm").agg(
+        F.sum("n").alias("n"),
+        F.array(*(F.max(F.when(F.col("half") != half, F.col("weights"))) for half in (0, 1))).alias("models"),
+    )
+    control, treated = (dot(F.get(f"models_{side}", F.col("half")), terms) for side in "ab")
+    return _with_own_fit(units, against_control(arms, BY_EXPERIMENT)).select(
         *("experiment", "treatment", "unit_id", "arm", y),
-        prediction("a").alias("if_control"),
-        prediction("b").alias("if_treated"),
-        (prediction("b") - prediction("a")).alias("uplift"),
+        control.alias("if_control"),
+        treated.alias("if_treated"),
+        (treated - control).alias("uplift"),
     )
+
+
+def _symmetric(size: int, cell: Callable[[int, int], Column]) -> list[list[Column]]:
+    upper = {place: cell(*place) for place in combinations_with_replacement(range(size), 2)}
+    return [[upper[min(row, column), max(row, column)] for column in range(size)] for row in range(size)]
+
+
+def _with_own_fit(units: DataFrame, fits: DataFrame) -> DataFrame:
+    """Join each treatment's fit to the units of its arm and of the control."""
+    fits = fits.withColumnRenamed("arm", "treatment")
+    arms = fits.withColumn("arm", F.explode(F.array(F.lit(CONTROL), "treatment")))
+    return attach(units, arms, [*BY_EXPERIMENT, "arm"])

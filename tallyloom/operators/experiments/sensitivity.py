@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import hash_bucket
 from tallyloom.operators.experiments.arms import BY_EXPERIMENT, is_control, variance
+from tallyloom.operators.experiments.significance import welch_test
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ranking import exact_quantiles
 from tallyloom.sources.reuse import checkpoint
@@ -23,20 +24,22 @@ def cuped(units: DataFrame, y: str, pre: str) -> DataFrame:
     return attach(units, fits, BY_EXPERIMENT).withColumn("adjusted", adjusted).drop("_centre")
 
 
-def linearize(units: DataFrame, y: str, x: str) -> DataFrame:
-    """Add `linearized`, y - `control_ratio` * x, whose mean moves with the ratio sum(y) / sum(x).
+def linearized_test(units: DataFrame, y: str, x: str) -> DataFrame:
+    """Welch's t-test of y - `control_ratio` * x, a unit metric whose mean moves with sum(y) / sum(x).
 
-    Both are null if the control's x sums to nothing.
+    If the control's x sums to nothing, the ratio, the effect and the test are null.
     """
     units = checkpoint(units)
     control = units.groupBy(*BY_EXPERIMENT).agg(
         F.sum(F.when(is_control(), F.col(y))).cast("double").alias("_y"),
         F.sum(F.when(is_control(), F.col(x))).cast("double").alias("_x"),
     )
-    # Dividing last keeps units with the control's own ratio at exactly 0.
-    linearized = F.try_divide(F.col(y) * F.col("_x") - F.col("_y") * F.col(x), "_x")
+    # Dividing last keeps units with the control's own ratio at exactly 0. Without a ratio they still count.
+    linearized = F.coalesce(F.try_divide(F.col(y) * F.col("_x") - F.col("_y") * F.col(x), "_x"), F.lit(0.0))
     added = {"control_ratio": F.try_divide("_y", "_x"), "linearized": linearized}
-    return attach(units, control, BY_EXPERIMENT).withColumns(added).drop("_y", "_x")
+    measured = attach(units, control, BY_EXPERIMENT).withColumns(added)
+    tests = welch_test(measured, ["linearized"], [*BY_EXPERIMENT, "control_ratio"]).drop("metric", "mean_a", "mean_b")
+    return tests.withColumn("effect", F.when(F.col("control_ratio").isNotNull(), F.col("effect")))
 
 
 def winsorize(units: DataFrame, metric: str, fraction: float = 0.99) -> DataFrame:

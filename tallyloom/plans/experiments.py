@@ -124,8 +124,7 @@ def ctr_delta_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linearized_ctr_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-tests of clicks less the views times the control's clicks per view."""
-    linearized = sensitivity.linearize(_measured(spark, data_dir, "views", "clicks"), "clicks", "views")
-    tests = welch_test(linearized, ["linearized"], by=["experiment", "control_ratio"])
+    tests = sensitivity.linearized_test(_measured(spark, data_dir, "views", "clicks"), "clicks", "views")
     return tests.select(*_COMPARISON, F.col("control_ratio").alias("control_ctr"), *WELCH_COLUMNS)
 
 

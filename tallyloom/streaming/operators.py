@@ -12,9 +12,11 @@ from tallyloom.operators.events import arrival_lag
 
 DELAY = 10 * MINUTE
 
-# Spark keeps watermarks in milliseconds and closes whatever ends at or before them. One more tick makes
-# that strictly before, for results that a row exactly on the line could still change.
-_TICK = timedelta(milliseconds=1)
+# Timestamps have microseconds, but Spark keeps watermarks in milliseconds and closes whatever ends at or
+# before them. That suits windows, which end on whole minutes. Sessions and waits end at any microsecond
+# and must close strictly after it, so they run on a clock on which a microsecond lasts two milliseconds,
+# with the watermark in between. Their progress reports show the watermark on that clock.
+_STRETCH = 2000
 
 
 def is_on_time(delay: timedelta = DELAY) -> Column:
@@ -28,13 +30,9 @@ def on_time_events(events: DataFrame, columns: Sequence[str], delay: timedelta =
     Lateness is judged by the row's own two times instead of by the watermark. The result therefore does
     not depend on batching, and a device whose clock runs ahead cannot push the watermark past others.
     """
-    return _once(events.where(is_on_time(delay)), "ts", columns, delay)
-
-
-def _once(events: DataFrame, time: str, columns: Sequence[str], delay: timedelta) -> DataFrame:
-    # With the time in the key, a copy that comes after its state expired is dropped as late.
-    narrow = events.select("event_id", time, *columns)
-    return narrow.withWatermark(time, interval_text(delay)).dropDuplicates(["event_id", time])
+    counted = events.where(is_on_time(delay)).select("event_id", "ts", *columns)
+    # With the time in the key, a copy that comes after its state has expired is dropped as late.
+    return counted.withWatermark("ts", interval_text(delay)).dropDuplicates(["event_id", "ts"])
 
 
 def windowed_metrics(
@@ -55,28 +53,33 @@ def windowed_metrics(
 
 def closed_sessions(events: DataFrame, gap: timedelta = SESSION_GAP, delay: timedelta = DELAY) -> DataFrame:
     """Each known user's visits among the on-time events, emitted once no further event can extend them."""
-    counted = events.where(is_on_time(delay) & F.col("user_id").isNotNull())
-    visits = _once(counted, "ts", ["user_id"], delay + _TICK).groupBy(
-        "user_id", F.session_window("ts", interval_text(gap))
+    counted = events.where(is_on_time(delay) & F.col("user_id").isNotNull()).select("event_id", "user_id", "ts")
+    counted = _with_fine_clock(counted, "ts", "_at", delay).dropDuplicates(["event_id", "_at"])
+    visits = counted.groupBy("user_id", F.session_window("_at", interval_text(gap * _STRETCH))).agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("events")
     )
-    visits = visits.agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("events"))
     return visits.drop("session_window")
 
 
 def unbilled_purchases(
     purchases: DataFrame, charges: DataFrame, within: timedelta = HOUR, delay: timedelta = DELAY
 ) -> DataFrame:
-    """The purchases that no charge of their `event_id` follows `within` their `received_at`.
+    """The distinct purchases that no charge of their `event_id` follows `within` their `received_at`.
 
     A purchase is emitted once both streams have moved more than `within` plus `delay` past it.
     """
-    others = purchases.drop("event_id", "received_at").columns
-    waiting = _once(purchases, "received_at", others, delay + _TICK)
-    paid = charges.dropna(subset="event_id").select(F.col("event_id").alias("paid_id"), "charged_at")
+    waiting = _with_fine_clock(purchases, "received_at", "_at", delay).dropDuplicates(["event_id", "_at"])
+    paid = charges.dropna(subset="event_id").select(F.col("event_id").alias("_paid_id"), "charged_at")
     settles = [
-        F.col("event_id") == F.col("paid_id"),
-        F.col("charged_at") >= F.col("received_at"),
-        F.col("charged_at") < F.col("received_at") + within,
+        F.col("event_id") == F.col("_paid_id"),
+        F.col("_paid_at") >= F.col("_at"),
+        F.col("_paid_at") < F.col("_at") + within * _STRETCH,
     ]
-    matched = waiting.join(paid.withWatermark("charged_at", interval_text(delay + _TICK)), settles, "left")
-    return matched.where(F.col("paid_id").isNull()).select(*purchases.columns)
+    matched = waiting.join(_with_fine_clock(paid, "charged_at", "_paid_at", delay), settles, "left")
+    return matched.where(F.col("_paid_id").isNull()).select(*purchases.columns)
+
+
+def _with_fine_clock(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
+    """Add `time` on the stretched clock as `name`, with a watermark that trails it by just over `delay`."""
+    stretched = stream.withColumn(name, F.timestamp_micros(F.unix_micros(time) * _STRETCH))
+    return stretched.withWatermark(name, interval_text(delay * _STRETCH + timedelta(milliseconds=1)))
