@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 _NEWTON_STEPS = 30
 
+# Beyond this many degrees of freedom a corrected normal tail is more exact than the beta function.
+_NEARLY_NORMAL = 1e6
+
 
 def _special(function: str, *arguments: Column | float) -> Column:
     owner, method = function.split(".")
@@ -40,7 +43,8 @@ def t_p_value(t: Column, df: Column) -> Column:
     # Near zero the tail's argument is too close to 1 to keep its digits, so the centre is used there.
     centre = _special("Beta.regularizedBeta", square / (df + square), 0.5, df / 2)
     tails = _special("Beta.regularizedBeta", df / (df + square), df / 2, 0.5)
-    return F.when(square < 1, 1 - centre).otherwise(tails)
+    normal = normal_p_value(F.sqrt((df - 0.5) * F.log1p(square / df)))
+    return F.when(df > _NEARLY_NORMAL, normal).when(square < 1, 1 - centre).otherwise(tails)
 
 
 def t_critical_value(alpha: float, df: Column) -> Column:

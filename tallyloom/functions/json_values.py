@@ -25,9 +25,9 @@ def parse_object(text: ColumnOrName) -> Column:
     text = as_column(text)
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = F.filter(F.array(sealed), lambda array: F.try_variant_get(array, "$[1]", "bigint") == seal)
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_object, F.try_variant_get(F.get(whole, 0), "$[0]", "variant"))
+    is_whole_object = (F.try_variant_get(sealed, "$[1]", "bigint") == seal) & text.rlike(r"\A\s*\{")
+    # Selecting by index, unlike a branch, lets Spark share one parse between the check and the value.
+    return F.get(F.array(F.try_variant_get(sealed, "$[0]", "variant")), F.when(is_whole_object, 0))
 
 
 def json_type(value: Column) -> Column:

@@ -44,3 +44,10 @@ def counts_toward(*names: str) -> Column:
     """Whether an event can change one of the measures. The others need not be shuffled."""
     types = {(_COUNTED_TYPE | {"revenue": "purchase"}).get(name) for name in names}
     return F.lit(True) if None in types else F.col("event_type").isin(sorted(types))
+
+
+def columns_read(*names: str) -> list[str]:
+    """Which of `event_type` and `value` the measures need."""
+    if "revenue" in names:
+        return ["event_type", "value"]
+    return [] if set(names) <= {"events", "dau"} else ["event_type"]

@@ -12,8 +12,8 @@ from tallyloom.operators.events import user_activity
 from tallyloom.plans.inputs import dated_events
 from tallyloom.plans.periods import MONITORING_START, REPORT_DAY
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.sinks import append_new, replace_partitions
 from tallyloom.sources.reuse import checkpoint
+from tallyloom.sources.sinks import append_new, replace_partitions
 from tallyloom.sources.tables import read_table
 
 _METRICS = ("events", "errors")
@@ -27,7 +27,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, start: Moment, end
     """
     start, end = day_of(start), day_of(end)
     by_os = checkpoint(_hourly_by_os(spark, input_dir, start, end))
-    scored = checkpoint(detectors.score(summed_series(by_os), detectors.iqr_band(), tolerance=0.0))
+    scored = checkpoint(detectors.score(summed_series(by_os), detectors.iqr_detector(), tolerance=0.0))
     replace_partitions(scored.withColumn("day", F.to_date("bucket")), f"{output_dir}/scores", "day")
 
     sent = read_table(spark, input_dir, "sent_alerts")

@@ -3,19 +3,40 @@
 These take `finite_points`. The two recurrences run as numpy over one series at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyloom.functions.times import DAY, Moment, utc
-from tallyloom.operators.anomalies.detectors import TOLERANCE, band, score
+from tallyloom.operators.anomalies.detectors import TOLERANCE, Band
 from tallyloom.operators.anomalies.series import POINT, SERIES
+from tallyloom.sources.schemas import as_struct
 
-_POINT_SCHEMA = "metric string, segment string, bucket timestamp"
+
+def _per_series(points: DataFrame, compute: Callable[[np.ndarray], pd.DataFrame], added: str) -> DataFrame:
+    """Hand each series' values to `compute` in time order, and return the points it gives `added` columns.
+
+    The index of its result tells which points they are. Keys and times stay in Arrow, which spares the
+    conversions that would otherwise cost more than the computation.
+    """
+    fields = to_arrow_schema(as_struct(added))
+
+    def apply(series: pa.Table) -> pa.Table:
+        series = series.sort_by("bucket")
+        result = compute(series["value"].to_numpy())
+        series = series.take(result.index.to_numpy(np.int64))
+        for field in fields:
+            series = series.append_column(field, pa.array(result[field.name], field.type))
+        return series
+
+    schema = f"metric string, segment string, bucket timestamp, value double, {added}"
+    return points.select(*POINT, "value").groupBy(*SERIES).applyInArrow(apply, schema)
 
 
 def ewma_scores(points: DataFrame, weight: float = 0.1, k: float = 3.0, warm_up: int = 24) -> DataFrame:
@@ -24,18 +45,14 @@ def ewma_scores(points: DataFrame, weight: float = 0.1, k: float = 3.0, warm_up:
     Gaps are ignored. The first `warm_up` points of a series get no band.
     """
 
-    def smooth(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("bucket", ignore_index=True)
-        mean = series["value"].ewm(alpha=weight, adjust=False).mean().shift()
-        surprise = (1 - weight) * (series["value"] - mean).fillna(0.0) ** 2
+    def smooth(values: np.ndarray) -> pd.DataFrame:
+        mean = pd.Series(values).ewm(alpha=weight, adjust=False).mean().shift()
+        surprise = (1 - weight) * (values - mean).fillna(0.0) ** 2
         variance = surprise.ewm(alpha=weight, adjust=False).mean().shift()
-        return series.assign(mean=mean.iloc[warm_up:], variance=variance)
+        return pd.DataFrame({"mean": mean.where(mean.index >= warm_up), "variance": variance})
 
-    smoothed = points.select(*POINT, "value").groupBy(*SERIES).applyInPandas(
-        smooth, f"{_POINT_SCHEMA}, value double, mean double, variance double"
-    )
-    mean, reach = F.col("mean"), k * F.sqrt("variance")
-    return score(smoothed, band(mean, mean - reach, mean + reach)).drop("mean", "variance")
+    smoothed = _per_series(points, smooth, "mean double, variance double")
+    return smoothed.withColumns(Band.around(F.col("mean"), k * F.sqrt("variance")).scores()).drop("mean", "variance")
 
 
 def change_points(points: DataFrame, min_size: int = 48, min_gain: float = 0.2) -> DataFrame:
@@ -46,15 +63,11 @@ def change_points(points: DataFrame, min_size: int = 48, min_gain: float = 0.2)
     a cut and `depth` its nesting, from 1.
     """
 
-    def find(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("bucket", ignore_index=True)
-        found = _cuts(series["value"].to_numpy(), min_size, min_gain)
-        cuts = pd.DataFrame(found, columns=["position", "depth", "mean_before", "mean_after"])
-        return series[list(POINT)].join(cuts.set_index("position"), how="inner")
+    def find(values: np.ndarray) -> pd.DataFrame:
+        columns = ["position", "depth", "mean_before", "mean_after"]
+        return pd.DataFrame(_cuts(values, min_size, min_gain), columns=columns).set_index("position")
 
-    return points.select(*POINT, "value").groupBy(*SERIES).applyInPandas(
-        find, f"{_POINT_SCHEMA}, depth int, mean_before double, mean_after double"
-    )
+    return _per_series(points, find, "depth int, mean_before double, mean_after double").drop("value")
 
 
 def _cuts(values: np.ndarray, min_size: int, min_gain: float) -> Iterator[tuple[int, int, float, float]]:
@@ -167,7 +180,5 @@ def forecast_scores(
     miss = F.abs(known - F.col("day_level") * F.col("hourly")) / shape
     rows = rows.withColumns({"level": level, "reach": F.percentile(miss, coverage).over(series)})
 
-    expected, reach = F.col("level") * shape, F.col("reach") * shape
-    later = rows.where(F.col("bucket") >= utc(cutoff))
-    scored = score(later, band(expected, expected - reach, expected + reach), tolerance=0.0)
-    return scored.select(*POINT, "value", "expected", "lower", "upper", "is_anomaly")
+    scores = Band.around(F.col("level") * shape, F.col("reach") * shape).scores(tolerance=0.0)
+    return rows.where(F.col("bucket") >= utc(cutoff)).withColumns(scores).select(*POINT, "value", *scores)

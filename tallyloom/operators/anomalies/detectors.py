@@ -1,12 +1,12 @@
 """Detectors that judge each point of a gap-free series by the points before it.
 
-A detector is a band: a struct of `expected`, `lower` and `upper` that is null until the history it
-needs is complete. History leaves out the point itself and includes earlier anomalies, so later points
-never change a score.
+History leaves out the point itself and includes earlier anomalies, so later points never change a score.
+A band is null until the history it needs is complete.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -18,76 +18,101 @@ from tallyloom.operators.anomalies.series import in_series
 TOLERANCE = 1e-9
 
 
-def band(expected: Column, lower: Column, upper: Column) -> Column:
-    """The three columns of a band as one struct."""
-    return F.struct(expected.alias("expected"), lower.alias("lower"), upper.alias("upper"))
+class Band(NamedTuple):
+    """The value expected of a point, and the range in which it is normal."""
 
+    expected: Column
+    lower: Column
+    upper: Column
 
-def is_outside(lower: Column, upper: Column, tolerance: float = TOLERANCE) -> Column:
-    """Whether `value` lies outside the bounds; null if it or they are null."""
-    return (F.col("value") < lower - tolerance) | (F.col("value") > upper + tolerance)
+    @classmethod
+    def around(cls, expected: Column, reach: Column) -> "Band":
+        """The band that reaches equally far to both sides."""
+        return cls(expected, expected - reach, expected + reach)
 
+    def excludes_value(self, tolerance: float = TOLERANCE) -> Column:
+        """Whether `value` lies outside the band; null if either is null."""
+        return (F.col("value") < self.lower - tolerance) | (F.col("value") > self.upper + tolerance)
 
-def score(series: DataFrame, detector: Column, tolerance: float = TOLERANCE) -> DataFrame:
+    def scores(self, tolerance: float = TOLERANCE) -> dict[str, Column]:
+        """The columns of a scored series: `expected`, `lower`, `upper` and `is_anomaly`."""
+        return self._asdict() | {"is_anomaly": self.excludes_value(tolerance)}
+
+
+class Detector(NamedTuple):
+    """A window expression that summarizes a point's history, and the band that follows from the summary.
+
+    They are two steps because Spark evaluates a window expression anew for each place it appears in.
+    """
+
+    history: Column
+    band: Callable[[Column], Band]
+
+
+def score(series: DataFrame, detector: Detector, tolerance: float = TOLERANCE) -> DataFrame:
     """Add a detector's `expected`, `lower` and `upper`, and `is_anomaly`."""
-    banded = series.withColumn("_band", detector).select(*series.columns, "_band.*")
-    return banded.withColumn("is_anomaly", is_outside(F.col("lower"), F.col("upper"), tolerance))
+    band = detector.band(F.col("_history"))
+    return series.withColumn("_history", detector.history).withColumns(band.scores(tolerance)).drop("_history")
+
+
+def vote(series: DataFrame, detectors: Mapping[str, Detector], at_least: int = 2) -> DataFrame:
+    """The points that `at_least` detectors flag, with a flag per detector and the number of `votes`."""
+    histories = {name: detector.history for name, detector in detectors.items()}
+    flags = {name: detector.band(F.col(name)).excludes_value() for name, detector in detectors.items()}
+    votes = sum(F.when(F.col(name), 1).otherwise(0) for name in detectors)
+    return series.withColumns(histories).withColumns(flags).withColumn("votes", votes).where(F.col("votes") >= at_least)
 
 
-def period_band(offset: timedelta = DAY, share: float = 0.5, every: timedelta = HOUR) -> Column:
+def period_detector(offset: timedelta = DAY, share: float = 0.5, every: timedelta = HOUR) -> Detector:
     """The value one `offset` earlier, give or take `share` of its size."""
     if offset % every:
         raise ValueError(f"the offset {offset} is not a whole number of buckets of {every}")
     earlier = F.lag("value", offset // every).over(in_series())
-    return band(earlier, earlier - share * F.abs(earlier), earlier + share * F.abs(earlier))
+    return Detector(earlier, lambda value: Band.around(value, share * F.abs(value)))
 
 
-def trailing_moments(n: int, order: WindowSpec) -> tuple[Column, Column]:
-    """The mean and sample standard deviation of the previous `n` values; the mean is null if any is."""
-    history = order.rowsBetween(-n, -1)
-    deviation = F.stddev_samp("value").over(history)
-    # Summing equal values can round, and a flat history must expect exactly its value.
-    mean = F.when(deviation == 0, F.lag("value").over(order)).otherwise(F.avg("value").over(history))
-    return F.when(F.count("value").over(history) == n, mean), deviation
+def sigma_detector(n: int = 24, k: float = 3.0) -> Detector:
+    """The mean of the previous `n` points, give or take `k` sample standard deviations."""
+    return _moment_detector(in_series(), n, k)
 
 
-def sigma_band(n: int = 24, k: float = 3.0) -> Column:
-    """The mean of the previous `n` points, give or take `k` sample standard deviations."""
-    mean, deviation = trailing_moments(n, in_series())
-    return band(mean, mean - k * deviation, mean + k * deviation)
+def seasonal_detector(season: timedelta = DAY, n: int = 7, k: float = 3.0) -> Detector:
+    """Like `sigma_detector`, over the same time slot of the previous `n` seasons."""
+    return _moment_detector(in_series(F.pmod(F.unix_micros("bucket"), F.lit(micros(season)))), n, k)
 
 
-def seasonal_band(season: timedelta = DAY, n: int = 7, k: float = 3.0) -> Column:
-    """Like `sigma_band`, over the same time slot of the previous `n` seasons."""
-    slot = F.pmod(F.unix_micros("bucket"), F.lit(micros(season)))
-    mean, deviation = trailing_moments(n, in_series(slot))
-    return band(mean, mean - k * deviation, mean + k * deviation)
+def _moment_detector(order: WindowSpec, n: int, k: float) -> Detector:
+    def band(past: Column) -> Band:
+        # Summing equal values can round, and a flat history must expect exactly its value.
+        mean = F.when(past["deviation"] == 0, past["last"]).otherwise(past["sum"] / n)
+        return Band.around(F.when(past["count"] == n, mean), k * past["deviation"])
 
+    frame = order.rowsBetween(-n, -1)
+    moments = F.struct(
+        F.count("value").over(frame).alias("count"),
+        F.sum("value").over(frame).alias("sum"),
+        F.stddev_samp("value").over(frame).alias("deviation"),
+        F.lag("value").over(order).alias("last"),
+    )
+    return Detector(moments, band)
 
-def iqr_band(n: int = 24, k: float = 1.5) -> Column:
+
+def iqr_detector(n: int = 24, k: float = 1.5) -> Detector:
     """The quartiles of the previous `n` points, moved out by `k` times their distance.
 
-    It expects their median. Unlike with `sigma_band`, one spike does not hide the next.
+    It expects their median. Unlike with `sigma_detector`, one spike does not hide the next.
     """
-    history = F.sort_array(F.collect_list("value").over(in_series().rowsBetween(-n, -1)))
 
-    def fences(ordered: Column) -> Column:
+    def band(ordered: Column) -> Band:
         def quantile(fraction: float) -> Column:
             index, weight = divmod((n - 1) * fraction, 1)
-            below, above = ordered[int(index)], ordered[min(int(index) + 1, n - 1)]
-            return below + (above - below) * weight
+            below, above = F.get(ordered, int(index)), F.get(ordered, min(int(index) + 1, n - 1))
+            return F.when(F.size(ordered) == n, below + (above - below) * weight)
 
         low, high = quantile(0.25), quantile(0.75)
-        reach = k * (high - low)
-        return F.when(F.size(ordered) == n, band(quantile(0.5), low - reach, high + reach))
+        return Band(quantile(0.5), low - k * (high - low), high + k * (high - low))
 
-    # Passing the history through a one-element array sorts it once instead of once per use.
-    return F.transform(F.array(history), fences)[0]
-
-
-def vote(series: DataFrame, detectors: Mapping[str, Column], at_least: int = 2) -> DataFrame:
-    """The points that `at_least` detectors flag, with a flag per detector and the number of `votes`."""
-    flags = {name: is_outside(F.col(name)["lower"], F.col(name)["upper"]) for name in detectors}
-    votes = sum(F.when(F.col(name), 1).otherwise(0) for name in detectors)
-    flagged = series.withColumns(dict(detectors)).withColumns(flags)
-    return flagged.withColumn("votes", votes).where(F.col("votes") >= at_least)
+    history = F.sort_array(F.collect_list("value").over(in_series().rowsBetween(-n, -1)))
+    # Inside a one-element array the history is sorted once, even if a filter takes over the expression.
+    quartiles = F.transform(F.array(history), lambda ordered: F.array(*band(ordered)))[0]
+    return Detector(quartiles, lambda found: Band(found[0], found[1], found[2]))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, Moment, ceil_time, utc
-from tallyloom.operators.anomalies.detectors import is_outside, trailing_moments
+from tallyloom.operators.anomalies.detectors import sigma_detector
 from tallyloom.operators.anomalies.series import POINT, SERIES, in_series
 from tallyloom.operators.etl.merging import union_all
 from tallyloom.operators.learning import predict_probability
@@ -34,17 +34,14 @@ def threshold_backtest(labelled: DataFrame, lengths: Sequence[int], widths: Sequ
 
     `labelled` is a gap-free series with `is_outage`. All settings are replayed in one pass.
     """
-    moments = {}
-    for n in lengths:
-        moments[f"mean_{n}"], moments[f"deviation_{n}"] = trailing_moments(n, in_series())
+    histories = {f"past_{n}": sigma_detector(n).history for n in lengths}
 
     def setting(n: int, k: int) -> Column:
-        mean, reach = F.col(f"mean_{n}"), k * F.col(f"deviation_{n}")
-        flag = is_outside(mean - reach, mean + reach)
+        flag = sigma_detector(n, k).band(F.col(f"past_{n}")).excludes_value()
         return F.struct(F.lit(n).alias("n"), F.lit(k).alias("k"), flag.alias("flagged"))
 
     settings = F.array(*(setting(n, k) for n in lengths for k in widths))
-    replayed = labelled.withColumns(moments).select("metric", "is_outage", F.inline(settings))
+    replayed = labelled.withColumns(histories).select("metric", "is_outage", F.inline(settings))
     flagged, outage, hits = F.col("flagged"), F.col("is_outage"), F.col("hits")
     counts = replayed.groupBy("metric", "n", "k").agg(
         F.count(flagged).alias("scored"),

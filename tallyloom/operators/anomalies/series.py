@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, Moment, ceil_time, floor_time, utc
 from tallyloom.functions.values import finite
+from tallyloom.sources.reuse import spread
 
 SERIES = ("metric", "segment")
 POINT = (*SERIES, "bucket")
@@ -20,8 +21,8 @@ def in_series(*also_by: Column | str) -> WindowSpec:
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
-    """One row per reported bucket of each series. Values that are not finite become null."""
-    return points.groupBy(*POINT).agg(F.max(finite("value")).alias("value"))
+    """One row per reported bucket of each series, partitioned by series. Values that are not finite become null."""
+    return spread(points.groupBy(*POINT).agg(F.max(finite("value")).alias("value")), *SERIES)
 
 
 def finite_points(points: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.json_values import json_field, parse_object
 from tallyloom.functions.values import tidy_label
-from tallyloom.sources.reuse import checkpoint
+from tallyloom.operators.joins import attach
 
 
 def normalize(
@@ -61,9 +61,7 @@ def validate(
     passes, looked_up = dict(rules), rows
     for number, (name, allowed) in enumerate((foreign_keys or {}).items()):
         found = f"_found_{number}"
-        # Spark splits the hot keys of a join only if neither side comes straight from an aggregation.
-        keys = checkpoint(allowed.distinct()).withColumn(found, F.lit(True))
-        looked_up = looked_up.join(keys, allowed.columns, "left")
+        looked_up = attach(looked_up, allowed.distinct().withColumn(found, F.lit(True)), allowed.columns, "left")
         passes[name] = F.col(found)
     failures = [F.when(passes[name], None).otherwise(name) for name in sorted(passes)]
     failed_rules = F.array_compact(F.array(*failures).cast("array<string>"))

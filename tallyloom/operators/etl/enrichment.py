@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.values import UNKNOWN
+from tallyloom.operators.joins import lookup
 
 
 class RepeatedKeyError(ValueError):
@@ -26,16 +27,18 @@ def enrich(
 ) -> DataFrame:
     """Add the dimension's columns to every fact, without losing or multiplying any.
 
-    Unmatched facts get nulls, and the optional column `matched` tells them apart. Spark broadcasts the
-    dimension if it measures small, and otherwise splits the hot keys of the shuffled join.
+    Unmatched facts get nulls, and the optional column `matched` tells them apart. A dimension that
+    repeats a key raises `RepeatedKeyError`.
     """
     dimension = require_unique(dimension, on)
     if matched is None:
-        return facts.join(dimension, list(on), "left")
-    joined = facts.join(dimension.withColumn(matched, F.lit(True)), list(on), "left")
-    return joined.fillna({matched: False})
+        return lookup(facts, dimension, on)
+    return lookup(facts, dimension.withColumn(matched, F.lit(True)), on).fillna({matched: False})
 
 
 def with_user_labels(rows: DataFrame, users: DataFrame, *labels: str) -> DataFrame:
-    """Add text attributes from `users`, one row per `user_id`; 'unknown' if null or unmatched."""
+    """Add text attributes from `users`, one row per `user_id`; 'unknown' if null or unmatched.
+
+    `rows` must already be aggregated per user and period, so that no user is a hot key of the join.
+    """
     return rows.join(users.select("user_id", *labels), "user_id", "left").fillna(UNKNOWN, labels)

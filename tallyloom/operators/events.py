@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import json_field, parse_object
-from tallyloom.functions.measures import measures
+from tallyloom.functions.measures import columns_read, measures
 from tallyloom.functions.values import ColumnOrName, tidy_label
 
 
@@ -31,14 +30,7 @@ def user_activity(events: DataFrame, by: Sequence[ColumnOrName], names: Sequence
     one row per period instead of all their events.
     """
     keys = events.select("user_id", *by).columns
-    inputs = ["event_type"] * (set(names) != {"events"}) + ["value"] * ("revenue" in names)
-    return distinct_events(events, "user_id", *by, *inputs).groupBy(*keys).agg(*measures(*names))
-
-
-def with_post_id(events: DataFrame) -> DataFrame:
-    """Add the integer `post_id` of each event's properties; null if it has none."""
-    parsed = events.withColumn("_props", parse_object("props"))
-    return parsed.withColumn("post_id", json_field("_props", "$.post_id", "bigint")).drop("_props")
+    return distinct_events(events, "user_id", *by, *columns_read(*names)).groupBy(*keys).agg(*measures(*names))
 
 
 def arrival_lag() -> Column:

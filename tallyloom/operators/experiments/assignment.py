@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.distributions import chi_square_p_value
 from tallyloom.functions.hashing import BUCKETS, hash_bucket
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import lookup
 
 CONTROL = "a"
 MAX_EXPERIMENTS = 10_000
@@ -86,7 +86,7 @@ def exposure_audit(exposures: DataFrame, experiments: DataFrame, users: DataFram
     experiment itself is not `listed`.
     """
     plan = experiments.select("experiment", "starts_at", "ends_at", F.col("arms.arm").alias("listed_arms"))
-    rows = attach(exposures.distinct(), plan, ["experiment"], "left")
+    rows = lookup(exposures.distinct(), plan, ["experiment"])
     outside = (F.col("exposed_at") < F.col("starts_at")) | (F.col("exposed_at") >= F.col("ends_at"))
     per_user = rows.groupBy("experiment", F.col("starts_at").isNotNull().alias("listed"), "user_id").agg(
         F.count("*").alias("rows"),

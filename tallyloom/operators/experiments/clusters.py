@@ -1,12 +1,17 @@
 """Groups of connected users, for experiments in which users affect each other."""
 
-from itertools import count
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import attach, lookup
 from tallyloom.sources.reuse import checkpoint
 
+LINKS_PER_CHUNK = 1_000_000
+
 
 def mutual_links(messages: DataFrame) -> DataFrame:
     """The pairs `low` < `high` of users who have each written to the other."""
@@ -18,39 +23,71 @@ def mutual_links(messages: DataFrame) -> DataFrame:
     return pairs.where("mutual").drop("mutual")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with a `root` that exactly the nodes connected to it share.
+def user_clusters(links: DataFrame, users: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
+    """Each linked or listed user with `cluster_id`, the cluster's smallest user, and `cluster_size`."""
+    members = connected_components(links, chunk_size).withColumnRenamed("node", "user_id")
+    clusters = members.groupBy("root").agg(F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    linked = attach(members, clusters, ["root"]).drop("root")
+    alone = users.select("user_id").join(members, "user_id", "left_anti")
+    return linked.unionByName(alone.withColumns({"cluster_id": F.col("user_id"), "cluster_size": F.lit(1)}))
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each step every node joins the
-    neighbour, or itself, with the lowest hash, and links inside the merged nodes vanish. The graph
-    shrinks by a constant factor in expectation, so long chains take a logarithmic number of steps, and
-    no node's neighbours are ever gathered in one place.
+
+def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) -> DataFrame:
+    """Each `node` of the links `low`-`high`, with a `root` that exactly the nodes connected to it share.
+
+    This is randomized contraction (Bögeholz, Brand and Todor, 2020). In each step every node is merged
+    into the node with the lowest hash that it can reach within one chunk of links, and links inside a
+    merged node vanish. The graph shrinks by a constant factor in expectation, so long chains take a
+    logarithmic number of steps. A task holds one chunk at a time, however many links a node has.
     """
-    merges = []
-    links = checkpoint(links)
-    for step in count():
-        ends = F.array("low", "high")
-        rank = F.xxhash64(F.lit(step), "low") < F.xxhash64(F.lit(step), "high")
-        offers = links.select(F.explode(ends).alias("node"), F.when(rank, F.col("low")).otherwise(F.col("high")).alias("root"))
-        merge = checkpoint(offers.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(step), "root")).alias("root")))
-        merges.append(merge)
-        for end in ("low", "high"):
-            links = links.join(merge.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
-        links = links.where(F.col("low") != F.col("high"))
-        links = checkpoint(links.select(F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")).distinct())
-        if links.isEmpty():
-            break
+    merges, links = [], checkpoint(links)
+    while not merges or not links.isEmpty():
+        merges.append(checkpoint(_merge_step(links, len(merges), chunk_size)))
+        links = checkpoint(_contracted(links, merges[-1]))
     roots = merges.pop()
     for merge in reversed(merges):
         later = roots.select(F.col("node").alias("root"), F.col("root").alias("final"))
-        roots = merge.join(later, "root", "left").select("node", F.coalesce("final", "root").alias("root"))
+        roots = checkpoint(lookup(merge, later, ["root"]).select("node", F.coalesce("final", "root").alias("root")))
     return roots
 
 
-def user_clusters(links: DataFrame, users: DataFrame) -> DataFrame:
-    """Each linked or listed user with `cluster_id`, the cluster's smallest user, and `cluster_size`."""
-    members = checkpoint(connected_components(links).withColumnRenamed("node", "user_id"))
-    clusters = members.groupBy("root").agg(F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    linked = members.join(checkpoint(clusters), "root").drop("root")
-    alone = users.select("user_id").join(members, "user_id", "left_anti")
-    return linked.unionByName(alone.withColumns({"cluster_id": F.col("user_id"), "cluster_size": F.lit(1)}))
+def _merge_step(links: DataFrame, seed: int, chunk_size: int) -> DataFrame:
+    def offer_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_size:
+                yield _chunk_roots(pd.concat(chunk))
+                chunk = []
+        if chunk:
+            yield _chunk_roots(pd.concat(chunk))
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), F.col(node).cast("bigint"))
+
+    ranked = links.select("low", "high", rank("low").alias("low_rank"), rank("high").alias("high_rank"))
+    offers = ranked.mapInPandas(offer_roots, "node bigint, root bigint")
+    return offers.groupBy("node").agg(F.min_by("root", rank("root")).alias("root"))
+
+
+def _chunk_roots(links: pd.DataFrame) -> pd.DataFrame:
+    """Each node with the lowest-ranked node that these links connect it to. No two nodes share a rank."""
+    ranks = links[["low_rank", "high_rank"]].to_numpy().ravel()
+    _, firsts, ends = np.unique(ranks, return_index=True, return_inverse=True)
+    nodes, parent = links[["low", "high"]].to_numpy().ravel()[firsts], np.arange(len(firsts))
+    pairs = ends.reshape(-1, 2)
+    while len(pairs):
+        np.minimum.at(parent, pairs.max(axis=1), pairs.min(axis=1))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        pairs = parent[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    return pd.DataFrame({"node": nodes, "root": nodes[parent]})
+
+
+def _contracted(links: DataFrame, merge: DataFrame) -> DataFrame:
+    """The distinct links between the roots of the given links' ends."""
+    for end in ("low", "high"):
+        links = lookup(links, merge.toDF(end, f"{end}_root"), [end])
+    roots = F.col("low_root"), F.col("high_root")
+    return links.where(roots[0] != roots[1]).select(F.least(*roots), F.greatest(*roots)).toDF("low", "high").distinct()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import lookup
 
 UNIT = ("experiment", "unit_id", "arm")
 DAYS_BEFORE = 14
@@ -42,7 +42,8 @@ def unit_days(units: DataFrame, experiments: DataFrame, daily: DataFrame, days_b
         F.col("day") >= F.date_sub("first_day", days_before),
         F.col("day") < F.col("end_day"),
     ]
-    return attach(units.select(*UNIT), periods, ["experiment"]).join(daily, matches, "left").drop("user_id")
+    listed = lookup(units.select(*UNIT), periods, ["experiment"], "inner")
+    return listed.join(daily, matches, "left").drop("user_id")
 
 
 def unit_metrics(

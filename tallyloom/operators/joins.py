@@ -1,30 +1,47 @@
-"""Joins of many rows to a summary of their group."""
+"""Looking rows up in a table that has one row per key, however skewed the rows' keys are."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.sources.reuse import checkpoint
+from tallyloom.sources.reuse import checkpoint, task_count
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
-def attach(
-    rows: DataFrame,
-    summary: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join each row to the narrow summary of its group. A null key is a group like any other.
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each row to the table's row for its key, as an inner, left or left semi join.
 
-    Groups such as days or experiments are few and huge, so shuffling the rows by them would leave most
-    executors idle. The summary is counted and broadcast if it is small; if it is not, there are enough
-    groups for a shuffled join to spread well.
+    The table is measured, and broadcast if it is small. Otherwise the rows' frequent keys are found
+    first; each one's rows are spread over all tasks, and only those keys' table rows are repeated. Both
+    inputs can be read twice, so they should be scans or checkpoints.
     """
-    summary = checkpoint(summary.withColumnsRenamed({key: f"_group_{key}" for key in keys}))
-    if summary.count() <= max_broadcast_rows:
-        summary = F.broadcast(summary)
-    same_group = [F.col(key).eqNullSafe(F.col(f"_group_{key}")) for key in keys]
-    return rows.join(summary, same_group, how).drop(*(f"_group_{key}" for key in keys))
+    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    tasks = task_count(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    is_hot = key_hash.isin(_frequent_values(rows, key_hash, share=0.25 / tasks))
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join each row to the summary of its group, which is computed only once.
+
+    Groups such as days or experiments are few and huge, so a window or a plain shuffled join by them
+    would leave the work to a few tasks.
+    """
+    return lookup(rows, checkpoint(summary), keys, how)
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """A generous measure of a table: its rows as text, plus a word for each field."""
+    row_size = F.octet_length(F.struct(*table.columns).cast("string")) + 8 * len(table.columns)
+    return table.agg(F.sum(row_size)).first()[0] or 0
+
+
+def _frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
+    """At most 10,000 values, among them all that make up `share` of the rows. No row is shuffled."""
+    return rows.select(value.alias("value")).stat.freqItems(["value"], max(share, 1e-4)).first()[0]

@@ -40,8 +40,8 @@ def exact_quantiles(
     A histogram finds the few bands that hold the wanted positions, and only their values are shuffled
     and ordered. `rows` is read twice.
     """
-    banded = rows.select(*keys, finite(value).cast("double").alias("_value")).dropna(subset="_value")
-    banded = banded.withColumn("_band", value_band("_value"))
+    banded = rows.select(F.struct(*keys).alias("_group"), finite(value).cast("double").alias("_value"))
+    banded = banded.dropna(subset="_value").withColumn("_band", value_band("_value"))
     positions = {name: (F.col("_size") - 1) * fraction for name, fraction in fractions.items()}
 
     def holds(position: Column) -> Column:
@@ -52,14 +52,15 @@ def exact_quantiles(
         above = F.max(F.when(holds(F.ceil(position)), F.col("_value")))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    group = Window.partitionBy(*keys)
-    bands = banded.groupBy(*keys, "_band").count()
+    group = Window.partitionBy("_group")
+    bands = banded.groupBy("_group", "_band").count()
     bands = bands.withColumn("_first", F.sum("count").over(group.orderBy("_band")) - F.col("count"))
     bands = bands.withColumn("_size", F.sum("count").over(group))
     is_wanted = reduce(or_, (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values()))
 
-    near = attach(banded, bands.where(is_wanted).drop("count"), [*keys, "_band"])
-    values = near.groupBy(*keys, "_band", "_first", "_size", "_value").count()
-    in_band = F.sum("count").over(Window.partitionBy(*keys, "_band").orderBy("_value")) - F.col("count")
+    near = attach(banded, bands.where(is_wanted).drop("count"), ["_group", "_band"])
+    values = near.groupBy("_group", "_band", "_first", "_size", "_value").count()
+    in_band = F.sum("count").over(Window.partitionBy("_group", "_band").orderBy("_value")) - F.col("count")
     values = values.withColumn("_first", F.col("_first") + in_band)
-    return values.groupBy(*keys).agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    quantiles = values.groupBy("_group").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    return quantiles.select("_group.*", *fractions)

@@ -12,6 +12,8 @@ from tallyloom.functions.times import DAY, Moment, utc
 from tallyloom.operators.learning import predict_probability
 from tallyloom.sources.reuse import checkpoint
 
+_KMEANS_ATTEMPTS = 10
+
 
 def churn_scores(user_days: DataFrame, cutoff: Moment, lookback: int = 28, horizon: int = 14) -> DataFrame:
     """Each recent user's probability of staying away for the `horizon` days from the day `cutoff`.
@@ -43,31 +45,34 @@ def _churn_examples(user_days: DataFrame, today: date, lookback: int, horizon: i
     return examples.dropna(subset="days_away")
 
 
-def behaviour_segments(
-    users: DataFrame, counts: Sequence[str], k: int = 4, seeds: Sequence[int] = (1, 2)
-) -> DataFrame:
+def behaviour_segments(users: DataFrame, counts: Sequence[str], k: int = 4, seed: int = 1) -> DataFrame:
     """Add each user's `segment`, from 0 to k - 1, by k-means on the standardized logarithms of `counts`.
 
-    Users with equal counts are clustered as one weighted point, and the best of one run per seed is
-    kept. Segments are numbered from the least to the most active.
+    Users with equal counts are clustered as one weighted point. Segments are numbered from the least
+    to the most active.
     """
     users = checkpoint(users)
     position = _standardized(users, [F.log1p(name) for name in counts])
-    points = users.groupBy(*counts).count()
-    points = checkpoint(points.select(array_to_vector(F.array(*position)).alias("features"), "count"))
-    centres = [point.features.toArray() for point in points.take(k + 1)]
-    if len(centres) > k:
-        models = [KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=1e-2).fit(points) for seed in seeds]
-        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
-    distances = F.array(
-        *(
-            sum((coordinate - float(at)) ** 2 for coordinate, at in zip(position, centre))
-            for centre in sorted(centres, key=lambda centre: (centre.sum(), *centre))
-        )
-    ).cast("array<double>")
+    points = users.groupBy(*counts).count().select(array_to_vector(F.array(*position)).alias("features"), "count")
+    centres = sorted(_centres(checkpoint(points), k, seed), key=lambda centre: (sum(centre), centre))
+    squares = (sum((value - at) ** 2 for value, at in zip(position, centre)) for centre in centres)
+    distances = F.array(*squares).cast("array<double>")
     return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """The centres of `k` clusters of weighted points, or the points themselves if there are no more."""
+    few = points.take(k + 1)
+    if len(few) <= k:
+        return [point.features.tolist() for point in few]
+    # An unlucky start can leave a cluster empty, above all with few points.
+    for attempt in range(_KMEANS_ATTEMPTS):
+        model = KMeans(k=k, seed=seed + attempt, weightCol="count", maxIter=100, tol=1e-2).fit(points)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            break
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     """Each value scaled to mean 0 and variance 1 over the rows, or 0 if it is constant."""
     summaries = rows.agg(

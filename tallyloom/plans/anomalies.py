@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import HOUR, MINUTE, Moment, floor_time, week_of
+from tallyloom.functions.times import HOUR, MINUTE, Moment, floor_time
 from tallyloom.operators.anomalies import alerts, baselines, detectors, explanations, outages
 from tallyloom.operators.anomalies.series import finite_points, metric_series, regular_series, summed_series
 from tallyloom.operators.etl.enrichment import with_user_labels
-from tallyloom.operators.events import distinct_events, user_activity, with_post_id
-from tallyloom.plans.inputs import dated_events, labelled_user_days
+from tallyloom.operators.events import distinct_events, user_activity
+from tallyloom.plans.inputs import dated_events, labelled_user_days, post_events
 from tallyloom.plans.periods import LAST_WEEK_START, MONITORING_START, REPORT_DAY
 from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.tables import read_table
@@ -37,31 +37,31 @@ def quarter_hour_series(
 
 def period_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour scored by whether it differs by more than half from the same hour a day earlier."""
-    return detectors.score(_hourly_series(spark, data_dir), detectors.period_band())
+    return detectors.score(_hourly_series(spark, data_dir), detectors.period_detector())
 
 
 def sigma_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour scored against three standard deviations around the mean of the 24 before it."""
-    return detectors.score(_hourly_series(spark, data_dir), detectors.sigma_band())
+    return detectors.score(_hourly_series(spark, data_dir), detectors.sigma_detector())
 
 
 def iqr_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour scored against the interquartile fences of the 24 before it."""
-    return detectors.score(_hourly_series(spark, data_dir), detectors.iqr_band())
+    return detectors.score(_hourly_series(spark, data_dir), detectors.iqr_detector())
 
 
 def seasonal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour scored against the same hour of the previous seven days."""
-    return detectors.score(_hourly_series(spark, data_dir), detectors.seasonal_band())
+    return detectors.score(_hourly_series(spark, data_dir), detectors.seasonal_detector())
 
 
 def detector_votes(spark: SparkSession, data_dir: str, at_least: int = 2) -> DataFrame:
     """The hours that several of the four rolling detectors flag, which cuts false alarms."""
     panel = {
-        "by_period": detectors.period_band(),
-        "by_sigma": detectors.sigma_band(),
-        "by_iqr": detectors.iqr_band(),
-        "by_season": detectors.seasonal_band(),
+        "by_period": detectors.period_detector(),
+        "by_sigma": detectors.sigma_detector(),
+        "by_iqr": detectors.iqr_detector(),
+        "by_season": detectors.seasonal_detector(),
     }
     return detectors.vote(_hourly_series(spark, data_dir), panel, at_least)
 
@@ -119,7 +119,7 @@ def market_contributors(
     activity = user_activity(events, [floor_time("ts", HOUR).alias("ts")], ["events"])
     activity = with_user_labels(activity, read_table(spark, data_dir, "app_users"), "market")
     markets = checkpoint(metric_series(activity, {"events": F.sum("events")}, start, end, by="market"))
-    flagged = detectors.score(summed_series(markets), detectors.period_band()).where("is_anomaly")
+    flagged = detectors.score(summed_series(markets), detectors.period_detector()).where("is_anomaly")
     flagged = flagged.select("metric", "bucket", (F.col("value") - F.col("expected")).alias("total_change"))
     return explanations.contributors(flagged, markets, k).select(
         "bucket",
@@ -143,8 +143,7 @@ def outlying_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single users and posts that have at least 1% of a week's events."""
-    events = with_post_id(dated_events(spark, data_dir))
-    events = distinct_events(events, week_of("ts").alias("week"), "user_id", "post_id")
+    events = distinct_events(post_events(spark, data_dir), "week", "user_id", "post_id")
     items = events.withColumnsRenamed({"user_id": "user", "post_id": "post"})
     items = items.unpivot("week", ["user", "post"], "kind", "item_id")
     return explanations.heavy_hitters(items, ["week", "kind"], "item_id")

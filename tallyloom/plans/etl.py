@@ -13,6 +13,7 @@ from tallyloom.operators.etl.enrichment import enrich
 from tallyloom.operators.events import distinct_events, tidy_events, user_activity
 from tallyloom.plans.inputs import acceptance_rules, dated_events
 from tallyloom.plans.periods import LAST_MONTH_START, REPORT_DAY
+from tallyloom.sources.reuse import spread_scan
 from tallyloom.sources.schemas import EVENT, TABLES
 from tallyloom.sources.tables import extract, read_table, table_path
 from tallyloom.sources.text import parse_lines
@@ -55,7 +56,7 @@ def csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with a tidy type, its day, its value in cents and its known properties unpacked."""
-    events = read_table(spark, data_dir, "app_events")
+    events = spread_scan(read_table(spark, data_dir, "app_events"), "event_id")
     typed = cleaning.normalize(events, {"value": MONEY}, ["event_type"], EVENT_PROPERTIES)
     return typed.select("event_id", "ts", "day", "user_id", "event_type", "value", *EVENT_PROPERTIES)
 
@@ -89,8 +90,8 @@ def enriched_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with its user's attributes and market. Fails if a dimension repeats a key."""
     events = read_table(spark, data_dir, "app_events").select("event_id", "user_id")
     users = read_table(spark, data_dir, "app_users").select("user_id", "os", "channel", "market")
-    profiles = enrich(users, read_table(spark, data_dir, "markets"), ["market"])
-    return enrich(events, profiles, ["user_id"], matched="user_known").select(
+    markets = read_table(spark, data_dir, "markets").select("market", "market_name", "area")
+    return enrich(enrich(events, users, ["user_id"], matched="user_known"), markets, ["market"]).select(
         "event_id", "user_id", "user_known", "os", "channel", "market", "market_name", "area"
     )
 
@@ -165,4 +166,4 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON properties that events really carry, to catch new keys and changed types."""
-    return profiling.property_inventory(read_table(spark, data_dir, "app_events"))
+    return profiling.property_inventory(spread_scan(read_table(spark, data_dir, "app_events"), "event_id"))

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.json_values import json_field, parse_object
 from tallyloom.functions.measures import EVENT_TYPES, counts_toward
-from tallyloom.functions.times import Moment, during
+from tallyloom.functions.times import Moment, during, week_of
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import tidy_events, user_activity
 from tallyloom.operators.experiments.units import observed_period
+from tallyloom.sources.reuse import spread_scan
 from tallyloom.sources.tables import read_table
 
 
@@ -20,6 +22,12 @@ def dated_events(
     return tidy_events(read_table(spark, data_dir, "app_events").where(during("ts", start, end)))
 
 
+def post_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`dated_events` with their `week` and the integer `post_id` of their properties, if they have one."""
+    events = spread_scan(dated_events(spark, data_dir), "event_id").withColumn("props", parse_object("props"))
+    return events.withColumns({"week": week_of("ts"), "post_id": json_field("props", "$.post_id", "bigint")})
+
+
 def labelled_user_days(spark: SparkSession, data_dir: str, names: Sequence[str], *labels: str) -> DataFrame:
     """Measures per user and day, with attributes of the user that are 'unknown' where missing."""
     user_days = user_activity(dated_events(spark, data_dir), ["day"], names)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import measures, totals
-from tallyloom.functions.times import DAY, Moment, utc, week_of
-from tallyloom.functions.values import UNKNOWN, or_unknown
+from tallyloom.functions.measures import counts_toward, measures, totals
+from tallyloom.functions.times import DAY, Moment, utc
+from tallyloom.functions.values import or_unknown
 from tallyloom.operators.etl.enrichment import with_user_labels
-from tallyloom.operators.events import distinct_events, user_activity, with_post_id
+from tallyloom.operators.events import distinct_events, user_activity
+from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import top_k
 from tallyloom.operators.reports import audience, behaviour, cohorts, kpis
-from tallyloom.plans.inputs import dated_events, labelled_user_days
+from tallyloom.plans.inputs import dated_events, labelled_user_days, post_events
 from tallyloom.plans.periods import LAST_FORTNIGHT_START, REPORT_DAY
 from tallyloom.sources.tables import read_table
 
@@ -64,17 +65,16 @@ def top_markets(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and revenue by each market's local day, with area subtotals and a grand total."""
-    places = read_table(spark, data_dir, "app_users").join(read_table(spark, data_dir, "markets"), "market")
-    events = distinct_events(dated_events(spark, data_dir), "user_id", "ts", "event_type", "value")
-    located = events.join(places, "user_id", "left")
-    located = located.fillna({"area": UNKNOWN, "market": UNKNOWN, "utc_offset_minutes": 0})
-    located = located.withColumn("local_day", F.to_date(F.timestamp_add("MINUTE", "utc_offset_minutes", "ts")))
+    users, markets = read_table(spark, data_dir, "app_users"), read_table(spark, data_dir, "markets")
+    places = lookup(users, markets, ["market"], "inner")
+    events = lookup(dated_events(spark, data_dir), places.select("user_id", "utc_offset_minutes"), ["user_id"])
+    local_time = F.timestamp_add("MINUTE", F.coalesce("utc_offset_minutes", F.lit(0)), "ts")
+    user_days = user_activity(events, [F.to_date(local_time).alias("local_day")], ["events", "revenue"])
     levels = ["local_day", "area", "market"]
-    markets = located.groupBy(*levels).agg(*measures("events", "dau", "revenue"))
-    # A user has one market, so distinct users add up across markets.
-    tiers = markets.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
+    located = with_user_labels(user_days, places, "area", "market")
+    tiers = located.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(
         F.get(F.lit(["market", "area", "total"]), F.grouping("area") + F.grouping("market")).alias("tier"),
-        F.sum("dau").alias("users"),
+        F.count("user_id").alias("users"),
         *totals("events", "revenue"),
     )
     return tiers.fillna("all").select("local_day", "tier", "area", "market", "events", "users", "revenue")
@@ -82,12 +82,13 @@ def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each week's most viewed posts, with their distinct viewers and clicks per view."""
-    events = with_post_id(dated_events(spark, data_dir).where(F.col("event_type").isin("view", "click")))
-    events = distinct_events(events, week_of("ts").alias("week"), "post_id", "user_id", "event_type")
+    events = post_events(spark, data_dir).where(counts_toward("views", "clicks"))
+    events = distinct_events(events, "week", "post_id", "user_id", "event_type")
     viewer = F.when(F.col("event_type") == "view", F.col("user_id"))
     posts = events.groupBy("week", "post_id").agg(
         *measures("views", "clicks", "ctr"), F.count_distinct(viewer).alias("reach")
     )
+    # A filter on `post_id` alone would be pushed down to the scan and parse every event a second time.
     viewed = posts.where(F.when(F.col("post_id").isNotNull(), F.col("views")) > 0)
     best = top_k(viewed, ["week"], [F.desc("views"), "post_id"], k)
     return best.select("week", "place", "post_id", "views", "clicks", "reach", "ctr")

@@ -1,6 +1,6 @@
 """Control over how intermediate results are kept and spread."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import shared_folder
 
@@ -11,11 +11,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle should have in order to use the whole cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over all cores by the hash of `keys`, ahead of a step that multiplies or works on them.
 
     Left alone, Spark sizes tasks by their input bytes and would give a small input to a single task.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def spread_scan(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of costly parsing.
+
+    A larger input keeps every core busy as it is and is not shuffled.
+    """
+    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return spread(scan, key)

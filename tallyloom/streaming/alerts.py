@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import EVENT_TYPES, measures
-from tallyloom.functions.times import HOUR, MINUTE
+from tallyloom.functions.measures import EVENT_TYPES, measures, totals
+from tallyloom.functions.times import HOUR, MINUTE, interval_text
 from tallyloom.operators.anomalies.alerts import incidents
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import tidy_events
@@ -35,12 +35,17 @@ def run_metrics(
 def run_sliding_users(
     spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Append the last hour's events and estimated users per system to `audience`, every quarter-hour."""
+    """Append the last hour's events and estimated users per system to `audience`, every quarter-hour.
+
+    Events are first counted per user and quarter-hour, so a busy account is no hot key of the join to
+    the users and the overlapping windows repeat few rows.
+    """
     events = _counted_events(spark, input_dir, files_per_batch, "user_id")
-    events = with_user_labels(events, read_table(spark, input_dir, "app_users"), "os")
-    figures = [*measures("events"), F.hll_sketch_estimate(audience_sketch()).alias("users")]
-    hours = windowed_metrics(events.withColumnRenamed("os", "segment"), figures, HOUR, _QUARTER_HOUR, ["segment"])
-    return catch_up_table(hours, output_dir, "audience")
+    quarters = events.groupBy(F.window("ts", interval_text(_QUARTER_HOUR)), "user_id").agg(*measures("events"))
+    quarters = with_user_labels(quarters, read_table(spark, input_dir, "app_users"), "os")
+    quarters = quarters.select(F.window_time("window").alias("ts"), F.col("os").alias("segment"), "user_id", "events")
+    figures = [*totals("events"), F.hll_sketch_estimate(audience_sketch()).alias("users")]
+    return catch_up_table(windowed_metrics(quarters, figures, HOUR, _QUARTER_HOUR, ["segment"]), output_dir, "audience")
 
 
 def run_detection(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyloom.functions.times import HOUR, floor_time, micros
 from tallyloom.functions.values import finite
-from tallyloom.operators.anomalies.detectors import band, score
+from tallyloom.operators.anomalies.detectors import Band
 from tallyloom.operators.anomalies.series import SERIES
 
 _STATE = "last_slot bigint, history array<double>"
@@ -35,21 +35,18 @@ def live_sigma_scores(
     """
 
     def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = _first_arrivals(chunks)
-        last_slot, history = state.get if state.exists else (arrived["slot"].iloc[0] - 1, [np.nan] * n)
-        slots = arrived["slot"].to_numpy()
+        slots, arrived, _times = _first_arrivals(chunks)
+        last_slot, history = state.get if state.exists else (slots[0] - 1, [np.nan] * n)
         fresh = (slots > last_slot) & (slots == np.maximum.accumulate(slots))
         if not fresh.any():
             return
         grid = np.arange(last_slot + 1, slots.max() + 1)
         values = np.full(len(grid), 0.0 if key[0] in count_metrics else np.nan)
-        values[slots[fresh] - grid[0]] = arrived["value"].to_numpy()[fresh]
+        values[slots[fresh] - grid[0]] = arrived[fresh]
         timeline = np.concatenate([history, values])
         state.update((int(grid[-1]), timeline[-n:].tolist()))
         mean, deviation = _window_moments(timeline[:-1], n)
-        yield pd.DataFrame(
-            dict(zip(SERIES, key), slot=grid, value=values, mean=mean, deviation=deviation)
-        )
+        yield pd.DataFrame(dict(zip(SERIES, key), slot=grid, value=values, mean=mean, deviation=deviation))
 
     slotted = points.select(
         *SERIES,
@@ -60,19 +57,23 @@ def live_sigma_scores(
     moments = slotted.groupBy(*SERIES).applyInPandasWithState(
         advance, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    moments = moments.withColumn("slot", F.timestamp_micros(F.col("slot") * micros(every)))
-    mean, reach = F.col("mean"), k * F.col("deviation")
-    scored = score(moments.withColumnRenamed("slot", "bucket"), band(mean, mean - reach, mean + reach))
-    return scored.drop("mean", "deviation")
+    bucket = F.timestamp_micros(F.col("slot") * micros(every)).alias("bucket")
+    scores = Band.around(F.col("mean"), k * F.col("deviation")).scores()
+    return moments.withColumns(scores).select(*SERIES, bucket, "value", *scores)
 
 
-def _first_arrivals(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    """Each slot's first row, in order of arrival. Repeats are dropped chunk by chunk, so none pile up."""
-    kept = None
+def _first_arrivals(chunks: Iterator[pd.DataFrame]) -> list[np.ndarray]:
+    """Each slot's first slot, value and arrival, in order of arrival and then slot.
+
+    Repeats are dropped chunk by chunk, so however many there are, they never pile up.
+    """
+    kept = {"slot": np.empty(0, np.int64), "value": np.empty(0), "arrival": np.empty(0, np.int64)}
     for chunk in chunks:
-        rows = chunk if kept is None else pd.concat([kept, chunk])
-        kept = rows.sort_values(["arrival", "slot"]).drop_duplicates("slot")
-    return kept
+        seen = {name: np.concatenate([column, chunk[name]]) for name, column in kept.items()}
+        order = np.lexsort((seen["slot"], seen["arrival"]))
+        firsts = order[np.sort(np.unique(seen["slot"][order], return_index=True)[1])]
+        kept = {name: column[firsts] for name, column in seen.items()}
+    return list(kept.values())
 
 
 def _window_moments(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

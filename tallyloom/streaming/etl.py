@@ -1,7 +1,6 @@
 """Live ingestion, sessions, billing checks and the user dimension."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.functions.values import tidy_label, to_money
 from tallyloom.jobs.user_dimension import open_dimension

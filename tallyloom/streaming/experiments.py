@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import BUCKETS
 from tallyloom.operators.experiments.assignment import arm_sizes, planned_arms
-from tallyloom.operators.joins import attach
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
 from tallyloom.sources.tables import read_table
@@ -33,7 +33,7 @@ def run_enrolment(
     table = KeyedTable(spark, f"{output_dir}/enrolment", _ENROLMENT, _KEY, _first_exposure, shards=shards)
 
     def enrol(batch: DataFrame, _number: int) -> None:
-        listed = attach(batch.dropna(subset="user_id"), planned_arms(plan), ["experiment", "arm"], "left_semi")
+        listed = lookup(batch.dropna(subset="user_id"), planned_arms(plan), ["experiment", "arm"], "left_semi")
         table.merge(listed.withColumn("switched", F.lit(False)))
 
     exposures = stream_table(spark, input_dir, "exposures", files_per_batch)

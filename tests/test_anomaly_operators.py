@@ -22,7 +22,7 @@ def in_time_order(scored, *columns):
 
 
 def test_one_spike_widens_the_sigma_band_enough_to_hide_the_next(spark):
-    scored = detectors.score(hourly(spark, TWO_SPIKES), detectors.sigma_band(n=8))
+    scored = detectors.score(hourly(spark, TWO_SPIKES), detectors.sigma_detector(n=8))
     rows = in_time_order(scored, "lower", "upper", "is_anomaly")
     assert rows[:8] == [(None, None, None)] * 8
     expected = [(7.072078, 14.927922, True), (-16.084813, 45.584813, False), (-22.756974, 59.506974, False)]
@@ -30,34 +30,35 @@ def test_one_spike_widens_the_sigma_band_enough_to_hide_the_next(spark):
 
 
 def test_the_quartile_band_sees_both_spikes_as_one_incident(spark):
-    scored = detectors.score(hourly(spark, TWO_SPIKES), detectors.iqr_band(n=8))
+    scored = detectors.score(hourly(spark, TWO_SPIKES), detectors.iqr_detector(n=8))
     rows = in_time_order(scored, "lower", "upper", "is_anomaly")
     assert rows[8:] == [(7.0, 15.0, True), (8.5, 14.5, True), (-2.75, 33.25, False)]
     assert rows_of(alerts.incidents(scored, HOUR)) == [("m", "s", hour(8), hour(9), 2, 29.5)]
 
 
 @pytest.mark.parametrize(
-    "make_band",
+    "make_detector",
     [
-        pytest.param(lambda: detectors.period_band(2 * HOUR), id="period"),
-        pytest.param(lambda: detectors.sigma_band(n=3), id="sigma"),
-        pytest.param(lambda: detectors.iqr_band(n=5), id="iqr"),
-        pytest.param(lambda: detectors.seasonal_band(2 * HOUR, n=3), id="seasonal"),
+        pytest.param(lambda: detectors.period_detector(2 * HOUR), id="period"),
+        pytest.param(lambda: detectors.sigma_detector(n=3), id="sigma"),
+        pytest.param(lambda: detectors.iqr_detector(n=5), id="iqr"),
+        pytest.param(lambda: detectors.seasonal_detector(2 * HOUR, n=3), id="seasonal"),
     ],
 )
 class TestEveryDetector:
-    def test_later_points_never_change_a_score(self, spark, make_band):
-        whole, start = (detectors.score(hourly(spark, values), make_band()) for values in (TWO_SPIKES, TWO_SPIKES[:9]))
+    def test_later_points_never_change_a_score(self, spark, make_detector):
+        whole = detectors.score(hourly(spark, TWO_SPIKES), make_detector())
+        start = detectors.score(hourly(spark, TWO_SPIKES[:9]), make_detector())
         assert_same_rows(whole.where(f"bucket < '{hour(9)}'"), start)
 
-    def test_a_large_flat_series_raises_no_alarm(self, spark, make_band):
-        scored = detectors.score(hourly(spark, [123456789012.1] * 9), make_band())
+    def test_a_large_flat_series_raises_no_alarm(self, spark, make_detector):
+        scored = detectors.score(hourly(spark, [123456789012.1] * 9), make_detector())
         assert in_time_order(scored, "expected", "is_anomaly")[-1] == (123456789012.1, False)
 
 
 def test_an_offset_must_be_whole_buckets(spark):
     with pytest.raises(ValueError, match="whole number of buckets"):
-        detectors.period_band(timedelta(minutes=90))
+        detectors.period_detector(timedelta(minutes=90))
 
 
 def test_a_series_has_every_whole_bucket_of_its_period(spark):

@@ -18,7 +18,11 @@ def test_normalizing_nulls_what_does_not_fit_and_drops_nothing(spark):
     raw = frame(
         spark,
         "ts timestamp, label string, value double, props string",
-        [(hour(24) - TICK, " ПОКАЗ ", 1.005, '{"k":1}'), (None, "  ", 1e30, '{"k":"1"}'), (hour(24), "\tA", -0.125, "")],
+        [
+            (hour(24) - TICK, " ПОКАЗ ", 1.005, '{"k":1}'),
+            (None, "  ", 1e30, '{"k":"1"}'),
+            (hour(24), "\tA", -0.125, ""),
+        ],
     )
     typed = cleaning.normalize(raw, {"value": "decimal(18,2)"}, ["label"], {"k": ("$.k", "bigint")})
     assert_same_rows(
@@ -88,12 +92,14 @@ def test_history_does_not_depend_on_how_time_is_sliced(spark, width):
         history.validity_periods(versions, ["id"], "since", ["os"], width),
         [(1, hour(0), hour(2), None, False), (1, hour(2), hour(2.01), "ios", False), (1, hour(2.01), None, "tv", True)],
     )
-    expected = [(1, hour(2) - TICK, None), (1, hour(2), "ios"), (1, hour(30), "tv"), (1, None, None), (2, hour(3), None)]
+    expected = [(1, hour(2) - TICK, None), (1, hour(2), "ios"), (1, hour(30), "tv")]
+    expected += [(1, None, None), (None, hour(3), None), (2, hour(3), None)]
     facts = frame(spark, "id int, ts timestamp", [row[:2] for row in expected])
     assert_same_rows(history.enrich_as_of(facts, versions, ["id"], "ts", "since", width), expected)
 
 
 def test_a_repeated_property_counts_once_by_its_last_value(spark):
-    events = frame(spark, "event_id int, props string, received_at timestamp", [(1, '{"k":1,"K":[],"k":"1"}', hour(0))] * 2)
+    copies = [(1, '{"k":1,"K":[],"k":"1"}', hour(0))] * 2
+    events = frame(spark, "event_id int, props string, received_at timestamp", copies)
     inventory = profiling.property_inventory(events).select("property", "json_type", "events")
     assert rows_of(inventory) == [("K", "array", 1), ("k", "string", 1)]

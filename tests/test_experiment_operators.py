@@ -98,7 +98,8 @@ def test_delta_method(units):
 
 def test_proportions(spark):
     rows = [("e", arm, number < hits) for arm, hits in (("a", 100), ("b", 130)) for number in range(1000)]
-    result = significance.proportion_test(frame(spark, "experiment string, arm string, hit boolean", rows), F.col("hit"))
+    visitors = frame(spark, "experiment string, arm string, hit boolean", rows)
+    result = significance.proportion_test(visitors, F.col("hit"))
     assert_values(result, effect=0.03, statistic=2.102741, p_value=0.035488)
 
 

@@ -12,7 +12,7 @@ from tallyloom.operators.experiments.clusters import user_clusters
 from tallyloom.plans import anomalies, experiments
 from tallyloom.plans.experiments_sql import ADJUSTED_CLICKS_SQL
 from tallyloom.plans.shared_sql import LOG
-from tests.support import as_pandas, assert_same_rows, finite_series, frame, md5_bucket, rows_of, run_sql
+from tests.support import as_pandas, assert_same_rows, finite_series, frame, md5_bucket, rows_of, run_sql, settings
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -124,5 +124,6 @@ def test_clusters_span_long_chains_and_large_hubs(spark):
     links = [*zip(shuffled, shuffled[1:]), *zip(range(1000, 1999), range(1001, 2000))]
     links += [(user, 9000) for user in range(3000, 4000)]
     pairs = frame(spark, "low bigint, high bigint", map(sorted, links))
-    result = user_clusters(pairs, frame(spark, "user_id bigint", [(0,), (7777,)]))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        result = user_clusters(pairs.repartition(5), frame(spark, "user_id bigint", [(0,), (7777,)]), chunk_size=40)
     assert_same_rows(result, flood_fill(links, [7777]))

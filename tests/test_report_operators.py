@@ -7,7 +7,6 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tallyloom.operators.joins import attach
 from tallyloom.operators.ranking import exact_quantiles
 from tallyloom.operators.reports import audience, cohorts, kpis
 from tests.support import assert_same_rows, at, frame, hour, rows_of
@@ -92,10 +91,3 @@ def test_exact_quantiles_match_numpy_on_any_spread_of_values(spark):
     result = exact_quantiles(frame(spark, "name string, x double", rows), ["name"], "x", fractions)
     expected = [(name, *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()]
     assert_same_rows(result, expected, tolerance=1e-12)
-
-
-@pytest.mark.parametrize("limit", [0, 100])
-def test_attaching_gives_the_same_rows_with_and_without_a_broadcast(spark, limit):
-    rows = frame(spark, "key int", [(1,), (None,), (2,)])
-    summary = frame(spark, "key int, total int", [(1, 10), (None, 20)])
-    assert_same_rows(attach(rows, summary, ["key"], "left", limit), [(1, 10), (None, 20), (2, None)])
