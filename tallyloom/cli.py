@@ -5,9 +5,9 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.times import utc
+from tallyloom.functions.times import Moment, utc
 from tallyloom.jobs import (
     activity_mart,
     batch_alerts,
@@ -27,6 +27,7 @@ from tallyloom.streaming import alerts as live_alerts
 from tallyloom.streaming import etl as live_etl
 from tallyloom.streaming import experiments as live_experiments
 from tallyloom.streaming import reports as live_reports
+from tallyloom.streaming.files import Pace
 
 JOBS = {
     "daily-report": daily_report.run,
@@ -41,6 +42,7 @@ JOBS = {
     "batch-alerts": batch_alerts.run,
     "experiment-readout": experiment_readout.run,
     "live-ingest": live_etl.run_ingest,
+    "live-ingest-repair": live_etl.run_repair,
     "live-sessions": live_etl.run_sessions,
     "live-billing": live_etl.run_billing_match,
     "live-users": live_etl.run_user_upsert,
@@ -61,6 +63,8 @@ ANALYSES = {
     and function.__annotations__["return"] is DataFrame
 }
 
+_PARSERS = {str: str, Sequence[str]: str, int: int, int | None: int, Moment: utc, Moment | None: utc}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job and analysis, whose options are the function's parameters."""
@@ -77,23 +81,27 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
-    _session, *parameters = inspect.signature(function).parameters.values()
-    for parameter in parameters:
+    for parameter in inspect.signature(function).parameters.values():
         kind, required = parameter.annotation, parameter.default is parameter.empty
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type={str: str, Sequence[str]: str, int: int, int | None: int}.get(kind, utc),
-            nargs="+" if kind == Sequence[str] else None,
-            required=required,
-            default=None if required else parameter.default,
-            help=None if required or parameter.default is None else f"default: {parameter.default}",
-        )
+        if kind is Pace:
+            _add_parameters(command, Pace)
+        elif kind is not SparkSession:
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=_PARSERS[kind],
+                nargs="+" if kind == Sequence[str] else None,
+                required=required,
+                default=None if required else parameter.default,
+                help=None if required or parameter.default is None else f"default: {parameter.default}",
+            )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     arguments = vars(build_parser().parse_args(argv))
     name, output = arguments.pop("command"), arguments.pop("output", None)
+    if "poll_seconds" in arguments:
+        arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("poll_seconds"))
     result = (JOBS | ANALYSES)[name](build_session(f"tallyloom {name}"), **arguments)
     if output:
         result.write.parquet(output)

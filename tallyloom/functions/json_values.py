@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.values import ColumnOrName, as_column, finite
 
-# Spark's names for the types of variant values, by prefix. Every other type is a number.
+# Spark's names for the types of variant values. Every other type is a number.
 _JSON_TYPES = {
     "STRING": "string",
     "BOOLEAN": "boolean",
@@ -30,11 +30,15 @@ def parse_object(text: ColumnOrName) -> Column:
     return F.get(F.array(F.try_variant_get(sealed, "$[0]", "variant")), F.when(is_whole_object, 0))
 
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant; null if it is absent."""
-    prefix = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
-    return F.when(value.isNotNull(), F.coalesce(F.try_element_at(names, prefix), F.lit("number")))
+def variant_kind(value: Column) -> Column:
+    """Spark's name for the type of a variant, without the types nested in it."""
+    return F.substring_index(F.schema_of_variant(value), "<", 1)
+
+
+def json_type(kind: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object' for a `variant_kind`; null stays null."""
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.when(kind.isNotNull(), F.coalesce(F.try_element_at(names, kind), F.lit("number")))
 
 
 def json_field(parsed: ColumnOrName, path: str, data_type: str) -> Column:

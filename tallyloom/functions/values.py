@@ -1,5 +1,8 @@
 """Tidying of labels, numbers and money."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def present(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the Parquet scan."""
+    return reduce(and_, (as_column(column).isNotNull() for column in columns))
+
+
 def tidy_label(label: ColumnOrName) -> Column:
     """The label in lower case without outer spaces."""
     return F.lower(F.trim(label))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import totals
 from tallyloom.functions.times import Moment, day_of, during
+from tallyloom.functions.values import present
 from tallyloom.operators.etl.activity import chat_activity, dimension_slices
 from tallyloom.operators.etl.enrichment import require_unique, with_user_labels
 from tallyloom.operators.etl.merging import merge_activity, require_same_rows
@@ -26,7 +27,8 @@ def run(
     Writes `mart`, partitioned by day, and fails unless the stored days equal the computed ones.
     """
     computed = checkpoint(_slices(spark, input_dir, day_of(start), day_of(end)))
-    loaded = replace_partitions(computed, f"{output_dir}/mart", "day").join(computed, "day", "left_semi")
+    mart = replace_partitions(computed, f"{output_dir}/mart", "day", aggregated=True)
+    loaded = mart.join(computed, "day", "left_semi")
     require_same_rows(computed, loaded)
     return loaded
 
@@ -37,7 +39,7 @@ def _slices(spark: SparkSession, input_dir: str, start: Moment | None, end: Mome
     users = require_unique(read_table(spark, input_dir, "app_users"), ["user_id"]).withColumn("age_band", age_band)
     feed = user_activity(dated_events(spark, input_dir, start, end), ["day"], ["views", "clicks"])
     chat = chat_activity(read_table(spark, input_dir, "chat_messages").where(during("ts", start, end)))
-    user_days = merge_activity([feed, chat], ["user_id", "day"]).dropna(subset="user_id")
+    user_days = merge_activity([feed, chat], ["user_id", "day"]).where(present("user_id"))
     figures = [F.count("*").alias("users"), *totals("views", "clicks", "messages_sent", "messages_received")]
     slices = dimension_slices(with_user_labels(user_days, users, *_DIMENSIONS), ["day"], _DIMENSIONS, figures)
     return slices.fillna({"dimension_value": "all"})

@@ -28,7 +28,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, start: Moment, end
     start, end = day_of(start), day_of(end)
     by_os = checkpoint(_hourly_by_os(spark, input_dir, start, end))
     scored = checkpoint(detectors.score(summed_series(by_os), detectors.iqr_detector(), tolerance=0.0))
-    replace_partitions(scored.withColumn("day", F.to_date("bucket")), f"{output_dir}/scores", "day")
+    replace_partitions(scored.withColumn("day", F.to_date("bucket")), f"{output_dir}/scores", "day", aggregated=True)
 
     sent = read_table(spark, input_dir, "sent_alerts")
     unsent = alerts.not_yet_in(_explained_incidents(scored, by_os), sent)

@@ -35,7 +35,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: Moment) ->
     rejected = validation.rejected.distinct().withColumn("as_of", F.lit(today))
     replace_partitions(rejected, f"{output_dir}/quarantine", "as_of")
     lines = kpis.snapshot(_compared_metrics(validation.valid, users), today, ["segment"], _DAYS)
-    return replace_partitions(lines, f"{output_dir}/report", "day").where(kpis.in_days_before(today, _DAYS))
+    report = replace_partitions(lines, f"{output_dir}/report", "day", aggregated=True)
+    return report.where(kpis.in_days_before(today, _DAYS))
 
 
 def _compared_metrics(events: DataFrame, users: DataFrame) -> DataFrame:

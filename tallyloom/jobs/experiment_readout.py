@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.values import present
 from tallyloom.operators.experiments.assignment import CONTROL, assign_arms, planned_arms, sample_ratio
 from tallyloom.operators.experiments.sensitivity import cuped
 from tallyloom.operators.experiments.significance import WELCH_COLUMNS, welch_test
@@ -19,7 +20,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     Writes `units` and `results`, both partitioned by experiment so that a readout replaces the last.
     `srm_p` is the p-value of the arm sizes against the planned weights.
     """
-    plan = read_table(spark, input_dir, "experiments").dropna(subset="salt")
+    plan = read_table(spark, input_dir, "experiments").where(present("salt"))
     users = read_table(spark, input_dir, "app_users").select(F.col("user_id").alias("unit_id"))
     daily = experiment_activity(spark, input_dir, plan, ["clicks"], DAYS_BEFORE)
     measured = unit_metrics(assign_arms(users, plan), plan, daily, before=["clicks"]).drop("active_days")

@@ -24,7 +24,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: Moment) ->
     messages = read_table(spark, input_dir, "chat_messages").where(during("ts", start, end))
     figures = messaging_figures(messages, dated_events(spark, input_dir, start, end))
     lines = kpis.snapshot(kpis.as_metric_rows(figures, ["day"], figures.drop("day").columns), end, days=_DAYS)
-    return replace_partitions(lines, f"{output_dir}/messaging", "day").where(kpis.in_days_before(end, _DAYS))
+    stored = replace_partitions(lines, f"{output_dir}/messaging", "day", aggregated=True)
+    return stored.where(kpis.in_days_before(end, _DAYS))
 
 
 def messaging_snapshot(spark: SparkSession, data_dir: str, as_of: Moment = REPORT_DAY) -> DataFrame:

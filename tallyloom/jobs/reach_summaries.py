@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.measures import totals
 from tallyloom.functions.times import Moment, day_of
+from tallyloom.functions.values import present
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import user_activity
 from tallyloom.operators.reports.audience import audience_sketch, reach
@@ -22,11 +23,11 @@ def run(
 
     Writes `summaries`, partitioned by day, with one sketch of at most 16 KB per market.
     """
-    events = dated_events(spark, input_dir, day_of(start), day_of(end)).dropna(subset="user_id")
+    events = dated_events(spark, input_dir, day_of(start), day_of(end)).where(present("user_id"))
     users = read_table(spark, input_dir, "app_users")
     user_days = with_user_labels(user_activity(events, ["day"], ["events"]), users, "market")
     summaries = user_days.groupBy("day", "market").agg(*totals("events"), audience_sketch())
-    replace_partitions(summaries, f"{output_dir}/summaries", "day")
+    replace_partitions(summaries, f"{output_dir}/summaries", "day", aggregated=True)
     return stored_reach(spark, output_dir)
 
 

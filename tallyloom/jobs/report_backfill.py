@@ -28,7 +28,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, cutoff: Moment) ->
 def first_load(spark: SparkSession, input_dir: str, output_dir: str, cutoff: Moment) -> DataFrame:
     """Build the table from the events that arrived before `cutoff`."""
     events = _events(spark, input_dir, cutoff).where("arrived_before")
-    return replace_partitions(_daily(events, rewritten=False), f"{output_dir}/daily", "day")
+    return replace_partitions(_daily(events, rewritten=False), f"{output_dir}/daily", "day", aggregated=True)
 
 
 def repair(spark: SparkSession, input_dir: str, output_dir: str, cutoff: Moment) -> DataFrame:
@@ -36,7 +36,7 @@ def repair(spark: SparkSession, input_dir: str, output_dir: str, cutoff: Moment)
     events = _events(spark, input_dir, cutoff)
     touched = events.where(~F.col("arrived_before")).select("day").distinct()
     repaired = _daily(attach(events, touched, ["day"], "left_semi"), rewritten=True)
-    return replace_partitions(repaired, f"{output_dir}/daily", "day")
+    return replace_partitions(repaired, f"{output_dir}/daily", "day", aggregated=True)
 
 
 def _events(spark: SparkSession, input_dir: str, cutoff: Moment) -> DataFrame:

@@ -31,7 +31,7 @@ def incidents(scored: DataFrame, cooldown: timedelta = 2 * HOUR) -> DataFrame:
 
 def not_yet_in(found: DataFrame, log: DataFrame) -> DataFrame:
     """The incidents whose series and start are not in a log, such as that of sent alerts."""
-    return found.join(log, list(INCIDENT), "left_anti")
+    return found.join(log.select(*INCIDENT).distinct(), list(INCIDENT), "left_anti")
 
 
 def silences(points: DataFrame, at_least: int = 3, every: timedelta = HOUR) -> DataFrame:

@@ -81,12 +81,14 @@ def seasonal_detector(season: timedelta = DAY, n: int = 7, k: float = 3.0) -> De
     return _moment_detector(in_series(F.pmod(F.unix_micros("bucket"), F.lit(micros(season)))), n, k)
 
 
-def _moment_detector(order: WindowSpec, n: int, k: float) -> Detector:
-    def band(past: Column) -> Band:
-        # Summing equal values can round, and a flat history must expect exactly its value.
-        mean = F.when(past["deviation"] == 0, past["last"]).otherwise(past["sum"] / n)
-        return Band.around(F.when(past["count"] == n, mean), k * past["deviation"])
+def moment_band(past: Column, n: Column | int, k: Column | float) -> Band:
+    """The band from the history of a sigma or seasonal detector of length `n`."""
+    # Summing equal values can round, and a flat history must expect exactly its value.
+    mean = F.when(past["deviation"] == 0, past["last"]).otherwise(past["sum"] / n)
+    return Band.around(F.when(past["count"] == n, mean), k * past["deviation"])
+
 
+def _moment_detector(order: WindowSpec, n: int, k: float) -> Detector:
     frame = order.rowsBetween(-n, -1)
     moments = F.struct(
         F.count("value").over(frame).alias("count"),
@@ -94,7 +96,7 @@ def _moment_detector(order: WindowSpec, n: int, k: float) -> Detector:
         F.stddev_samp("value").over(frame).alias("deviation"),
         F.lag("value").over(order).alias("last"),
     )
-    return Detector(moments, band)
+    return Detector(moments, lambda past: moment_band(past, n, k))
 
 
 def iqr_detector(n: int = 24, k: float = 1.5) -> Detector:

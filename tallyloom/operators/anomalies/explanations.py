@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import DAY, HOUR
+from tallyloom.functions.values import present
 from tallyloom.operators.anomalies.series import in_series
+from tallyloom.operators.etl.merging import merge_activity
 from tallyloom.operators.joins import attach
 from tallyloom.operators.ranking import top_k
 from tallyloom.sources.reuse import checkpoint
@@ -23,7 +25,7 @@ def contributors(
     `by_segment` holds gap-free series of additive metrics. Ties go to the lower segment.
     """
     changes = by_segment.withColumn("earlier", F.lag("value", offset // every).over(in_series()))
-    changes = changes.withColumn("change", F.col("value") - F.col("earlier")).dropna(subset="change")
+    changes = changes.withColumn("change", F.col("value") - F.col("earlier")).where(present("change"))
     explained = changes.join(flagged, ["metric", "bucket"])
     return top_k(explained, ["metric", "bucket"], [F.abs("change").desc(), "segment"], k)
 
@@ -60,6 +62,31 @@ def root_causes(counts: DataFrame, attributes: Sequence[str], k: int = 5, days_b
     return best.select("day", "place", *attributes, "actual", "earlier", "expected", "score")
 
 
+def ratio_decomposition(report: DataFrame, dimension: str, y: str, x: str, days_back: int = 7) -> DataFrame:
+    """Split each day's change in sum(y) / sum(x) since `days_back` into what each segment adds to it.
+
+    `report` has one row per `day` and segment. A segment's `mix_effect` is due to its share of x having
+    changed while its earlier ratio differed from the overall one; its `rate_effect` is due to its own
+    ratio. A day's effects add up to `total_change`. Days without x now or earlier are left out.
+    """
+    earlier = report.select(
+        F.date_add("day", days_back).alias("day"), dimension, F.col(y).alias("_y0"), F.col(x).alias("_x0")
+    )
+    paired = merge_activity([report.select("day", dimension, y, x), earlier], ["day", dimension])
+    sums = {f"{name}_total": F.sum(name).over(Window.partitionBy("day")) for name in (y, x, "_y0", "_x0")}
+    y_now, x_now, y_before, x_before = map(F.col, sums)
+    overall = y_before / x_before
+    own_rate = F.coalesce(F.try_divide("_y0", "_x0"), overall)
+    comparable = paired.withColumns(sums).where((x_now > 0) & (x_before > 0))
+    return comparable.select(
+        "day",
+        dimension,
+        ((F.col(x) / x_now - F.col("_x0") / x_before) * (own_rate - overall)).alias("mix_effect"),
+        ((F.col(y) - own_rate * F.col(x)) / x_now).alias("rate_effect"),
+        (y_now / x_now - overall).alias("total_change"),
+    )
+
+
 def outlying_users(user_days: DataFrame, threshold: float = 10.0) -> DataFrame:
     """User-days whose `events` exceed the day's median by over `threshold` median absolute deviations.
 
@@ -81,7 +108,7 @@ def heavy_hitters(rows: DataFrame, keys: Sequence[str], item: str, min_percent:
     Rows without an item do not count toward the `total`. The heavier an item is, the more of its rows
     are added up before the shuffle.
     """
-    counts = checkpoint(rows.dropna(subset=item).groupBy(*keys, item).agg(F.count("*").alias("events")))
+    counts = checkpoint(rows.where(present(item)).groupBy(*keys, item).agg(F.count("*").alias("events")))
     shares = attach(counts, counts.groupBy(*keys).agg(F.sum("events").alias("total")), keys)
     heavy = shares.where(F.col("events") * 100 >= F.col("total") * min_percent)
     return heavy.select(*keys, item, "total", "events")

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, Moment, ceil_time, utc
-from tallyloom.operators.anomalies.detectors import sigma_detector
+from tallyloom.operators.anomalies.detectors import moment_band, sigma_detector
 from tallyloom.operators.anomalies.series import POINT, SERIES, in_series
 from tallyloom.operators.etl.merging import union_all
 from tallyloom.operators.learning import predict_probability
@@ -34,14 +34,13 @@ def threshold_backtest(labelled: DataFrame, lengths: Sequence[int], widths: Sequ
 
     `labelled` is a gap-free series with `is_outage`. All settings are replayed in one pass.
     """
-    histories = {f"past_{n}": sigma_detector(n).history for n in lengths}
-
-    def setting(n: int, k: int) -> Column:
-        flag = sigma_detector(n, k).band(F.col(f"past_{n}")).excludes_value()
-        return F.struct(F.lit(n).alias("n"), F.lit(k).alias("k"), flag.alias("flagged"))
-
-    settings = F.array(*(setting(n, k) for n in lengths for k in widths))
-    replayed = labelled.withColumns(histories).select("metric", "is_outage", F.inline(settings))
+    histories = F.array(*(sigma_detector(n).history for n in lengths))
+    replayed = (
+        labelled.withColumn("histories", F.map_from_arrays(F.lit(list(lengths)), histories))
+        .select("metric", "value", "is_outage", F.explode("histories").alias("n", "past"))
+        .withColumn("k", F.explode(F.lit(list(widths))))
+        .withColumn("flagged", moment_band(F.col("past"), F.col("n"), F.col("k")).excludes_value())
+    )
     flagged, outage, hits = F.col("flagged"), F.col("is_outage"), F.col("hits")
     counts = replayed.groupBy("metric", "n", "k").agg(
         F.count(flagged).alias("scored"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import measures, totals
 from tallyloom.functions.times import MINUTE, floor_time
+from tallyloom.functions.values import present
 
 SESSION_GAP = 30 * MINUTE
 
@@ -18,7 +19,7 @@ def sessionize(events: DataFrame, names: Sequence[str], gap: timedelta = SESSION
     Events within one slot of length `gap` always share a visit, so they are aggregated first. The
     window over a user then holds at most one row per slot, however busy the account is.
     """
-    slots = events.dropna(subset=["user_id", "ts"]).groupBy("user_id", floor_time("ts", gap).alias("_slot"))
+    slots = events.where(present("user_id", "ts")).groupBy("user_id", floor_time("ts", gap).alias("_slot"))
     slots = slots.agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), *measures(*names))
     in_order = Window.partitionBy("user_id").orderBy("started")
     continues = F.col("started") <= F.lag("ended").over(in_order) + gap
@@ -47,7 +48,7 @@ def chat_activity(messages: DataFrame) -> DataFrame:
         return F.struct(F.col(user).alias("user_id"), partners.alias("partners"), F.lit(sends).alias("sends"))
 
     both = F.array(side("sender_id", "receiver_id", True), side("receiver_id", "sender_id", False))
-    sides = chat_traffic(messages).select("day", "messages", F.inline(both)).dropna(subset="user_id")
+    sides = chat_traffic(messages).select("day", "messages", F.inline(both)).where(present("user_id"))
     sends = F.col("sends")
     return sides.select(
         "user_id",

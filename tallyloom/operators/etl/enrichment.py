@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.values import UNKNOWN
+from tallyloom.functions.values import UNKNOWN, present
 from tallyloom.operators.joins import lookup
 
 
@@ -15,7 +15,7 @@ class RepeatedKeyError(ValueError):
 
 def require_unique(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return the dimension, or raise `RepeatedKeyError` naming a key that it repeats."""
-    counts = dimension.dropna(subset=list(keys)).groupBy(*keys).count()
+    counts = dimension.where(present(*keys)).groupBy(*keys).count()
     repeated = counts.where(F.col("count") > 1).agg(F.min(F.struct(*keys))).first()[0]
     if repeated is not None:
         raise RepeatedKeyError(f"the dimension has several rows for {repeated.asDict()}")

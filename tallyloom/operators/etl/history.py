@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, floor_time
+from tallyloom.functions.values import present
 from tallyloom.operators.etl.merging import union_all
 from tallyloom.sources.reuse import checkpoint
 
@@ -59,16 +60,14 @@ def enrich_as_of(
     nulls. Facts and versions are merged into one timeline, so they are never paired off.
     """
     attributes = [name for name in versions.columns if name not in (*keys, since)]
-    changes = versions.dropna(subset=[*keys, since]).select(
+    changes = versions.where(present(*keys, since)).select(
         *keys,
         floor_time(since, width).alias("_slice"),
         F.col(since).alias(time),
         F.lit(_CHANGE).alias("_kind"),
         F.struct(*attributes).alias("_state"),
     )
-    placeable = F.lit(True)
-    for name in (*keys, time):
-        placeable &= F.col(name).isNotNull()
+    placeable = present(*keys, time)
     placed = facts.where(placeable).withColumns({"_slice": floor_time(time, width), "_kind": F.lit(_FACT)})
 
     closing = changes.groupBy(*keys, "_slice", "_kind").agg(F.max_by("_state", time).alias("_state"))

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json_values import json_type, parse_object
+from tallyloom.functions.json_values import json_type, parse_object, variant_kind
 from tallyloom.functions.times import MINUTE
-from tallyloom.operators.events import arrival_lag
+from tallyloom.functions.values import present
+from tallyloom.operators.events import arrival_lag, distinct_events
 from tallyloom.operators.ranking import exact_quantiles
 from tallyloom.sources.reuse import checkpoint
 
@@ -44,13 +45,16 @@ def property_inventory(events: DataFrame) -> DataFrame:
     reduced to its names and types before repeats are dropped, so long values are never shuffled.
     """
     members = F.try_variant_get(parse_object("props"), "$", "map<string,variant>")
-    types = F.transform_values(members, lambda _name, value: json_type(value))
-    shape = F.map_entries(F.coalesce(types, F.create_map(F.lit("(unreadable)"), F.lit("invalid"))))
-    shaped = events.dropna(subset="props").select(
-        "event_id", F.to_date("received_at").alias("day"), shape.alias("shape")
+    shaped = distinct_events(
+        events.where(present("props")).withColumn("members", members),
+        F.to_date("received_at").alias("day"),
+        F.map_keys("members").alias("names"),
+        F.transform(F.map_values("members"), variant_kind).alias("kinds"),
     )
-    shapes = shaped.distinct().groupBy("day", "shape").count()
-    pairs = shapes.select("day", "count", F.inline("shape").alias("property", "json_type"))
+    shapes = shaped.groupBy("day", "names", "kinds").count()
+    types = F.map_from_arrays("names", F.transform("kinds", json_type))
+    types = F.coalesce(types, F.create_map(F.lit("(unreadable)"), F.lit("invalid")))
+    pairs = shapes.select("day", "count", F.explode(types).alias("property", "json_type"))
     return pairs.groupBy("property", "json_type").agg(
         F.sum("count").alias("events"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.distributions import chi_square_p_value
 from tallyloom.functions.hashing import BUCKETS, hash_bucket
+from tallyloom.functions.values import present
 from tallyloom.operators.joins import lookup
 
 CONTROL = "a"
@@ -19,7 +20,7 @@ def assign_arms(units: DataFrame, experiments: DataFrame, unit: str = "unit_id")
     The arms take consecutive ranges of buckets, in listed order and as wide as their weights. A null
     unit gets no arm. The plan is checked to be small and goes to every task, so units are not shuffled.
     """
-    salted = experiments.dropna(subset="salt")
+    salted = experiments.where(present("salt"))
     if salted.count() > MAX_EXPERIMENTS:
         raise ValueError(f"assign at most {MAX_EXPERIMENTS} experiments at a time")
     ends = F.transform(
@@ -41,10 +42,10 @@ def even_split(salt: Column, unit: str) -> Column:
 
 
 def exposed_units(exposures: DataFrame) -> DataFrame:
-    """The known users whose exposures to an experiment all name one arm, with that arm."""
-    served = exposures.select("experiment", F.col("user_id").alias("unit_id"), "arm").dropna().distinct()
-    arms = served.groupBy("experiment", "unit_id").agg(F.min("arm").alias("arm"), F.count("*").alias("_arms"))
-    return arms.where(F.col("_arms") == 1).drop("_arms")
+    """The known users whose exposures to an experiment all name one arm, with it and their first exposure."""
+    users = exposures.where(present("user_id")).groupBy("experiment", F.col("user_id").alias("unit_id"))
+    arms = users.agg(F.min("arm").alias("arm"), F.max("arm").alias("_last"), F.min("exposed_at").alias("exposed_at"))
+    return arms.where(F.col("arm") == F.col("_last")).drop("_last")
 
 
 def planned_arms(experiments: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """An experiment's effect as it builds up day by day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.operators.experiments.arms import against_control, both_have
 from tallyloom.operators.experiments.significance import welch_from_moments
 from tallyloom.operators.experiments.units import UNIT
 
@@ -11,28 +12,59 @@ def cumulative_effect(days: DataFrame, count: str, alpha: float = 0.05) -> DataF
     """Welch's t-test of each unit's running total of a count, on every day of the experiment.
 
     `days` comes from `unit_days`. Units are not repeated for each day: an active day contributes only
-    what it adds to its arm's sum and sum of squares, both kept exact. Repeated looks are not corrected
-    for.
+    what it adds to its arm's moments. Repeated looks are not corrected for.
     """
     added = F.coalesce(count, F.lit(0))
     unit_so_far = Window.partitionBy(*UNIT).orderBy("day")
     steps = days.withColumns(
         {"_total": F.sum(added).over(unit_so_far), "_is_first": F.row_number().over(unit_so_far) == 1}
     )
-    growth = added.cast("decimal(18,0)") * (2 * F.col("_total") - added).cast("decimal(19,0)")
-    arm_day = ["experiment", "arm", "first_day", "end_day", F.coalesce("day", "first_day").alias("since")]
-    gains = steps.groupBy(*arm_day).agg(
-        F.count_if("_is_first").alias("units"), F.sum(added).alias("sum"), F.sum(growth).alias("squares")
+    joined = F.when(F.col("_is_first"), F.col("first_day"))
+    moments = _moments_by_day(steps, joined, F.col("_total") - added, F.col("_total"))
+    return welch_from_moments(moments, ["experiment", "day"], alpha)
+
+
+def sequential_test(entrants: DataFrame, count: str, likely_effect: float, alpha: float = 0.05) -> DataFrame:
+    """A test that may be read every day, and acted on as soon as it rejects, without more false positives.
+
+    `entrants` has one row per unit with the `day` on which its count became final, and the experiment's
+    [`first_day`, `end_day`). This is the mixture sequential probability ratio test (Johari, Koomen,
+    Pekelis and Walsh, 2017), which is quickest for effects of about the size `likely_effect`. Its
+    `p_value` never rises, and rests on a normal approximation that needs some dozens of units per arm.
+    """
+    moments = _moments_by_day(entrants, F.col("day"), F.lit(0), F.col(count)).where(F.col("n") > 0)
+    noise, prior = F.col("variance_a") / F.col("n_a") + F.col("variance_b") / F.col("n_b"), likely_effect**2
+    effect = F.col("mean_b") - F.col("mean_a")
+    log_odds = (prior * effect**2 / (noise * (noise + prior)) - F.log1p(prior / noise)) / 2
+    today = F.when(both_have(2) & (noise > 0), F.exp(-log_odds))
+    p_value = F.least(F.min(today).over(Window.partitionBy("experiment", "arm").orderBy("day")), F.lit(1.0))
+    looks = against_control(moments, ["experiment", "day"]).select(
+        "experiment", "arm", "day", "n_a", "n_b", effect.alias("effect"), p_value.alias("p_value")
+    )
+    return looks.withColumn("decided", F.col("p_value") < alpha)
+
+
+def _moments_by_day(steps: DataFrame, joined: Column, before: Column, after: Column) -> DataFrame:
+    """Each arm's `n`, `mean` and `variance` of a count on every day of its experiment, from exact sums.
+
+    A step takes one unit's count from `before` to `after` on its `day`. One step per unit also has the
+    date on which the unit `joined`.
+    """
+    added = after - before
+    growth = added.cast("decimal(18,0)") * (after + before).cast("decimal(19,0)")
+    dates = ["first_day", "end_day", joined.alias("joined"), F.col("day").alias("since")]
+    gains = steps.groupBy("experiment", "arm", *dates).agg(
+        F.count("*").alias("steps"), F.sum(added).alias("sum"), F.sum(growth).alias("squares")
     )
 
+    def so_far(name: str, since: str) -> Column:
+        return F.sum(F.when(F.col(since) <= F.col("day"), F.col(name)).otherwise(0))
+
+    n, total = so_far("steps", "joined"), so_far("sum", "since").cast("decimal(19,0)")
+    scatter = F.try_divide((n * so_far("squares", "since") - total * total).cast("double"), n)
     calendar = gains.withColumn("day", F.explode(F.sequence("first_day", F.date_sub("end_day", 1))))
-    counted = F.col("since") <= F.col("day")
-    arms = calendar.groupBy("experiment", "day", "arm").agg(
-        F.sum("units").alias("n"),
-        F.sum(F.when(counted, F.col("sum")).otherwise(0)).cast("decimal(19,0)").alias("sum"),
-        F.sum(F.when(counted, F.col("squares")).otherwise(0)).alias("squares"),
+    return calendar.groupBy("experiment", "day", "arm").agg(
+        n.alias("n"),
+        F.try_divide(total.cast("double"), n).alias("mean"),
+        F.try_divide(scatter, n - 1).alias("variance"),
     )
-    n, total = F.col("n"), F.col("sum")
-    scatter = (n * F.col("squares") - total * total).cast("double") / n
-    moments = arms.withColumns({"mean": total.cast("double") / n, "variance": F.try_divide(scatter, n - 1)})
-    return welch_from_moments(moments.drop("sum", "squares"), ["experiment", "day"], alpha)

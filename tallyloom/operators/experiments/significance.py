@@ -1,4 +1,4 @@
-"""Significance tests. Each reduces the units to a few numbers per arm in one distributed pass."""
+"""Comparisons of arms. Each first reduces the units to a few numbers per arm."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,8 @@ from tallyloom.functions.distributions import (
     t_p_value,
 )
 from tallyloom.operators.experiments.arms import BY_EXPERIMENT, against_control, both_have, is_control, variance
-from tallyloom.operators.ranking import value_band
+from tallyloom.operators.ranking import exact_quantiles, value_band
+from tallyloom.sources.reuse import checkpoint
 
 WELCH_COLUMNS = ("effect", "statistic", "df", "p_value", "ci_low", "ci_high")
 
@@ -154,6 +155,19 @@ def _rank_statistics(paired: DataFrame, by: Sequence[str]) -> DataFrame:
     return tests.withColumn("p_value", normal_p_value(F.col("statistic")))
 
 
+def quantile_effects(
+    units: DataFrame, metric: str, percents: Sequence[int], by: Sequence[str] = BY_EXPERIMENT
+) -> DataFrame:
+    """The arms' exact percentiles of a metric, to tell whether light or heavy users carry an effect."""
+    fractions = {f"p{percent}": percent / 100 for percent in percents}
+    arms = exact_quantiles(checkpoint(units), [*by, "arm"], metric, fractions, size="n")
+    by_percent = F.map_from_arrays(F.lit(list(percents)), F.array(*fractions))
+    arms = arms.select(*by, "arm", "n", F.explode(by_percent).alias("percent", "value"))
+    effect = (F.col("value_b") - F.col("value_a")).alias("effect")
+    paired = against_control(arms, [*by, "percent"])
+    return paired.select(*by, "arm", "percent", "n_a", "n_b", "value_a", "value_b", effect)
+
+
 def with_q_values(tests: DataFrame, family: Sequence[str] = BY_EXPERIMENT) -> DataFrame:
     """Add `q_value`, the Benjamini-Hochberg adjustment of `p_value` within each family of tests."""
     p_value, group = F.col("p_value"), Window.partitionBy(*family)

@@ -34,16 +34,12 @@ def unit_days(units: DataFrame, experiments: DataFrame, daily: DataFrame, days_b
     `daily` has one row per `user_id` and `day`, so even the busiest account meets few rows in the join.
     A unit without any stays, with nulls. The period is added as [`first_day`, `end_day`).
     """
-    periods = experiments.select(
-        "experiment", F.to_date("starts_at").alias("first_day"), F.to_date("ends_at").alias("end_day")
-    )
     matches = [
         F.col("unit_id") == F.col("user_id"),
         F.col("day") >= F.date_sub("first_day", days_before),
         F.col("day") < F.col("end_day"),
     ]
-    listed = lookup(units.select(*UNIT), periods, ["experiment"], "inner")
-    return listed.join(daily, matches, "left").drop("user_id")
+    return _with_period(units.select(*UNIT), experiments).join(daily, matches, "left").drop("user_id")
 
 
 def unit_metrics(
@@ -69,3 +65,17 @@ def unit_metrics(
         *(total(name, ~in_period).alias(f"pre_{name}") for name in before),
         F.count_if(in_period).alias("active_days"),
     )
+
+
+def first_day_metrics(units: DataFrame, experiments: DataFrame, daily: DataFrame) -> DataFrame:
+    """The units first exposed within their experiment's period, with that `day` and its measures or zeros."""
+    entrants = _with_period(units.withColumn("day", F.to_date("exposed_at")), experiments)
+    entrants = entrants.where((F.col("day") >= F.col("first_day")) & (F.col("day") < F.col("end_day")))
+    return entrants.join(daily.withColumnRenamed("user_id", "unit_id"), ["unit_id", "day"], "left").fillna(0)
+
+
+def _with_period(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    periods = experiments.select(
+        "experiment", F.to_date("starts_at").alias("first_day"), F.to_date("ends_at").alias("end_day")
+    )
+    return lookup(units, periods, ["experiment"], "inner")

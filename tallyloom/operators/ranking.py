@@ -33,12 +33,12 @@ def value_band(value: ColumnOrName) -> Column:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, fractions: Mapping[str, float]
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, fractions: Mapping[str, float], size: str | None = None
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of each group's finite values, one column per fraction.
 
     A histogram finds the few bands that hold the wanted positions, and only their values are shuffled
-    and ordered. `rows` is read twice.
+    and ordered. `rows` is read twice. The optional column `size` counts the group's values.
     """
     banded = rows.select(F.struct(*keys).alias("_group"), finite(value).cast("double").alias("_value"))
     banded = banded.dropna(subset="_value").withColumn("_band", value_band("_value"))
@@ -62,5 +62,5 @@ def exact_quantiles(
     values = near.groupBy("_group", "_band", "_first", "_size", "_value").count()
     in_band = F.sum("count").over(Window.partitionBy("_group", "_band").orderBy("_value")) - F.col("count")
     values = values.withColumn("_first", F.col("_first") + in_band)
-    quantiles = values.groupBy("_group").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
-    return quantiles.select("_group.*", *fractions)
+    groups = values.groupBy("_group", "_size").agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    return groups.select("_group.*", *fractions, *([F.col("_size").alias(size)] if size else []))

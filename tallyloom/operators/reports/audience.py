@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import week_of
+from tallyloom.functions.values import present
 from tallyloom.operators.etl.activity import chat_traffic
 from tallyloom.operators.etl.merging import merge_activity
 from tallyloom.sources.reuse import checkpoint
@@ -25,7 +26,7 @@ def active_users(activity: DataFrame, days: int = 7) -> DataFrame:
     days until it expires or the user's next visit takes over, so every user covers a day at most once
     and plain counts replace distinct ones.
     """
-    visits = activity.select("user_id", "day").dropna().distinct()
+    visits = activity.where(present("user_id", "day")).select("user_id", "day").distinct()
     next_visit = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     until = F.least(F.date_add("day", days - 1), F.date_sub(next_visit, 1))
     spans = visits.select(F.col("day").alias("visit"), until.alias("until"))
@@ -47,7 +48,7 @@ def _merged_estimate() -> Column:
 
 def approximate_active_users(activity: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Estimated distinct users over each trailing number of days. Only daily sketches are shuffled."""
-    daily = checkpoint(activity.dropna(subset="day").groupBy("day").agg(audience_sketch()))
+    daily = checkpoint(activity.where(present("day")).groupBy("day").agg(audience_sketch()))
     covered = daily.withColumn("window_days", F.explode(F.lit(list(windows))))
     covered = covered.withColumn("day", F.explode(F.sequence("day", F.date_add("day", F.col("window_days") - 1))))
     estimates = covered.groupBy("day", "window_days").agg(_merged_estimate().alias("active_users"))
@@ -74,7 +75,7 @@ def audience_flow(activity: DataFrame) -> DataFrame:
 
     `activity` has `user_id` and `ts`; the result stops at the last week with active users.
     """
-    visits = activity.select("user_id", week_of("ts").alias("week")).dropna().distinct()
+    visits = activity.where(present("user_id", "ts")).select("user_id", week_of("ts").alias("week")).distinct()
     pause = F.datediff("week", F.lag("week").over(Window.partitionBy("user_id").orderBy("week")))
     weeks = visits.withColumn("pause", pause).groupBy("week").agg(
         F.count("*").alias("active_users"),
@@ -88,6 +89,21 @@ def audience_flow(activity: DataFrame) -> DataFrame:
     return flow.withColumn("lost_users", F.col("_before") - F.col("retained_users")).drop("_before")
 
 
+def engagement_curve(activity: DataFrame) -> DataFrame:
+    """How many `users` were active on exactly so many days, and the `share_at_least` that active.
+
+    `activity` has `user_id` and `day`, limited to the period of interest.
+    """
+    known = activity.where(present("user_id", "day"))
+    per_user = known.groupBy("user_id").agg(F.count_distinct("day").alias("active_days"))
+    levels = checkpoint(per_user.groupBy("active_days").count())
+    reached = levels.withColumn("level", F.explode(F.sequence(F.lit(1), "active_days")))
+    exactly = F.when(F.col("level") == F.col("active_days"), F.col("count")).otherwise(0)
+    curve = reached.groupBy("level").agg(F.sum(exactly).alias("users"), F.sum("count").alias("at_least"))
+    share = F.col("at_least") / levels.agg(F.sum("count")).scalar()
+    return curve.select(F.col("level").alias("active_days"), "users", share.alias("share_at_least"))
+
+
 def messaging_figures(messages: DataFrame, feed_activity: DataFrame) -> DataFrame:
     """Per day with messages: messages, conversations, senders, and the senders also seen in the feed.
 
@@ -100,7 +116,7 @@ def messaging_figures(messages: DataFrame, feed_activity: DataFrame) -> DataFram
     volume = traffic.groupBy("day").agg(
         F.sum("messages").alias("messages"), F.count_distinct(pair).alias("conversations")
     )
-    senders = traffic.select("day", sender.alias("user_id")).dropna().distinct()
+    senders = traffic.where(present(sender)).select("day", sender.alias("user_id")).distinct()
     in_feed = feed_activity.select("day", "user_id").distinct().withColumn("in_feed", F.lit(True))
     overlap = senders.join(in_feed, ["day", "user_id"], "left").groupBy("day").agg(
         F.count("*").alias("senders"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import DAY, Moment, utc
+from tallyloom.functions.values import present
 from tallyloom.operators.learning import predict_probability
 from tallyloom.sources.reuse import checkpoint
 
@@ -42,7 +43,7 @@ def _churn_examples(user_days: DataFrame, today: date, lookback: int, horizon: i
         F.log(F.sum(F.when(past, F.col("events")))).alias("log_events"),
         F.log1p(F.count_if(age.between(1, 7))).alias("log_days_last_week"),
     )
-    return examples.dropna(subset="days_away")
+    return examples.where(present("days_away"))
 
 
 def behaviour_segments(users: DataFrame, counts: Sequence[str], k: int = 4, seed: int = 1) -> DataFrame:

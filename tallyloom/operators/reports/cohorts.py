@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import DAY, floor_time, micros, week_of
-from tallyloom.functions.values import MONEY, money_total
+from tallyloom.functions.values import MONEY, money_total, present
 from tallyloom.operators.etl.merging import union_all
+from tallyloom.operators.joins import lookup
 from tallyloom.sources.reuse import checkpoint
 
 
@@ -19,8 +20,8 @@ def active_periods(activity: DataFrame, period: str, user: str = "user_id", time
     """
     if period not in ("week", "month"):
         raise ValueError(f"period must be 'week' or 'month', not {period!r}")
-    periods = activity.select(F.col(user).alias("user_id"), F.trunc(time, period).alias("start"))
-    periods = periods.dropna().distinct()
+    dated = activity.where(present(user, time))
+    periods = dated.select(F.col(user).alias("user_id"), F.trunc(time, period).alias("start")).distinct()
     periods = periods.withColumn("cohort", F.min("start").over(Window.partitionBy("user_id")))
     offset = F.datediff("start", "cohort") / 7 if period == "week" else F.months_between("start", "cohort")
     return periods.select("user_id", "cohort", offset.cast("int").alias("offset"))
@@ -44,7 +45,7 @@ def cohort_revenue(users: DataFrame, charges: DataFrame, by: Sequence[str] = ())
     cohort = ["cohort_week", *by]
     members = users.select("user_id", "registered_at", week_of("registered_at").alias("cohort_week"), *by)
     age = F.unix_micros("charged_at") - F.unix_micros("registered_at")
-    paid = charges.join(members, "user_id").where(age >= 0)
+    paid = lookup(charges, members, ["user_id"], "inner").where(age >= 0)
     weekly = paid.groupBy(*cohort, F.floor(age / micros(7 * DAY)).cast("int").alias("week_offset")).agg(
         F.count_distinct("user_id").alias("payers"), money_total("amount").alias("revenue")
     )
@@ -70,7 +71,7 @@ def funnel(events: DataFrame, steps: Sequence[str], within: timedelta = DAY, sli
     many tasks.
     """
     width = within / slices
-    known = events.dropna(subset=["user_id", "ts"])
+    known = events.where(present("user_id", "ts"))
 
     def of_type(event_type: str) -> DataFrame:
         chosen = known.where(F.col("event_type") == event_type)

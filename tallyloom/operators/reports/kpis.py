@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import measures
 from tallyloom.functions.times import DAY, Moment, month_of, utc
+from tallyloom.functions.values import present
 from tallyloom.operators.ranking import top_k
 
 KPIS = ("dau", "events", "views", "clicks", "purchases", "ctr", "revenue")
@@ -18,7 +19,7 @@ KPIS = ("dau", "events", "views", "clicks", "purchases", "ctr", "revenue")
 
 def daily_kpis(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Active users, event counts, clicks per view and revenue for each UTC day of `ts` and `by`."""
-    return events.dropna(subset="ts").groupBy(F.to_date("ts").alias("day"), *by).agg(*measures(*KPIS))
+    return events.where(present("ts")).groupBy(F.to_date("ts").alias("day"), *by).agg(*measures(*KPIS))
 
 
 def as_metric_rows(report: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import HOUR, MINUTE, Moment, floor_time
+from tallyloom.functions.measures import totals
+from tallyloom.functions.times import HOUR, MINUTE, Moment, floor_time, week_of
+from tallyloom.functions.values import present
 from tallyloom.operators.anomalies import alerts, baselines, detectors, explanations, outages
 from tallyloom.operators.anomalies.series import finite_points, metric_series, regular_series, summed_series
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import distinct_events, user_activity
-from tallyloom.plans.inputs import dated_events, labelled_user_days, post_events
+from tallyloom.plans.inputs import dated_events, events_with_property, labelled_user_days
 from tallyloom.plans.periods import LAST_WEEK_START, MONITORING_START, REPORT_DAY
 from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.tables import read_table
@@ -135,15 +137,23 @@ def root_causes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return explanations.root_causes(labelled_user_days(spark, data_dir, ["events"], *attributes), attributes, k)
 
 
+def ctr_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether clicks per view moved since last week because systems behave differently or their mix changed."""
+    user_days = labelled_user_days(spark, data_dir, ["views", "clicks"], "os")
+    report = user_days.groupBy("day", "os").agg(*totals("views", "clicks"))
+    return explanations.ratio_decomposition(report, "os", "clicks", "views")
+
+
 def outlying_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts far busier than their peers on a day, such as bots that distort reports and experiments."""
-    user_days = user_activity(dated_events(spark, data_dir).dropna(subset="user_id"), ["day"], ["events"])
+    user_days = user_activity(dated_events(spark, data_dir).where(present("user_id")), ["day"], ["events"])
     return explanations.outlying_users(user_days.select("day", "user_id", "events"))
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single users and posts that have at least 1% of a week's events."""
-    events = distinct_events(post_events(spark, data_dir), "week", "user_id", "post_id")
+    events = events_with_property(spark, data_dir, "post_id")
+    events = distinct_events(events, week_of("ts").alias("week"), "user_id", "post_id")
     items = events.withColumnsRenamed({"user_id": "user", "post_id": "post"})
     items = items.unpivot("week", ["user", "post"], "kind", "item_id")
     return explanations.heavy_hitters(items, ["week", "kind"], "item_id")

@@ -157,3 +157,18 @@ WITH {LOG}, items AS (
 SELECT week, kind, item_id, (sum(count(*)) OVER (PARTITION BY week, kind))::BIGINT AS total, count(*) AS events
 FROM items WHERE item_id IS NOT NULL GROUP BY week, kind, item_id QUALIFY count(*) * 100 >= total
 """
+
+CTR_DECOMPOSITION_SQL = f"""
+WITH {LOG}, systems AS (
+    SELECT day, os, {VIEWS} AS views, {CLICKS} AS clicks FROM labelled GROUP BY ALL
+), days AS (
+    SELECT day, {VIEWS} AS views, {CLICKS} / {VIEWS} AS ctr FROM log GROUP BY ALL HAVING views > 0
+), paired AS (
+    SELECT day, os, coalesce(s.views, 0) AS views, coalesce(s.clicks, 0) AS clicks,
+           coalesce(e.views, 0) AS earlier_views, e.clicks / nullif(e.views, 0) AS earlier_ctr
+    FROM systems s FULL JOIN (SELECT * REPLACE (day + 7 AS day) FROM systems) e USING (day, os)
+)
+SELECT p.day, os, (p.views / d.views - earlier_views / e.views) * coalesce(earlier_ctr - e.ctr, 0) AS mix_effect,
+       (clicks - coalesce(earlier_ctr, e.ctr) * p.views) / d.views AS rate_effect, d.ctr - e.ctr AS total_change
+FROM paired p JOIN days d ON d.day = p.day JOIN days e ON e.day = p.day - 7
+"""

@@ -7,25 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import totals
 from tallyloom.functions.times import Moment
-from tallyloom.functions.values import MONEY, tidy_label, to_money
+from tallyloom.functions.values import MONEY, present, tidy_label, to_money
 from tallyloom.operators.etl import activity, cleaning, history, merging, profiling
 from tallyloom.operators.etl.enrichment import enrich
 from tallyloom.operators.events import distinct_events, tidy_events, user_activity
-from tallyloom.plans.inputs import acceptance_rules, dated_events
+from tallyloom.plans.inputs import EVENT_PROPERTIES, acceptance_rules, dated_events
 from tallyloom.plans.periods import LAST_MONTH_START, REPORT_DAY
 from tallyloom.sources.reuse import spread_scan
 from tallyloom.sources.schemas import EVENT, TABLES
 from tallyloom.sources.tables import extract, read_table, table_path
 from tallyloom.sources.text import parse_lines
 
-EVENT_PROPERTIES = {
-    "k": ("$.k", "bigint"),
-    "post_id": ("$.post_id", "bigint"),
-    "screen": ("$.screen", "string"),
-    "app_version": ("$.app_version", "string"),
-    "fault_code": ("$.fault.code", "bigint"),
-}
-
 
 def event_range(
     spark: SparkSession,
@@ -133,7 +125,7 @@ def merged_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     billing = read_table(spark, data_dir, "billing_charges").select(
         "user_id", F.to_date("charged_at").alias("day"), F.col("amount").alias("charged")
     )
-    return merging.merge_activity([feed, chat, billing], ["user_id", "day"]).dropna(subset="user_id")
+    return merging.merge_activity([feed, chat, billing], ["user_id", "day"]).where(present("user_id"))
 
 
 def daily_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,6 +180,19 @@ def cumulative_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return tests.select("experiment", "arm", "day", "n_a", "n_b", *WELCH_COLUMNS)
 
 
+def sequential_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's always-valid p-value for the clicks that users make on the day they are first exposed."""
+    plan = read_table(spark, data_dir, "experiments")
+    daily = experiment_activity(spark, data_dir, plan, ["clicks"])
+    entrants = units.first_day_metrics(_exposed(spark, data_dir), plan, daily)
+    return progress.sequential_test(entrants, "clicks", likely_effect=0.1)
+
+
+def view_quantile_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effects on the quartiles and the 95th percentile of views per user."""
+    return significance.quantile_effects(_measured(spark, data_dir, "views"), "views", (25, 50, 75, 95))
+
+
 def click_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom each treatment is predicted to make click more, to target its rollout.
 

@@ -244,3 +244,37 @@ CUMULATIVE_EFFECTS_SQL = f"""
 WITH {_UNITS}
 SELECT experiment, arm, day, n_a, n_b, {_WELCH} FROM ({welch_tests(_RUNNING_CLICKS, "experiment, day")})
 """
+
+SEQUENTIAL_TESTS_SQL = f"""
+WITH {LOG}, {_EXPOSED}, entrants AS (
+    SELECT experiment, arm, entered, ends_at, {CLICKS} AS y
+    FROM assigned JOIN experiments USING (experiment)
+    JOIN (SELECT experiment, user_id AS unit_id, min(exposed_at)::DATE AS entered FROM exposures GROUP BY ALL)
+        USING (experiment, unit_id)
+    LEFT JOIN log ON user_id = unit_id AND day = entered
+    WHERE entered >= starts_at GROUP BY experiment, arm, entered, ends_at, unit_id
+), arms AS (
+    SELECT experiment, looked::DATE AS day, arm, count(*) AS n, avg(y) AS mean, var_samp(y) / count(*) AS share
+    FROM (SELECT *, unnest(range(entered, ends_at, INTERVAL 1 DAY)) AS looked FROM entrants) GROUP BY ALL
+), looks AS (
+    SELECT experiment, b.arm, day, coalesce(a.n, 0) AS n_a, b.n AS n_b, b.mean - a.mean AS effect,
+           nullif(a.share + b.share, 0) AS v
+    FROM {paired_arms("arms", "experiment, day")}
+)
+SELECT * EXCLUDE (v),
+       least(1, min(sqrt((v + 0.01) / v) * exp(-0.01 * effect * effect / (2 * v * (v + 0.01))))
+           OVER (PARTITION BY experiment, arm ORDER BY day)) AS p_value,
+       p_value < 0.05 AS decided
+FROM looks
+"""
+
+VIEW_QUANTILE_EFFECTS_SQL = f"""
+WITH {_UNITS}, arms AS (
+    SELECT experiment, arm, count(*) AS n, unnest([25, 50, 75, 95]) AS percent,
+           unnest(quantile_cont(views, [0.25, 0.5, 0.75, 0.95])) AS value
+    FROM units GROUP BY experiment, arm
+)
+SELECT experiment, b.arm, percent, coalesce(a.n, 0) AS n_a, b.n AS n_b, a.value AS value_a, b.value AS value_b,
+       b.value - a.value AS effect
+FROM {paired_arms("arms", "experiment, percent")}
+"""

@@ -3,17 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.functions.json_values import json_field, parse_object
 from tallyloom.functions.measures import EVENT_TYPES, counts_toward
-from tallyloom.functions.times import Moment, during, week_of
+from tallyloom.functions.times import Moment, during
+from tallyloom.functions.values import present
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import tidy_events, user_activity
 from tallyloom.operators.experiments.units import observed_period
 from tallyloom.sources.reuse import spread_scan
 from tallyloom.sources.tables import read_table
 
+# The properties that the app is known to send, with their JSON paths and types.
+EVENT_PROPERTIES = {
+    "k": ("$.k", "bigint"),
+    "post_id": ("$.post_id", "bigint"),
+    "screen": ("$.screen", "string"),
+    "app_version": ("$.app_version", "string"),
+    "fault_code": ("$.fault.code", "bigint"),
+}
+
 
 def dated_events(
     spark: SparkSession, data_dir: str, start: Moment | None = None, end: Moment | None = None
@@ -22,10 +31,10 @@ def dated_events(
     return tidy_events(read_table(spark, data_dir, "app_events").where(during("ts", start, end)))
 
 
-def post_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`dated_events` with their `week` and the integer `post_id` of their properties, if they have one."""
+def events_with_property(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`dated_events` with one of the `EVENT_PROPERTIES` unpacked; null where an event lacks it."""
     events = spread_scan(dated_events(spark, data_dir), "event_id").withColumn("props", parse_object("props"))
-    return events.withColumns({"week": week_of("ts"), "post_id": json_field("props", "$.post_id", "bigint")})
+    return events.withColumn(name, json_field("props", *EVENT_PROPERTIES[name]))
 
 
 def labelled_user_days(spark: SparkSession, data_dir: str, names: Sequence[str], *labels: str) -> DataFrame:
@@ -36,7 +45,7 @@ def labelled_user_days(spark: SparkSession, data_dir: str, names: Sequence[str],
 
 def counted_events(events: DataFrame, names: Sequence[str]) -> DataFrame:
     """The events of known users that add to one of the named measures."""
-    return events.where(F.col("user_id").isNotNull() & counts_toward(*names))
+    return events.where(present("user_id") & counts_toward(*names))
 
 
 def experiment_activity(
@@ -49,4 +58,4 @@ def experiment_activity(
 
 def acceptance_rules(event_type: Column) -> dict[str, Column]:
     """What any event needs in order to be reported, given its tidied type."""
-    return {"has_ts": F.col("ts").isNotNull(), "known_type": event_type.isin(*EVENT_TYPES)}
+    return {"has_ts": present("ts"), "known_type": event_type.isin(*EVENT_TYPES)}

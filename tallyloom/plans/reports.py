@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import counts_toward, measures, totals
-from tallyloom.functions.times import DAY, Moment, utc
-from tallyloom.functions.values import or_unknown
+from tallyloom.functions.times import DAY, Moment, utc, week_of
+from tallyloom.functions.values import or_unknown, present
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import distinct_events, user_activity
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import top_k
-from tallyloom.operators.reports import audience, behaviour, cohorts, kpis
-from tallyloom.plans.inputs import dated_events, labelled_user_days, post_events
+from tallyloom.operators.reports import attribution, audience, behaviour, cohorts, kpis
+from tallyloom.plans.inputs import dated_events, events_with_property, labelled_user_days
 from tallyloom.plans.periods import LAST_FORTNIGHT_START, REPORT_DAY
 from tallyloom.sources.tables import read_table
 
@@ -82,8 +82,8 @@ def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each week's most viewed posts, with their distinct viewers and clicks per view."""
-    events = post_events(spark, data_dir).where(counts_toward("views", "clicks"))
-    events = distinct_events(events, "week", "post_id", "user_id", "event_type")
+    events = events_with_property(spark, data_dir, "post_id").where(counts_toward("views", "clicks"))
+    events = distinct_events(events, week_of("ts").alias("week"), "post_id", "user_id", "event_type")
     viewer = F.when(F.col("event_type") == "view", F.col("user_id"))
     posts = events.groupBy("week", "post_id").agg(
         *measures("views", "clicks", "ctr"), F.count_distinct(viewer).alias("reach")
@@ -127,6 +127,20 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.funnel(dated_events(spark, data_dir), ("view", "click", "purchase"), DAY)
 
 
+def revenue_by_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's purchases and revenue by the screen of the buyer's last click in the day before."""
+    clicks = events_with_property(spark, data_dir, "screen").where(counts_toward("clicks"))
+    purchases = dated_events(spark, data_dir).where(counts_toward("purchases"))
+    purchases = distinct_events(purchases, "user_id", "ts", "event_type", "value")
+    credited = attribution.last_touch(purchases, clicks.withColumn("screen", or_unknown("screen")), "screen")
+    return credited.groupBy(week_of("ts").alias("week"), "screen").agg(*measures("purchases", "revenue"))
+
+
+def engagement_curve(spark: SparkSession, data_dir: str, as_of: Moment = REPORT_DAY, days: int = 28) -> DataFrame:
+    """On how many of the days before `as_of` users were active, which tells regulars from passers-by."""
+    return audience.engagement_curve(dated_events(spark, data_dir, utc(as_of).date() - days * DAY, utc(as_of).date()))
+
+
 def audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly audience of feed and chat together, as new, retained, returned and lost users."""
     feed = read_table(spark, data_dir, "app_events").select("user_id", "ts")
@@ -144,13 +158,13 @@ def churn_scores(
     """How likely each user of the four weeks before `cutoff` is to stay away for the next two."""
     today = utc(cutoff).date()
     events = dated_events(spark, data_dir, today - (lookback + horizon) * DAY, today + horizon * DAY)
-    user_days = user_activity(events.dropna(subset="user_id"), ["day"], ["events"])
+    user_days = user_activity(events.where(present("user_id")), ["day"], ["events"])
     return behaviour.churn_scores(user_days, today, lookback, horizon)
 
 
 def user_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Each user's views, clicks, purchases and active days, and the behavioural segment they fall in."""
     counts = ("views", "clicks", "purchases")
-    user_days = user_activity(dated_events(spark, data_dir).dropna(subset="user_id"), ["day"], counts)
+    user_days = user_activity(dated_events(spark, data_dir).where(present("user_id")), ["day"], counts)
     users = user_days.groupBy("user_id").agg(*totals(*counts), F.count("*").alias("active_days"))
     return behaviour.behaviour_segments(users, [*counts, "active_days"], k)

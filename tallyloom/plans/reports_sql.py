@@ -1,6 +1,6 @@
 """The expected results of the reports that have one exact answer, in DuckDB SQL."""
 
-from tallyloom.plans.shared_sql import CLICKS, KPIS, LOG, REVENUE, VIEWS, json_integer, json_object
+from tallyloom.plans.shared_sql import CLICKS, KPIS, LOG, REVENUE, VIEWS, json_integer, json_object, json_string
 
 KPI_ROWS = """
     unnest(['dau', 'events', 'views', 'clicks', 'purchases', 'ctr', 'revenue']) AS metric,
@@ -157,3 +157,26 @@ FROM (SELECT *, min(week) OVER (PARTITION BY user_id) AS first_week FROM visits)
 FULL JOIN (SELECT user_id, week + 7 AS week, true AS was_active FROM visits) USING (user_id, week)
 WHERE week <= (SELECT max(week) FROM visits) GROUP BY ALL
 """
+
+REVENUE_BY_LAST_CLICK_SQL = f"""
+WITH {LOG}, clicks AS (
+    SELECT event_id, user_id, ts, coalesce({json_string("$.screen")}, 'unknown') AS screen
+    FROM (SELECT *, {json_object("props")} AS doc FROM log WHERE event_type = 'click')
+), credited AS (
+    SELECT p.*, coalesce(screen, '(direct)') AS screen
+    FROM (FROM log WHERE event_type = 'purchase') p
+    LEFT JOIN clicks c ON c.user_id = p.user_id AND c.ts <= p.ts AND c.ts > p.ts - INTERVAL 1 DAY
+    QUALIFY row_number() OVER (PARTITION BY p.event_id ORDER BY c.ts DESC, c.event_id DESC) = 1
+)
+SELECT week, screen, count(*) AS purchases, {REVENUE} AS revenue FROM credited GROUP BY ALL
+"""
+
+ENGAGEMENT_CURVE_SQL = f"""
+WITH {LOG}, regulars AS (
+    SELECT count(DISTINCT day) AS days FROM log
+    WHERE user_id IS NOT NULL AND day >= '2024-03-04' AND day < '2024-04-01' GROUP BY user_id
+)
+SELECT active_days, count(*) FILTER (days = active_days) AS users,
+       count(*) FILTER (days >= active_days) / count(*) AS share_at_least
+FROM regulars, range(1, 29) levels(active_days) GROUP BY ALL HAVING share_at_least > 0
+"""

@@ -4,18 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tallyloom.sources.reuse import spread
 from tallyloom.sources.tables import read_if_present
 
 
-def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def replace_partitions(rows: DataFrame, path: str, partition_by: str, aggregated: bool = False) -> DataFrame:
     """Replace the partitions that `rows` has, keep all others, and return the whole table as stored.
 
-    Loading the same rows again changes nothing, so a stopped load is repaired by repeating it. Rows are
-    rebalanced first: a small partition becomes one file and a large one is written by many tasks.
+    Loading the same rows again changes nothing, so a stopped load is repaired by repeating it. Partitions
+    are measured, so that a small one becomes one file and a large one is written by many tasks. Those of
+    an `aggregated` table are known to be small and are simply written side by side.
     """
-    if not partition_by:
-        raise ValueError("name at least one partition column, or the load would replace the whole table")
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    arranged = spread(rows, partition_by) if aggregated else rows.hint("rebalance", partition_by)
+    writer = arranged.write.partitionBy(partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return read_if_present(rows.sparkSession, path, rows.schema)
 

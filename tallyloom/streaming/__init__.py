@@ -1,7 +1,7 @@
 """Live jobs on Structured Streaming.
 
-Each `run_*` function processes the files that have arrived since its last run, then stops and returns
-the rows as read back. Progress and state are kept under `<output_dir>/_checkpoints`, so the next run,
-or a restart after a failure, carries on where it left off. Files must arrive in the order of their
-rows' arrival times; `files_per_batch` then limits the size of a batch without changing the result.
+Each `run_*` function processes the files that have arrived since its last run and returns the rows as read
+back; its `Pace` can also keep it running. Progress and state are kept under `<output_dir>/_checkpoints`, so
+the next run, or a restart after a failure, carries on where it left off. Files must arrive in the order of
+their rows' arrival times.
 """

@@ -1,7 +1,10 @@
 """Live metrics, live scores and the alert system built from the two."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.functions.measures import EVENT_TYPES, measures, totals
 from tallyloom.functions.times import HOUR, MINUTE, interval_text
@@ -10,69 +13,74 @@ from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import tidy_events
 from tallyloom.operators.reports.audience import audience_sketch
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.tables import read_table
-from tallyloom.streaming.detection import live_sigma_scores
-from tallyloom.streaming.files import catch_up_table, stream_parquet, stream_table
+from tallyloom.sources.tables import read_parquet, read_table
+from tallyloom.streaming.detection import SCORES, live_sigma_scores
+from tallyloom.streaming.files import (
+    CATCH_UP,
+    Pace,
+    into_table,
+    run_into_table,
+    run_writers,
+    stream_parquet,
+    stream_table,
+)
 from tallyloom.streaming.operators import on_time_events, windowed_metrics
 
 COUNT_METRICS = ("requests", "errors")
 _QUARTER_HOUR = 15 * MINUTE
 
 
-def _counted_events(spark: SparkSession, input_dir: str, files_per_batch: int | None, *columns: str) -> DataFrame:
-    return on_time_events(tidy_events(stream_table(spark, input_dir, "app_events", files_per_batch)), columns)
+def _counted_events(spark: SparkSession, input_dir: str, pace: Pace, *columns: str) -> DataFrame:
+    return on_time_events(tidy_events(stream_table(spark, input_dir, "app_events", pace)), columns)
 
 
-def run_metrics(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def run_metrics(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each closed quarter-hour's counts, clicks per view and revenue to `metrics`."""
-    events = _counted_events(spark, input_dir, files_per_batch, "event_type", "value")
+    events = _counted_events(spark, input_dir, pace, "event_type", "value")
     figures = measures("events", "views", "clicks", "errors", "ctr", "revenue")
-    return catch_up_table(windowed_metrics(events, figures, _QUARTER_HOUR), output_dir, "metrics")
+    return run_into_table(windowed_metrics(events, figures, _QUARTER_HOUR), output_dir, "metrics", pace)
 
 
-def run_sliding_users(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def run_sliding_users(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append the last hour's events and estimated users per system to `audience`, every quarter-hour.
 
     Events are first counted per user and quarter-hour, so a busy account is no hot key of the join to
     the users and the overlapping windows repeat few rows.
     """
-    events = _counted_events(spark, input_dir, files_per_batch, "user_id")
+    events = _counted_events(spark, input_dir, pace, "user_id")
     quarters = events.groupBy(F.window("ts", interval_text(_QUARTER_HOUR)), "user_id").agg(*measures("events"))
     quarters = with_user_labels(quarters, read_table(spark, input_dir, "app_users"), "os")
     quarters = quarters.select(F.window_time("window").alias("ts"), F.col("os").alias("segment"), "user_id", "events")
     figures = [*totals("events"), F.hll_sketch_estimate(audience_sketch()).alias("users")]
-    return catch_up_table(windowed_metrics(quarters, figures, HOUR, _QUARTER_HOUR, ["segment"]), output_dir, "audience")
+    hours = windowed_metrics(quarters, figures, HOUR, _QUARTER_HOUR, ["segment"])
+    return run_into_table(hours, output_dir, "audience", pace)
 
 
-def run_detection(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def run_detection(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each arriving point of the monitoring series to `scores`, with its band and flag."""
-    points = stream_table(spark, input_dir, "metric_points", files_per_batch)
-    return catch_up_table(live_sigma_scores(points, "received_at", COUNT_METRICS), output_dir, "scores")
+    points = stream_table(spark, input_dir, "metric_points", pace)
+    return run_into_table(live_sigma_scores(points, "received_at", COUNT_METRICS), output_dir, "scores", pace)
 
 
-def run_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def run_alerts(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Count events per type and closed hour, score the counts and report the incidents so far.
 
     One stream appends to `hourly_events`, and a second reads that table and appends to `hourly_scores`,
     because Spark allows no custom state after an aggregation.
     """
-    events = _counted_events(spark, input_dir, files_per_batch, "event_type")
+    events = _counted_events(spark, input_dir, pace, "event_type")
     segment = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type")).otherwise("other")
     figures = [F.lit("events").alias("metric"), F.count("*").cast("double").alias("value")]
     hours = windowed_metrics(events.withColumn("segment", segment), figures, HOUR, by=["segment"])
-    catch_up_table(hours, output_dir, "hourly_events")
 
-    # The files of one batch hold its hours in no order, so they must be read together, without a limit.
-    closed = stream_parquet(spark, f"{output_dir}/hourly_events", hours.schema)
-    return incidents(catch_up_table(live_sigma_scores(closed, "bucket", ["events"]), output_dir, "hourly_scores"))
+    def stages() -> Iterator[DataStreamWriter]:
+        yield into_table(hours, output_dir, "hourly_events")
+        # The files of one batch hold its hours in no order, so they are read together, without a limit.
+        closed = stream_parquet(spark, f"{output_dir}/hourly_events", hours.schema)
+        yield into_table(live_sigma_scores(closed, "bucket", ["events"]), output_dir, "hourly_scores")
+
+    run_writers(stages(), pace)
+    return incidents(read_parquet(spark, f"{output_dir}/hourly_scores", SCORES))
 
 
 def quarter_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

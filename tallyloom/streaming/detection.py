@@ -15,6 +15,11 @@ from tallyloom.functions.values import finite
 from tallyloom.operators.anomalies.detectors import Band
 from tallyloom.operators.anomalies.series import SERIES
 
+SCORES = (
+    "metric string, segment string, bucket timestamp, value double, "
+    "expected double, lower double, upper double, is_anomaly boolean"
+)
+
 _STATE = "last_slot bigint, history array<double>"
 _OUTPUT = "metric string, segment string, slot bigint, value double, mean double, deviation double"
 

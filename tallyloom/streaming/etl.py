@@ -2,56 +2,71 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.functions.times import Moment, day_of, during
 from tallyloom.functions.values import tidy_label, to_money
+from tallyloom.jobs.event_archive import day_counts, load_events
 from tallyloom.jobs.user_dimension import open_dimension
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.keyed import DEFAULT_SHARDS
+from tallyloom.sources.schemas import TABLES
 from tallyloom.sources.tables import read_parquet, read_table
 from tallyloom.streaming import operators
-from tallyloom.streaming.files import catch_up, catch_up_table, into_function, into_table, stream_table
-
-
-def run_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+from tallyloom.streaming.files import (
+    CATCH_UP,
+    Pace,
+    into_function,
+    into_table,
+    run_into_table,
+    run_writers,
+    stream_table,
+)
+
+
+def run_ingest(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each on-time event once to `events`, and all other rows to `set_aside` for a batch repair."""
-    arrivals = stream_table(spark, input_dir, "app_events", files_per_batch)
+    arrivals = stream_table(spark, input_dir, "app_events", pace)
     on_time = operators.on_time_events(arrivals, arrivals.drop("event_id", "ts").columns)
     others = arrivals.where(~operators.is_on_time())
-    catch_up(into_table(on_time, output_dir, "events"), into_table(others, output_dir, "set_aside"))
+    run_writers([into_table(on_time, output_dir, "events"), into_table(others, output_dir, "set_aside")], pace)
     return read_parquet(spark, f"{output_dir}/events", arrivals.schema)
 
 
-def run_sessions(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
+def run_repair(
+    spark: SparkSession, output_dir: str, start: Moment | None = None, end: Moment | None = None
 ) -> DataFrame:
+    """Load the days in [start, end), by default all, into `archive` from both tables of the live ingest.
+
+    This batch step puts the late and early events back with the on-time ones, each once, and counts what
+    is stored. Rows without a time belong to no day and stay set aside.
+    """
+    on_time = read_parquet(spark, f"{output_dir}/events", TABLES["app_events"])
+    others = read_parquet(spark, f"{output_dir}/set_aside", TABLES["app_events"])
+    events = on_time.unionByName(others.distinct()).where(during("ts", day_of(start), day_of(end)))
+    return day_counts(load_events(events, output_dir))
+
+
+def run_sessions(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append each user's visit to `sessions` once it has ended."""
-    arrivals = stream_table(spark, input_dir, "app_events", files_per_batch)
-    return catch_up_table(operators.closed_sessions(arrivals), output_dir, "sessions")
+    arrivals = stream_table(spark, input_dir, "app_events", pace)
+    return run_into_table(operators.closed_sessions(arrivals), output_dir, "sessions", pace)
 
 
-def run_billing_match(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def run_billing_match(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Append to `unbilled` each purchase that was not charged within an hour of its arrival."""
-    events = stream_table(spark, input_dir, "app_events", files_per_batch)
+    events = stream_table(spark, input_dir, "app_events", pace)
     purchases = events.where(tidy_label("event_type") == "purchase")
     purchases = purchases.select("event_id", "user_id", "received_at", to_money("value").alias("amount"))
-    charges = stream_table(spark, input_dir, "billing_charges", files_per_batch)
-    return catch_up_table(operators.unbilled_purchases(purchases, charges), output_dir, "unbilled")
+    charges = stream_table(spark, input_dir, "billing_charges", pace)
+    return run_into_table(operators.unbilled_purchases(purchases, charges), output_dir, "unbilled", pace)
 
 
 def run_user_upsert(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    files_per_batch: int | None = None,
-    shards: int = DEFAULT_SHARDS,
+    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
     """Merge each batch of profile changes into the keyed table `users`. A replayed batch changes nothing."""
     table = open_dimension(read_table(spark, input_dir, "app_users"), output_dir, shards)
-    updates = stream_table(spark, input_dir, "user_updates", files_per_batch)
-    catch_up(into_function(updates, output_dir, "users", lambda batch, _number: table.merge(batch)))
+    updates = stream_table(spark, input_dir, "user_updates", pace)
+    run_writers([into_function(updates, output_dir, "users", table.merge)], pace)
     return table.read()
 
 
@@ -60,6 +75,13 @@ def ingested_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_ingest(spark, data_dir, new_work_folder(spark, "live-ingest"))
 
 
+def repaired_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's days after the live ingest and its repair, from a run into a new work folder."""
+    output_dir = new_work_folder(spark, "live-repair")
+    run_ingest(spark, data_dir, output_dir)
+    return run_repair(spark, output_dir)
+
+
 def ended_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ended visits of everything that has arrived, from a run into a new work folder."""
     return run_sessions(spark, data_dir, new_work_folder(spark, "live-sessions"))

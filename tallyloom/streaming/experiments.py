@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import BUCKETS
+from tallyloom.functions.values import present
 from tallyloom.operators.experiments.assignment import arm_sizes, planned_arms
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
 from tallyloom.sources.tables import read_table
-from tallyloom.streaming.files import catch_up, into_function, stream_table
+from tallyloom.streaming.files import CATCH_UP, Pace, into_function, run_writers, stream_table
 
 _KEY = ("experiment", "user_id")
 _ENROLMENT = (
@@ -18,11 +19,7 @@ _ENROLMENT = (
 
 
 def run_enrolment(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    files_per_batch: int | None = None,
-    shards: int = DEFAULT_SHARDS,
+    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
     """Merge each batch of exposures into the keyed table `enrolment`, and compare the arms with the plan.
 
@@ -32,12 +29,12 @@ def run_enrolment(
     plan = read_table(spark, input_dir, "experiments")
     table = KeyedTable(spark, f"{output_dir}/enrolment", _ENROLMENT, _KEY, _first_exposure, shards=shards)
 
-    def enrol(batch: DataFrame, _number: int) -> None:
-        listed = lookup(batch.dropna(subset="user_id"), planned_arms(plan), ["experiment", "arm"], "left_semi")
+    def enrol(batch: DataFrame) -> None:
+        listed = lookup(batch.where(present("user_id")), planned_arms(plan), ["experiment", "arm"], "left_semi")
         table.merge(listed.withColumn("switched", F.lit(False)))
 
-    exposures = stream_table(spark, input_dir, "exposures", files_per_batch)
-    catch_up(into_function(exposures, output_dir, "enrolment", enrol))
+    exposures = stream_table(spark, input_dir, "exposures", pace)
+    run_writers([into_function(exposures, output_dir, "enrolment", enrol)], pace)
     return arm_sizes(table.read(), plan, [F.count_if("switched").alias("switched_users")]).select(
         "experiment",
         "arm",

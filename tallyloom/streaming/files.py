@@ -1,6 +1,7 @@
 """Streams from arriving files and into tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,25 +12,36 @@ from tallyloom.sources.schemas import TABLES, Schema
 from tallyloom.sources.tables import read_parquet, table_path
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class Pace:
+    """How a live job takes in files. Neither setting changes its result.
+
+    `files_per_batch` limits the size of a batch. With `poll_seconds` the job looks for new files that
+    often until it is stopped; without, it stops once it has caught up.
+    """
+
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+
+CATCH_UP = Pace()
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: Schema, pace: Pace = CATCH_UP) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first. A single file is a stream of one."""
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a file is named by a pattern that matches only it.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     reader = configure(spark).readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if pace.files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, input_dir: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, input_dir: str, table: str, pace: Pace = CATCH_UP) -> DataFrame:
     """One of the known input tables as a stream."""
-    return stream_parquet(spark, table_path(input_dir, table), TABLES[table], files_per_batch)
+    return stream_parquet(spark, table_path(input_dir, table), TABLES[table], pace)
 
 
 def into_table(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
@@ -38,30 +50,34 @@ def into_table(stream: DataFrame, output_dir: str, name: str) -> DataStreamWrite
 
 
 def into_function(
-    stream: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch and its number to `apply`, which may see the last batch again."""
-    return _resumable(stream, output_dir, name).foreachBatch(apply)
+    """A writer that hands each batch to `apply`. After a stop, `apply` may see the last batch again."""
+    return _resumable(stream, output_dir, name).foreachBatch(lambda batch, _number: apply(batch))
 
 
 def _resumable(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Run the writers side by side until they have processed everything that has arrived."""
+def run_writers(writers: Iterable[DataStreamWriter], pace: Pace) -> None:
+    """Let each writer catch up in turn, or with polling run them all until one stops or fails."""
     queries = []
     try:
         for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+            if pace.poll_seconds is None:
+                queries.append(writer.trigger(availableNow=True).start())
+                queries[-1].awaitTermination()
+            else:
+                queries.append(writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start())
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
     finally:
         for query in queries:
             query.stop()
 
 
-def catch_up_table(stream: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Append what has arrived to the table `name`, and return the whole table as stored."""
-    catch_up(into_table(stream, output_dir, name))
+def run_into_table(stream: DataFrame, output_dir: str, name: str, pace: Pace) -> DataFrame:
+    """Append a stream to the table `name`, and return the whole table as stored."""
+    run_writers([into_table(stream, output_dir, name)], pace)
     return read_parquet(stream.sparkSession, f"{output_dir}/{name}", stream.schema)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, MINUTE, interval_text, micros
+from tallyloom.functions.values import present
 from tallyloom.operators.etl.activity import SESSION_GAP
 from tallyloom.operators.events import arrival_lag
 
@@ -69,7 +70,7 @@ def unbilled_purchases(
     A purchase is emitted once both streams have moved more than `within` plus `delay` past it.
     """
     waiting = _with_fine_clock(purchases, "received_at", "_at", delay).dropDuplicates(["event_id", "_at"])
-    paid = charges.dropna(subset="event_id").select(F.col("event_id").alias("_paid_id"), "charged_at")
+    paid = charges.where(present("event_id")).select(F.col("event_id").alias("_paid_id"), "charged_at")
     settles = [
         F.col("event_id") == F.col("_paid_id"),
         F.col("_paid_at") >= F.col("_at"),

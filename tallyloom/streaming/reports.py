@@ -10,7 +10,7 @@ from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.sinks import replace_partitions
 from tallyloom.sources.tables import read_if_present
-from tallyloom.streaming.files import catch_up, into_function, stream_table
+from tallyloom.streaming.files import CATCH_UP, Pace, into_function, run_writers, stream_table
 
 _COUNTED = "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, day date"
 _KPIS = (
@@ -19,12 +19,10 @@ _KPIS = (
 )
 
 
-def run_daily_kpis(
-    spark: SparkSession, input_dir: str, output_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
+def run_daily_kpis(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """After each batch, recompute the days it touches in `kpis`, which is partitioned by day."""
-    arrivals = stream_table(spark, input_dir, "app_events", files_per_batch)
-    catch_up(into_function(arrivals, output_dir, "kpis", lambda batch, _number: add_events(batch, output_dir)))
+    arrivals = stream_table(spark, input_dir, "app_events", pace)
+    run_writers([into_function(arrivals, output_dir, "kpis", lambda batch: add_events(batch, output_dir))], pace)
     return read_if_present(spark, f"{output_dir}/kpis", _KPIS)
 
 
@@ -45,7 +43,7 @@ def add_events(batch: DataFrame, output_dir: str) -> None:
     fresh = events.join(seen, "event_id", "left_anti")
     fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
     counted = read_if_present(spark, path, _COUNTED).where(touched)
-    replace_partitions(daily_kpis(counted), f"{output_dir}/kpis", "day")
+    replace_partitions(daily_kpis(counted), f"{output_dir}/kpis", "day", aggregated=True)
 
 
 def live_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

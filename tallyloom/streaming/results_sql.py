@@ -19,6 +19,12 @@ _WATERMARK = "(SELECT max(ts) - INTERVAL 10 MINUTE FROM counted)"
 
 INGESTED_EVENTS_SQL = f"SELECT DISTINCT * FROM app_events WHERE {_ON_TIME}"
 
+REPAIRED_ARCHIVE_SQL = f"""
+WITH {LOG}
+SELECT day, count(*) AS stored_rows, count(*) AS distinct_events, count(*) FILTER (user_id IS NULL) AS anonymous_rows
+FROM log GROUP BY ALL
+"""
+
 ENDED_SESSIONS_SQL = f"""
 WITH {_COUNTED}
 SELECT user_id, min(ts) AS started, max(ts) AS ended, count(*) AS events

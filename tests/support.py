@@ -56,9 +56,10 @@ def add_file(data_dir, table, rows):
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number:04d}.parquet"
-    pq.write_table(_arrow_table(TABLES[table], rows), path)
-    os.utime(path, (1.7e9 + number, 1.7e9 + number))
+    draft = folder / "_draft"
+    pq.write_table(_arrow_table(TABLES[table], rows), draft)
+    os.utime(draft, (1.7e9 + number, 1.7e9 + number))
+    draft.rename(folder / f"part-{number:04d}.parquet")
 
 
 def write_tables(data_dir, **tables):

@@ -44,10 +44,10 @@ def test_tail_probabilities_match_closed_forms_and_tables(spark):
         (distributions.t_critical_value(0.001, one), math.tan(math.pi * 0.4995)),
         (distributions.t_critical_value(0.05, one * 10), 2.228138851986),
         (distributions.t_critical_value(0.05, one * 1e10), 1.959963984540),
-        (distributions.t_critical_value(0.05, F.lit(None).cast("double")), None),
     ]
     values = spark.range(1).select(*(column for column, _ in cases)).first()
     assert list(values) == pytest.approx([value for _, value in cases], rel=1e-6, abs=0)
+    assert spark.range(1).select(distributions.t_critical_value(0.05, F.lit(None).cast("double"))).first()[0] is None
 
 
 def test_arms_take_half_open_bucket_ranges_and_a_null_unit_gets_none(spark):

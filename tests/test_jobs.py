@@ -24,6 +24,7 @@ from tallyloom.operators.etl.enrichment import RepeatedKeyError
 from tallyloom.operators.etl.merging import LoadMismatchError
 from tallyloom.plans.etl_sql import CURRENT_PROFILES_SQL
 from tallyloom.sources import folders
+from tallyloom.sources.sinks import replace_partitions
 from tests.awkward_tables import awkward_tables
 from tests.support import add_file, assert_matches_sql, assert_same_rows, at, data_files, hour, rows_of, write_tables
 
@@ -100,8 +101,10 @@ def test_the_mart_loads_just_the_days_asked_for(spark, awkward_dir, tmp_path):
 
 
 def test_the_mart_fails_if_the_load_loses_rows(spark, awkward_dir, tmp_path, monkeypatch):
-    write = activity_mart.replace_partitions
-    monkeypatch.setattr(activity_mart, "replace_partitions", lambda rows, *to: write(rows.where("users > 1"), *to))
+    def lossy_write(rows, *place, **options):
+        return replace_partitions(rows.where("users > 1"), *place, **options)
+
+    monkeypatch.setattr(activity_mart, "replace_partitions", lossy_write)
     with pytest.raises(LoadMismatchError, match="missing"):
         activity_mart.run(spark, awkward_dir, str(tmp_path))
 
@@ -129,7 +132,8 @@ def test_incidents_sent_since_the_last_run_are_no_longer_returned(spark, tmp_pat
     assert ALERTS(spark, input_dir, str(tmp_path)).count() == 2
     add_file(input_dir, "sent_alerts", [(1, "events", "all", at("2024-03-20 05:00"), hour(0), "chat")])
     started = at("2024-03-23 05:00")
-    assert rows_of(ALERTS(spark, input_dir, str(tmp_path))) == [("events", "all", started, started, 1, 1.0, "unknown", 1)]
+    result = ALERTS(spark, input_dir, str(tmp_path))
+    assert rows_of(result) == [("events", "all", started, started, 1, 1.0, "unknown", 1)]
 
 
 def test_profile_updates_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):

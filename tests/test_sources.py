@@ -97,11 +97,6 @@ def test_a_load_replaces_only_the_partitions_it_has(spark, tmp_path):
     assert untouched < data_files(tmp_path)
 
 
-def test_a_load_without_partitions_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="partition column"):
-        replace_partitions(spark.range(1), str(tmp_path))
-
-
 def test_appending_skips_keys_that_are_stored(spark, tmp_path):
     append_new(frame(spark, "id int, x int", [(1, 10)]), str(tmp_path / "t"), ["id"])
     stored = append_new(frame(spark, "id int, x int", [(1, 11), (2, 20)]), str(tmp_path / "t"), ["id"])

@@ -1,5 +1,7 @@
 """Live jobs: their result must depend neither on batch sizes nor on restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +11,7 @@ import pytest
 from tallyloom.plans.etl_sql import CURRENT_PROFILES_SQL
 from tallyloom.sources.schemas import TABLES
 from tallyloom.streaming import alerts, etl, experiments, reports, results_sql
+from tallyloom.streaming.files import Pace
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -56,13 +59,13 @@ def replay(spark, run, source_dir, folder):
     streams = {name: sorted(tables.pop(name), key=order) for name, order in ARRIVAL_ORDER.items()}
     first_thirds = {name: rows[: len(rows) // 3] for name, rows in streams.items()}
     input_dir, output_dir = write_tables(folder / "in", **tables, **first_thirds), str(folder / "out")
-    run(spark, input_dir, output_dir, files_per_batch=1)
+    run(spark, input_dir, output_dir, Pace(files_per_batch=1))
     forget_last_commits(output_dir)
     for name, rows in streams.items():
         third = len(rows) // 3
         add_file(input_dir, name, rows[third : 2 * third])
         add_file(input_dir, name, rows[2 * third :] if name == "billing_charges" else rows)
-    return run(spark, input_dir, output_dir, files_per_batch=1)
+    return run(spark, input_dir, output_dir, Pace(files_per_batch=1))
 
 
 @pytest.mark.parametrize(("run", "whole", "sql"), LIVE_JOBS)
@@ -101,8 +104,12 @@ def test_rows_that_are_not_on_time_are_set_aside_whole(spark, awkward_dir, tmp_p
     assert_matches_sql(spark.read.parquet(str(tmp_path / "set_aside")), awkward_dir, others)
 
 
-def event(number, time, user=1, event_type="view"):
-    return number, time, user, event_type, 2.0, None, time
+def test_the_repair_archives_every_event_with_a_time_once(spark, data_dir):
+    assert_matches_sql(etl.repaired_archive(spark, data_dir), data_dir, results_sql.REPAIRED_ARCHIVE_SQL)
+
+
+def event(number, ts, user=1, event_type="view"):
+    return number, ts, user, event_type, 2.0, None, ts
 
 
 def test_a_window_is_written_only_once_it_has_closed(spark, tmp_path):
@@ -118,7 +125,7 @@ def test_a_window_is_written_only_once_it_has_closed(spark, tmp_path):
 def test_a_session_ends_strictly_more_than_forty_minutes_before_the_newest_event(spark, tmp_path, newest):
     line, gap = newest - timedelta(minutes=40), timedelta(minutes=30)
     times = [(1, line - TICK - gap), (1, line - TICK), (2, line - gap - TICK), (2, line), (3, newest), (None, hour(9))]
-    events = [event(number, time, user) for number, (user, time) in enumerate(times)]
+    events = [event(number, ts, user) for number, (user, ts) in enumerate(times)]
     result = etl.ended_sessions(spark, write_tables(tmp_path, app_events=events))
     assert_same_rows(result, [(1, times[0][1], times[1][1], 2), (2, times[2][1], times[2][1], 1)])
 
@@ -126,7 +133,7 @@ def test_a_session_ends_strictly_more_than_forty_minutes_before_the_newest_event
 @pytest.mark.parametrize("newest", [hour(5), hour(5) + 500 * TICK])
 def test_a_purchase_is_decided_strictly_more_than_seventy_minutes_before_both_streams(spark, tmp_path, newest):
     line = newest - timedelta(minutes=70)
-    purchases = [event(number, time, event_type="purchase") for number, time in enumerate([line - TICK, line, hour(9)])]
+    purchases = [event(number, ts, event_type="purchase") for number, ts in enumerate([line - TICK, line, hour(9)])]
     charges = [(1, 99, 1, Decimal(1), newest), (2, None, 1, Decimal(1), hour(9))]
     result = etl.unbilled_purchases(spark, write_tables(tmp_path, app_events=purchases, billing_charges=charges))
     assert rows_of(result.select("event_id")) == [(0,)]
@@ -146,3 +153,20 @@ def test_the_detector_remembers_one_day_per_series(spark, sample_dir, tmp_path):
     alerts.run_detection(spark, sample_dir, str(tmp_path))
     state = spark.read.format("statestore").load(str(tmp_path / "_checkpoints/scores"))
     assert rows_of(state.selectExpr("size(value.groupState.history)").distinct()) == [(24,)]
+
+
+def test_a_polling_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
+    input_dir = write_tables(tmp_path / "in", app_events=[event(index, hour(index)) for index in range(30)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(alerts.run_alerts, spark, input_dir, str(tmp_path / "out"), Pace(poll_seconds=1))
+        try:
+            while len(spark.streams.active) < 2 and not job.done():
+                time.sleep(0.1)
+            add_file(input_dir, "app_events", [event(30, hour(30)), event(31, hour(30)), event(32, hour(32))])
+            for query in spark.streams.active * 2:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    assert rows_of(job.result()) == [("events", "view", hour(30), hour(30), 1, 1.0)]
+    assert spark.streams.active == []
