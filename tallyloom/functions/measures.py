@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.values import money_total, to_money
+from tallyloom.functions.values import ColumnOrName, money_total, to_money
 
 EVENT_TYPES = ("view", "click", "purchase", "signup", "error")
 
@@ -46,8 +46,8 @@ def counts_toward(*names: str) -> Column:
     return F.lit(True) if None in types else F.col("event_type").isin(sorted(types))
 
 
-def columns_read(*names: str) -> list[str]:
-    """Which of `event_type` and `value` the measures need."""
+def columns_read(*names: str) -> list[ColumnOrName]:
+    """As little of `event_type` and `value` as the measures need, to keep a shuffle of events narrow."""
     if "revenue" in names:
-        return ["event_type", "value"]
+        return ["event_type", F.when(F.col("event_type") == "purchase", F.col("value")).alias("value")]
     return [] if set(names) <= {"events", "dau"} else ["event_type"]

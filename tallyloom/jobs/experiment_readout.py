@@ -8,9 +8,10 @@ from tallyloom.operators.experiments.assignment import CONTROL, assign_arms, pla
 from tallyloom.operators.experiments.sensitivity import cuped
 from tallyloom.operators.experiments.significance import WELCH_COLUMNS, welch_test
 from tallyloom.operators.experiments.units import DAYS_BEFORE, unit_metrics
+from tallyloom.operators.joins import lookup
 from tallyloom.plans.inputs import experiment_activity
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.sinks import replace_partitions
+from tallyloom.sources.sinks import replace_groups
 from tallyloom.sources.tables import read_table
 
 
@@ -40,10 +41,8 @@ def _results(units: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _store(rows: DataFrame, path: str, plan: DataFrame) -> DataFrame:
-    """Replace the experiments' partitions and read them back. Any text is safe as a name once encoded."""
-    folder = F.concat(F.lit("of-"), F.url_encode("experiment")).alias("readout")
-    stored = replace_partitions(rows.select("*", folder), path, "readout")
-    return stored.join(plan.select(folder), "readout", "left_semi").drop("readout")
+    """Replace the planned experiments' rows and read them back, without those of earlier plans."""
+    return lookup(replace_groups(rows, path, "experiment"), plan.select("experiment"), ["experiment"], "left_semi")
 
 
 def readout(spark: SparkSession, data_dir: str) -> DataFrame:

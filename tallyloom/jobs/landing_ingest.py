@@ -11,8 +11,8 @@ from tallyloom.plans.inputs import acceptance_rules
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.reuse import checkpoint
-from tallyloom.sources.schemas import EVENT
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.schemas import EVENT, TABLES
+from tallyloom.sources.tables import read_parquet, table_path
 from tallyloom.sources.text import TEXT_FORMATS, holds_no_record, parse_lines
 
 _EVENTS = (
@@ -22,14 +22,14 @@ _EVENTS = (
 _QUARANTINE = "line_id bigint, file_name string, raw_line string, reason string, landed_month date"
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, start: Moment | None = None) -> DataFrame:
-    """Load the lines that landed from `start` on, by default all.
+def run(spark: SparkSession, landing_path: str, output_dir: str, start: Moment | None = None) -> DataFrame:
+    """Load the lines of the table at `landing_path` that landed from `start` on, by default all.
 
     Writes the keyed tables `events`, partitioned by day, and `quarantine`. An event is taken whole from
     its last accepted line, also when that correction moves it to another day. Lines may be loaded in
     any batches, or twice.
     """
-    lines = read_table(spark, input_dir, "landing_lines").where(during("landed_at", start))
+    lines = read_parquet(spark, landing_path, TABLES["landing_lines"]).where(during("landed_at", start))
     judged = checkpoint(_judge(lines))
     _require_all_accounted_for(lines, judged)
     is_accepted = F.col("reason").isNull()
@@ -68,6 +68,7 @@ def _judge(lines: DataFrame) -> DataFrame:
     reason = F.when(F.col("malformed"), "malformed").otherwise(F.concat(F.lit("fails "), failures))
     return validate(tidy_events(parsed), rules).checked.withColumns(
         {
+            "props": F.nullif("props", F.lit("")),
             "reason": reason,
             "raw_line": F.when(reason.isNotNull(), F.col("raw_line")),
             "landed_month": month_of("landed_at"),
@@ -87,4 +88,4 @@ def _require_all_accounted_for(lines: DataFrame, judged: DataFrame) -> None:
 
 def landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean events, from a run into a new work folder."""
-    return run(spark, data_dir, new_work_folder(spark, "landing"))
+    return run(spark, table_path(data_dir, "landing_lines"), new_work_folder(spark, "landing"))

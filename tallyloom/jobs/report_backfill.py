@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import measures
+from tallyloom.functions.measures import columns_read, measures
 from tallyloom.functions.times import Moment, utc
 from tallyloom.operators.events import distinct_events
 from tallyloom.operators.joins import attach
@@ -45,7 +45,7 @@ def _events(spark: SparkSession, input_dir: str, cutoff: Moment) -> DataFrame:
 
 def _daily(events: DataFrame, rewritten: bool) -> DataFrame:
     # `events_before` is counted from the log, not read from the table, so a repeated repair keeps it.
-    events = distinct_events(events, "day", "user_id", "event_type", "value", "arrived_before")
+    events = distinct_events(events, "day", "user_id", *columns_read("revenue"), "arrived_before")
     return events.groupBy("day").agg(
         *measures("events", "dau", "revenue"),
         F.count_if("arrived_before").alias("events_before"),

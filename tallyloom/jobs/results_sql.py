@@ -1,7 +1,7 @@
 """The expected results of the batch jobs, in DuckDB SQL."""
 
 from tallyloom.plans.anomalies_sql import MONITORED, monitored_buckets
-from tallyloom.plans.etl_sql import CSV_EVENTS_SQL, JSON_EVENTS_SQL
+from tallyloom.plans.etl_sql import CSV_EVENTS_SQL, CURRENT_PROFILES_SQL, JSON_EVENTS_SQL
 from tallyloom.plans.experiments_sql import ADJUSTED_CLICKS, HASH_ASSIGNMENTS_SQL, SAMPLE_RATIOS
 from tallyloom.plans.reports_sql import KPI_ROWS, VALUE_TEXT
 from tallyloom.plans.shared_sql import CLICKS, KNOWN_TYPE, KPIS, LOG, REVENUE, VIEWS, incidents, iqr_scores
@@ -63,6 +63,8 @@ SELECT day, count(*) AS events, count(DISTINCT user_id) AS dau, {REVENUE} AS rev
 FROM log GROUP BY ALL
 """
 
+UPSERTED_USERS_SQL = CURRENT_PROFILES_SQL
+
 USER_TOTALS_SQL = f"""
 WITH {LOG}
 SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS events,
@@ -75,7 +77,7 @@ WITH parsed AS (
     SELECT * REPLACE (lower(trim(event_type, ' ')) AS event_type)
     FROM (FROM ({JSON_EVENTS_SQL}) UNION ALL FROM ({CSV_EVENTS_SQL}))
 )
-SELECT event_id, ts, ts::DATE AS day, user_id, event_type, value, props, line_id
+SELECT event_id, ts, ts::DATE AS day, user_id, event_type, value, nullif(props, '') AS props, line_id
 FROM parsed WHERE event_id IS NOT NULL AND ts IS NOT NULL AND {KNOWN_TYPE}
 QUALIFY line_id = max(line_id) OVER (PARTITION BY event_id)
 """

@@ -7,16 +7,18 @@ from tallyloom.operators.etl.merging import latest_per_key
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
 from tallyloom.sources.schemas import TABLES
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.tables import read_parquet, table_path
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Merge `user_updates` into the stored dimension, which the first run creates from `app_users`.
+def run(
+    spark: SparkSession, users_path: str, updates_path: str, output_dir: str, shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Merge a change feed into the stored dimension, which the first run creates from `users_path`.
 
     Writes the keyed table `users`. Updates may come in any order or batches, or twice.
     """
-    table = open_dimension(read_table(spark, input_dir, "app_users"), output_dir, shards)
-    table.merge(read_table(spark, input_dir, "user_updates"))
+    table = open_dimension(read_parquet(spark, users_path, TABLES["app_users"]), output_dir, shards)
+    table.merge(read_parquet(spark, updates_path, TABLES["user_updates"]))
     return table.read()
 
 
@@ -35,4 +37,5 @@ def _newest(profiles: DataFrame) -> DataFrame:
 
 def upserted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest profile, from a run into a new work folder."""
-    return run(spark, data_dir, new_work_folder(spark, "user-dimension"))
+    users, updates = table_path(data_dir, "app_users"), table_path(data_dir, "user_updates")
+    return run(spark, users, updates, new_work_folder(spark, "user-dimension"))

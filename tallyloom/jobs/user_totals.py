@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import measures, totals
+from tallyloom.functions.measures import columns_read, measures, totals
 from tallyloom.functions.times import month_of, utc
 from tallyloom.functions.values import present
 from tallyloom.operators.events import distinct_events, tidy_events
@@ -44,7 +44,7 @@ def open_totals(spark: SparkSession, output_dir: str, shards: int = DEFAULT_SHAR
 def add_batch(table: KeyedTable, events: DataFrame, batch: str) -> None:
     """Add raw events to the totals, unless a batch of that name is in already."""
     events = tidy_events(events.where(present("user_id", "ts")))
-    user_days = distinct_events(events, "user_id", "ts", "event_type", "value").groupBy(
+    user_days = distinct_events(events, "user_id", "ts", *columns_read("revenue")).groupBy(
         "user_id", F.to_date("ts").alias("day")
     )
     user_days = user_days.agg(

@@ -24,19 +24,21 @@ def cumulative_effect(days: DataFrame, count: str, alpha: float = 0.05) -> DataF
     return welch_from_moments(moments, ["experiment", "day"], alpha)
 
 
-def sequential_test(entrants: DataFrame, count: str, likely_effect: float, alpha: float = 0.05) -> DataFrame:
+def sequential_test(
+    entrants: DataFrame, count: str, likely_effect: float, alpha: float = 0.05, min_units: int = 30
+) -> DataFrame:
     """A test that may be read every day, and acted on as soon as it rejects, without more false positives.
 
     `entrants` has one row per unit with the `day` on which its count became final, and the experiment's
     [`first_day`, `end_day`). This is the mixture sequential probability ratio test (Johari, Koomen,
     Pekelis and Walsh, 2017), which is quickest for effects of about the size `likely_effect`. Its
-    `p_value` never rises, and rests on a normal approximation that needs some dozens of units per arm.
+    `p_value` never rises. It rests on a normal approximation, so it stays 1 until both arms have `min_units`.
     """
     moments = _moments_by_day(entrants, F.col("day"), F.lit(0), F.col(count)).where(F.col("n") > 0)
     noise, prior = F.col("variance_a") / F.col("n_a") + F.col("variance_b") / F.col("n_b"), likely_effect**2
     effect = F.col("mean_b") - F.col("mean_a")
     log_odds = (prior * effect**2 / (noise * (noise + prior)) - F.log1p(prior / noise)) / 2
-    today = F.when(both_have(2) & (noise > 0), F.exp(-log_odds))
+    today = F.when(both_have(min_units) & (noise > 0), F.exp(-log_odds))
     p_value = F.least(F.min(today).over(Window.partitionBy("experiment", "arm").orderBy("day")), F.lit(1.0))
     looks = against_control(moments, ["experiment", "day"]).select(
         "experiment", "arm", "day", "n_a", "n_b", effect.alias("effect"), p_value.alias("p_value")

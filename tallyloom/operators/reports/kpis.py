@@ -17,9 +17,9 @@ from tallyloom.operators.ranking import top_k
 KPIS = ("dau", "events", "views", "clicks", "purchases", "ctr", "revenue")
 
 
-def daily_kpis(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Active users, event counts, clicks per view and revenue for each UTC day of `ts` and `by`."""
-    return events.where(present("ts")).groupBy(F.to_date("ts").alias("day"), *by).agg(*measures(*KPIS))
+def daily_kpis(events: DataFrame, by: Sequence[str] = (), time: str = "ts") -> DataFrame:
+    """Active users, event counts, clicks per view and revenue for each UTC day of `time` and `by`."""
+    return events.where(present(time)).groupBy(F.to_date(time).alias("day"), *by).agg(*measures(*KPIS))
 
 
 def as_metric_rows(report: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import totals
+from tallyloom.functions.measures import columns_read, totals
 from tallyloom.functions.times import Moment
 from tallyloom.functions.values import MONEY, present, tidy_label, to_money
 from tallyloom.operators.etl import activity, cleaning, history, merging, profiling
@@ -147,7 +147,7 @@ def ledger_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known user's visits, which end after 30 minutes without an event."""
-    events = distinct_events(dated_events(spark, data_dir), "user_id", "ts", "event_type", "value")
+    events = distinct_events(dated_events(spark, data_dir), "user_id", "ts", *columns_read("revenue"))
     return activity.sessionize(events, ["events", "views", "clicks", "revenue"])
 
 

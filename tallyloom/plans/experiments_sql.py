@@ -258,7 +258,7 @@ WITH {LOG}, {_EXPOSED}, entrants AS (
     FROM (SELECT *, unnest(range(entered, ends_at, INTERVAL 1 DAY)) AS looked FROM entrants) GROUP BY ALL
 ), looks AS (
     SELECT experiment, b.arm, day, coalesce(a.n, 0) AS n_a, b.n AS n_b, b.mean - a.mean AS effect,
-           nullif(a.share + b.share, 0) AS v
+           CASE WHEN a.n >= 30 AND b.n >= 30 THEN nullif(a.share + b.share, 0) END AS v
     FROM {paired_arms("arms", "experiment, day")}
 )
 SELECT * EXCLUDE (v),

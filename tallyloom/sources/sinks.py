@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.sources.reuse import spread
 from tallyloom.sources.tables import read_if_present
@@ -21,6 +22,13 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str, aggregated
     return read_if_present(rows.sparkSession, path, rows.schema)
 
 
+def replace_groups(rows: DataFrame, path: str, label: str) -> DataFrame:
+    """Like `replace_partitions`, by a column of free text. Its folders take a safe encoding of it."""
+    folder = f"{label}_key"
+    keyed = rows.withColumn(folder, F.concat(F.lit("of-"), F.url_encode(label)))
+    return replace_partitions(keyed, path, folder).drop(folder)
+
+
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose non-null `keys` the table lacks, and return the whole table as stored."""
     stored = read_if_present(rows.sparkSession, path, rows.schema)

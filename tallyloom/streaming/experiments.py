@@ -9,19 +9,21 @@ from tallyloom.operators.experiments.assignment import arm_sizes, planned_arms
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.sinks import replace_groups
+from tallyloom.sources.tables import read_if_present, read_table
 from tallyloom.streaming.files import CATCH_UP, Pace, into_function, run_writers, stream_table
 
 _KEY = ("experiment", "user_id")
 _ENROLMENT = (
     "experiment string, user_id bigint, exposed_at timestamp, exposure_id bigint, arm string, switched boolean"
 )
+_ARMS = "experiment string, arm string, users bigint, switched_users bigint, share double, planned_share double"
 
 
 def run_enrolment(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, shards: int = DEFAULT_SHARDS
 ) -> DataFrame:
-    """Merge each batch of exposures into the keyed table `enrolment`, and compare the arms with the plan.
+    """Merge each batch of exposures into the keyed table `enrolment`, and refresh the arms' sizes in `arms`.
 
     A user belongs to the listed arm they were served first, and has switched if they were also served
     another. Neither depends on order or repeats, so a replayed batch changes nothing.
@@ -32,10 +34,15 @@ def run_enrolment(
     def enrol(batch: DataFrame) -> None:
         listed = lookup(batch.where(present("user_id")), planned_arms(plan), ["experiment", "arm"], "left_semi")
         table.merge(listed.withColumn("switched", F.lit(False)))
+        replace_groups(_arms_against_plan(table.read(), plan), f"{output_dir}/arms", "experiment")
 
     exposures = stream_table(spark, input_dir, "exposures", pace)
     run_writers([into_function(exposures, output_dir, "enrolment", enrol)], pace)
-    return arm_sizes(table.read(), plan, [F.count_if("switched").alias("switched_users")]).select(
+    return read_if_present(spark, f"{output_dir}/arms", _ARMS)
+
+
+def _arms_against_plan(enrolment: DataFrame, plan: DataFrame) -> DataFrame:
+    return arm_sizes(enrolment, plan, [F.count_if("switched").alias("switched_users")]).select(
         "experiment",
         "arm",
         F.col("observed").alias("users"),

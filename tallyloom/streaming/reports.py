@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.measures import columns_read
 from tallyloom.functions.times import during
 from tallyloom.operators.events import distinct_events, tidy_events
-from tallyloom.operators.reports.kpis import daily_kpis
+from tallyloom.operators.reports.kpis import KPIS, daily_kpis
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.sinks import replace_partitions
 from tallyloom.sources.tables import read_if_present
 from tallyloom.streaming.files import CATCH_UP, Pace, into_function, run_writers, stream_table
 
-_COUNTED = "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, day date"
-_KPIS = (
+_COUNTED = "event_id bigint, user_id bigint, event_type string, value double, day date"
+_REPORT = (
     "day date, dau bigint, events bigint, views bigint, clicks bigint, purchases bigint, ctr double, "
     "revenue decimal(18,2)"
 )
@@ -23,7 +24,7 @@ def run_daily_kpis(spark: SparkSession, input_dir: str, output_dir: str, pace: P
     """After each batch, recompute the days it touches in `kpis`, which is partitioned by day."""
     arrivals = stream_table(spark, input_dir, "app_events", pace)
     run_writers([into_function(arrivals, output_dir, "kpis", lambda batch: add_events(batch, output_dir))], pace)
-    return read_if_present(spark, f"{output_dir}/kpis", _KPIS)
+    return read_if_present(spark, f"{output_dir}/kpis", _REPORT)
 
 
 def add_events(batch: DataFrame, output_dir: str) -> None:
@@ -35,7 +36,7 @@ def add_events(batch: DataFrame, output_dir: str) -> None:
     """
     spark, path = batch.sparkSession, f"{output_dir}/counted"
     events = tidy_events(batch.where(during("ts")))
-    events = checkpoint(distinct_events(events, "ts", "user_id", "event_type", "value", "day"))
+    events = checkpoint(distinct_events(events, "user_id", *columns_read(*KPIS), "day"))
     touched = F.col("day").isin([day for (day,) in events.select("day").distinct().collect()])
 
     # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole days.
@@ -43,7 +44,7 @@ def add_events(batch: DataFrame, output_dir: str) -> None:
     fresh = events.join(seen, "event_id", "left_anti")
     fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
     counted = read_if_present(spark, path, _COUNTED).where(touched)
-    replace_partitions(daily_kpis(counted), f"{output_dir}/kpis", "day", aggregated=True)
+    replace_partitions(daily_kpis(counted, time="day"), f"{output_dir}/kpis", "day", aggregated=True)
 
 
 def live_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the live jobs must have written once every row has arrived, in DuckDB SQL."""
 
-from tallyloom.plans.etl_sql import NUMBERED_VISITS
+from tallyloom.plans.etl_sql import CURRENT_PROFILES_SQL, NUMBERED_VISITS
 from tallyloom.plans.shared_sql import (
     CENTS,
     CLICKS,
@@ -25,6 +25,8 @@ SELECT day, count(*) AS stored_rows, count(*) AS distinct_events, count(*) FILTE
 FROM log GROUP BY ALL
 """
 
+CURRENT_USERS_SQL = CURRENT_PROFILES_SQL
+
 ENDED_SESSIONS_SQL = f"""
 WITH {_COUNTED}
 SELECT user_id, min(ts) AS started, max(ts) AS ended, count(*) AS events

@@ -52,7 +52,7 @@ def frame(spark, schema, rows):
 
 
 def add_file(data_dir, table, rows):
-    """Let one more file of a table arrive, after all earlier ones."""
+    """Let one more file of a table arrive, after all earlier ones, and return the table's path."""
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
@@ -60,6 +60,7 @@ def add_file(data_dir, table, rows):
     pq.write_table(_arrow_table(TABLES[table], rows), draft)
     os.utime(draft, (1.7e9 + number, 1.7e9 + number))
     draft.rename(folder / f"part-{number:04d}.parquet")
+    return str(folder)
 
 
 def write_tables(data_dir, **tables):

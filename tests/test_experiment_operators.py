@@ -1,12 +1,14 @@
 """Assignment, distributions and significance tests against published and hand-worked values."""
 
 import math
+import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions import distributions
-from tallyloom.operators.experiments import assignment, planning, regression, sensitivity, significance
+from tallyloom.operators.experiments import assignment, planning, progress, regression, sensitivity, significance
 from tallyloom.operators.experiments.units import observed_period
 from tallyloom.sources.schemas import TABLES
 from tests.support import assert_same_rows, frame, hour, rows_of
@@ -123,6 +125,23 @@ def test_q_values_never_fall_as_p_values_rise(spark):
     assert_same_rows(significance.with_q_values(tests).drop("experiment").distinct(), list(adjusted.items()))
 
 
+def test_daily_looks_find_a_real_effect_and_few_false_ones(spark):
+    rng, period = random.Random(2), (date(2024, 3, 1), date(2024, 3, 21))
+    lifts = {"real": 0.2} | {f"same {number}": 0.0 for number in range(100)}
+    rows = [
+        (experiment, arm, *period, date(2024, 3, 1 + unit % 20), int(rng.random() < 0.3 + lift * (arm == "b")))
+        for experiment, lift in lifts.items()
+        for arm in "ab"
+        for unit in range(500)
+    ]
+    rows += [("real", "tiny", *period, period[0], 1)] * 3
+    entrants = frame(spark, "experiment string, arm string, first_day date, end_day date, day date, y bigint", rows)
+    decided = progress.sequential_test(entrants, "y", likely_effect=0.1).where("decided")
+    stopped = rows_of(decided.select("experiment", "arm").distinct())
+    assert [arm for experiment, arm in stopped if experiment == "real"] == ["b"]
+    assert len(stopped) - 1 <= 5
+
+
 def test_sample_size_for_variance_four_and_effect_one(spark):
     history = frame(spark, "y double", [(8,), (10,), (12,)])
     assert_values(planning.sample_size(history, "y", [10]), variance=4.0, effect=1.0, units_per_arm=63)

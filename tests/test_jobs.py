@@ -22,9 +22,9 @@ from tallyloom.jobs import (
 )
 from tallyloom.operators.etl.enrichment import RepeatedKeyError
 from tallyloom.operators.etl.merging import LoadMismatchError
-from tallyloom.plans.etl_sql import CURRENT_PROFILES_SQL
 from tallyloom.sources import folders
 from tallyloom.sources.sinks import replace_partitions
+from tallyloom.sources.tables import table_path
 from tests.awkward_tables import awkward_tables
 from tests.support import add_file, assert_matches_sql, assert_same_rows, at, data_files, hour, rows_of, write_tables
 
@@ -137,16 +137,11 @@ def test_incidents_sent_since_the_last_run_are_no_longer_returned(spark, tmp_pat
 
 
 def test_profile_updates_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
-    tables = awkward_tables()
-    updates = tables["user_updates"]
+    users, updates = table_path(awkward_dir, "app_users"), awkward_tables()["user_updates"]
     for number, batch in enumerate([updates[120:], updates[:120], updates[60:]]):
-        input_dir = write_tables(tmp_path / f"in{number}", app_users=tables["app_users"], user_updates=batch)
-        result = user_dimension.run(spark, input_dir, str(tmp_path / "out"))
-    assert_matches_sql(result, awkward_dir, CURRENT_PROFILES_SQL)
-
-
-def test_the_stored_dimension_matches_sql(spark, sample_dir):
-    assert_matches_sql(user_dimension.upserted_users(spark, sample_dir), sample_dir, CURRENT_PROFILES_SQL)
+        feed = add_file(tmp_path / f"in{number}", "user_updates", batch)
+        result = user_dimension.run(spark, users, feed, str(tmp_path / "out"))
+    assert_matches_sql(result, awkward_dir, results_sql.UPSERTED_USERS_SQL)
 
 
 def test_totals_continue_a_month_and_count_a_stopped_batch_once(spark, awkward_dir, tmp_path, monkeypatch):
@@ -166,24 +161,24 @@ def test_totals_continue_a_month_and_count_a_stopped_batch_once(spark, awkward_d
 def test_landed_files_may_be_loaded_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     lines, output_dir = awkward_tables()["landing_lines"], str(tmp_path / "out")
     for number, batch in enumerate([lines[150:300], lines[300:], lines[:200]]):
-        result = landing_ingest.run(spark, write_tables(tmp_path / f"in{number}", landing_lines=batch), output_dir)
+        result = landing_ingest.run(spark, add_file(tmp_path / f"in{number}", "landing_lines", batch), output_dir)
     assert_matches_sql(result, awkward_dir, results_sql.LANDED_EVENTS_SQL)
     quarantine = landing_ingest.open_quarantine(spark, output_dir).read()
     assert quarantine.agg(F.count("*") == F.count_distinct("line_id")).first()[0]
 
 
 def test_a_correction_can_move_the_only_event_out_of_a_day(spark, tmp_path):
-    input_dir = write_tables(tmp_path / "in", landing_lines=[line(1, "7,2024-03-01 10:00:00,1,view,1,")])
-    landing_ingest.run(spark, input_dir, str(tmp_path))
-    add_file(input_dir, "landing_lines", [line(2, "7,2024-03-02 10:00:00,1,view,2,")])
-    result = landing_ingest.run(spark, input_dir, str(tmp_path), start=hour(2))
+    landing = add_file(tmp_path, "landing_lines", [line(1, "7,2024-03-01 10:00:00,1,view,1,")])
+    landing_ingest.run(spark, landing, str(tmp_path))
+    add_file(tmp_path, "landing_lines", [line(2, "7,2024-03-02 10:00:00,1,view,2,")])
+    result = landing_ingest.run(spark, landing, str(tmp_path), start=hour(2))
     assert rows_of(result.select("event_id", "day", "value")) == [(7, date(2024, 3, 2), 2.0)]
 
 
 def test_rejected_lines_are_quarantined_with_file_text_and_reason(spark, tmp_path):
     # The broken lines are made up for the test.
     lines = [line(1, ""), line(2, "7,2024"), line(3, "pending,2024-02-30 10:00:00,1,view,1,")]
-    assert landing_ingest.run(spark, write_tables(tmp_path / "in", landing_lines=lines), str(tmp_path)).isEmpty()
+    assert landing_ingest.run(spark, add_file(tmp_path, "landing_lines", lines), str(tmp_path)).isEmpty()
     quarantine = landing_ingest.open_quarantine(spark, str(tmp_path)).read()
     assert rows_of(quarantine.select("file_name", "raw_line", "reason")) == [
         ("web-2.csv", lines[1][-1], "malformed"),
@@ -192,6 +187,6 @@ def test_rejected_lines_are_quarantined_with_file_text_and_reason(spark, tmp_pat
 
 
 def test_lines_that_no_parser_takes_fail_the_load(spark, tmp_path):
-    input_dir = write_tables(tmp_path / "in", landing_lines=[(1, "web.xml", "xml", hour(0), "<event/>")])
+    landing = add_file(tmp_path, "landing_lines", [(1, "web.xml", "xml", hour(0), "<event/>")])
     with pytest.raises(LoadMismatchError, match="1 lines landed"):
-        landing_ingest.run(spark, input_dir, str(tmp_path))
+        landing_ingest.run(spark, landing, str(tmp_path))

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import pytest
 
-from tallyloom.plans.etl_sql import CURRENT_PROFILES_SQL
 from tallyloom.sources.schemas import TABLES
 from tallyloom.streaming import alerts, etl, experiments, reports, results_sql
 from tallyloom.streaming.files import Pace
@@ -36,7 +35,7 @@ LIVE_JOBS = [
     pytest.param(etl.run_ingest, etl.ingested_events, results_sql.INGESTED_EVENTS_SQL, id="ingest"),
     pytest.param(etl.run_sessions, etl.ended_sessions, results_sql.ENDED_SESSIONS_SQL, id="sessions"),
     pytest.param(etl.run_billing_match, etl.unbilled_purchases, results_sql.UNBILLED_PURCHASES_SQL, id="billing"),
-    pytest.param(etl.run_user_upsert, etl.current_users, CURRENT_PROFILES_SQL, id="users"),
+    pytest.param(etl.run_user_upsert, etl.current_users, results_sql.CURRENT_USERS_SQL, id="users"),
     pytest.param(alerts.run_metrics, alerts.quarter_hour_metrics, results_sql.QUARTER_HOUR_METRICS_SQL, id="metrics"),
     pytest.param(alerts.run_detection, alerts.live_scores, results_sql.LIVE_SCORES_SQL, id="scores"),
     pytest.param(alerts.run_alerts, alerts.live_incidents, results_sql.LIVE_INCIDENTS_SQL, id="alerts"),
