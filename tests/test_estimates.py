@@ -1,6 +1,7 @@
 """Approximate results, against exact ones within their stated errors."""
 
 from bisect import bisect_left, bisect_right
+from functools import cache
 
 import numpy as np
 import pytest
@@ -57,22 +58,29 @@ def test_percentiles_are_own_values_near_their_position(spark, any_dir):
         assert any(abs(position - n * percent / 100) <= 0.001 * n + 1 for position in positions)
 
 
-def replicated(units, metric, rng, replicates=8000):
-    """An arm's metric as observed, then with an independent Poisson(1) weight per unit and replicate."""
+def replicated(units, rng, replicates=8000):
+    """An arm's metrics as observed, then with an independent Poisson(1) weight per unit and replicate."""
     weights = np.vstack([np.ones(len(units)), rng.poisson(1, (replicates, len(units)))])
-    base = weights @ (units["views"].to_numpy() if metric == "ctr" else np.ones(len(units)))
-    return weights @ units["clicks"].to_numpy() / np.where(base == 0, np.nan, base)
+    bases = {"clicks": weights.sum(axis=1), "ctr": weights @ units["views"].to_numpy(float)}
+    clicks = weights @ units["clicks"].to_numpy(float)
+    return {metric: clicks / np.where(base == 0, np.nan, base) for metric, base in bases.items()}
 
 
 def test_bootstrap_agrees_with_weighting_every_unit(spark, any_dir):
     units, rng = as_pandas(run_sql(any_dir, UNIT_METRICS_SQL)), np.random.default_rng(1)
+
+    @cache
+    def arm_of(experiment, arm):
+        members = units[(units.experiment == experiment) & (units.arm == arm)]
+        return replicated(members, rng) | {"size": len(members)}
+
     treatments = {(row.experiment, row.arm) for row in units.itertuples() if row.arm != "a"}
     result = rows_of(experiments.bootstrap_intervals(spark, any_dir))
     assert len(result) == 2 * len(treatments)
     for experiment, metric, arm, n_a, n_b, effect, low, high in result:
-        control, treated = (units[(units.experiment == experiment) & (units.arm == name)] for name in ("a", arm))
-        observed, *differences = replicated(treated, metric, rng) - replicated(control, metric, rng)
-        assert (n_a, n_b) == (len(control), len(treated))
+        control, treated = arm_of(experiment, "a"), arm_of(experiment, arm)
+        observed, *differences = treated[metric] - control[metric]
+        assert (n_a, n_b) == (control["size"], treated["size"])
         assert effect == (None if np.isnan(observed) else pytest.approx(observed))
         if effect is None or min(n_a, n_b) < 2:
             assert (low, high) == (None, None)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.operators import joins
+from tallyloom.operators.anomalies import alerts
 from tallyloom.plans import anomalies, etl, experiments, reports
 from tests.support import assert_same_rows, settings
 
@@ -63,7 +64,6 @@ def test_an_extract_pushes_its_range_and_columns_to_the_scan(spark, sample_dir,
         (etl.visits, 3),
         (reports.daily_kpis, 2),
         (anomalies.detector_votes, 2),
-        (anomalies.unsent_incidents, 2),
         (anomalies.forecast_scores, 2),
         (anomalies.clipped_baselines, 2),
     ],
@@ -72,6 +72,11 @@ def test_steps_share_their_shuffles(spark, sample_dir, plan_of, analysis, shuffl
     assert steps(plan_of(analysis(spark, sample_dir)), "Exchange") == shuffles
 
 
+def test_incidents_reuse_the_shuffles_of_the_series_and_add_one_for_the_sent_log(spark, sample_dir, plan_of):
+    assert steps(plan_of(alerts.incidents(anomalies.iqr_scores(spark, sample_dir))), "Exchange") == 2
+    assert steps(plan_of(anomalies.unsent_incidents(spark, sample_dir)), "Exchange") == 3
+
+
 @pytest.mark.parametrize(
     "analysis",
     [
