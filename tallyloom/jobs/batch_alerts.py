@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, Moment, day_of, during, floor_time
+from tallyloom.functions.values import present
 from tallyloom.operators.anomalies import alerts, detectors
 from tallyloom.operators.anomalies.explanations import contributors
 from tallyloom.operators.anomalies.series import metric_series, summed_series
@@ -23,12 +24,14 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, start: Moment, end
     """Queue the incidents in hourly events and errors over the days [start, end) that were not sent yet.
 
     Writes `scores`, partitioned by day, and appends to `outbox` the incidents it does not hold. Each
-    names the operating system that changed most. The first day only serves as history.
+    names the operating system that changed most. The first day only serves as history, so its scores from
+    an earlier run are kept.
     """
     start, end = day_of(start), day_of(end)
     by_os = checkpoint(_hourly_by_os(spark, input_dir, start, end))
     scored = checkpoint(detectors.score(summed_series(by_os), detectors.iqr_detector(), tolerance=0.0))
-    replace_partitions(scored.withColumn("day", F.to_date("bucket")), f"{output_dir}/scores", "day", aggregated=True)
+    judged = scored.where(present("is_anomaly")).withColumn("day", F.to_date("bucket"))
+    replace_partitions(judged, f"{output_dir}/scores", "day", aggregated=True)
 
     sent = read_table(spark, input_dir, "sent_alerts")
     unsent = alerts.not_yet_in(_explained_incidents(scored, by_os), sent)

@@ -48,7 +48,7 @@ def csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with a tidy type, its day, its value in cents and its known properties unpacked."""
-    events = spread_scan(read_table(spark, data_dir, "app_events"), "event_id")
+    events = spread_scan(read_table(spark, data_dir, "app_events"))
     typed = cleaning.normalize(events, {"value": MONEY}, ["event_type"], EVENT_PROPERTIES)
     return typed.select("event_id", "ts", "day", "user_id", "event_type", "value", *EVENT_PROPERTIES)
 
@@ -158,4 +158,4 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON properties that events really carry, to catch new keys and changed types."""
-    return profiling.property_inventory(spread_scan(read_table(spark, data_dir, "app_events"), "event_id"))
+    return profiling.property_inventory(spread_scan(read_table(spark, data_dir, "app_events")))

@@ -33,7 +33,7 @@ def dated_events(
 
 def events_with_property(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`dated_events` with one of the `EVENT_PROPERTIES` unpacked; null where an event lacks it."""
-    events = spread_scan(dated_events(spark, data_dir), "event_id").withColumn("props", parse_object("props"))
+    events = spread_scan(dated_events(spark, data_dir)).withColumn("props", parse_object("props"))
     return events.withColumn(name, json_field("props", *EVENT_PROPERTIES[name]))
 
 

@@ -14,6 +14,7 @@ from tallyloom.functions.times import HOUR, floor_time, micros
 from tallyloom.functions.values import finite
 from tallyloom.operators.anomalies.detectors import Band
 from tallyloom.operators.anomalies.series import SERIES
+from tallyloom.streaming.operators import drop_nearby_copies
 
 SCORES = (
     "metric string, segment string, bucket timestamp, value double, "
@@ -59,6 +60,7 @@ def live_sigma_scores(
         finite("value").alias("value"),
         F.unix_micros(arrival).alias("arrival"),
     )
+    slotted = drop_nearby_copies(slotted, [*SERIES, "slot"])
     moments = slotted.groupBy(*SERIES).applyInPandasWithState(
         advance, _OUTPUT, _STATE, "append", GroupStateTimeout.NoTimeout
     )

@@ -1,8 +1,10 @@
 """Stateful operators on streams. Watermarks or a fixed history bound all of their state."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +27,29 @@ def is_on_time(delay: timedelta = DELAY) -> Column:
     return F.coalesce((arrival_lag() >= 0) & (arrival_lag() < micros(delay)), F.lit(False))
 
 
+def drop_nearby_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key among rows that are read together, which must be copies of each other.
+
+    On a stream, Spark shuffles every copy to the task that holds its key's state, so a client stuck in
+    a retry loop would swamp that task. This is the step before the shuffle that batch queries get free.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
 def on_time_events(events: DataFrame, columns: Sequence[str], delay: timedelta = DELAY) -> DataFrame:
     """Each on-time event once, with `event_id`, a watermarked `ts` and the other given columns.
 
     Lateness is judged by the row's own two times instead of by the watermark. The result therefore does
     not depend on batching, and a device whose clock runs ahead cannot push the watermark past others.
     """
-    counted = events.where(is_on_time(delay)).select("event_id", "ts", *columns)
+    counted = drop_nearby_copies(events.where(is_on_time(delay)).select("event_id", "ts", *columns), ["event_id"])
     # With the time in the key, a copy that comes after its state has expired is dropped as late.
     return counted.withWatermark("ts", interval_text(delay)).dropDuplicates(["event_id", "ts"])
 
@@ -54,8 +72,8 @@ def windowed_metrics(
 
 def closed_sessions(events: DataFrame, gap: timedelta = SESSION_GAP, delay: timedelta = DELAY) -> DataFrame:
     """Each known user's visits among the on-time events, emitted once no further event can extend them."""
-    counted = events.where(is_on_time(delay) & F.col("user_id").isNotNull()).select("event_id", "user_id", "ts")
-    counted = _with_fine_clock(counted, "ts", "_at", delay).dropDuplicates(["event_id", "_at"])
+    counted = events.where(is_on_time(delay) & present("user_id")).select("event_id", "user_id", "ts")
+    counted = _once_on_fine_clock(counted, "ts", delay)
     visits = counted.groupBy("user_id", F.session_window("_at", interval_text(gap * _STRETCH))).agg(
         F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("events")
     )
@@ -69,7 +87,7 @@ def unbilled_purchases(
 
     A purchase is emitted once both streams have moved more than `within` plus `delay` past it.
     """
-    waiting = _with_fine_clock(purchases, "received_at", "_at", delay).dropDuplicates(["event_id", "_at"])
+    waiting = _once_on_fine_clock(purchases, "received_at", delay)
     paid = charges.where(present("event_id")).select(F.col("event_id").alias("_paid_id"), "charged_at")
     settles = [
         F.col("event_id") == F.col("_paid_id"),
@@ -80,6 +98,11 @@ def unbilled_purchases(
     return matched.where(F.col("_paid_id").isNull()).select(*purchases.columns)
 
 
+def _once_on_fine_clock(events: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    clocked = _with_fine_clock(drop_nearby_copies(events, ["event_id"]), time, "_at", delay)
+    return clocked.dropDuplicates(["event_id", "_at"])
+
+
 def _with_fine_clock(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
     """Add `time` on the stretched clock as `name`, with a watermark that trails it by just over `delay`."""
     stretched = stream.withColumn(name, F.timestamp_micros(F.unix_micros(time) * _STRETCH))

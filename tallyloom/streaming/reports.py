@@ -37,7 +37,8 @@ def add_events(batch: DataFrame, output_dir: str) -> None:
     spark, path = batch.sparkSession, f"{output_dir}/counted"
     events = tidy_events(batch.where(during("ts")))
     events = checkpoint(distinct_events(events, "user_id", *columns_read(*KPIS), "day"))
-    touched = F.col("day").isin([day for (day,) in events.select("day").distinct().collect()])
+    day_number = F.unix_date("day")
+    touched = day_number.isin([number for (number,) in events.select(day_number).distinct().collect()])
 
     # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole days.
     seen = read_if_present(spark, path, _COUNTED).where(touched).join(events, "event_id", "left_semi")

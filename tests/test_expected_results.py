@@ -95,9 +95,15 @@ CASES = [
 pytestmark = pytest.mark.parametrize(("analysis", "sql"), CASES, ids=[analysis.__name__ for analysis, _ in CASES])
 
 
-def test_result_matches_sql(spark, data_dir, analysis, sql):
-    assert_matches_sql(analysis(spark, data_dir), data_dir, sql)
+def test_awkward_tables_match_sql(spark, awkward_dir, analysis, sql):
+    assert_matches_sql(analysis(spark, awkward_dir), awkward_dir, sql)
 
 
+@pytest.mark.thorough
+def test_realistic_tables_match_sql(spark, sample_dir, analysis, sql):
+    assert_matches_sql(analysis(spark, sample_dir), sample_dir, sql)
+
+
+@pytest.mark.thorough
 def test_empty_tables_give_the_empty_result(spark, empty_dir, analysis, sql):
     assert_matches_sql(analysis(spark, empty_dir), empty_dir, sql)

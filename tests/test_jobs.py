@@ -136,6 +136,14 @@ def test_incidents_sent_since_the_last_run_are_no_longer_returned(spark, tmp_pat
     assert rows_of(result) == [("events", "all", started, started, 1, 1.0, "unknown", 1)]
 
 
+def test_a_later_alert_run_keeps_the_scores_of_the_day_it_uses_as_history(spark, tmp_path):
+    input_dir = write_tables(tmp_path / "in", app_events=[event(1, "2024-03-20 05:10")])
+    batch_alerts.run(spark, input_dir, str(tmp_path), "2024-03-19", "2024-03-21")
+    batch_alerts.run(spark, input_dir, str(tmp_path), "2024-03-20", "2024-03-22")
+    scores = spark.read.parquet(str(tmp_path / "scores")).where("metric = 'events'")
+    assert rows_of(scores.groupBy("day").agg(F.count("is_anomaly"))) == [(date(2024, 3, day), 24) for day in (20, 21)]
+
+
 def test_profile_updates_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     users, updates = table_path(awkward_dir, "app_users"), awkward_tables()["user_updates"]
     for number, batch in enumerate([updates[120:], updates[:120], updates[60:]]):

@@ -11,6 +11,7 @@ import pytest
 from tallyloom.sources.schemas import TABLES
 from tallyloom.streaming import alerts, etl, experiments, reports, results_sql
 from tallyloom.streaming.files import Pace
+from tallyloom.streaming.operators import drop_nearby_copies
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -77,6 +78,7 @@ def test_batches_restarts_and_redeliveries_change_nothing(spark, awkward_dir, tm
     assert_matches_sql(replay(spark, run, awkward_dir, tmp_path), awkward_dir, sql)
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize(("run", "whole", "sql"), LIVE_JOBS)
 def test_nothing_arrived_gives_no_rows(spark, empty_dir, run, whole, sql):
     assert_matches_sql(whole(spark, empty_dir), empty_dir, sql)
@@ -107,6 +109,13 @@ def test_the_repair_archives_every_event_with_a_time_once(spark, data_dir):
     assert_matches_sql(etl.repaired_archive(spark, data_dir), data_dir, results_sql.REPAIRED_ARCHIVE_SQL)
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("if(id % 3 = 0, -1, id) AS event_id", "'kept' AS payload")
+    thinned = rows_of(drop_nearby_copies(rows, ["event_id"]))
+    assert set(thinned) == set(rows_of(rows))
+    assert thinned.count((-1, "kept")) == 2
+
+
 def event(number, ts, user=1, event_type="view"):
     return number, ts, user, event_type, 2.0, None, ts
 
