@@ -11,12 +11,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyloom.functions.times import DAY, Moment, utc
 from tallyloom.operators.anomalies.detectors import TOLERANCE, Band
 from tallyloom.operators.anomalies.series import POINT, SERIES
-from tallyloom.sources.schemas import as_struct
 
 
 def _per_series(points: DataFrame, compute: Callable[[np.ndarray], pd.DataFrame], added: str) -> DataFrame:
@@ -25,14 +23,13 @@ def _per_series(points: DataFrame, compute: Callable[[np.ndarray], pd.DataFrame]
     The index of its result tells which points they are. Keys and times stay in Arrow, which spares the
     conversions that would otherwise cost more than the computation.
     """
-    fields = to_arrow_schema(as_struct(added))
 
     def apply(series: pa.Table) -> pa.Table:
         series = series.sort_by("bucket")
         result = compute(series["value"].to_numpy())
         series = series.take(result.index.to_numpy(np.int64))
-        for field in fields:
-            series = series.append_column(field, pa.array(result[field.name], field.type))
+        for name, column in result.items():
+            series = series.append_column(name, pa.array(column))
         return series
 
     schema = f"metric string, segment string, bucket timestamp, value double, {added}"
@@ -64,8 +61,8 @@ def change_points(points: DataFrame, min_size: int = 48, min_gain: float = 0.2)
     """
 
     def find(values: np.ndarray) -> pd.DataFrame:
-        columns = ["position", "depth", "mean_before", "mean_after"]
-        return pd.DataFrame(_cuts(values, min_size, min_gain), columns=columns).set_index("position")
+        cut = np.dtype([("position", "i8"), ("depth", "i4"), ("mean_before", "f8"), ("mean_after", "f8")])
+        return pd.DataFrame.from_records(np.fromiter(_cuts(values, min_size, min_gain), cut), index="position")
 
     return _per_series(points, find, "depth int, mean_before double, mean_after double").drop("value")
 
@@ -95,13 +92,14 @@ def clipped_baseline(points: DataFrame, k: float = 3.0) -> DataFrame:
     `rounds` counts the passes that dropped any. A group holds one value per day, so all passes run on
     its array without a further shuffle.
     """
+    no_values = _moments(F.lit(0), F.lit(0.0), F.lit(0.0))
 
     def clip(state: Column, _value: Column) -> Column:
         def inliers(moments: Column) -> Column:
             reach = F.coalesce(k * _deviation(moments), F.lit(0.0)) + TOLERANCE
             return F.filter(state["kept"], lambda value: F.abs(value - moments["mean"]) <= reach)
 
-        kept = F.aggregate(state["kept"], _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), _add_value, inliers)
+        kept = F.aggregate(state["kept"], no_values, _add_value, inliers)
         size = F.size(state["kept"])
         return F.when(size == state["before"], state).otherwise(_clipping(kept, size, state["passes"] + 1))
 
@@ -109,7 +107,7 @@ def clipped_baseline(points: DataFrame, k: float = 3.0) -> DataFrame:
     groups = groups.agg(F.sort_array(F.collect_list("value")).alias("values"))
     # Every pass but the last drops a value and one always stays, so a pass per value is enough.
     clipped = groups.withColumn("state", F.aggregate("values", _clipping(F.col("values"), -1, 0), clip))
-    moments = F.aggregate("state.kept", _moments(F.lit(0), F.lit(0.0), F.lit(0.0)), _add_value)
+    moments = F.aggregate("state.kept", no_values, _add_value)
     return clipped.withColumn("moments", moments).select(
         *SERIES,
         "hour_of_day",
@@ -145,7 +143,7 @@ def forecast_scores(
     cutoff: Moment,
     min_points: int = 168,
     recent: timedelta = 3 * DAY,
-    coverage: float = 0.95,
+    coverage: float = 0.98,
 ) -> DataFrame:
     """Score the points from `cutoff` on against a forecast fitted to those before it.
 

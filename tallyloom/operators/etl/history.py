@@ -11,17 +11,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import HOUR, floor_time
+from tallyloom.functions.times import MINUTE, floor_time
 from tallyloom.functions.values import present
 from tallyloom.operators.etl.merging import union_all
 from tallyloom.sources.reuse import checkpoint
 
+SLICE = 10 * MINUTE
+
 # The order of rows that share an instant: a fact sees a change made at its own time.
 _CARRIED, _CHANGE, _FACT = range(3)
 
 
 def validity_periods(
-    versions: DataFrame, keys: Sequence[str], since: str, tracked: Sequence[str], width: timedelta = HOUR
+    versions: DataFrame, keys: Sequence[str], since: str, tracked: Sequence[str], width: timedelta = SLICE
 ) -> DataFrame:
     """The periods [valid_from, valid_to) in which a key's `tracked` columns stayed the same.
 
@@ -52,7 +54,7 @@ def _with_neighbour(
 
 
 def enrich_as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, since: str, width: timedelta = HOUR
+    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, since: str, width: timedelta = SLICE
 ) -> DataFrame:
     """Give each fact the other columns of its key's latest version with `since` at or before `time`.
 

@@ -11,7 +11,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join each row to the table's row for its key, as an inner, left or left semi join.
+    """Join each row to the table's row for its key, as an inner, left or left semi join. Null matches nothing.
 
     The table is measured, and broadcast if it is small. Otherwise the rows' frequent keys are found
     first; each one's rows are spread over all tasks, and only those keys' table rows are repeated. Both

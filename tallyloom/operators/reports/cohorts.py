@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import DAY, floor_time, micros, week_of
+from tallyloom.functions.times import DAY, micros, week_of
 from tallyloom.functions.values import MONEY, money_total, present
 from tallyloom.operators.etl.merging import union_all
 from tallyloom.operators.joins import lookup
@@ -62,28 +62,22 @@ def cohort_revenue(users: DataFrame, charges: DataFrame, by: Sequence[str] = ())
     )
 
 
-def funnel(events: DataFrame, steps: Sequence[str], within: timedelta = DAY, slices: int = 6) -> DataFrame:
+def funnel(events: DataFrame, steps: Sequence[str], within: timedelta = DAY) -> DataFrame:
     """How many users reach each of a series of event types, in order and in time.
 
     A user starts at their earliest event of the first type and gets no second try. Each later step is
     their earliest such event strictly after the step before and strictly before the start plus `within`.
-    Events are matched by user and time slice, `slices` per `within`, which spreads a busy account over
-    many tasks.
+    Every event is compared with just one row, its user's progress so far, so no user's events are sorted.
     """
-    width = within / slices
-    known = events.where(present("user_id", "ts"))
 
     def of_type(event_type: str) -> DataFrame:
-        chosen = known.where(F.col("event_type") == event_type)
-        return chosen.select("user_id", "ts", floor_time("ts", width).alias("slice"))
+        return events.where(present("user_id", "ts") & (F.col("event_type") == event_type)).select("user_id", "ts")
 
-    reached = of_type(steps[0]).groupBy("user_id").agg(F.min("ts").alias("at"))
-    stages = [reached.withColumn("deadline", F.col("at") + within)]
+    started = of_type(steps[0]).groupBy("user_id").agg(F.min("ts").alias("at"))
+    stages = [started.withColumn("deadline", F.col("at") + within)]
     for event_type in steps[1:]:
         stages[-1] = checkpoint(stages[-1])
-        remaining = F.sequence(floor_time("at", width), F.col("deadline"), F.lit(width))
-        waiting = stages[-1].withColumn("slice", F.explode(remaining))
-        matches = of_type(event_type).join(waiting, ["user_id", "slice"])
+        matches = lookup(of_type(event_type), stages[-1], ["user_id"], "inner")
         in_time = matches.where((F.col("ts") > F.col("at")) & (F.col("ts") < F.col("deadline")))
         stages.append(in_time.groupBy("user_id", "deadline").agg(F.min("ts").alias("at")))
     return _step_shares(stages, steps)

@@ -35,6 +35,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(name: str = "tallyloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by `settings`."""
+    """Start a session with the recommended settings, overridden by `settings`.
+
+    Unless told otherwise, a local session shuffles into one partition per core.
+    """
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return configure(builder.getOrCreate())
+    spark = configure(builder.getOrCreate())
+    if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
