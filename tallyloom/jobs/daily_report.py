@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import totals
-from tallyloom.functions.times import DAY, Moment, during, utc
+from tallyloom.functions.times import DAY, Moment, day_of, during
 from tallyloom.functions.values import tidy_label
 from tallyloom.operators.etl.cleaning import validate
 from tallyloom.operators.etl.enrichment import require_unique, with_user_labels
@@ -26,7 +26,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: Moment) ->
     Writes `report`, partitioned by day, and `quarantine`, partitioned by `as_of`. The latter holds the
     rejected events of the days read and those without a time, with their failed rules.
     """
-    today = utc(as_of).date()
+    today = day_of(as_of)
     users = require_unique(read_table(spark, input_dir, "app_users"), ["user_id"])
     needed = during("ts", today - (_DAYS + max(_OFFSETS)) * DAY, today) | F.col("ts").isNull()
     events = read_table(spark, input_dir, "app_events").where(needed)

@@ -24,7 +24,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     plan = read_table(spark, input_dir, "experiments").where(present("salt"))
     users = read_table(spark, input_dir, "app_users").select(F.col("user_id").alias("unit_id"))
     daily = experiment_activity(spark, input_dir, plan, ["clicks"], DAYS_BEFORE)
-    measured = unit_metrics(assign_arms(users, plan), plan, daily, before=["clicks"]).drop("active_days")
+    measured = unit_metrics(assign_arms(users, plan), plan, daily, before=["clicks"])
     units = _store(cuped(measured, "clicks", "pre_clicks"), f"{output_dir}/units", plan)
     return _store(_results(units, plan), f"{output_dir}/results", plan)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.times import DAY, Moment, during, utc
+from tallyloom.functions.times import DAY, Moment, day_of, during
 from tallyloom.operators.reports import kpis
 from tallyloom.operators.reports.audience import messaging_figures
 from tallyloom.plans.inputs import dated_events
@@ -19,7 +19,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: Moment) ->
 
     Writes `messaging`, partitioned by day.
     """
-    end = utc(as_of).date()
+    end = day_of(as_of)
     start = end - _DAYS * DAY
     messages = read_table(spark, input_dir, "chat_messages").where(during("ts", start, end))
     figures = messaging_figures(messages, dated_events(spark, input_dir, start, end))

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +37,19 @@ def normalize(
 
 @dataclass(frozen=True)
 class Validation:
-    """The outcome of `validate`. `checked` holds every input row with its `failed_rules`."""
+    """The outcome of `validate`. `checked` holds every input row with `is_valid` and `failed_rules`."""
 
     checked: DataFrame
 
     @property
     def valid(self) -> DataFrame:
         """The rows that pass every rule, with the input's columns."""
-        return self.checked.where(F.size("failed_rules") == 0).drop("failed_rules")
+        return self.checked.where("is_valid").drop("is_valid", "failed_rules")
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows, with the input's columns and `failed_rules`."""
-        return self.checked.where(F.size("failed_rules") > 0)
+        return self.checked.where("NOT is_valid").drop("is_valid")
 
 
 def validate(
@@ -63,6 +65,7 @@ def validate(
         found = f"_found_{number}"
         looked_up = attach(looked_up, allowed.distinct().withColumn(found, F.lit(True)), allowed.columns, "left")
         passes[name] = F.col(found)
-    failures = [F.when(passes[name], None).otherwise(name) for name in sorted(passes)]
-    failed_rules = F.array_compact(F.array(*failures).cast("array<string>"))
-    return Validation(looked_up.select(*rows.columns, failed_rules.alias("failed_rules")))
+    is_valid = reduce(and_, passes.values(), F.lit(True)).eqNullSafe(True)
+    outcomes = F.array(*(F.when(passes[name], "").otherwise(name) for name in sorted(passes)))
+    failed_rules = F.array_remove(outcomes.cast("array<string>"), "")
+    return Validation(looked_up.select(*rows.columns, is_valid.alias("is_valid"), failed_rules.alias("failed_rules")))

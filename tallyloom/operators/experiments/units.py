@@ -49,7 +49,7 @@ def unit_metrics(
     before: Sequence[str] = (),
     days_before: int = DAYS_BEFORE,
 ) -> DataFrame:
-    """Each unit's sums of the measures in `daily` over its experiment's period, and its `active_days`.
+    """Each unit's sums of the measures in `daily` over its experiment's period.
 
     The measures named in `before` are also summed over the `days_before` days that precede the period,
     as `pre_<name>`. Inactive units stay, with zeros.
@@ -63,7 +63,6 @@ def unit_metrics(
     return days.groupBy(*UNIT).agg(
         *(total(name, in_period).alias(name) for name in daily.columns if name not in ("user_id", "day")),
         *(total(name, ~in_period).alias(f"pre_{name}") for name in before),
-        F.count_if(in_period).alias("active_days"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import DAY, Moment, utc
+from tallyloom.functions.times import DAY, Moment, day_of
 from tallyloom.functions.values import present
 from tallyloom.operators.learning import predict_probability
 from tallyloom.sources.reuse import checkpoint
@@ -23,7 +23,7 @@ def churn_scores(user_days: DataFrame, cutoff: Moment, lookback: int = 28, horiz
     the cutoff. The model learns from the same question asked one horizon earlier, so it sees nothing
     from the cutoff on. `churned` is what really happened, as far as the data tells.
     """
-    today = utc(cutoff).date()
+    today = day_of(cutoff)
     user_days = checkpoint(user_days)
     training = checkpoint(_churn_examples(user_days, today - horizon * DAY, lookback, horizon))
     current = _churn_examples(user_days, today, lookback, horizon)

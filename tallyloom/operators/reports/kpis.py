@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import measures
-from tallyloom.functions.times import DAY, Moment, month_of, utc
+from tallyloom.functions.times import DAY, Moment, day_of, month_of
 from tallyloom.functions.values import present
 from tallyloom.operators.ranking import top_k
 
@@ -68,7 +68,7 @@ def top_segments(report: DataFrame, dimension: str, metric: str, k: int) -> Data
 
 def in_days_before(as_of: Moment, days: int) -> Column:
     """Whether `day` is one of the `days` complete days before `as_of`."""
-    end = utc(as_of).date()
+    end = day_of(as_of)
     return (F.col("day") >= end - days * DAY) & (F.col("day") < end)
 
 

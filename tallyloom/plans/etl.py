@@ -66,8 +66,7 @@ def event_validation(spark: SparkSession, data_dir: str) -> cleaning.Validation:
 
 def event_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw event, whether it is valid and which rules it fails."""
-    checked = event_validation(spark, data_dir).checked
-    return checked.select("event_id", (F.size("failed_rules") == 0).alias("is_valid"), "failed_rules")
+    return event_validation(spark, data_dir).checked.select("event_id", "is_valid", "failed_rules")
 
 
 def newest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

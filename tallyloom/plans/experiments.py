@@ -39,8 +39,7 @@ def _exposed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _measured(spark: SparkSession, data_dir: str, *names: str, before: Sequence[str] = ()) -> DataFrame:
     plan = read_table(spark, data_dir, "experiments")
     daily = experiment_activity(spark, data_dir, plan, names, units.DAYS_BEFORE if before else 0)
-    measured = units.unit_metrics(_exposed(spark, data_dir), plan, daily, before)
-    return measured if "events" in names else measured.drop("active_days")
+    return units.unit_metrics(_exposed(spark, data_dir), plan, daily, before)
 
 
 def _untreated_users(spark: SparkSession, data_dir: str, start: Moment, end: Moment, *names: str) -> DataFrame:
@@ -95,9 +94,10 @@ def sample_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of metrics per experiment and unit, inactive units included."""
-    counts = ("events", "views", "clicks", "purchases")
-    ctr = F.try_divide("clicks", "views").alias("ctr")
-    return _measured(spark, data_dir, *counts, "revenue").select(*units.UNIT, *counts, "active_days", "revenue", ctr)
+    plan, counts = read_table(spark, data_dir, "experiments"), ("events", "views", "clicks", "purchases")
+    daily = experiment_activity(spark, data_dir, plan, [*counts, "revenue"])
+    daily = daily.select("user_id", "day", *counts, F.lit(1).cast("bigint").alias("active_days"), "revenue")
+    return units.unit_metrics(_exposed(spark, data_dir), plan, daily).withColumn("ctr", F.try_divide("clicks", "views"))
 
 
 def mean_tests(spark: SparkSession, data_dir: str) -> DataFrame:

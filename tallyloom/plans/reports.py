@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import counts_toward, measures, totals
-from tallyloom.functions.times import DAY, Moment, utc, week_of
+from tallyloom.functions.measures import columns_read, counts_toward, measures, totals
+from tallyloom.functions.times import DAY, Moment, day_of, week_of
 from tallyloom.functions.values import or_unknown, present
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import distinct_events, user_activity
@@ -23,8 +23,8 @@ def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_snapshot(spark: SparkSession, data_dir: str, as_of: Moment = REPORT_DAY) -> DataFrame:
     """The whole feed's KPIs for the seven days before `as_of`, as lines that are ready to send."""
-    events = dated_events(spark, data_dir, utc(as_of).date() - 7 * DAY, utc(as_of).date())
-    report = kpis.daily_kpis(distinct_events(events, "ts", "user_id", "event_type", "value"))
+    events = dated_events(spark, data_dir, day_of(as_of) - 7 * DAY, day_of(as_of))
+    report = kpis.daily_kpis(distinct_events(events, "day", "user_id", *columns_read(*kpis.KPIS)), time="day")
     return kpis.snapshot(kpis.as_metric_rows(report, ["day"], kpis.KPIS), as_of)
 
 
@@ -138,7 +138,7 @@ def revenue_by_last_click(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_curve(spark: SparkSession, data_dir: str, as_of: Moment = REPORT_DAY, days: int = 28) -> DataFrame:
     """On how many of the days before `as_of` users were active, which tells regulars from passers-by."""
-    return audience.engagement_curve(dated_events(spark, data_dir, utc(as_of).date() - days * DAY, utc(as_of).date()))
+    return audience.engagement_curve(dated_events(spark, data_dir, day_of(as_of) - days * DAY, day_of(as_of)))
 
 
 def audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def churn_scores(
     horizon: int = 14,
 ) -> DataFrame:
     """How likely each user of the four weeks before `cutoff` is to stay away for the next two."""
-    today = utc(cutoff).date()
+    today = day_of(cutoff)
     events = dated_events(spark, data_dir, today - (lookback + horizon) * DAY, today + horizon * DAY)
     user_days = user_activity(events.where(present("user_id")), ["day"], ["events"])
     return behaviour.churn_scores(user_days, today, lookback, horizon)
