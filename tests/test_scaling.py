@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import joins
 from tallyloom.operators.anomalies import alerts
-from tallyloom.plans import anomalies, etl, experiments, reports
-from tests.support import assert_same_rows, settings
+from tallyloom.plans import anomalies, etl, etl_sql, experiments, reports, reports_sql
+from tests.support import assert_matches_sql, assert_same_rows, settings
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -50,12 +50,31 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_shuffled_join(spark, s
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 24_000 / 6
 
 
+@pytest.mark.parametrize(
+    ("analysis", "sql"),
+    [
+        pytest.param(etl.enriched_events, etl_sql.ENRICHED_EVENTS_SQL, id="two lookups in a row"),
+        pytest.param(etl.delivery_audit, etl_sql.DELIVERY_AUDIT_SQL, id="struct keys"),
+        pytest.param(reports.purchase_funnel, reports_sql.PURCHASE_FUNNEL_SQL, id="funnel"),
+    ],
+)
+def test_results_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, monkeypatch, analysis, sql):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with settings(spark, NO_AUTOMATIC_HELP):
+        assert_matches_sql(analysis(spark, awkward_dir), awkward_dir, sql)
+
+
 def test_an_extract_pushes_its_range_and_columns_to_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(etl.event_range(spark, sample_dir, ["user_id"]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts.*LessThan\(ts", plan)
     assert "ReadSchema: struct<ts:timestamp,user_id:bigint>" in plan
 
 
+def test_experiments_read_only_the_known_users_of_their_periods(spark, sample_dir, plan_of):
+    plan = plan_of(experiments.conversion_tests(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,2024-02-1.*LessThan\(ts.*IsNotNull\(user_id", plan)
+
+
 @pytest.mark.parametrize(
     ("analysis", "shuffles"),
     [
