@@ -13,7 +13,8 @@ from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import tidy_events
 from tallyloom.operators.reports.audience import audience_sketch
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.tables import read_parquet, read_table
+from tallyloom.sources.sinks import replace_groups
+from tallyloom.sources.tables import read_if_present, read_parquet, read_table
 from tallyloom.streaming.detection import SCORES, live_sigma_scores
 from tallyloom.streaming.files import (
     CATCH_UP,
@@ -28,6 +29,7 @@ from tallyloom.streaming.operators import on_time_events, windowed_metrics
 
 COUNT_METRICS = ("requests", "errors")
 _QUARTER_HOUR = 15 * MINUTE
+_INCIDENTS = "metric string, segment string, started timestamp, ended timestamp, points bigint, peak double"
 
 
 def _counted_events(spark: SparkSession, input_dir: str, pace: Pace, *columns: str) -> DataFrame:
@@ -65,22 +67,29 @@ def run_detection(spark: SparkSession, input_dir: str, output_dir: str, pace: Pa
 def run_alerts(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Count events per type and closed hour, score the counts and report the incidents so far.
 
-    One stream appends to `hourly_events`, and a second reads that table and appends to `hourly_scores`,
-    because Spark allows no custom state after an aggregation.
+    Spark allows no custom state after an aggregation, so the stages are streams of their own. Each reads
+    the table that the one before writes: `hourly_events`, then `hourly_scores`, then `incidents`.
     """
     events = _counted_events(spark, input_dir, pace, "event_type")
     segment = F.when(F.col("event_type").isin(*EVENT_TYPES), F.col("event_type")).otherwise("other")
     figures = [F.lit("events").alias("metric"), F.count("*").cast("double").alias("value")]
     hours = windowed_metrics(events.withColumn("segment", segment), figures, HOUR, by=["segment"])
 
+    def refresh_incidents(_new_scores: DataFrame) -> None:
+        # A new anomaly can extend an old incident, so they are derived from all scores, one per series and hour.
+        scores = read_parquet(spark, f"{output_dir}/hourly_scores", SCORES)
+        replace_groups(incidents(scores), f"{output_dir}/incidents", "metric")
+
     def stages() -> Iterator[DataStreamWriter]:
         yield into_table(hours, output_dir, "hourly_events")
         # The files of one batch hold its hours in no order, so they are read together, without a limit.
         closed = stream_parquet(spark, f"{output_dir}/hourly_events", hours.schema)
         yield into_table(live_sigma_scores(closed, "bucket", ["events"]), output_dir, "hourly_scores")
+        scored = stream_parquet(spark, f"{output_dir}/hourly_scores", SCORES)
+        yield into_function(scored, output_dir, "incidents", refresh_incidents)
 
     run_writers(stages(), pace)
-    return incidents(read_parquet(spark, f"{output_dir}/hourly_scores", SCORES))
+    return read_if_present(spark, f"{output_dir}/incidents", _INCIDENTS)
 
 
 def quarter_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def live_sigma_scores(
 
     Points are taken in the order of the time column `arrival`, and one whose bucket is not newer than
     all before it is ignored. Skipped buckets are filled in: with 0 for `count_metrics`, else with null.
-    A series' state is its last bucket and `n` values.
+    Rows of one series and bucket must be copies. A series' state is its last bucket and `n` values.
     """
 
     def advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

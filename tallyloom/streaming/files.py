@@ -70,7 +70,7 @@ def run_writers(writers: Iterable[DataStreamWriter], pace: Pace) -> None:
                 queries[-1].awaitTermination()
             else:
                 queries.append(writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start())
-        while not any(query.awaitTermination(timeout=1) for query in queries):
+        while queries and not any(query.awaitTermination(timeout=1) for query in queries):
             continue
     finally:
         for query in queries:

@@ -168,10 +168,10 @@ def test_a_polling_job_takes_in_new_files_until_it_is_stopped(spark, tmp_path):
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(alerts.run_alerts, spark, input_dir, str(tmp_path / "out"), Pace(poll_seconds=1))
         try:
-            while len(spark.streams.active) < 2 and not job.done():
+            while len(spark.streams.active) < 3 and not job.done():
                 time.sleep(0.1)
             add_file(input_dir, "app_events", [event(30, hour(30)), event(31, hour(30)), event(32, hour(32))])
-            for query in spark.streams.active * 2:
+            for query in spark.streams.active * 3:
                 query.processAllAvailable()
         finally:
             for query in spark.streams.active[:1]:
