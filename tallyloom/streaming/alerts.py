@@ -19,6 +19,7 @@ from tallyloom.streaming.detection import SCORES, live_sigma_scores
 from tallyloom.streaming.files import (
     CATCH_UP,
     Pace,
+    into_function,
     into_table,
     run_into_table,
     run_writers,
