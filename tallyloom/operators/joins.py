@@ -1,29 +1,40 @@
 """Looking rows up in a table that has one row per key, however skewed the rows' keys are."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.values import present
 from tallyloom.sources.reuse import checkpoint, task_count
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 
+# The hash of each hot key, with the number of tasks that its rows are spread over.
+Salts = dict[int, int]
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+# A key is hot once its rows alone would fill this share of an average task.
+_HOT_TASK_SHARE = 0.25
+_FIELD_BYTES = 8
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salts: Callable[[], Salts] | None = None
+) -> DataFrame:
     """Join each row to the table's row for its key, as an inner, left or left semi join. Null matches nothing.
 
-    The table is measured, and broadcast if it is small. Otherwise the rows' frequent keys are found
-    first; each one's rows are spread over all tasks, and only those keys' table rows are repeated. Both
-    inputs can be read twice, so they should be scans or checkpoints.
+    The table is measured, and broadcast if it is small. Otherwise each hot key's rows are spread over tasks
+    in proportion to their number, and only those keys' table rows are repeated. `salts` is called only then;
+    without it the hot keys are searched in `rows`. What is read again should be a scan or a checkpoint.
     """
-    if _size_in_bytes(table) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    tasks = task_count(rows.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot = key_hash.isin(_frequent_values(rows, key_hash, share=0.25 / tasks))
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))))
+    hot = salts() if salts else hot_keys(rows, keys)
+    ways = _ways(F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)), hot)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % ways if hot else F.lit(0))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -36,12 +47,53 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return lookup(rows, checkpoint(summary), keys, how)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """A generous measure of a table: its rows as text, plus a word for each field."""
-    row_size = F.octet_length(F.struct(*table.columns).cast("string")) + 8 * len(table.columns)
-    return table.agg(F.sum(row_size)).first()[0] or 0
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows as text, plus a word for each field, stay within `MAX_BROADCAST_BYTES`.
+
+    The row count alone settles this for a large table, and for one whose fields all have a fixed width.
+    """
+    size = table.count() * _FIELD_BYTES * (len(table.columns) + 1)
+    variable = [name for name, kind in table.dtypes if kind.startswith(("string", "binary", "array", "map", "struct"))]
+    if variable and size <= MAX_BROADCAST_BYTES:
+        size += table.agg(F.sum(F.octet_length(F.struct(*variable).cast("string")))).first()[0] or 0
+    return size <= MAX_BROADCAST_BYTES
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Salts:
+    """The rows' hot keys. A sketch names at most 10,000 candidates, and only those are then counted."""
+    hashes = rows.select(F.xxhash64(*keys).alias("key_hash"))
+    share = max(_HOT_TASK_SHARE / task_count(rows.sparkSession), 1e-4)
+    candidates = hashes.stat.freqItems(["key_hash"], share).first()[0]
+    counts = hashes.groupBy(F.when(_is_among("key_hash", candidates), F.col("key_hash"))).count().collect()
+    return _salts([row for row in counts if row[0] is not None], sum(row[1] for row in counts), rows)
+
+
+def hot_keys_by_count(counts: DataFrame, keys: Sequence[str]) -> Salts:
+    """The hot keys of rows that have already been counted: `counts` has one row per key, with its `count`."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.where(present(*keys) & (F.col("count") > _task_share(total, counts)))
+    return _salts(frequent.select(F.xxhash64(*keys), "count").collect(), total, counts)
+
+
+def _task_share(total: int, rows: DataFrame) -> float:
+    return max(_HOT_TASK_SHARE * total / task_count(rows.sparkSession), 1)
+
+
+def _salts(counts: Sequence[tuple[int, int]], total: int, rows: DataFrame) -> Salts:
+    share, tasks = _task_share(total, rows), task_count(rows.sparkSession)
+    return {key: min(2 ** math.ceil(math.log2(count / share)), tasks) for key, count in counts if count > share}
+
+
+def _ways(key_hash: Column, salts: Salts) -> Column:
+    """Each key's number of salts. They are powers of two, so a few set lookups suffice."""
+    keys_by_ways, ways = defaultdict(list), F.lit(1)
+    for key, count in salts.items():
+        keys_by_ways[count].append(key)
+    for count, hashes in keys_by_ways.items():
+        ways = F.when(key_hash.isin(hashes), count).otherwise(ways)
+    return ways
 
 
-def _frequent_values(rows: DataFrame, value: Column, share: float) -> list[int]:
-    """At most 10,000 values, among them all that make up `share` of the rows. No row is shuffled."""
-    return rows.select(value.alias("value")).stat.freqItems(["value"], max(share, 1e-4)).first()[0]
+def _is_among(column: str, numbers: Sequence[int]) -> Column:
+    """Like `isin`, without a call into the JVM for each number."""
+    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in numbers) or 'NULL'})")
