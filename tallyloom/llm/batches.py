@@ -11,17 +11,24 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyloom.llm.columns import carried_names, named
-from tallyloom.sources.reuse import spread
+from tallyloom.session import changed_settings
+from tallyloom.sources.reuse import checkpoint, spread
 
 CHUNK_BYTES = 2 * 2**20
 
+_ROW_BYTES = 128
+_LEAN_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 Batches = Iterator[pa.RecordBatch]
 
 
 def chunks(batches: Batches, text: str, size: int = CHUNK_BYTES) -> Batches:
-    """The rows in pieces that hold `size` bytes of text, give or take one text."""
+    """The rows in pieces of `size` bytes, give or take one text. A row counts 128 bytes beside its text."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy())
+        ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy() + _ROW_BYTES)
         yield from _cut(batch, np.diff(ends // size))
 
 
@@ -75,6 +82,12 @@ def stream_groups(
     return spread(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Checkpoint the result of a heavy step, computed in small Arrow batches, and have Spark free its shuffles."""
+    with changed_settings(rows.sparkSession, _LEAN_SETTINGS):
+        return checkpoint(rows.select("*"))
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A list column whose row i holds `values[bounds[i]:bounds[i + 1]]`."""
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)

@@ -45,6 +45,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def document_key() -> Column:
+    """128 bits that tell rows apart by `doc_id` and `text`, since ids may be null or repeated."""
+    return F.unhex(F.md5(F.concat_ws(":", or_empty(F.col("doc_id").cast("string")), "text")))
+
+
 def hash_fraction(*values: ColumnOrName) -> Column:
     """A number in [0, 1) that is spread evenly and depends only on the values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Batches
-from tallyloom.llm.columns import words_of
+from tallyloom.llm.columns import document_key, words_of
 from tallyloom.llm.tokens import chain
 from tallyloom.operators.joins import attach, lookup
 from tallyloom.sources.reuse import checkpoint, spread, task_count
@@ -57,7 +57,7 @@ class Mix:
 
         Words are joined by a space and documents by a line break.
         """
-        texts = documents.select(_text_key().alias("text_key"), "text").dropDuplicates(["text_key"])
+        texts = documents.select(document_key().alias("text_key"), "text").dropDuplicates(["text_key"])
         placed = self.layout.where(F.col("size") > 0).join(texts, "text_key")
         pieces = self._pieces(placed.withColumn("words", words_of("text")).drop("text"), with_text=True)
         parts = F.array_sort(F.collect_list(F.struct("at", "doc_id", "text"))).alias("parts")
@@ -97,7 +97,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     sized = documents.select(
         "doc_id",
         F.struct("source").alias("origin"),
-        _text_key().alias("text_key"),
+        document_key().alias("text_key"),
         F.size(words_of("text")).cast("bigint").alias("size"),
     )
     sized = checkpoint(sized)
@@ -148,10 +148,6 @@ def draw_counts(generator: np.random.Generator, quotas: np.ndarray, size: int) -
     return counts
 
 
-def _text_key() -> Column:
-    return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))
-
-
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

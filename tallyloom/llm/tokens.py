@@ -76,6 +76,19 @@ def ngrams(words: Words, n: int) -> Words:
     return Words(hashes[within], bounds_of(np.maximum(np.diff(words.bounds) - n + 1, 0)))
 
 
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=starts[1:])
+    return starts
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. For hashes, sorting is several times faster than `np.unique`."""
+    ordered = np.sort(values)
+    return ordered[run_starts(ordered)]
+
+
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The position of each value in the sorted array `known`, or -1."""
     if not len(known):
