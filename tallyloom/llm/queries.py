@@ -3,10 +3,59 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import decontamination, html_text, mixing, quality, secret_scan
-from tallyloom.llm.tables import read_benchmark, read_documents, read_pages
+from tallyloom.llm import (
+    decontamination,
+    html_text,
+    jaccard_join,
+    language_model,
+    licenses,
+    mixing,
+    quality,
+    secret_scan,
+    toxicity,
+    warc,
+)
+from tallyloom.llm.shingles import Similarity
+from tallyloom.llm.tables import read_benchmark, read_documents, read_labels, read_pages
+from tallyloom.sources.folders import new_work_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+CLOSE_COPY = Similarity(shingle_words=3, min_percent=90)
+TOXIC_SCORE = 0.7
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main licence, if it names one, and all its notices as `license:start:end`."""
+    spans = F.transform("matches", lambda match: F.concat_ws(":", match.license, match.start, match.end))
+    return licenses.find_licenses(read_documents(spark, data_dir), keep=["doc_id"]).select(
+        "doc_id",
+        "license",
+        "dice",
+        F.size("matches").cast("bigint").alias("n_matches"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files in the shared folder, and list the captures that reading them back yields."""
+
+    def page_id(metadata: str) -> Column:
+        return F.get(metadata, 0).fields["page-id"].cast("bigint")
+
+    def of_full_payload(name: str) -> Column:
+        return F.coalesce(f"original.response.{name}", f"response.{name}").alias(name)
+
+    archives = warc.write_archives(read_pages(spark, data_dir), new_work_folder(spark, "warc"))
+    captures = warc.assemble_captures(warc.read_archives(archives, with_payloads=False))
+    return warc.resolve_revisits(captures).select(
+        page_id("metadata").alias("page_id"),
+        of_full_payload("payload_bytes"),
+        of_full_payload("payload_digest"),
+        "response.record_type",
+        page_id("original.metadata").alias("refers_to"),
+        "url",
+        F.substring_index("request.http_head", "\r\n", 1).alias("request_line"),
+    )
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +111,42 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def close_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's family of copies that share nine tenths of their three-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir), CLOSE_COPY)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus' own size takes from each document."""
     documents = read_documents(spark, data_dir)
     return mixing.plan_mix(documents, mixing.repeating_weights(documents, SOURCE_WEIGHTS)).usage()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the third that is `held_out`."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    model = toxicity.fit_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    return toxicity.score_toxicity(documents, model, keep=["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity, by a model that has not seen the tenth that is `held_out`."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_texts(documents, model, keep=["doc_id"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A document without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
