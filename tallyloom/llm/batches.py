@@ -1,5 +1,7 @@
 """Running Python over Arrow batches in pieces of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
@@ -88,6 +90,18 @@ def materialize(rows: DataFrame) -> DataFrame:
         return checkpoint(rows.select("*"))
 
 
+def reuse_freed_memory() -> None:
+    """Have this worker's allocator keep up to 256 MB of freed memory, where the C library is glibc.
+
+    By default each large temporary array is mapped afresh, and on virtual machines its page faults cost far more
+    than the arithmetic on it.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        trim_threshold, most_mappings = -1, -4
+        ctypes.CDLL(None).mallopt(trim_threshold, 256 * 2**20)
+        ctypes.CDLL(None).mallopt(most_mappings, 0)
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A list column whose row i holds `values[bounds[i]:bounds[i + 1]]`."""
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)

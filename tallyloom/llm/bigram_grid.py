@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import Batches, as_lists, chunks, flattened, list_bounds, materialize, stream_groups, utf8_values
+from tallyloom.llm.batches import (
+    Batches,
+    as_lists,
+    chunks,
+    flattened,
+    list_bounds,
+    materialize,
+    reuse_freed_memory,
+    stream_groups,
+    utf8_values,
+)
 from tallyloom.llm.tokens import positions_in, run_starts, split_words
 from tallyloom.operators.joins import lookup
 
@@ -30,11 +40,13 @@ ARRAYS = "part bigint, name string, data binary, figures array<double>"
 
 Output = Iterable[tuple[int, str, np.ndarray]]
 
-_ARROW_ARRAYS = pa.schema({"part": pa.int64(), "name": pa.string(), "data": pa.binary(), "figures": pa.list_(pa.float64())})
+_ARROW_ARRAYS = pa.schema(
+    {"part": pa.int64(), "name": pa.string(), "data": pa.binary(), "figures": pa.list_(pa.float64())}
+)
 _FIELDS = ("context", "word", "tag")
 _PARCEL = ", ".join(["part bigint", *(f"{name}s array<bigint>, {name}_codes array<smallint>" for name in _FIELDS)])
 _PARCEL_ENTRIES = 2**16
-_ENTRIES_AT_ONCE = 2**19
+_ENTRIES_AT_ONCE = 400_000
 _CHUNK_BYTES = 4 * 2**20
 _HEADER = "<QB"
 
@@ -43,6 +55,7 @@ class Arrays:
     """The packed arrays that one part has received. A name that did not arrive is an empty array."""
 
     def __init__(self):
+        reuse_freed_memory()
         self._packed = defaultdict(list)
 
     def add(self, rows: pa.RecordBatch) -> None:
@@ -216,6 +229,7 @@ def gaps(keys: np.ndarray) -> np.ndarray:
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed words of all texts, with a `BOUNDARY` after each text, and each text's number of tokens."""
+    reuse_freed_memory()
     words = split_words(utf8_values(texts))
     return np.insert(words.hashes.view(np.int64), words.bounds[1:], BOUNDARY), np.diff(words.bounds) + 1
 

@@ -138,9 +138,10 @@ def score_texts(
     tag = F.xxhash64(named(text)).alias("tag")
     texts = documents.select(named(text).alias("text"), tag)
     score = partial(_score_bigrams, model.sweeps, model.n_tokens)
-    sums = model.grid.visit(texts, model.arrays, score, ", ".join(["tag bigint", *(f"{name} double" for name in _SUMS)]))
-    copies = F.sum("count")
-    sums = materialize(sums.groupBy("tag").agg(copies.alias("count"), *((F.sum(n) / copies).alias(n) for n in _SUMS[1:])))
+    sums = model.grid.visit(texts, model.arrays, score, "tag bigint" + "".join(f", {name} double" for name in _SUMS))
+    # Copies of a text share a tag. They are counted by their end tokens, and divided out.
+    per_copy = ((F.sum(name) / F.sum("count")).alias(name) for name in _SUMS[1:])
+    sums = materialize(sums.groupBy("tag").agg(F.sum("count").alias("count"), *per_copy))
     carried = F.struct(*map(named, carried_names(documents, keep, SCORES))).alias("document")
     scored = lookup(documents.select(carried, tag), sums, ["tag"], "inner", lambda: hot_keys_by_count(sums, ["tag"]))
     counts = (F.round(name).cast("bigint").alias(name) for name in ("n_tokens", "n_known"))
@@ -255,8 +256,8 @@ def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: A
         return np.append(arrays.get(name), 0)
 
     discount, counts = sweeps[0].discount, padded("counts").astype(np.float32)
-    discounted = np.maximum(counts - discount, 0, dtype=np.float32)
-    discounted[counts > 1] -= discount * (arrays.get("bigram_tables") / len(sweeps) - 1)
+    counts[counts > 1] -= discount * (arrays.get("bigram_tables") / len(sweeps) - 1)
+    counts[:-1] -= discount
     customers, word_counts = padded("context.counts"), padded("word.counts")
     own_share = sum(1 / (sweep.strength + customers) for sweep in sweeps) / len(sweeps)
     backoffs = np.empty((len(customers), len(sweeps)), np.float32)
@@ -279,6 +280,6 @@ def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: A
             np.ones(len(word)),
             count > 0,
             np.log10((count + _BASE_PSEUDOCOUNT) / base_total),
-            np.log10(discounted[bigram] * own_share[context] + inherited),
+            np.log10(counts[bigram] * own_share[context] + inherited),
         )
         yield pa.record_batch([tags.values, *(np.bincount(tags.codes, term) for term in terms)], names=["tag", *_SUMS])
