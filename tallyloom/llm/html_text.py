@@ -33,6 +33,9 @@ _FURNITURE_WORD = re.compile(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OUTSIDE_ARTICLE_WEIGHT = 0.02
+_BESIDE_TITLE_WEIGHT = 3.0
+_TITLE_WEIGHT = 0.01
+_TITLED_SHARE = 0.35
 _REGION_SHARE = 0.85
 
 
@@ -156,27 +159,28 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def tag_ratios(self) -> np.ndarray:
-        """Each line's characters outside links per tag; less outside the article, if the page declares one."""
-        ratios = np.array(
-            [0 if line.element.furniture else (len(line.text) - line.link_chars) / line.n_tags for line in self.lines]
-        )
-        in_article = np.array([line.element.article is not None for line in self.lines], bool)
-        return np.where(in_article, ratios, ratios * _OUTSIDE_ARTICLE_WEIGHT) if ratios[in_article].any() else ratios
+        """Each line's characters outside links per tag; less away from the declared article or from the title."""
+        lines = self.lines
+        ratios = np.array([(len(line.text) - line.link_chars) / line.n_tags for line in lines])
+        ratios[[line.element.furniture for line in lines]] = 0
+        in_article = np.array([line.element.article is not None for line in lines], bool)
+        if ratios[in_article].any():
+            ratios[~in_article] *= _OUTSIDE_ARTICLE_WEIGHT
+        ratios[[line.element.container.has_title for line in lines]] *= _BESIDE_TITLE_WEIGHT
+        return ratios
 
     def region_around(self, weights: np.ndarray) -> _Element:
-        """The innermost container with most of the lines' weight, widened to its article or to its title."""
+        """The innermost container with the title and a good part of the lines' weight, or else with most of it."""
         totals = [0.0] * len(self.elements)
         for line, weight in zip(self.lines, weights.tolist()):
-            totals[line.element.number] += weight
+            totals[line.element.number] += weight * (_TITLE_WEIGHT if line.element.tag == "h1" else 1)
         for element in self.elements[:0:-1]:
             totals[element.parent.number] += totals[element.number]
-        region = next(e for e in reversed(self.elements) if totals[e.number] >= _REGION_SHARE * totals[0]).container
-        if region.article and region.article.tag == "article":
-            return region.article
-        titled = region
-        while titled.parent and not titled.has_title:
-            titled = titled.parent.container
-        return region if titled.tag in ("body", "html") else titled
+        shares = {box: totals[box.number] / totals[0] for box in reversed(self.elements) if box.container is box}
+        titled = (box for box in shares if box.has_title and box.tag not in ("header", "section", "body", "html"))
+        region = next((box for box in titled if shares[box] >= _TITLED_SHARE), None)
+        region = region or next(box for box in shares if shares[box] >= _REGION_SHARE)
+        return region.article if region.article and region.article.tag == "article" else region
 
     def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
         parent, number = self._open[-1], len(self.elements)
