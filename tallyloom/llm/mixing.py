@@ -63,7 +63,10 @@ class Mix:
         parts = F.array_sort(F.collect_list(F.struct("at", "doc_id", "text"))).alias("parts")
         packed = spread(pieces, "source_id", "block").groupBy("source_id", "block").agg(parts)
         filled = lookup(self.slots, self.sources, ["source_id"]).join(packed, ["source_id", "block"])
-        content = F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", "\n").alias("text")
+        used = F.filter("parts", lambda part: part.at < F.col("n_tokens"))
+        room = F.col("n_tokens").cast("int")
+        texts = F.transform(used, lambda p: F.call_function("substring_index", p.text, F.lit(" "), room - p.at.cast("int")))
+        content = used.doc_id.alias("doc_ids"), F.array_join(texts, "\n").alias("text")
         return filled.select("shard", "position", "source", "epoch", "block", "n_tokens", *content)
 
     def _pieces(self, placed: DataFrame, with_text: bool = False) -> DataFrame:
