@@ -1,4 +1,4 @@
-"""Learning from the outages that staff filed: threshold backtests and a classifier."""
+"""Threshold backtests and a classifier, both built on the outages that staff filed."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import HOUR, Moment, ceil_time, utc
 from tallyloom.operators.anomalies.detectors import moment_band, sigma_detector
 from tallyloom.operators.anomalies.series import POINT, SERIES, in_series
+from tallyloom.operators.classifier import predict_probability
 from tallyloom.operators.etl.merging import union_all
-from tallyloom.operators.learning import predict_probability
 from tallyloom.sources.reuse import checkpoint
 
 

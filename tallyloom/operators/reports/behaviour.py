@@ -1,5 +1,6 @@
 """Models of user behaviour: who will leave, and what kinds of users there are."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import DAY, Moment, day_of
 from tallyloom.functions.values import present
-from tallyloom.operators.learning import predict_probability
+from tallyloom.operators.classifier import predict_probability
 from tallyloom.sources.reuse import checkpoint
 
-_KMEANS_ATTEMPTS = 10
+# Clusters have settled once no centre moves by more than this many standard deviations.
+_SETTLED = 1e-2
 
 
 def churn_scores(user_days: DataFrame, cutoff: Moment, lookback: int = 28, horizon: int = 14) -> DataFrame:
@@ -54,24 +56,48 @@ def behaviour_segments(users: DataFrame, counts: Sequence[str], k: int = 4, seed
     """
     users = checkpoint(users)
     position = _standardized(users, [F.log1p(name) for name in counts])
-    points = users.groupBy(*counts).count().select(array_to_vector(F.array(*position)).alias("features"), "count")
-    centres = sorted(_centres(checkpoint(points), k, seed), key=lambda centre: (sum(centre), centre))
-    squares = (sum((value - at) ** 2 for value, at in zip(position, centre)) for centre in centres)
-    distances = F.array(*squares).cast("array<double>")
-    return users.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    points = checkpoint(users.groupBy(*counts).count().select(F.array(*position).alias("position"), "count"))
+    centres = sorted(_centres(points, k, seed), key=lambda centre: (sum(centre), centre))
+    return users.withColumn("segment", _nearest(_square_distances(position, centres)))
+
+
+def settle_centres(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Continue k-means on distinct points (`position`, `count`) until every cluster has points and none moves.
+
+    A centre without points jumps to the point that is farthest from all centres. That lowers the squared
+    distances, as every ordinary step does, so the loop ends.
+    """
+    position = [F.col("position")[axis] for axis in range(len(centres[0]))]
+    mean = F.array(*(F.sum(value * F.col("count")) / F.sum("count") for value in position))
+    while True:
+        distances = _square_distances(position, centres)
+        means = dict(points.groupBy(_nearest(distances)).agg(mean).collect())
+        if empty := set(range(len(centres))) - means.keys():
+            farthest = points.orderBy(F.array_min(distances).desc(), "position").first().position
+            centres = [farthest if number == min(empty) else centre for number, centre in enumerate(centres)]
+        elif all(math.dist(centre, means[number]) <= _SETTLED for number, centre in enumerate(centres)):
+            return centres
+        else:
+            centres = [means[number] for number in range(len(centres))]
 
 
 def _centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     """The centres of `k` clusters of weighted points, or the points themselves if there are no more."""
     few = points.take(k + 1)
     if len(few) <= k:
-        return [point.features.tolist() for point in few]
-    # An unlucky start can leave a cluster empty, above all with few points.
-    for attempt in range(_KMEANS_ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt, weightCol="count", maxIter=100, tol=1e-2).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return [centre.tolist() for centre in model.clusterCenters()]
+        return [point.position for point in few]
+    start = KMeans(k=k, seed=seed, weightCol="count", tol=_SETTLED)
+    model = start.fit(points.withColumn("features", array_to_vector("position")))
+    return settle_centres(points, [centre.tolist() for centre in (model.clusterCenters() * k)[:k]])
+
+
+def _square_distances(position: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    squares = (sum((value - at) ** 2 for value, at in zip(position, centre)) for centre in centres)
+    return F.array(*squares).cast("array<double>")
+
+
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _standardized(rows: DataFrame, values: Sequence[Column]) -> list[Column]:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyloom.operators.experiments.regression import uplift_scores
-from tallyloom.operators.reports.behaviour import behaviour_segments
+from tallyloom.operators.reports.behaviour import behaviour_segments, settle_centres
 from tallyloom.plans import anomalies, experiments, reports
 from tallyloom.plans.experiments_sql import UNIT_METRICS_SQL
 from tallyloom.plans.shared_sql import CLICKS, LOG, PURCHASES, VIEWS
@@ -177,3 +177,8 @@ def test_every_unit_gets_an_uplift_row_for_each_treatment_it_is_compared_with(sp
         WHERE arm IN ('a', treatment)"""
     scored = experiments.click_uplift(spark, small_dir)
     assert_matches_sql(scored.select("experiment", "treatment", "unit_id", "arm", "outcome"), small_dir, sql)
+
+
+def test_a_centre_without_points_moves_to_the_farthest_point(spark):
+    points = spark.createDataFrame([([x], 1) for x in (0.0, 1.0, 10.0, 20.0, 30.0)], "position array<double>, count int")
+    assert sorted(settle_centres(points, [[0.0], [0.0], [0.0], [-99.0]])) == [[0.5], [10.0], [20.0], [30.0]]
