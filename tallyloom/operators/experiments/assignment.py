@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 from tallyloom.functions.distributions import chi_square_p_value
 from tallyloom.functions.hashing import BUCKETS, hash_bucket
 from tallyloom.functions.values import present
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import attach, fits_broadcast, lookup
 
 CONTROL = "a"
-MAX_EXPERIMENTS = 10_000
+
+_EXPERIMENTS_PER_PIECE = 100
 
 
 def assign_arms(units: DataFrame, experiments: DataFrame, unit: str = "unit_id") -> DataFrame:
     """Each unit once per experiment that has a `salt`, with its hash `bucket` and its `arm`.
 
     The arms take consecutive ranges of buckets, in listed order and as wide as their weights. A null
-    unit gets no arm. The plan is checked to be small and goes to every task, so units are not shuffled.
+    unit gets no arm. A plan that measures small goes to every task, so units are not shuffled. A larger one
+    is cut into pieces, to which the units are joined.
     """
     salted = experiments.where(present("salt"))
-    if salted.count() > MAX_EXPERIMENTS:
-        raise ValueError(f"assign at most {MAX_EXPERIMENTS} experiments at a time")
     ends = F.transform(
         "arms",
         lambda _arm, index: F.aggregate(F.slice("arms.weight", 1, index + 1), F.lit(0), lambda a, b: a + b),
     )
     entry = F.struct("experiment", "salt", F.col("arms.arm").alias("_arms"), ends.alias("_ends"))
-    planned = units.withColumn("_plan", salted.agg(F.collect_list(entry)).scalar())
+    if fits_broadcast(salted):
+        planned = units.withColumn("_plan", salted.agg(F.collect_list(entry)).scalar())
+    else:
+        n_pieces = salted.count() // _EXPERIMENTS_PER_PIECE + 1
+        pieces = salted.groupBy(F.pmod(F.hash("experiment"), F.lit(n_pieces)).alias("_piece"))
+        repeated = units.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1))))
+        planned = attach(repeated, pieces.agg(F.collect_list(entry).alias("_plan")), ["_piece"])
     hashed = planned.select(*units.columns, F.inline("_plan"))
     hashed = hashed.withColumn("bucket", hash_bucket(F.col("salt"), unit))
     passed = F.size(F.filter("_ends", lambda end: end <= F.col("bucket")))
@@ -48,6 +54,13 @@ def exposed_units(exposures: DataFrame) -> DataFrame:
     return arms.where(F.col("arm") == F.col("_last")).drop("_last")
 
 
+def first_served_units(exposures: DataFrame) -> DataFrame:
+    """Every known user of an experiment with their first exposure and its arm, which later ones cannot change."""
+    users = exposures.where(present("user_id")).groupBy("experiment", F.col("user_id").alias("unit_id"))
+    firsts = users.agg(F.min(F.struct("exposed_at", "exposure_id", "arm")).alias("first"))
+    return firsts.select("experiment", "unit_id", "first.arm", "first.exposed_at")
+
+
 def planned_arms(experiments: DataFrame) -> DataFrame:
     """One row per listed `experiment` and `arm`, with its `weight` out of 10,000."""
     return experiments.select("experiment", F.inline("arms"))

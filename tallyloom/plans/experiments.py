@@ -181,10 +181,14 @@ def cumulative_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's always-valid p-value for the clicks that users make on the day they are first exposed."""
+    """Each day's always-valid p-value for the clicks that users make on the day they are first exposed.
+
+    Users stay in the arm they were served first, so what happens later never changes an earlier day's row.
+    """
     plan = read_table(spark, data_dir, "experiments")
     daily = experiment_activity(spark, data_dir, plan, ["clicks"])
-    entrants = units.first_day_metrics(_exposed(spark, data_dir), plan, daily)
+    served = assignment.first_served_units(read_table(spark, data_dir, "exposures"))
+    entrants = units.first_day_metrics(served, plan, daily)
     return progress.sequential_test(entrants, "clicks", likely_effect=0.1)
 
 

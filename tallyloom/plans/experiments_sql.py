@@ -246,11 +246,12 @@ SELECT experiment, arm, day, n_a, n_b, {_WELCH} FROM ({welch_tests(_RUNNING_CLIC
 """
 
 SEQUENTIAL_TESTS_SQL = f"""
-WITH {LOG}, {_EXPOSED}, entrants AS (
+WITH {LOG}, assigned AS (
+    SELECT experiment, user_id AS unit_id, arm, exposed_at::DATE AS entered FROM exposures WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY experiment, user_id ORDER BY exposed_at, exposure_id) = 1
+), entrants AS (
     SELECT experiment, arm, entered, ends_at, {CLICKS} AS y
     FROM assigned JOIN experiments USING (experiment)
-    JOIN (SELECT experiment, user_id AS unit_id, min(exposed_at)::DATE AS entered FROM exposures GROUP BY ALL)
-        USING (experiment, unit_id)
     LEFT JOIN log ON user_id = unit_id AND day = entered
     WHERE entered >= starts_at GROUP BY experiment, arm, entered, ends_at, unit_id
 ), arms AS (
