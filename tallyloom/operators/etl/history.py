@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import MINUTE, floor_time
 from tallyloom.functions.values import present
 from tallyloom.operators.etl.merging import union_all
+from tallyloom.operators.joins import attach
 from tallyloom.sources.reuse import checkpoint
 
 SLICE = 10 * MINUTE
@@ -59,26 +60,29 @@ def enrich_as_of(
     """Give each fact the other columns of its key's latest version with `since` at or before `time`.
 
     `versions` has one row per key and `since`. A fact without a key, a time or such a version gets
-    nulls. Facts and versions are merged into one timeline, so they are never paired off.
+    nulls. Each input is computed once. The facts' distinct instants and the versions are merged into one
+    timeline, so they are never paired off, and any number of facts at one instant share one look-up.
     """
     attributes = [name for name in versions.columns if name not in (*keys, since)]
-    changes = versions.where(present(*keys, since)).select(
+    changes = checkpoint(versions).where(present(*keys, since)).select(
         *keys,
         floor_time(since, width).alias("_slice"),
         F.col(since).alias(time),
         F.lit(_CHANGE).alias("_kind"),
         F.struct(*attributes).alias("_state"),
     )
-    placeable = present(*keys, time)
-    placed = facts.where(placeable).withColumns({"_slice": floor_time(time, width), "_kind": F.lit(_FACT)})
+    facts = checkpoint(facts)
+    instants = facts.where(present(*keys, time)).select(*keys, time).distinct()
+    placed = instants.withColumns({"_slice": floor_time(time, width), "_kind": F.lit(_FACT)})
 
     closing = changes.groupBy(*keys, "_slice", "_kind").agg(F.max_by("_state", time).alias("_state"))
     opening = placed.select(*keys, "_slice").distinct().withColumn("_kind", F.lit(_CARRIED))
     carried = _carry_state([opening, closing], keys, "_slice", _CARRIED).dropna(subset="_state")
 
     timeline = [placed, changes, carried.withColumn(time, F.col("_slice"))]
-    found = _carry_state(timeline, [*keys, "_slice"], time, _FACT).select(*facts.columns, "_state.*")
-    return union_all([found, facts.where(~placeable)])
+    found = _carry_state(timeline, [*keys, "_slice"], time, _FACT).dropna(subset="_state")
+    enriched = attach(facts, found.select(*keys, time, "_state.*"), [*keys, time], "left")
+    return enriched.select(*facts.columns, *attributes)
 
 
 def _carry_state(tables: Sequence[DataFrame], keys: Sequence[str], time: str, onto: int) -> DataFrame:

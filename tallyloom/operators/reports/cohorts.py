@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.times import DAY, micros, week_of
 from tallyloom.functions.values import MONEY, money_total, present
 from tallyloom.operators.etl.merging import union_all
-from tallyloom.operators.joins import lookup
+from tallyloom.operators.joins import hot_keys, lookup
 from tallyloom.sources.reuse import checkpoint
 
 
@@ -68,16 +69,20 @@ def funnel(events: DataFrame, steps: Sequence[str], within: timedelta = DAY) ->
     A user starts at their earliest event of the first type and gets no second try. Each later step is
     their earliest such event strictly after the step before and strictly before the start plus `within`.
     Every event is compared with just one row, its user's progress so far, so no user's events are sorted.
+    The events are scanned once, and busy users are searched at most once.
     """
+    wanted = events.where(present("user_id", "ts") & F.col("event_type").isin(*steps))
+    wanted = checkpoint(wanted.select("user_id", "event_type", "ts"))
+    busy_users = cache(lambda: hot_keys(wanted, ["user_id"]))
 
     def of_type(event_type: str) -> DataFrame:
-        return events.where(present("user_id", "ts") & (F.col("event_type") == event_type)).select("user_id", "ts")
+        return wanted.where(F.col("event_type") == event_type).select("user_id", "ts")
 
     started = of_type(steps[0]).groupBy("user_id").agg(F.min("ts").alias("at"))
     stages = [started.withColumn("deadline", F.col("at") + within)]
     for event_type in steps[1:]:
         stages[-1] = checkpoint(stages[-1])
-        matches = lookup(of_type(event_type), stages[-1], ["user_id"], "inner")
+        matches = lookup(of_type(event_type), stages[-1], ["user_id"], "inner", busy_users)
         in_time = matches.where((F.col("ts") > F.col("at")) & (F.col("ts") < F.col("deadline")))
         stages.append(in_time.groupBy("user_id", "deadline").agg(F.min("ts").alias("at")))
     return _step_shares(stages, steps)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import joins
 from tallyloom.operators.anomalies import alerts
-from tallyloom.plans import anomalies, etl, etl_sql, experiments, reports, reports_sql
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tallyloom.operators.etl.history import enrich_as_of
+from tallyloom.operators.reports.cohorts import funnel
+from tallyloom.plans import anomalies, etl, etl_sql, experiments, experiments_sql, reports, reports_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, hour, settings
 
 NO_AUTOMATIC_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -50,12 +52,53 @@ def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_shuffled_join(spark, s
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 24_000 / 6
 
 
+def test_only_keys_that_fill_a_task_are_salted_and_each_by_its_share(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        assert joins.hot_keys(spark.range(0, 200_000, 1, 4).withColumn("key", F.col("id") % 100_000), ["key"]) == {}
+    rows = spark.range(6400).withColumn("key", F.expr("CASE WHEN id < 3200 THEN 0 WHEN id < 3290 THEN 1 ELSE id END"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert sorted(joins.hot_keys(rows, ["key"]).values()) == [4, 64]
+        assert joins.hot_keys_by_count(rows.groupBy("key").count(), ["key"]) == joins.hot_keys(rows, ["key"])
+
+
+def test_facts_of_one_user_at_one_instant_are_spread_over_tasks(spark, skewed_facts, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    facts = skewed_facts.withColumn("ts", F.lit("2024-03-05").cast("timestamp"))
+    versions = frame(spark, "key bigint, since timestamp, label string", [(7, hour(0), "old"), (7, hour(1), "new")])
+    with settings(spark, NO_AUTOMATIC_HELP | {"spark.sql.shuffle.partitions": "32"}):
+        tasks = enrich_as_of(facts, versions, ["key"], "ts", "since").groupBy(F.spark_partition_id(), "label").count()
+        largest, total = tasks.where("label = 'new'").agg(F.max("count"), F.sum("count")).first()
+    assert total >= 8000 and largest < total / 4
+
+
+@pytest.mark.parametrize("operator", ["as-of join", "funnel"])
+def test_events_are_scanned_once(spark, monkeypatch, operator):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    schema = "user_id bigint, ts timestamp, event_type string"
+    events = frame(spark, schema, [(1, hour(0), "view"), (1, hour(1), "click")]).mapInArrow(count_rows, schema)
+    if operator == "funnel":
+        funnel(events, ["view", "click", "purchase"]).collect()
+    else:
+        versions = frame(spark, "user_id bigint, since timestamp, os string", [(1, hour(1), "tv")])
+        enrich_as_of(events, versions, ["user_id"], "ts", "since").collect()
+    assert scanned.value == 2
+
+
 @pytest.mark.parametrize(
     ("analysis", "sql"),
     [
         pytest.param(etl.enriched_events, etl_sql.ENRICHED_EVENTS_SQL, id="two lookups in a row"),
         pytest.param(etl.delivery_audit, etl_sql.DELIVERY_AUDIT_SQL, id="struct keys"),
         pytest.param(reports.purchase_funnel, reports_sql.PURCHASE_FUNNEL_SQL, id="funnel"),
+        pytest.param(etl.events_with_past_profiles, etl_sql.EVENTS_WITH_PAST_PROFILES_SQL, id="as-of join"),
+        pytest.param(experiments.hash_assignments, experiments_sql.HASH_ASSIGNMENTS_SQL, id="large test plan"),
     ],
 )
 def test_results_are_the_same_when_nothing_is_broadcast(spark, awkward_dir, monkeypatch, analysis, sql):
