@@ -23,18 +23,17 @@ _OFFSETS = (1, 7)
 def run(spark: SparkSession, input_dir: str, output_dir: str, as_of: Moment) -> DataFrame:
     """Publish the report for the seven days before `as_of`.
 
-    Writes `report`, partitioned by day, and `quarantine`, partitioned by `as_of`. The latter holds the
-    rejected events of the days read and those without a time, with their failed rules.
+    Writes `report`, partitioned by day, and `quarantine`, partitioned by day of arrival. The latter holds
+    every rejected event of the log once, with its failed rules.
     """
     today = day_of(as_of)
     users = require_unique(read_table(spark, input_dir, "app_users"), ["user_id"])
-    needed = during("ts", today - (_DAYS + max(_OFFSETS)) * DAY, today) | F.col("ts").isNull()
-    events = read_table(spark, input_dir, "app_events").where(needed)
-    validation = validate(events, acceptance_rules(tidy_label("event_type")))
+    validation = validate(read_table(spark, input_dir, "app_events"), acceptance_rules(tidy_label("event_type")))
 
-    rejected = validation.rejected.distinct().withColumn("as_of", F.lit(today))
-    replace_partitions(rejected, f"{output_dir}/quarantine", "as_of")
-    lines = kpis.snapshot(_compared_metrics(validation.valid, users), today, ["segment"], _DAYS)
+    rejected = validation.rejected.distinct().withColumn("arrived", F.to_date("received_at"))
+    replace_partitions(rejected, f"{output_dir}/quarantine", "arrived")
+    compared = validation.valid.where(during("ts", today - (_DAYS + max(_OFFSETS)) * DAY, today))
+    lines = kpis.snapshot(_compared_metrics(compared, users), today, ["segment"], _DAYS)
     report = replace_partitions(lines, f"{output_dir}/report", "day", aggregated=True)
     return report.where(kpis.in_days_before(today, _DAYS))
 
