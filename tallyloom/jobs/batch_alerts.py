@@ -14,7 +14,7 @@ from tallyloom.plans.inputs import dated_events
 from tallyloom.plans.periods import MONITORING_START, REPORT_DAY
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.reuse import checkpoint
-from tallyloom.sources.sinks import append_new, replace_partitions
+from tallyloom.sources.sinks import replace_groups, replace_partitions
 from tallyloom.sources.tables import read_table
 
 _METRICS = ("events", "errors")
@@ -23,20 +23,23 @@ _METRICS = ("events", "errors")
 def run(spark: SparkSession, input_dir: str, output_dir: str, start: Moment, end: Moment) -> DataFrame:
     """Queue the incidents in hourly events and errors over the days [start, end) that were not sent yet.
 
-    Writes `scores`, partitioned by day, and appends to `outbox` the incidents it does not hold. Each
-    names the operating system that changed most. The first day only serves as history, so its scores from
-    an earlier run are kept.
+    Writes `scores`, partitioned by day. The first day only serves as history, so its scores from an earlier
+    run are kept. `outbox` is then derived from all stored scores, so an incident that runs across the edge of a
+    period stays one row and grows. Each names the operating system that changed most.
     """
     start, end = day_of(start), day_of(end)
     by_os = checkpoint(_hourly_by_os(spark, input_dir, start, end))
     scored = checkpoint(detectors.score(summed_series(by_os), detectors.iqr_detector(), tolerance=0.0))
-    judged = scored.where(present("is_anomaly")).withColumn("day", F.to_date("bucket"))
-    replace_partitions(judged, f"{output_dir}/scores", "day", aggregated=True)
+    judged = _with_causes(scored.where(present("is_anomaly")), by_os).withColumn("day", F.to_date("bucket"))
+    stored = replace_partitions(judged, f"{output_dir}/scores", "day", aggregated=True)
 
     sent = read_table(spark, input_dir, "sent_alerts")
-    unsent = alerts.not_yet_in(_explained_incidents(scored, by_os), sent)
-    outbox = append_new(unsent, f"{output_dir}/outbox", alerts.INCIDENT)
-    return alerts.not_yet_in(outbox.where(during("started", start, end)), sent)
+    causes = stored.select("metric", F.col("bucket").alias("started"), "top_os", "top_change")
+    incidents = alerts.incidents(stored).join(causes, ["metric", "started"])
+    unsent = checkpoint(alerts.not_yet_in(incidents, sent))
+    outbox = replace_groups(unsent, f"{output_dir}/outbox", "metric")
+    in_period = outbox.where(during("started", end=end) & during("ended", start))
+    return in_period.join(unsent, list(alerts.INCIDENT), "left_semi")
 
 
 def _hourly_by_os(spark: SparkSession, input_dir: str, start: Moment, end: Moment) -> DataFrame:
@@ -46,15 +49,12 @@ def _hourly_by_os(spark: SparkSession, input_dir: str, start: Moment, end: Momen
     return metric_series(activity, {name: F.sum(name) for name in _METRICS}, start, end, by="os")
 
 
-def _explained_incidents(scored: DataFrame, by_os: DataFrame) -> DataFrame:
+def _with_causes(scored: DataFrame, by_os: DataFrame) -> DataFrame:
     causes = contributors(scored.where("is_anomaly").select("metric", "bucket"), by_os, k=1)
     causes = causes.where(F.col("change") != 0).select(
-        "metric",
-        F.col("bucket").alias("started"),
-        F.col("segment").alias("top_os"),
-        F.col("change").cast("bigint").alias("top_change"),
+        "metric", "bucket", F.col("segment").alias("top_os"), F.col("change").cast("bigint").alias("top_change")
     )
-    return alerts.incidents(scored).join(causes, ["metric", "started"], "left")
+    return scored.join(causes, ["metric", "bucket"], "left")
 
 
 def queued_incidents(
