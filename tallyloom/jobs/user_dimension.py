@@ -5,28 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.etl.merging import latest_per_key
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
+from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.schemas import TABLES
 from tallyloom.sources.tables import read_parquet, table_path
 
 
-def run(
-    spark: SparkSession, users_path: str, updates_path: str, output_dir: str, shards: int = DEFAULT_SHARDS
-) -> DataFrame:
+def run(spark: SparkSession, users_path: str, updates_path: str, output_dir: str) -> DataFrame:
     """Merge a change feed into the stored dimension, which the first run creates from `users_path`.
 
     Writes the keyed table `users`. Updates may come in any order or batches, or twice.
     """
-    table = open_dimension(read_parquet(spark, users_path, TABLES["app_users"]), output_dir, shards)
+    table = open_dimension(read_parquet(spark, users_path, TABLES["app_users"]), output_dir)
     table.merge(read_parquet(spark, updates_path, TABLES["user_updates"]))
     return table.read()
 
 
-def open_dimension(initial: DataFrame, output_dir: str, shards: int = DEFAULT_SHARDS) -> KeyedTable:
+def open_dimension(initial: DataFrame, output_dir: str) -> KeyedTable:
     """The stored dimension, filled with the `initial` profiles if that has not happened yet."""
     schema = f"{TABLES['app_users']}, update_id bigint"
-    table = KeyedTable(initial.sparkSession, f"{output_dir}/users", schema, ["user_id"], _newest, shards=shards)
-    table.merge(initial.withColumn("update_id", F.lit(None).cast("bigint")), batch="initial")
+    table = KeyedTable(initial.sparkSession, f"{output_dir}/users", schema, ["user_id"], _newest)
+    table.merge(initial.withColumn("update_id", F.lit(None).cast("bigint")), batch=0)
     return table
 
 

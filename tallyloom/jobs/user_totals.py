@@ -1,56 +1,53 @@
 """Lifetime totals per user, kept current one batch of events at a time."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import columns_read, measures, totals
-from tallyloom.functions.times import month_of, utc
 from tallyloom.functions.values import present
-from tallyloom.operators.events import distinct_events, tidy_events
+from tallyloom.operators.events import tidy_events
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.keyed import KeyedTable
+from tallyloom.sources.ledger import Ledger, event_ledger
+from tallyloom.streaming.files import CATCH_UP, into_function, run_writers, stream_table
 
 # `days` lists the user's active days, so that one which spans two batches counts once.
 _STORED = (
     "user_id bigint, first_ts timestamp, last_ts timestamp, events bigint, revenue decimal(18,2), "
     "days array<date>"
 )
+# More than the months that timestamps can span, so that each month of each load has a number of its own.
+_MONTHS_PER_LOAD = 10**7
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, shards: int = DEFAULT_SHARDS) -> DataFrame:
-    """Merge in the events that arrived since the last run, one batch per calendar month of arrival.
+def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Merge in the files that are new since the last run, one batch per calendar month of arrival.
 
-    Writes the keyed table `user_totals`. A batch is named by its last arrival time, which is stored
-    with its rows in one step. So no event is read again or counted twice, and a month that is still
-    filling up is continued by the next run.
+    Writes the keyed table `user_totals`. Spark's file source records which files are loaded, and the ledger
+    `counted` which events. So no file is read again, and an event counts once whenever and however often it comes.
     """
-    table = open_totals(spark, output_dir, shards)
-    events = read_table(spark, input_dir, "app_events")
-    if merged := table.merged_batches():
-        events = events.where(F.col("received_at") > utc(merged[-1]))
-    months = events.groupBy(month_of("received_at")).agg(F.max("received_at").cast("string"))
-    for month, last_arrival in sorted(months.collect()):
-        arrived = F.col("received_at").between(utc(month), utc(last_arrival))
-        add_batch(table, events.where(arrived), last_arrival)
+    table, ledger = open_totals(spark, output_dir), event_ledger(spark, f"{output_dir}/counted")
+    events = tidy_events(stream_table(spark, input_dir, "app_events").where(present("user_id", "ts")))
+    events = events.select("event_id", "received_at", "user_id", "ts", *columns_read("revenue"))
+    run_writers([into_function(events, output_dir, "user_totals", partial(_load, table, ledger))], CATCH_UP)
     return read_totals(table)
 
 
-def open_totals(spark: SparkSession, output_dir: str, shards: int = DEFAULT_SHARDS) -> KeyedTable:
+def open_totals(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The stored totals."""
-    return KeyedTable(spark, f"{output_dir}/user_totals", _STORED, ["user_id"], _add_up, shards=shards)
+    return KeyedTable(spark, f"{output_dir}/user_totals", _STORED, ["user_id"], _add_up)
 
 
-def add_batch(table: KeyedTable, events: DataFrame, batch: str) -> None:
-    """Add raw events to the totals, unless a batch of that name is in already."""
-    events = tidy_events(events.where(present("user_id", "ts")))
-    user_days = distinct_events(events, "user_id", "ts", *columns_read("revenue")).groupBy(
-        "user_id", F.to_date("ts").alias("day")
-    )
-    user_days = user_days.agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *measures("events", "revenue")
-    )
-    table.merge(user_days.withColumn("days", F.array("day")), batch)
+def _load(table: KeyedTable, ledger: Ledger, events: DataFrame, load: int) -> None:
+    month = (F.year("received_at") * 12 + F.month("received_at")).alias("month")
+    fresh = ledger.add(events, load)
+    for turn, (number,) in enumerate(sorted(fresh.select(month).distinct().collect())):
+        user_days = fresh.where(month == number).groupBy("user_id", F.to_date("ts").alias("day"))
+        bounds = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        user_days = user_days.agg(*bounds, *measures("events", "revenue"))
+        table.merge(user_days.withColumn("days", F.array("day")), load * _MONTHS_PER_LOAD + turn)
 
 
 def read_totals(table: KeyedTable) -> DataFrame:

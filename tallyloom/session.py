@@ -20,13 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default encoding, this one carries the statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state spills to disk instead of filling the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to an existing session. Every reader in the library does this."""
@@ -35,6 +33,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def keep_state_on_disk(spark: SparkSession) -> SparkSession:
+    """Replace Spark's default store of stream state, which fills the executors' heaps, by RocksDB."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass") == f"{_STATE_PROVIDERS}.HDFSBackedStateStoreProvider":
+        spark.conf.set(f"{_STATE_STORE}.providerClass", f"{_STATE_PROVIDERS}.RocksDBStateStoreProvider")
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def build_session(name: str = "tallyloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by `settings`.
 

@@ -1,43 +1,41 @@
 """Parquet tables with one row per key, into which changes are merged all at once or not at all."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyloom.sources import folders
-from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.schemas import Schema, as_struct
-from tallyloom.sources.tables import no_rows
+from tallyloom.sources.tables import no_rows, read_parquet
 
-DEFAULT_SHARDS = 8
+MAX_LAYERS = 8
 
 _COMMIT_FILE = "_commit.json"
-_SHARD = "shard"
 
 
 @dataclass
 class _Commit:
-    """The version that holds each partition, and the batches merged so far."""
+    """The versions that make up the table, oldest first, with their bytes, and the last numbered batch."""
 
-    partitions: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
+    layers: dict[str, int] = field(default_factory=dict)
+    last_batch: int = -1
 
 
 class KeyedTable:
-    """A table that is updated by key, laid out as `table_version=N/<partition>=V/`.
+    """A table that is updated by key, laid out as `table_version=N/`.
 
-    Overwriting a partition in place would lose its rows if the job stopped half-way, because they are
-    also the merge's input. A merge therefore writes the partitions it touches to a new version and then
-    publishes a commit file; until then readers see the previous version. Nothing is ever deleted, and
-    there must be one writer at a time.
+    A merge writes only its own changes, as a new version, and then publishes a commit file; until then
+    readers see the table as it was. Reading combines these layers. Beyond `max_layers`, the newest layers of
+    like size are folded into one, so a large table is rewritten only after about as much has changed.
 
-    `combine` reduces rows of the table's schema to one per non-null key. `partition_by` names a non-null
-    date or integer column. Without one, rows are spread over `shards` partitions by the hash of their
-    key; that number may change between runs.
+    Folded layers that this object wrote itself are deleted at the fold after, which gives readers time to
+    finish. Those of earlier runs are left to a retention job. There must be one writer at a time.
+
+    `combine` reduces rows of the table's schema to one per non-null key, in any order and grouping.
+    `partition_by` names a column to partition each layer by.
     """
 
     def __init__(
@@ -48,91 +46,89 @@ class KeyedTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         partition_by: str | None = None,
-        shards: int = DEFAULT_SHARDS,
+        max_layers: int = MAX_LAYERS,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self.combine = combine
-        self.partition_by = partition_by or _SHARD
-        self.shards = None if partition_by else shards
+        self.partition_by = [partition_by] if partition_by else []
+        self.max_layers = max_layers
+        self._written: set[str] = set()
+        self._retired: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished merge."""
-        commit = self._last_commit()
-        return self._read(commit, commit.partitions).select(*self.schema.names)
+        """The rows as of the last finished merge. Those of the oldest layer that never changed are just scanned."""
+        return self._combined(list(self._last_commit().layers))
 
-    def merged_batches(self) -> list[str]:
-        """The names of the batches merged so far, in order."""
-        return self._last_commit().batches
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the given keys."""
+        stored = self._stacked(list(self._last_commit().layers))
+        return self.combine(stored.join(keys, self.keys, "left_semi")).select(*self.schema.names)
+
+    def last_batch(self) -> int:
+        """The number of the last numbered batch that was merged, or -1."""
+        return self._last_commit().last_batch
 
     def unused_versions(self) -> list[str]:
         """The folders of old versions that the table no longer reads, for a retention job to expire."""
-        newest = self._newest_committed()
-        used = set(self._last_commit().partitions.values())
-        return [f"{self.path}/{name}" for name in self._versions() if name < newest and name not in used]
+        used = self._last_commit().layers
+        return [self._folder(name) for name in self._versions() if name < max(used, default="") and name not in used]
 
-    def merge(self, changes: DataFrame, batch: str | None = None) -> None:
-        """Merge `changes` in, rewriting only the partitions that hold or receive their keys.
+    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+        """Merge `changes` in, at a cost that depends on them and not on the table.
 
-        A key may move to another partition. A named `batch` is merged only once, which makes a retry
+        Batches that have a number must come in rising order. Each is merged only once, which makes a retry
         safe even where `combine` adds things up.
         """
         commit = self._last_commit()
-        if batch in commit.batches:
-            return
-        rows, touched = self._combined(changes), set()
-        if commit.partitions:
-            changes = checkpoint(rows)
-            touched = self._touched(commit, changes)
-            stored, keys = self._read(commit, touched), changes.select(*self.keys)
-            both = stored.join(keys, self.keys, "left_semi").unionByName(changes)
-            rows = stored.join(keys, self.keys, "left_anti").unionByName(self._combined(both))
-        kept = {name: version for name, version in commit.partitions.items() if name not in touched}
-        self._write(rows, _Commit(kept, commit.batches + ([batch] if batch else [])))
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        rows = self.combine(rows.select(*self.schema.names))
-        if self.shards is None:
-            return rows
-        return rows.withColumn(_SHARD, F.pmod(F.xxhash64(*self.keys), F.lit(self.shards)).cast("int"))
-
-    def _touched(self, commit: _Commit, changes: DataFrame) -> set[str]:
-        holders = self._read(commit, commit.partitions).join(changes, self.keys, "left_semi")
-        values = holders.select(self.partition_by).union(changes.select(self.partition_by)).distinct()
-        return {f"{self.partition_by}={value}" for (value,) in values.collect()}
-
-    def _read(self, commit: _Commit, partitions: Iterable[str]) -> DataFrame:
-        schema = self.schema if self.shards is None else StructType(list(self.schema)).add(_SHARD, "integer")
-        stored = sorted(commit.partitions.keys() & set(partitions))
-        if not stored:
-            return no_rows(self.spark, schema)
-        paths = [f"{self.path}/{commit.partitions[name]}/{name}" for name in stored]
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        if batch is not None:
+            if batch <= commit.last_batch:
+                return
+            commit.last_batch = batch
+        self._add_layer(self.combine(changes.select(*self.schema.names)), commit)
+        if len(commit.layers) > self.max_layers:
+            self._fold(commit)
+
+    def _fold(self, commit: _Commit) -> None:
+        names, sizes = list(commit.layers), list(commit.layers.values())
+        first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        self._add_layer(self._combined(names[first:]), _Commit(dict(zip(names[:first], sizes)), commit.last_batch))
+        for name in self._retired:
+            folders.remove_own_folder(self.spark, self._folder(name))
+        self._retired = self._written.intersection(names[first:])
+        self._written -= self._retired
+
+    def _combined(self, layers: list[str]) -> DataFrame:
+        oldest, newer = self._stacked(layers[:1]), self._stacked(layers[1:])
+        if len(layers) < 2:
+            return oldest
+        changed = self.combine(newer.unionByName(oldest.join(newer, self.keys, "left_semi")))
+        return oldest.join(newer, self.keys, "left_anti").unionByName(changed).select(*self.schema.names)
+
+    def _stacked(self, layers: list[str]) -> DataFrame:
+        tables = (read_parquet(self.spark, self._folder(name), self.schema) for name in layers)
+        return reduce(DataFrame.union, tables, no_rows(self.spark, self.schema))
+
+    def _add_layer(self, rows: DataFrame, commit: _Commit) -> None:
         # Numbers of unfinished versions are skipped, so their leftovers are never read.
         number = max((int(name.split("=")[1]) for name in self._versions()), default=0) + 1
         version = f"table_version={number:09d}"
-        folder = f"{self.path}/{version}"
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
-        for name in folders.list_names(self.spark, folder, f"{self.partition_by}="):
-            commit.partitions[name] = version
+        folder = self._folder(version)
+        rows.hint("rebalance", *self.partition_by).write.parquet(folder, partitionBy=self.partition_by)
+        self._written.add(version)
+        commit.layers[version] = folders.size_in_bytes(self.spark, folder)
         folders.publish_text(self.spark, f"{folder}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
 
+    def _folder(self, version: str) -> str:
+        return f"{self.path}/{version}"
+
     def _versions(self) -> list[str]:
         return folders.list_names(self.spark, self.path, "table_version=")
 
-    def _newest_committed(self) -> str:
-        for version in reversed(self._versions()):
-            if folders.exists(self.spark, f"{self.path}/{version}/{_COMMIT_FILE}"):
-                return version
-        return ""
-
     def _last_commit(self) -> _Commit:
-        version = self._newest_committed()
-        if not version:
-            return _Commit()
-        return _Commit(**json.loads(folders.read_text(self.spark, f"{self.path}/{version}/{_COMMIT_FILE}")))
+        for version in reversed(self._versions()):
+            if folders.exists(self.spark, path := f"{self._folder(version)}/{_COMMIT_FILE}"):
+                return _Commit(**json.loads(folders.read_text(self.spark, path)))
+        return _Commit()

@@ -2,6 +2,8 @@
 
 Each `run_*` function processes the files that have arrived since its last run and returns the rows as read
 back; its `Pace` can also keep it running. Progress and state are kept under `<output_dir>/_checkpoints`, so
-the next run, or a restart after a failure, carries on where it left off. Files must arrive in the order of
-their rows' arrival times.
+the next run, or a restart after a failure, carries on where it left off.
+
+Jobs that close windows or sessions need files to arrive in the order of their rows' arrival times. Rows that a
+delayed file brings after their window has closed are logged and counted in `<output_dir>/late_rows`.
 """

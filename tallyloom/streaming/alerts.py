@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.functions.measures import EVENT_TYPES, measures, totals
 from tallyloom.functions.times import HOUR, MINUTE, interval_text
@@ -18,6 +17,7 @@ from tallyloom.sources.tables import read_if_present, read_parquet, read_table
 from tallyloom.streaming.detection import SCORES, live_sigma_scores
 from tallyloom.streaming.files import (
     CATCH_UP,
+    Output,
     Pace,
     into_function,
     into_table,
@@ -76,12 +76,12 @@ def run_alerts(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace
     figures = [F.lit("events").alias("metric"), F.count("*").cast("double").alias("value")]
     hours = windowed_metrics(events.withColumn("segment", segment), figures, HOUR, by=["segment"])
 
-    def refresh_incidents(_new_scores: DataFrame) -> None:
+    def refresh_incidents(_new_scores: DataFrame, _batch: int) -> None:
         # A new anomaly can extend an old incident, so they are derived from all scores, one per series and hour.
         scores = read_parquet(spark, f"{output_dir}/hourly_scores", SCORES)
         replace_groups(incidents(scores), f"{output_dir}/incidents", "metric")
 
-    def stages() -> Iterator[DataStreamWriter]:
+    def stages() -> Iterator[Output]:
         yield into_table(hours, output_dir, "hourly_events")
         # The files of one batch hold its hours in no order, so they are read together, without a limit.
         closed = stream_parquet(spark, f"{output_dir}/hourly_events", hours.schema)

@@ -1,16 +1,19 @@
 """Live ingestion, sessions, billing checks and the user dimension."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.times import Moment, day_of, during
-from tallyloom.functions.values import tidy_label, to_money
+from tallyloom.functions.values import present, tidy_label, to_money
 from tallyloom.jobs.event_archive import day_counts, load_events
 from tallyloom.jobs.user_dimension import open_dimension
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.keyed import DEFAULT_SHARDS
+from tallyloom.sources.ledger import event_ledger
 from tallyloom.sources.schemas import TABLES
-from tallyloom.sources.tables import read_parquet, read_table
-from tallyloom.streaming import operators
+from tallyloom.sources.sinks import write_batch
+from tallyloom.sources.tables import read_if_present, read_parquet, read_table
+from tallyloom.streaming import billing, operators
 from tallyloom.streaming.files import (
     CATCH_UP,
     Pace,
@@ -23,12 +26,18 @@ from tallyloom.streaming.files import (
 
 
 def run_ingest(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Append each on-time event once to `events`, and all other rows to `set_aside` for a batch repair."""
-    arrivals = stream_table(spark, input_dir, "app_events", pace)
-    on_time = operators.on_time_events(arrivals, arrivals.drop("event_id", "ts").columns)
-    others = arrivals.where(~operators.is_on_time())
-    run_writers([into_table(on_time, output_dir, "events"), into_table(others, output_dir, "set_aside")], pace)
-    return read_parquet(spark, f"{output_dir}/events", arrivals.schema)
+    """Append each on-time event once to `events`, and all other rows to `set_aside` for a batch repair.
+
+    Repeats are looked up in a ledger, so a file may arrive any time after its turn without losing a row.
+    """
+    arrivals, ledger = stream_table(spark, input_dir, "app_events", pace), event_ledger(spark, f"{output_dir}/counted")
+
+    def append(events: DataFrame, batch: int) -> None:
+        write_batch(ledger.add(events, batch), f"{output_dir}/events", batch)
+
+    on_time = into_function(arrivals.where(operators.is_on_time()), output_dir, "events", append)
+    run_writers([on_time, into_table(arrivals.where(~operators.is_on_time()), output_dir, "set_aside")], pace)
+    return read_if_present(spark, f"{output_dir}/events", arrivals.schema)
 
 
 def run_repair(
@@ -39,7 +48,7 @@ def run_repair(
     This batch step puts the late and early events back with the on-time ones, each once, and counts what
     is stored. Rows without a time belong to no day and stay set aside.
     """
-    on_time = read_parquet(spark, f"{output_dir}/events", TABLES["app_events"])
+    on_time = read_if_present(spark, f"{output_dir}/events", TABLES["app_events"])
     others = read_parquet(spark, f"{output_dir}/set_aside", TABLES["app_events"])
     events = on_time.unionByName(others.distinct()).where(during("ts", day_of(start), day_of(end)))
     return day_counts(load_events(events, output_dir))
@@ -56,17 +65,17 @@ def run_billing_match(spark: SparkSession, input_dir: str, output_dir: str, pace
     events = stream_table(spark, input_dir, "app_events", pace)
     purchases = events.where(tidy_label("event_type") == "purchase")
     purchases = purchases.select("event_id", "user_id", "received_at", to_money("value").alias("amount"))
-    charges = stream_table(spark, input_dir, "billing_charges", pace)
-    return run_into_table(operators.unbilled_purchases(purchases, charges), output_dir, "unbilled", pace)
+    charges = stream_table(spark, input_dir, "billing_charges", pace).where(present("event_id"))
+    both = purchases.unionByName(charges.select("event_id", "charged_at"), allowMissingColumns=True)
+    run_writers([into_function(both, output_dir, "unbilled", partial(billing.match_batch, output_dir))], pace)
+    return read_if_present(spark, f"{output_dir}/unbilled", billing.PURCHASE)
 
 
-def run_user_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, shards: int = DEFAULT_SHARDS
-) -> DataFrame:
+def run_user_upsert(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge each batch of profile changes into the keyed table `users`. A replayed batch changes nothing."""
-    table = open_dimension(read_table(spark, input_dir, "app_users"), output_dir, shards)
+    table = open_dimension(read_table(spark, input_dir, "app_users"), output_dir)
     updates = stream_table(spark, input_dir, "user_updates", pace)
-    run_writers([into_function(updates, output_dir, "users", table.merge)], pace)
+    run_writers([into_function(updates, output_dir, "users", lambda changes, _batch: table.merge(changes))], pace)
     return table.read()
 
 

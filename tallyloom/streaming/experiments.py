@@ -1,14 +1,16 @@
 """Live enrolment in experiments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.hashing import BUCKETS
+from tallyloom.functions.measures import totals
 from tallyloom.functions.values import present
-from tallyloom.operators.experiments.assignment import arm_sizes, planned_arms
+from tallyloom.operators.experiments.assignment import planned_arms
 from tallyloom.operators.joins import lookup
 from tallyloom.sources.folders import new_work_folder
-from tallyloom.sources.keyed import DEFAULT_SHARDS, KeyedTable
+from tallyloom.sources.keyed import KeyedTable
+from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.sinks import replace_groups
 from tallyloom.sources.tables import read_if_present, read_table
 from tallyloom.streaming.files import CATCH_UP, Pace, into_function, run_writers, stream_table
@@ -17,39 +19,50 @@ _KEY = ("experiment", "user_id")
 _ENROLMENT = (
     "experiment string, user_id bigint, exposed_at timestamp, exposure_id bigint, arm string, switched boolean"
 )
-_ARMS = "experiment string, arm string, users bigint, switched_users bigint, share double, planned_share double"
+_ARM = ["experiment", "arm"]
+_COUNTS = "experiment string, arm string, users bigint, switched_users bigint"
+_ARMS = f"{_COUNTS}, share double, planned_share double"
 
 
-def run_enrolment(
-    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP, shards: int = DEFAULT_SHARDS
-) -> DataFrame:
+def run_enrolment(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge each batch of exposures into the keyed table `enrolment`, and refresh the arms' sizes in `arms`.
 
     A user belongs to the listed arm they were served first, and has switched if they were also served
-    another. Neither depends on order or repeats, so a replayed batch changes nothing.
+    another. The users of a batch are taken out of `arm_counts` as they were and put back as they are now.
+    That is committed first, so a batch that is replayed after a stop counts once.
     """
-    plan = read_table(spark, input_dir, "experiments")
-    table = KeyedTable(spark, f"{output_dir}/enrolment", _ENROLMENT, _KEY, _first_exposure, shards=shards)
+    planned = planned_arms(read_table(spark, input_dir, "experiments"))
+    enrolment = KeyedTable(spark, f"{output_dir}/enrolment", _ENROLMENT, _KEY, _first_exposure)
+    counts = KeyedTable(spark, f"{output_dir}/arm_counts", _COUNTS, _ARM, _add_up)
 
-    def enrol(batch: DataFrame) -> None:
-        listed = lookup(batch.where(present("user_id")), planned_arms(plan), ["experiment", "arm"], "left_semi")
-        table.merge(listed.withColumn("switched", F.lit(False)))
-        replace_groups(_arms_against_plan(table.read(), plan), f"{output_dir}/arms", "experiment")
+    def enrol(exposures: DataFrame, batch: int) -> None:
+        listed = lookup(exposures.where(present("user_id")), planned, _ARM, "left_semi")
+        served = checkpoint(_first_exposure(listed.withColumn("switched", F.lit(False))))
+        before = checkpoint(enrolment.rows_for(served))
+        after = _first_exposure(before.unionByName(served))
+        counts.merge(_as_counts(after, 1).union(_as_counts(before, -1)), batch)
+        enrolment.merge(served, batch)
+        replace_groups(_against_plan(counts.read(), planned), f"{output_dir}/arms", "experiment")
 
-    exposures = stream_table(spark, input_dir, "exposures", pace)
-    run_writers([into_function(exposures, output_dir, "enrolment", enrol)], pace)
+    arrivals = stream_table(spark, input_dir, "exposures", pace)
+    run_writers([into_function(arrivals, output_dir, "enrolment", enrol)], pace)
     return read_if_present(spark, f"{output_dir}/arms", _ARMS)
 
 
-def _arms_against_plan(enrolment: DataFrame, plan: DataFrame) -> DataFrame:
-    return arm_sizes(enrolment, plan, [F.count_if("switched").alias("switched_users")]).select(
-        "experiment",
-        "arm",
-        F.col("observed").alias("users"),
-        "switched_users",
-        (F.col("observed") / F.col("total")).alias("share"),
-        (F.col("weight") / BUCKETS).alias("planned_share"),
-    )
+def _as_counts(users: DataFrame, sign: int) -> DataFrame:
+    one = F.lit(sign).cast("bigint")
+    return users.select(*_ARM, one.alias("users"), F.when(F.col("switched"), one).otherwise(0).alias("switched_users"))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_ARM).agg(*totals("users", "switched_users"))
+
+
+def _against_plan(counts: DataFrame, planned: DataFrame) -> DataFrame:
+    share = F.try_divide("users", F.sum("users").over(Window.partitionBy("experiment")))
+    arms = planned.join(counts, _ARM, "left").fillna(0)
+    arms = arms.withColumns({"share": share, "planned_share": F.col("weight") / BUCKETS})
+    return arms.where(present("share")).drop("weight")
 
 
 def _first_exposure(rows: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Streams from arriving files and into tables."""
 
+import json
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyloom.session import configure
-from tallyloom.sources.folders import is_file
+from tallyloom.session import configure, keep_state_on_disk
+from tallyloom.sources.folders import exists, is_file, publish_text
 from tallyloom.sources.schemas import TABLES, Schema
 from tallyloom.sources.tables import read_parquet, table_path
 
@@ -27,13 +29,24 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@dataclass(frozen=True)
+class Output:
+    """A stream that is ready to start, with the `name` of what it writes under `output_dir`."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    output_dir: str
+    name: str
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: Schema, pace: Pace = CATCH_UP) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first. A single file is a stream of one."""
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a file is named by a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = configure(spark).readStream.schema(schema)
+    # By default a file would be skipped in silence if it shows up a week after it was written.
+    reader = keep_state_on_disk(configure(spark)).readStream.schema(schema).option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(path)
@@ -44,37 +57,58 @@ def stream_table(spark: SparkSession, input_dir: str, table: str, pace: Pace = C
     return stream_parquet(spark, table_path(input_dir, table), TABLES[table], pace)
 
 
-def into_table(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
-    """A writer that appends each row to the table `name` exactly once, through the sink's commit log."""
-    return _resumable(stream, output_dir, name).format("parquet").option("path", f"{output_dir}/{name}")
-
-
-def into_function(
-    stream: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame], None]
-) -> DataStreamWriter:
-    """A writer that hands each batch to `apply`. After a stop, `apply` may see the last batch again."""
-    return _resumable(stream, output_dir, name).foreachBatch(lambda batch, _number: apply(batch))
+def into_table(stream: DataFrame, output_dir: str, name: str) -> Output:
+    """An output that appends each row to the table `name` exactly once, through the sink's commit log."""
+    writer = stream.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
+    return Output(stream.sparkSession, writer, output_dir, name)
 
 
-def _resumable(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
+def into_function(stream: DataFrame, output_dir: str, name: str, apply: Callable[[DataFrame, int], None]) -> Output:
+    """An output that hands each batch and its number to `apply`. After a stop, it may see the last batch again."""
+    return Output(stream.sparkSession, stream.writeStream.foreachBatch(apply), output_dir, name)
 
 
-def run_writers(writers: Iterable[DataStreamWriter], pace: Pace) -> None:
-    """Let each writer catch up in turn, or with polling run them all until one stops or fails."""
-    queries = []
+def run_writers(outputs: Iterable[Output], pace: Pace) -> None:
+    """Let each output catch up in turn, or with polling run them all until one stops or fails."""
+    polls = pace.poll_seconds is not None
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if polls else {"availableNow": True}
+    running: list[_Running] = []
     try:
-        for writer in writers:
-            if pace.poll_seconds is None:
-                queries.append(writer.trigger(availableNow=True).start())
-                queries[-1].awaitTermination()
-            else:
-                queries.append(writer.trigger(processingTime=f"{pace.poll_seconds} seconds").start())
-        while queries and not any(query.awaitTermination(timeout=1) for query in queries):
+        for output in outputs:
+            writer = output.writer.option("checkpointLocation", f"{output.output_dir}/_checkpoints/{output.name}")
+            running.append(_Running(output, writer.trigger(**trigger).start()))
+            while not polls and not running[-1].has_ended():
+                continue
+        while running and not any(stream.has_ended() for stream in running):
             continue
     finally:
-        for query in queries:
-            query.stop()
+        for stream in running:
+            stream.query.stop()
+        for stream in running:
+            stream.report_late_rows()
+
+
+@dataclass
+class _Running:
+    output: Output
+    query: StreamingQuery
+    last_reported: int = -1
+
+    def has_ended(self) -> bool:
+        """Wait up to a second for the stream to end."""
+        self.report_late_rows()
+        return self.query.awaitTermination(timeout=1)
+
+    def report_late_rows(self) -> None:
+        """Warn of each batch in which rows came behind the watermark, and count them in `late_rows`."""
+        spark, name = self.output.spark, self.output.name
+        for progress in self.query.recentProgress:
+            batch, rows = progress.batchId, sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if rows and batch > self.last_reported:
+                self.last_reported = batch
+                logging.getLogger(__name__).warning("%s: batch %d left out %d rows that came too late", name, batch, rows)
+                if not exists(spark, path := f"{self.output.output_dir}/late_rows/{name}-{batch}.json"):
+                    publish_text(spark, path, json.dumps({"stream": name, "batch": batch, "rows": rows}))
 
 
 def run_into_table(stream: DataFrame, output_dir: str, name: str, pace: Pace) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import HOUR, MINUTE, interval_text, micros
+from tallyloom.functions.times import MINUTE, interval_text, micros
 from tallyloom.functions.values import present
 from tallyloom.operators.etl.activity import SESSION_GAP
 from tallyloom.operators.events import arrival_lag
@@ -16,7 +16,7 @@ from tallyloom.operators.events import arrival_lag
 DELAY = 10 * MINUTE
 
 # Timestamps have microseconds, but Spark keeps watermarks in milliseconds and closes whatever ends at or
-# before them. That suits windows, which end on whole minutes. Sessions and waits end at any microsecond
+# before them. That suits windows, which end on whole minutes. Sessions end at any microsecond
 # and must close strictly after it, so they run on a clock on which a microsecond lasts two milliseconds,
 # with the watermark in between. Their progress reports show the watermark on that clock.
 _STRETCH = 2000
@@ -73,37 +73,11 @@ def windowed_metrics(
 def closed_sessions(events: DataFrame, gap: timedelta = SESSION_GAP, delay: timedelta = DELAY) -> DataFrame:
     """Each known user's visits among the on-time events, emitted once no further event can extend them."""
     counted = events.where(is_on_time(delay) & present("user_id")).select("event_id", "user_id", "ts")
-    counted = _once_on_fine_clock(counted, "ts", delay)
+    counted = drop_nearby_copies(counted, ["event_id"])
+    counted = counted.withColumn("_at", F.timestamp_micros(F.unix_micros("ts") * _STRETCH))
+    counted = counted.withWatermark("_at", interval_text(delay * _STRETCH + timedelta(milliseconds=1)))
+    counted = counted.dropDuplicates(["event_id", "_at"])
     visits = counted.groupBy("user_id", F.session_window("_at", interval_text(gap * _STRETCH))).agg(
         F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("events")
     )
     return visits.drop("session_window")
-
-
-def unbilled_purchases(
-    purchases: DataFrame, charges: DataFrame, within: timedelta = HOUR, delay: timedelta = DELAY
-) -> DataFrame:
-    """The distinct purchases that no charge of their `event_id` follows `within` their `received_at`.
-
-    A purchase is emitted once both streams have moved more than `within` plus `delay` past it.
-    """
-    waiting = _once_on_fine_clock(purchases, "received_at", delay)
-    paid = charges.where(present("event_id")).select(F.col("event_id").alias("_paid_id"), "charged_at")
-    settles = [
-        F.col("event_id") == F.col("_paid_id"),
-        F.col("_paid_at") >= F.col("_at"),
-        F.col("_paid_at") < F.col("_at") + within * _STRETCH,
-    ]
-    matched = waiting.join(_with_fine_clock(paid, "charged_at", "_paid_at", delay), settles, "left")
-    return matched.where(F.col("_paid_id").isNull()).select(*purchases.columns)
-
-
-def _once_on_fine_clock(events: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    clocked = _with_fine_clock(drop_nearby_copies(events, ["event_id"]), time, "_at", delay)
-    return clocked.dropDuplicates(["event_id", "_at"])
-
-
-def _with_fine_clock(stream: DataFrame, time: str, name: str, delay: timedelta) -> DataFrame:
-    """Add `time` on the stretched clock as `name`, with a watermark that trails it by just over `delay`."""
-    stretched = stream.withColumn(name, F.timestamp_micros(F.unix_micros(time) * _STRETCH))
-    return stretched.withWatermark(name, interval_text(delay * _STRETCH + timedelta(milliseconds=1)))

@@ -1,51 +1,57 @@
 """A daily KPI table that stays exact however late events arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import columns_read
-from tallyloom.functions.times import during
-from tallyloom.operators.events import distinct_events, tidy_events
-from tallyloom.operators.reports.kpis import KPIS, daily_kpis
+from tallyloom.functions.measures import columns_read, measures, totals
+from tallyloom.functions.values import present
+from tallyloom.operators.events import tidy_events
+from tallyloom.operators.reports.kpis import KPIS
 from tallyloom.sources.folders import new_work_folder
+from tallyloom.sources.keyed import KeyedTable
+from tallyloom.sources.ledger import Ledger, event_ledger
 from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.sinks import replace_partitions
 from tallyloom.sources.tables import read_if_present
 from tallyloom.streaming.files import CATCH_UP, Pace, into_function, run_writers, stream_table
 
-_COUNTED = "event_id bigint, user_id bigint, event_type string, value double, day date"
-_REPORT = (
-    "day date, dau bigint, events bigint, views bigint, clicks bigint, purchases bigint, ctr double, "
-    "revenue decimal(18,2)"
-)
+_ADDITIVE = ("events", "views", "clicks", "purchases", "revenue")
+_COUNTS = "day date, dau bigint, events bigint, views bigint, clicks bigint, purchases bigint"
+_TOTALS = f"{_COUNTS}, revenue decimal(18,2)"
+_REPORT = f"{_COUNTS}, ctr double, revenue decimal(18,2)"
 
 
 def run_daily_kpis(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """After each batch, recompute the days it touches in `kpis`, which is partitioned by day."""
-    arrivals = stream_table(spark, input_dir, "app_events", pace)
-    run_writers([into_function(arrivals, output_dir, "kpis", lambda batch: add_events(batch, output_dir))], pace)
+    """After each batch, update the days it touches in `kpis`, which is partitioned by day."""
+    arrivals = stream_table(spark, input_dir, "app_events", pace).drop("props")
+    run_writers([into_function(arrivals, output_dir, "kpis", partial(add_events, output_dir))], pace)
     return read_if_present(spark, f"{output_dir}/kpis", _REPORT)
 
 
-def add_events(batch: DataFrame, output_dir: str) -> None:
-    """Count a batch of raw events. Doing so again, also after a stop half-way, changes nothing.
+def add_events(output_dir: str, events: DataFrame, batch: int) -> None:
+    """Count a numbered batch of raw events. Doing so again, also after a stop half-way, changes nothing.
 
-    With no limit on lateness, stream state would have to remember every event forever. The events
-    counted so far are kept in the day-partitioned table `counted` instead, of which a batch reads only
-    the days it touches.
+    Two ledgers tell which events are new, and which users are new to their day. Only those are aggregated, and
+    the sums are added to the keyed table `totals`.
     """
-    spark, path = batch.sparkSession, f"{output_dir}/counted"
-    events = tidy_events(batch.where(during("ts")))
-    events = checkpoint(distinct_events(events, "user_id", *columns_read(*KPIS), "day"))
-    day_number = F.unix_date("day")
-    touched = day_number.isin([number for (number,) in events.select(day_number).distinct().collect()])
-
-    # Narrowing the stored side first lets Spark broadcast a small batch instead of shuffling whole days.
-    seen = read_if_present(spark, path, _COUNTED).where(touched).join(events, "event_id", "left_semi")
-    fresh = events.join(seen, "event_id", "left_anti")
-    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
-    counted = read_if_present(spark, path, _COUNTED).where(touched)
-    replace_partitions(daily_kpis(counted, time="day"), f"{output_dir}/kpis", "day", aggregated=True)
+    spark, events = events.sparkSession, tidy_events(events.where(present("ts")))
+    events = events.select("event_id", "received_at", "user_id", "day", *columns_read(*KPIS))
+    fresh = event_ledger(spark, f"{output_dir}/counted").add(events, batch)
+    active = Ledger(spark, f"{output_dir}/active", "day date, user_id bigint", ["day", "user_id"], "day")
+    newcomers = active.add(fresh.where(present("user_id")).select("day", "user_id"), batch)
+    gains = fresh.groupBy("day").agg(*measures(*_ADDITIVE))
+    gains = checkpoint(gains.join(newcomers.groupBy("day").agg(F.count("*").alias("dau")), "day", "left").fillna(0))
+
+    table = KeyedTable(spark, f"{output_dir}/totals", _TOTALS, ["day"], _add_up)
+    table.merge(gains, batch)
+    report = table.rows_for(gains).withColumn("ctr", F.try_divide("clicks", "views"))
+    replace_partitions(report.select("day", *KPIS), f"{output_dir}/kpis", "day", aggregated=True)
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day").agg(*totals("dau", *_ADDITIVE))
 
 
 def live_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

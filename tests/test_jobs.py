@@ -85,6 +85,14 @@ def test_the_report_quarantines_rejected_events_with_their_rules(spark, tmp_path
     assert_same_rows(quarantine, [(2, "Share ", ["known_type"]), (3, None, ["has_ts", "known_type"])])
 
 
+def test_the_quarantine_holds_rejects_of_any_age_once_after_several_reports(spark, tmp_path):
+    rejects = [event(1, "2024-02-05", "share"), event(2, None, received="2024-03-30"), event(3, "2024-03-30", "")]
+    input_dir = write_tables(tmp_path / "in", app_events=rejects * 2)
+    for as_of in ("2024-03-31", "2024-04-01"):
+        daily_report.run(spark, input_dir, str(tmp_path), as_of)
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("event_id")) == [(1,), (2,), (3,)]
+
+
 def test_a_later_report_keeps_earlier_days_and_returns_only_its_own(spark, tmp_path):
     input_dir = write_tables(tmp_path / "in", app_events=[event(1, "2024-03-10"), event(2, "2024-03-30")])
     daily_report.run(spark, input_dir, str(tmp_path), "2024-03-11")
@@ -144,6 +152,17 @@ def test_a_later_alert_run_keeps_the_scores_of_the_day_it_uses_as_history(spark,
     assert rows_of(scores.groupBy("day").agg(F.count("is_anomaly"))) == [(date(2024, 3, day), 24) for day in (20, 21)]
 
 
+@pytest.mark.parametrize("periods", [[(18, 21), (18, 22)], [(18, 22), (20, 23)]])
+def test_an_incident_across_the_edge_of_a_period_stays_one_row(spark, tmp_path, periods):
+    times = ["2024-03-20 23:10", "2024-03-21 00:10", "2024-03-21 00:11", "2024-03-21 01:10"]
+    input_dir = write_tables(tmp_path / "in", app_events=[event(number, ts) for number, ts in enumerate(times)])
+    for start, end in periods:
+        result = batch_alerts.run(spark, input_dir, str(tmp_path), f"2024-03-{start}", f"2024-03-{end}")
+    expected = [("events", "all", at("2024-03-20 23:00"), at("2024-03-21 01:00"), 3, 2.0, "unknown", 1)]
+    assert rows_of(result) == expected
+    assert rows_of(spark.read.parquet(str(tmp_path / "outbox")).select(*result.columns)) == expected
+
+
 def test_profile_updates_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path):
     users, updates = table_path(awkward_dir, "app_users"), awkward_tables()["user_updates"]
     for number, batch in enumerate([updates[120:], updates[:120], updates[60:]]):
@@ -166,6 +185,15 @@ def test_totals_continue_a_month_and_count_a_stopped_batch_once(spark, awkward_d
     assert data_files(output_dir) == written
 
 
+def test_totals_take_in_files_with_equal_earlier_and_repeated_arrivals(spark, tmp_path):
+    first = event(1, "2024-03-05 10:00")
+    input_dir = write_tables(tmp_path / "in", app_events=[first])
+    user_totals.run(spark, input_dir, str(tmp_path / "out"))
+    add_file(input_dir, "app_events", [first, event(2, "2024-03-05 10:00"), event(3, "2024-02-10 10:00")])
+    result = user_totals.run(spark, input_dir, str(tmp_path / "out"))
+    assert rows_of(result.drop("revenue")) == [(1, at("2024-02-10 10:00"), at("2024-03-05 10:00"), 3, 2)]
+
+
 def test_landed_files_may_be_loaded_in_any_batches_and_twice(spark, awkward_dir, tmp_path):
     lines, output_dir = awkward_tables()["landing_lines"], str(tmp_path / "out")
     for number, batch in enumerate([lines[150:300], lines[300:], lines[:200]]):

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyloom.sources import folders
 from tallyloom.sources.keyed import KeyedTable
+from tallyloom.sources.ledger import event_ledger
 from tallyloom.sources.sinks import append_new, replace_partitions
 from tallyloom.sources.tables import extract, table_path
 from tallyloom.sources.text import parse_lines
-from tests.support import assert_same_rows, at, data_files, frame, rows_of
+from tests.support import assert_same_rows, at, data_files, frame, hour, rows_of
 
 SCHEMA = "id bigint, ts timestamp, value double"
 
@@ -103,45 +104,69 @@ def test_appending_skips_keys_that_are_stored(spark, tmp_path):
     assert rows_of(stored) == [(1, 10), (2, 20)]
 
 
-def counters(spark, path, shards=4):
+def counters(spark, path, max_layers=4):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(path), "id bigint, n bigint", ["id"], add_up, shards=shards)
+    return KeyedTable(spark, str(path), "id bigint, n bigint", ["id"], add_up, max_layers=max_layers)
 
 
 def ones(spark, count):
     return spark.range(count).withColumn("n", F.lit(1))
 
 
-def test_a_merge_rewrites_only_the_partitions_of_its_keys(spark, tmp_path):
+def test_a_merge_writes_only_its_own_rows(spark, tmp_path):
     table = counters(spark, tmp_path)
-    table.merge(ones(spark, 40))
+    table.merge(ones(spark, 8000))
     before = data_files(tmp_path)
-    table.merge(ones(spark, 1))
-    assert len({path.split("/")[1] for path in data_files(tmp_path) - before}) == 1
-    assert_same_rows(table.read(), [(key, 1 + (key == 0)) for key in range(40)])
+    table.merge(ones(spark, 40))
+    assert spark.read.parquet(*(str(tmp_path / name) for name in data_files(tmp_path) - before)).count() == 40
+    assert_same_rows(table.read(), [(key, 1 + (key < 40)) for key in range(8000)])
     assert table.unused_versions() == []
 
 
 def test_a_merge_that_stops_before_its_commit_leaves_no_trace(spark, tmp_path, monkeypatch):
     table = counters(spark, tmp_path)
-    table.merge(ones(spark, 3), "first")
+    table.merge(ones(spark, 3), 0)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(folders, "publish_text", lambda *_: 1 / 0)
-        table.merge(ones(spark, 3), "second")
+        table.merge(ones(spark, 3), 1)
     assert rows_of(table.read()) == [(0, 1), (1, 1), (2, 1)]
     for _ in range(2):
-        table.merge(ones(spark, 3), "second")
+        table.merge(ones(spark, 3), 1)
     assert rows_of(table.read()) == [(0, 2), (1, 2), (2, 2)]
-    assert table.merged_batches() == ["first", "second"]
-    assert len(table.unused_versions()) == 2
+    assert table.last_batch() == 1
+    assert table.unused_versions() == [f"{tmp_path}/table_version=000000002"]
+
+
+def test_many_merges_take_bounded_space_and_leave_the_large_layer_alone(spark, tmp_path):
+    table = counters(spark, tmp_path, max_layers=2)
+    table.merge(ones(spark, 8000))
+    base = data_files(tmp_path)
+    for _ in range(7):
+        table.merge(ones(spark, 2))
+        assert len(list(tmp_path.iterdir())) <= 4
+    assert base < data_files(tmp_path)
+    assert_same_rows(table.read(), [(key, 1 + 7 * (key < 2)) for key in range(8000)])
+
+
+def test_layers_of_an_earlier_run_are_folded_but_not_deleted(spark, tmp_path):
+    counters(spark, tmp_path).merge(ones(spark, 2))
+    earlier, table = data_files(tmp_path), counters(spark, tmp_path, max_layers=1)
+    for _ in range(2):
+        table.merge(ones(spark, 3))
+    assert rows_of(table.read()) == [(0, 3), (1, 3), (2, 2)]
+    assert earlier < data_files(tmp_path)
+    assert f"{tmp_path}/table_version=000000001" in table.unused_versions()
+
 
+def test_a_ledger_passes_each_row_once_and_repeats_itself_for_a_repeated_batch(spark, tmp_path):
+    def add(numbers, batch):
+        rows = frame(spark, "event_id bigint, received_at timestamp", [(n, hour(20 * n)) for n in numbers])
+        return [row[0] for row in rows_of(event_ledger(spark, str(tmp_path)).add(rows, batch))]
 
-def test_the_number_of_shards_may_change_between_merges(spark, tmp_path):
-    counters(spark, tmp_path, shards=3).merge(ones(spark, 30))
-    counters(spark, tmp_path, shards=7).merge(ones(spark, 2))
-    assert_same_rows(counters(spark, tmp_path).read(), [(key, 1 + (key < 2)) for key in range(30)])
+    assert add([1, 1, 2], 0) == [1, 2]
+    assert add([0, 2, 3], 1) == add([0, 2, 3], 1) == [0, 3]
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):

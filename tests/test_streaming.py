@@ -147,6 +147,43 @@ def test_a_purchase_is_decided_strictly_more_than_seventy_minutes_before_both_st
     assert rows_of(result.select("event_id")) == [(0,)]
 
 
+@pytest.mark.parametrize("year", [2124, 9999])
+def test_a_charge_from_the_far_future_neither_stops_the_match_nor_hides_later_charges(spark, tmp_path, year):
+    purchases = [event(number, hour(2 * number), event_type="purchase") for number in range(4)]
+    absurd = (1, 0, 1, Decimal(1), at(f"{year}-01-01"))
+    input_dir = write_tables(tmp_path / "in", app_events=purchases[:2], billing_charges=[absurd])
+    assert rows_of(etl.run_billing_match(spark, input_dir, str(tmp_path / "out")).select("event_id")) == [(0,)]
+    add_file(input_dir, "app_events", purchases[2:])
+    add_file(input_dir, "billing_charges", [(2 + n, 1, 1, Decimal(1), hour(3) - TICK) for n in range(500)])
+    assert rows_of(etl.run_billing_match(spark, input_dir, str(tmp_path / "out")).select("event_id")) == [(0,), (2,)]
+
+
+def overtake(spark, run, folder):
+    """Run a job after each of three files, of which the last holds the earliest event."""
+    input_dir, output_dir = write_tables(folder / "in"), str(folder / "out")
+    for number in (5, 6, 0):
+        add_file(input_dir, "app_events", [event(number, hour(number))])
+        run(spark, input_dir, output_dir)
+    return output_dir
+
+
+def test_the_events_of_a_delayed_file_reach_the_archive(spark, tmp_path):
+    archive = etl.run_repair(spark, overtake(spark, etl.run_ingest, tmp_path))
+    assert rows_of(archive) == [(hour(0).date(), 3, 3, 0)]
+
+
+def test_rows_behind_the_watermark_are_reported(spark, tmp_path, caplog):
+    late_rows = spark.read.json(f"{overtake(spark, alerts.run_metrics, tmp_path)}/late_rows")
+    assert rows_of(late_rows.select("stream", "rows")) == [("metrics", 1)]
+    assert "left out 1 rows" in caplog.text
+
+
+def test_a_session_with_default_settings_keeps_stream_state_on_disk(spark, tmp_path):
+    input_dir = write_tables(tmp_path / "in", app_events=[event(1, hour(0))])
+    alerts.run_metrics(spark.newSession(), input_dir, str(tmp_path))
+    assert list(tmp_path.glob("_checkpoints/metrics/state/**/*.changelog"))
+
+
 def test_a_late_event_rewrites_only_its_own_day(spark, tmp_path):
     input_dir = write_tables(tmp_path / "in", app_events=[event(1, hour(0)), event(2, hour(24))])
     reports.run_daily_kpis(spark, input_dir, str(tmp_path / "out"))
@@ -155,6 +192,8 @@ def test_a_late_event_rewrites_only_its_own_day(spark, tmp_path):
     result = reports.run_daily_kpis(spark, input_dir, str(tmp_path / "out"))
     assert rows_of(result.select("day", "dau", "events")) == [(hour(0).date(), 2, 2), (hour(24).date(), 1, 1)]
     assert {path.split("/")[0] for path in before & data_files(tmp_path / "out/kpis")} == {"day=2024-03-05"}
+    added = spark.read.parquet(str(max((tmp_path / "out/totals").iterdir())))
+    assert rows_of(added.select("day", "dau", "events")) == [(hour(0).date(), 1, 1)]
 
 
 def test_the_detector_remembers_one_day_per_series(spark, sample_dir, tmp_path):
