@@ -18,8 +18,8 @@ from tallyloom.llm.columns import document_key
 from tallyloom.llm.tokens import AT_PUNCTUATION, distinct, split_words
 
 _TERM_BITS = 44
-_STEM_BYTES = 4
-_MIN_EVIDENCE = 16.0
+_STEM_BYTES = (3, 5, 7)
+_MIN_EVIDENCE = 12.0
 _BATCH_ROWS = 128
 
 
@@ -33,7 +33,7 @@ class Training:
     factors: int = 8
     steps: int = 1200
     step_size: float = 0.05
-    weight_penalty: float = 0.01
+    weight_penalty: float = 0.002
     factor_penalty: float = 0.02
     seed: int = 0
 
@@ -75,8 +75,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     """Fit a model to the documents (`doc_id`, `text`) that `labels` marks as `toxic`, 1, or not, 0.
 
     At most `max_examples` documents are used, picked by a hash of their id. Terms are lower-cased words and their
-    first four bytes. Spark counts them by label and keeps the most telling, along with the most common, which may
-    matter only in pairs. The examples are collected as one bit per kept term.
+    first 3, 5 and 7 bytes, so that unseen forms of a word count too. Spark counts them by label and keeps the most
+    telling, along with the most common, which may matter only in pairs. The examples are collected as one bit per
+    kept term.
 
     Null labels and ids are skipped, a document labelled both ways is toxic, and repeated rows count once. Without
     examples every text scores 0.5.
@@ -97,8 +98,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
 
 def _terms(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the hash of each word, then those of each word's stem."""
-    for kind, stem_bytes in enumerate((None, _STEM_BYTES)):
+    """The text and the hash of each word, then those of each word's stems."""
+    for kind, stem_bytes in enumerate((None, *_STEM_BYTES)):
         words = split_words(texts, AT_PUNCTUATION, stem_bytes)
         yield words.owners(), (words.hashes.view(np.int64) + kind) & (2**_TERM_BITS - 1)
 
