@@ -15,7 +15,8 @@ SMOOTHING_LINES = 1.0
 
 # HTML elements by their part in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_CONTROLS = {"button", "select", "textarea"}
+_UNSEEN = _CONTROLS | set("audio canvas iframe noscript object script style svg template title video".split())
 _PARAGRAPHS = set("address caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
 _GROUPS = set("blockquote details dl figure hgroup ol ul".split())
 _FURNITURE = set("aside dialog footer header menu nav".split())
@@ -126,7 +127,7 @@ class _Page(HTMLParser):
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._pieces, self._n_tags, self._link_chars = [], 0, 0
         # The parser cannot convert references with thousands of digits.
-        self.feed(re.sub(r"&#\d{100,};?", "�", html.removeprefix("﻿")))
+        self.feed(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
         self.close()
         self._end_line()
         while len(self._open) > 1:

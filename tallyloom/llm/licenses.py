@@ -20,7 +20,8 @@ _TYPOGRAPHY = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 _SPELLINGS = (b"licence licenced licences sublicence", b"license licensed licenses sublicense")
 _LONGEST_GAP = 24
 _TOLERANCE = 1e-9
-_FINDINGS = "license string, dice double, matches array<struct<license: string, dice: double, start: bigint, end: bigint>>"
+_MATCH = "struct<license: string, dice: double, start: bigint, end: bigint>"
+_FINDINGS = f"license string, dice double, matches array<{_MATCH}>"
 
 
 def find_licenses(

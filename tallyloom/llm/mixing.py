@@ -64,8 +64,7 @@ class Mix:
         packed = spread(pieces, "source_id", "block").groupBy("source_id", "block").agg(parts)
         filled = lookup(self.slots, self.sources, ["source_id"]).join(packed, ["source_id", "block"])
         used = F.filter("parts", lambda part: part.at < F.col("n_tokens"))
-        room = F.col("n_tokens").cast("int")
-        texts = F.transform(used, lambda p: F.call_function("substring_index", p.text, F.lit(" "), room - p.at.cast("int")))
+        texts = F.transform(used, lambda part: _first_words(part.text, F.col("n_tokens") - part.at))
         content = used.doc_id.alias("doc_ids"), F.array_join(texts, "\n").alias("text")
         return filled.select("shard", "position", "source", "epoch", "block", "n_tokens", *content)
 
@@ -151,6 +150,10 @@ def draw_counts(generator: np.random.Generator, quotas: np.ndarray, size: int) -
     return counts
 
 
+def _first_words(text: Column, count: Column) -> Column:
+    return F.call_function("substring_index", text, F.lit(" "), count.cast("int"))
+
+
 def _quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -8,6 +8,7 @@ integral's variable, the dishes are independent, and each can be seated by which
 import math
 
 import numpy as np
+from numpy.random import Generator
 
 from tallyloom.llm.tokens import run_starts
 
@@ -17,12 +18,12 @@ EXACT_CUSTOMERS = 256
 STRENGTHS = np.geomspace(0.1, 10_000, 21)
 
 
-def draw_table_rates(generator: np.random.Generator, tables: np.ndarray, discount: float, strength: float) -> np.ndarray:
+def draw_table_rates(generator: Generator, tables: np.ndarray, discount: float, strength: float) -> np.ndarray:
     """Each restaurant's auxiliary variable, given its tables: how readily it opens another."""
     return discount * generator.gamma(strength / discount + tables)
 
 
-def draw_tables(generator: np.random.Generator, customers: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
+def draw_tables(generator: Generator, customers: np.ndarray, rates: np.ndarray, discount: float) -> np.ndarray:
     """The tables of each dish, given its customers c: t has the weight `S(c, t) * rate**t`.
 
     S is the generalised Stirling number, the total weight of all ways to seat c customers at t tables. Beyond
@@ -53,7 +54,7 @@ def strength_evidence(customers: np.ndarray, tables: np.ndarray, discount: float
     return log_rising(STRENGTHS / discount, tables) - log_rising(STRENGTHS, customers)
 
 
-def draw_strength(generator: np.random.Generator, evidence: np.ndarray) -> float:
+def draw_strength(generator: Generator, evidence: np.ndarray) -> float:
     """One of the `STRENGTHS`, given the summed `strength_evidence` of all restaurants."""
     return float(STRENGTHS[np.argmax(evidence + generator.gumbel(size=len(STRENGTHS)))])
 
@@ -72,9 +73,7 @@ def _log_stirling(most: int, discount: float) -> np.ndarray:
     return table
 
 
-def _further_tables(
-    generator: np.random.Generator, customers: np.ndarray, log_rates: np.ndarray, discount: float
-) -> np.ndarray:
+def _further_tables(generator: Generator, customers: np.ndarray, log_rates: np.ndarray, discount: float) -> np.ndarray:
     """A binomial draw with the law's mean and variance at the x that solves `rate * x * (1 - x)**(d - 1) = c`."""
     target = np.log(customers) - log_rates
     log_odds = target.copy()

@@ -125,9 +125,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     def as_metadata(record: Column) -> Column:
         return record.withField("fields", F.map_from_entries(record.fields)).dropFields("http_head")
 
-    response = F.struct("record_type", "refers_to", "archive", "http_head", "payload_bytes", "payload_digest", "payload")
-    captures = records.where(is_capture).select(F.col("record_id").alias("capture_id"), "url", "date", response.alias("response"))
-    captures = captures.join(gathered, "capture_id", "left")
+    answer = "record_type", "refers_to", "archive", "http_head", "payload_bytes", "payload_digest", "payload"
+    captures = records.where(is_capture).select("record_id", "url", "date", F.struct(*answer).alias("response"))
+    captures = captures.withColumnRenamed("record_id", "capture_id").join(gathered, "capture_id", "left")
     return captures.withColumn("metadata", F.coalesce(F.transform("metadata", as_metadata), F.array()))
 
 
