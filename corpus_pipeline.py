@@ -4,12 +4,15 @@ Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the inp
 the columns they were given, whatever those are called, and each turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import decontamination, jaccard_join, mixing, quality, secret_scan
 from tallyloom.llm.queries import SOURCE_WEIGHTS
 from tallyloom.llm.tables import read_benchmark, read_documents
+from tallyloom.session import build_session
 from tallyloom.sources.folders import new_work_folder
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("input_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.input_dir, arguments.output_dir)
