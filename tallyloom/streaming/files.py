@@ -13,6 +13,8 @@ from tallyloom.sources.folders import exists, is_file, publish_text
 from tallyloom.sources.schemas import TABLES, Schema
 from tallyloom.sources.tables import read_parquet, table_path
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -106,7 +108,7 @@ class _Running:
             batch, rows = progress.batchId, sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
             if rows and batch > self.last_reported:
                 self.last_reported = batch
-                logging.getLogger(__name__).warning("%s: batch %d left out %d rows that came too late", name, batch, rows)
+                _LOG.warning("%s: batch %d left out %d rows that came too late", name, batch, rows)
                 if not exists(spark, path := f"{self.output.output_dir}/late_rows/{name}-{batch}.json"):
                     publish_text(spark, path, json.dumps({"stream": name, "batch": batch, "rows": rows}))
 

@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import (
@@ -176,7 +177,7 @@ def test_totals_continue_a_month_and_count_a_stopped_batch_once(spark, awkward_d
     input_dir = write_tables(tmp_path / "in", app_events=[row for row in events if row[-1] < split])
     user_totals.run(spark, input_dir, output_dir)
     add_file(input_dir, "app_events", [row for row in events if row[-1] >= split])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(folders, "publish_text", stop)
         user_totals.run(spark, input_dir, output_dir)
     user_totals.run(spark, input_dir, output_dir)

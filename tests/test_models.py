@@ -180,5 +180,5 @@ def test_every_unit_gets_an_uplift_row_for_each_treatment_it_is_compared_with(sp
 
 
 def test_a_centre_without_points_moves_to_the_farthest_point(spark):
-    points = spark.createDataFrame([([x], 1) for x in (0.0, 1.0, 10.0, 20.0, 30.0)], "position array<double>, count int")
+    points = spark.createDataFrame([([float(x)], 1) for x in (0, 1, 10, 20, 30)], "position array<double>, count int")
     assert sorted(settle_centres(points, [[0.0], [0.0], [0.0], [-99.0]])) == [[0.5], [10.0], [20.0], [30.0]]
