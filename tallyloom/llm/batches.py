@@ -27,7 +27,7 @@ _LEAN_SETTINGS = {
 Batches = Iterator[pa.RecordBatch]
 
 
-def chunks(batches: Batches, text: str, size: int = CHUNK_BYTES) -> Batches:
+def chunks(batches: Iterable[pa.RecordBatch], text: str, size: int = CHUNK_BYTES) -> Batches:
     """The rows in pieces of `size` bytes, give or take one text. A row counts 128 bytes beside its text."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[text]).fill_null(0).to_numpy() + _ROW_BYTES)
@@ -91,17 +91,33 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def reuse_freed_memory() -> None:
-    """Have this worker's allocator keep up to 256 MB of freed memory, where the C library is glibc.
+    """Have this worker's allocator keep up to 128 MB of freed memory, where the C library is glibc.
 
     By default each large temporary array is mapped afresh, and on virtual machines its page faults cost far more
     than the arithmetic on it.
     """
     if platform.libc_ver()[0] == "glibc":
         trim_threshold, most_mappings = -1, -4
-        ctypes.CDLL(None).mallopt(trim_threshold, 256 * 2**20)
+        ctypes.CDLL(None).mallopt(trim_threshold, 128 * 2**20)
         ctypes.CDLL(None).mallopt(most_mappings, 0)
 
 
+def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose row i holds `values[bounds[i]:bounds[i + 1]]`. The JVM copies these whole, unlike lists."""
+    offsets = (np.asarray(bounds) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that `as_blobs` was given."""
+    blobs = blobs.cast(pa.binary())
+    _, offsets, data = blobs.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(blobs) + 1, 4 * blobs.offset)
+    bounds = (offsets - offsets[0]) // np.dtype(dtype).itemsize
+    return np.frombuffer(data, dtype, bounds[-1], offsets[0]), bounds
+
+
 def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A list column whose row i holds `values[bounds[i]:bounds[i + 1]]`."""
     return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)

@@ -8,7 +8,7 @@ What is known about buckets and blocks is kept as `ARRAYS`: rows with the number
 
 import struct
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -16,15 +16,15 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import (
     Batches,
-    as_lists,
+    as_blobs,
+    bounds_of,
     chunks,
-    flattened,
-    list_bounds,
+    from_blobs,
     materialize,
     reuse_freed_memory,
     stream_groups,
@@ -37,6 +37,7 @@ from tallyloom.operators.joins import lookup
 BOUNDARY = 0
 
 ARRAYS = "part bigint, name string, data binary, figures array<double>"
+TALLIES = "part bigint, keys binary, counts binary"
 
 Output = Iterable[tuple[int, str, np.ndarray]]
 
@@ -44,10 +45,11 @@ _ARROW_ARRAYS = pa.schema(
     {"part": pa.int64(), "name": pa.string(), "data": pa.binary(), "figures": pa.list_(pa.float64())}
 )
 _FIELDS = ("context", "word", "tag")
-_PARCEL = ", ".join(["part bigint", *(f"{name}s array<bigint>, {name}_codes array<smallint>" for name in _FIELDS)])
-_PARCEL_ENTRIES = 2**16
-_ENTRIES_AT_ONCE = 400_000
-_CHUNK_BYTES = 4 * 2**20
+_PARCEL = ", ".join(["part bigint", *(f"{name}s binary, {name}_codes binary" for name in _FIELDS)])
+_PARCEL_ENTRIES = 2**16 - 1
+_ENTRIES_AT_ONCE = 2**18
+_CHUNK_BYTES = 8 * 2**20
+_CACHE_BYTES = 2**19
 _HEADER = "<QB"
 
 
@@ -63,13 +65,14 @@ class Arrays:
         for name, data in zip(rows["name"].to_pylist(), rows["data"].to_pylist()):
             self._packed[name].append(data)
 
-    def get(self, name: str, size: int = 0) -> np.ndarray:
-        """The sum of the arrays of this name; `size` zeros if there is none."""
-        return reduce(np.add, map(_unpack, self._packed[name])) if self._packed[name] else np.zeros(size, np.int64)
+    def pop(self, name: str, size: int = 0, dtype: type = np.int64) -> np.ndarray:
+        """Take out the sum of the arrays of this name; `size` zeros if there is none."""
+        arrays = (_unpack(data).astype(dtype, copy=False) for data in self._packed.pop(name, []))
+        return reduce(np.add, arrays, next(arrays, np.zeros(size, dtype)))
 
-    def sorted_keys(self, name: str) -> np.ndarray:
-        """A sorted array that was sent as its `gaps`."""
-        keys = self.get(name)
+    def pop_keys(self, name: str) -> np.ndarray:
+        """Take out a sorted array that was sent as its `gaps`."""
+        keys = self.pop(name)
         return np.cumsum(keys, out=keys)
 
 
@@ -96,6 +99,22 @@ class Tally:
         self.keys = np.insert(self.keys, places[is_new], keys[is_new])
         self.counts = np.insert(self.counts, places[is_new], counts[is_new])
 
+    def dealt(self, n_parts: int) -> pa.RecordBatch:
+        """The tally as rows of `TALLIES`, one for each remainder of the keys."""
+        order = np.argsort((self.keys % n_parts).astype(np.min_scalar_type(n_parts)), kind="stable")
+        keys = self.keys[order]
+        starts = np.flatnonzero(run_starts(keys % n_parts))
+        blobs = (as_blobs(values, np.append(starts, len(keys))) for values in (keys, self.counts[order]))
+        return pa.record_batch([keys[starts] % n_parts, *blobs], names=["part", "keys", "counts"])
+
+    @classmethod
+    def gathered(cls, tallies: Batches) -> "Tally":
+        """The sum of rows of `TALLIES`."""
+        total = cls()
+        for piece in chunks(tallies, "keys", 8 * _ENTRIES_AT_ONCE):
+            total.add(from_blobs(piece["keys"], np.int64)[0], from_blobs(piece["counts"], np.int64)[0])
+        return total
+
 
 @dataclass(frozen=True)
 class Coded:
@@ -110,6 +129,7 @@ class Coded:
 
 
 Bigrams = Iterator[tuple[Coded, Coded, Coded]]
+Visitor = Callable[[int, Arrays, Bigrams], Batches]
 
 
 @dataclass(frozen=True)
@@ -131,18 +151,26 @@ class Grid:
         copies = buckets.withColumn("part", F.explode(F.sequence("part", last, step)))
         return copies.withColumn("name", F.concat(F.lit("word."), "name"))
 
-    def visit(
-        self, texts: DataFrame, arrays: DataFrame, process: Callable[[int, Arrays, Bigrams], Batches], schema: str
-    ) -> DataFrame:
+    def loads(self, texts: DataFrame) -> DataFrame:
+        """Each block's `tokens`: the number of the texts' bigrams that fall in it."""
+        counts = texts.select("text").mapInArrow(self._loads, "part bigint, tokens bigint")
+        return materialize(counts.groupBy("part").agg(F.sum("tokens").alias("tokens")))
+
+    def expected_loads(self, spark: SparkSession, bucket_tokens: Sequence[float]) -> DataFrame:
+        """The `loads` that each bucket's number of tokens lets one expect, without reading the texts."""
+        rows, columns = (F.get(F.lit(list(bucket_tokens)), F.expr(f"int(id {op} {self.side})")) for op in ("div", "%"))
+        tokens = 1 + rows * columns / max(sum(bucket_tokens), 1)
+        return spark.range(self.side**2).select(F.col("id").alias("part"), tokens.alias("tokens"))
+
+    def visit(self, texts: DataFrame, loads: DataFrame, arrays: DataFrame, process: Visitor, schema: str) -> DataFrame:
         """Call `process` with each block's number, its arrays, and a stream of its bigrams: contexts, words and tags.
 
         If the `texts` have a `tag`, each bigram carries that of its text. Otherwise equal bigrams of a chunk of
-        texts travel once, with their count as the tag. The blocks' loads are measured first, and a block that
-        holds a very common word or pair is shared among as many tasks as it needs.
+        texts travel once, with their count as the tag. A block that holds a very common word or pair is shared
+        among as many tasks as its load needs.
         """
-        loads = texts.select("text").mapInArrow(self._loads, "part bigint, tokens bigint").groupBy("part")
-        ways = materialize(loads.agg(F.ceil(F.sum("tokens") / self.task_tokens).alias("ways")))
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), "tags", F.size("tag_codes")), F.col("ways"))
+        ways = loads.select("part", F.ceil(F.col("tokens") / self.task_tokens).alias("ways"))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), "tags", F.length("tag_codes")), F.col("ways"))
         parcels = lookup(texts.mapInArrow(self._parcels, _PARCEL), ways.where("ways > 1"), ["part"])
         parcels = parcels.withColumn("salt", F.coalesce(salt, F.lit(0)))
         arrays = lookup(arrays, ways, ["part"], "inner", dict)
@@ -166,32 +194,34 @@ class Grid:
         return buckets[contexts.codes] * self.side + buckets[words.codes]
 
     def _loads(self, batches: Batches) -> Batches:
-        for chunk in chunks(batches, "text"):
-            buckets = tokens_of(chunk["text"])[0] % self.side
+        for tokens, _ in token_chunks(batches):
+            buckets = (tokens % self.side).astype(np.int32)
             parts, counts = np.unique(np.roll(buckets, 1) * self.side + buckets, return_counts=True)
-            yield pa.record_batch({"part": parts, "tokens": counts})
+            yield pa.record_batch({"part": parts.astype(np.int64), "tokens": counts})
 
     def _parcels(self, batches: Batches) -> Batches:
-        """A row per chunk and block, in which each distinct value is listed once and referred to by two bytes."""
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            fields = _bigrams(chunk)
-            blocks = self._blocks(*fields[:2])
-            order = np.argsort(blocks, kind="stable")
-            runs = np.flatnonzero(run_starts(blocks[order]))
-            ranks = np.arange(len(order)) - np.repeat(runs, np.diff(runs, append=len(order)))
-            bounds = np.append(np.flatnonzero(ranks % _PARCEL_ENTRIES == 0), len(order))
-            parcel = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            columns = {"part": blocks[order[bounds[:-1]]].astype(np.int64)}
-            for name, field in zip(_FIELDS, fields):
-                codes, listed = pd.factorize(parcel << 32 | field.codes[order], size_hint=len(order) // 4)
-                listed_bounds = np.append(codes[bounds[:-1]], len(listed))
-                columns[f"{name}s"] = as_lists(field.values[listed & 0xFFFFFFFF], listed_bounds)
-                columns[f"{name}_codes"] = as_lists((codes - listed_bounds[parcel]).astype(np.int16), bounds)
-            yield pa.record_batch(columns)
-
-
-def each_part(arrays: DataFrame, process: Callable[[int, Arrays], Output]) -> DataFrame:
-    """Gather the arrays of each part, and turn them into new `ARRAYS`."""
+        return map(self._chunk_parcels, chunks(batches, "text", _CHUNK_BYTES))
+
+    def _chunk_parcels(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
+        """A row or more per block, in which each distinct value is listed once and referred to by two bytes."""
+        fields = _bigrams(chunk)
+        blocks = self._blocks(*fields[:2])
+        order = np.argsort(blocks, kind="stable")
+        runs = np.append(np.flatnonzero(run_starts(blocks[order])), len(order))
+        pieces = -(-np.diff(runs) // _PARCEL_ENTRIES)
+        bounds = np.interp(np.arange(pieces.sum() + 1), bounds_of(pieces), runs).astype(np.int64)
+        parcel = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        columns = {"part": blocks[order[bounds[:-1]]].astype(np.int64)}
+        for name, field in zip(_FIELDS, fields):
+            codes, listed = pd.factorize(parcel * len(field.values) + field.codes[order], size_hint=len(field.values))
+            firsts = codes[bounds[:-1]]
+            columns[f"{name}s"] = as_blobs(field.values[listed % len(field.values)], np.append(firsts, len(listed)))
+            columns[f"{name}_codes"] = as_blobs((codes - np.repeat(firsts, np.diff(bounds))).astype(np.uint16), bounds)
+        return pa.record_batch(columns)
+
+
+def each_part(arrays: DataFrame, n_parts: int, process: Callable[[int, Arrays], Output]) -> DataFrame:
+    """Gather the arrays of each part, turn them into new `ARRAYS` and store those, with no more tasks than parts."""
 
     def run(batches: Batches, part: int) -> Batches:
         received = Arrays()
@@ -199,7 +229,7 @@ def each_part(arrays: DataFrame, process: Callable[[int, Arrays], Output]) -> Da
             received.add(batch)
         return as_rows(process(part, received))
 
-    return stream_groups(arrays, ["part"], [], run, ARRAYS)
+    return materialize(stream_groups(arrays, ["part"], [], run, ARRAYS).coalesce(n_parts))
 
 
 def as_rows(output: Output) -> Batches:
@@ -227,36 +257,46 @@ def gaps(keys: np.ndarray) -> np.ndarray:
     return np.diff(keys, prepend=0)
 
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of all texts, with a `BOUNDARY` after each text, and each text's number of tokens."""
+def token_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time: their hashed words, with a `BOUNDARY` after each text, and their numbers of tokens."""
     reuse_freed_memory()
-    words = split_words(utf8_values(texts))
-    return np.insert(words.hashes.view(np.int64), words.bounds[1:], BOUNDARY), np.diff(words.bounds) + 1
+    for chunk in chunks(batches, "text", _CACHE_BYTES):
+        words = split_words(utf8_values(chunk["text"]))
+        yield np.insert(words.hashes.view(np.int64), words.bounds[1:], BOUNDARY), np.diff(words.bounds) + 1
+
+
+def count_words(batches: Batches) -> Iterator[Tally]:
+    """The tokens of the texts, counted in tallies of about a million words at most."""
+    tally = Tally()
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        tally.merge(*np.unique(np.concatenate([tokens for tokens, _ in token_chunks([chunk])]), return_counts=True))
+        if len(tally.keys) > 2**20:
+            yield tally
+            tally = Tally()
+    yield tally
 
 
 def _bigrams(chunk: pa.RecordBatch) -> tuple[Coded, Coded, Coded]:
-    tokens, lengths = tokens_of(chunk["text"])
-    words, vocabulary = pd.factorize(tokens, size_hint=len(tokens) // 4)
+    tokens, lengths = map(np.concatenate, zip(*token_chunks([chunk])))
+    words, vocabulary = pd.factorize(tokens, size_hint=len(tokens) // 8)
     contexts = np.roll(words, 1)
     if "tag" in chunk.schema.names:
-        tags = Coded(chunk["tag"].to_numpy(), np.repeat(np.arange(len(chunk), dtype=np.int32), lengths))
+        tag_values, tags = chunk["tag"].to_numpy(), np.repeat(np.arange(len(chunk)), lengths)
     else:
-        pairs, counts = np.unique(contexts << 32 | words, return_counts=True)
-        contexts, words, tags = pairs >> 32, pairs & 0xFFFFFFFF, Coded(np.arange(counts.max() + 1), counts)
-    return Coded(vocabulary, contexts), Coded(vocabulary, words), tags
+        pairs, tags = np.unique(contexts << 32 | words, return_counts=True)
+        contexts, words, tag_values = pairs >> 32, pairs & 0xFFFFFFFF, np.arange(tags.max() + 1)
+    fields = (vocabulary, contexts), (vocabulary, words), (tag_values, tags)
+    return tuple(Coded(values, codes.astype(np.int32)) for values, codes in fields)
 
 
 def _opened(parcels: Batches) -> Bigrams:
-    for batch in parcels:
-        starts = np.flatnonzero(run_starts(list_bounds(batch["tag_codes"])[:-1] // _ENTRIES_AT_ONCE))
-        for start, size in zip(starts, np.diff(starts, append=len(batch))):
-            piece = batch.slice(start, size)
-            yield tuple(_coded(piece[f"{name}s"], piece[f"{name}_codes"]) for name in _FIELDS)
+    for piece in chunks(parcels, "tag_codes", 2 * _ENTRIES_AT_ONCE):
+        yield tuple(_coded(piece[f"{name}s"], piece[f"{name}_codes"]) for name in _FIELDS)
 
 
-def _coded(values: pa.Array, codes: pa.Array) -> Coded:
-    firsts = np.repeat(list_bounds(values)[:-1], np.diff(list_bounds(codes)))
-    return Coded(flattened(values), firsts + flattened(codes).view(np.uint16))
+def _coded(listed: pa.Array, references: pa.Array) -> Coded:
+    (values, firsts), (codes, bounds) = from_blobs(listed, np.int64), from_blobs(references, np.uint16)
+    return Coded(values, np.repeat(firsts[:-1].astype(np.int64), np.diff(bounds)) + codes)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -269,8 +309,8 @@ def _pack(values: np.ndarray) -> bytes:
 
 def _unpack(data: bytes) -> np.ndarray:
     size, width = struct.unpack_from(_HEADER, data)
-    planes = pa.decompress(memoryview(data)[struct.calcsize(_HEADER) :], size * width, "zstd")
-    octets = np.zeros((size, 8), np.uint8)
+    planes = pa.decompress(memoryview(data)[struct.calcsize(_HEADER) :], size * width, "zstd", asbytes=True)
+    octets = np.empty((size, width), np.uint8)
     for position, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, size)):
         octets[:, position] = plane
-    return octets.view("<i8").ravel()
+    return octets.view("<i8" if width == 8 else f"<u{width}").ravel()

@@ -19,25 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import seating
-from tallyloom.llm.batches import Batches, chunks, materialize, stream_groups
+from tallyloom.llm.batches import Batches, materialize, stream_groups
 from tallyloom.llm.bigram_grid import (
     ARRAYS,
     BOUNDARY,
+    TALLIES,
     Arrays,
     Bigrams,
     Grid,
     Output,
     Tally,
     as_rows,
+    count_words,
     each_part,
     gaps,
     only,
     summed_figures,
-    tokens_of,
 )
 from tallyloom.llm.columns import carried_names, named
 from tallyloom.llm.tokens import positions_in
 from tallyloom.operators.joins import hot_keys_by_count, lookup
+from tallyloom.sources.reuse import task_count
 
 SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
@@ -103,19 +105,11 @@ def fit_language_model(documents: DataFrame, text: str = "text", sampling: Sampl
     the unknown word and gives it probability 1.
     """
     texts = documents.select(named(text).alias("text"))
-    words = texts.mapInArrow(_count_words, "word bigint, count bigint")
-    words = materialize(words.groupBy("word").agg(F.sum("count").alias("count")))
-    count = F.col("count")
-    figures = F.count("*"), F.coalesce(F.sum(count), F.lit(0)), F.count_if(count == 1), F.count_if(count == 2)
-    n_words, n_tokens, *rare_words = words.agg(*figures).first()
-    side = math.ceil(max(math.sqrt(n_tokens / sampling.block_tokens), n_words / sampling.bucket_words, 1))
-    grid = Grid(side, 2 * sampling.block_tokens)
-
-    words = words.withColumn("part", F.pmod("word", F.lit(side)))
-    vocabulary = materialize(stream_groups(words, ["part"], ["word"], _pack_bucket, ARRAYS))
-    keys = only(vocabulary, "words")
-    partial_counts = grid.visit(texts, grid.to_rows(keys).union(grid.to_columns(keys)), _count_bigrams, ARRAYS)
-    bigrams = materialize(stream_groups(partial_counts, ["part"], [], _merge_counts, ARRAYS))
+    vocabulary, side, (n_words, n_tokens, *rare_words) = _vocabulary(texts, sampling)
+    grid, keys = Grid(side, 2 * sampling.block_tokens), only(vocabulary, "words")
+    loads = grid.expected_loads(documents.sparkSession, summed_figures(vocabulary, side).tolist())
+    partial_counts = grid.visit(texts, loads, grid.to_rows(keys).union(grid.to_columns(keys)), _count_bigrams, ARRAYS)
+    bigrams = materialize(stream_groups(partial_counts, ["part"], [], _merge_counts, ARRAYS).coalesce(side**2))
 
     discount, parent_discount = (seating.estimate_discount(*rare) for rare in (summed_figures(bigrams, 2), rare_words))
     start = Sweep(0, sampling.seed, n_words, discount, 1.0, parent_discount, n_tokens, n_words)
@@ -138,7 +132,8 @@ def score_texts(
     tag = F.xxhash64(named(text)).alias("tag")
     texts = documents.select(named(text).alias("text"), tag)
     score = partial(_score_bigrams, model.sweeps, model.n_tokens)
-    sums = model.grid.visit(texts, model.arrays, score, "tag bigint" + "".join(f", {name} double" for name in _SUMS))
+    schema = "tag bigint" + "".join(f", {name} double" for name in _SUMS)
+    sums = model.grid.visit(texts, model.grid.loads(texts), model.arrays, score, schema)
     # Copies of a text share a tag. They are counted by their end tokens, and divided out.
     per_copy = ((F.sum(name) / F.sum("count")).alias(name) for name in _SUMS[1:])
     sums = materialize(sums.groupBy("tag").agg(F.sum("count").alias("count"), *per_copy))
@@ -149,24 +144,38 @@ def score_texts(
     return scored.select("document.*", *counts, "base_score", "score", perplexity)
 
 
-def _count_words(batches: Batches) -> Batches:
-    tally = Tally()
-    for chunk in chunks(batches, "text"):
-        tally.merge(*np.unique(tokens_of(chunk["text"])[0], return_counts=True))
-        if len(tally.keys) > 1_000_000:
-            yield pa.record_batch({"word": tally.keys, "count": tally.counts})
-            tally = Tally()
-    yield pa.record_batch({"word": tally.keys, "count": tally.counts})
+def _vocabulary(texts: DataFrame, sampling: Sampling) -> tuple[DataFrame, int, list[int]]:
+    """The buckets' arrays, their number, and the numbers of words, tokens, and words seen once and twice."""
+    n_shards = task_count(texts.sparkSession)
+
+    def deal(batches: Batches) -> Batches:
+        return (tally.dealt(n_shards) for tally in count_words(batches))
+
+    def store_shard(tallies: Batches, shard: int) -> Batches:
+        words = Tally.gathered(tallies)
+        figures = [len(words.keys), words.counts.sum(), np.sum(words.counts == 1), np.sum(words.counts == 2)]
+        yield words.dealt(1).append_column("figures", pa.array([figures], pa.list_(pa.float64())))
+
+    def deal_again(batches: Batches) -> Batches:
+        return (Tally.gathered([batch]).dealt(side) for batch in batches)
 
+    def store_bucket(tallies: Batches, bucket: int) -> Batches:
+        words = Tally.gathered(tallies)
+        tokens = (np.arange(side) == bucket) * words.counts.sum()
+        arrays = {"words": gaps(words.keys), "counts": words.counts, "figures": tokens}
+        return as_rows((bucket, *array) for array in arrays.items())
 
-def _pack_bucket(batches: Batches, bucket: int) -> Batches:
-    words = pa.Table.from_batches(batches)
-    return as_rows([(bucket, "words", gaps(words["word"].to_numpy())), (bucket, "counts", words["count"].to_numpy())])
+    tallies = texts.mapInArrow(deal, TALLIES)
+    shards = materialize(stream_groups(tallies, ["part"], [], store_shard, f"{TALLIES}, figures array<double>"))
+    figures = [int(figure) for figure in summed_figures(shards, 4)]
+    side = math.ceil(max(figures[0] / sampling.bucket_words, math.sqrt(figures[1] / sampling.block_tokens), 1))
+    buckets = stream_groups(shards.mapInArrow(deal_again, TALLIES), ["part"], [], store_bucket, ARRAYS)
+    return materialize(buckets.coalesce(side)), side, figures
 
 
 def _count_bigrams(block: int, arrays: Arrays, bigrams: Bigrams) -> Batches:
     """A bigram's key is its cell in the block, counted row by row. Keys and counts leave as one array."""
-    known_contexts, known_words, tally = arrays.sorted_keys("context.words"), arrays.sorted_keys("word.words"), Tally()
+    known_contexts, known_words, tally = arrays.pop_keys("context.words"), arrays.pop_keys("word.words"), Tally()
     for contexts, words, counts in bigrams:
         keys = contexts.positions_in(known_contexts) * len(known_words) + words.positions_in(known_words)
         tally.add(keys, counts.values[counts.codes])
@@ -181,7 +190,7 @@ def _merge_counts(batches: Batches, block: int) -> Batches:
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         received = Arrays()
         received.add(row)
-        key_gaps, counts = received.get("tally").reshape(2, -1)
+        key_gaps, counts = received.pop("tally").reshape(2, -1)
         tally.merge(np.cumsum(key_gaps), counts)
     keys, counts = tally.keys, tally.counts
     yield from as_rows([(block, "bigrams", gaps(keys)), (block, "counts", counts)])
@@ -199,9 +208,9 @@ def _run_sampler(
         if state is not None:
             restaurants = grid.to_rows(only(state, "tables")), grid.to_columns(only(state, "guests", "parent_tables"))
             inputs = reduce(DataFrame.union, restaurants, only(bigrams, "repeated", "repeats"))
-            seated = materialize(each_part(inputs, partial(_seat_contexts, grid.side, sweep)))
+            seated = each_part(inputs, grid.side**2, partial(_seat_contexts, grid.side, sweep))
             news = counts.union(only(seated, "context.joiners", "word.joiners"))
-        state = materialize(each_part(news, partial(_seat_parent, sweep)))
+        state = each_part(news, grid.side, partial(_seat_parent, sweep))
         customers, tables, *evidence = summed_figures(state, 2 + len(seating.STRENGTHS))
         strength = seating.draw_strength(sweep.generator(0), np.array(evidence)) if number else sweep.strength
         sweep = replace(sweep, number=number + 1, strength=strength, parent_customers=customers, parent_tables=tables)
@@ -221,11 +230,11 @@ def _seat_contexts(side: int, sweep: Sweep, block: int, arrays: Arrays) -> Outpu
     restaurant or a dish see the same draw.
     """
     row, column = divmod(block, side)
-    tables = arrays.get("context.tables")
+    tables = arrays.pop("context.tables")
     rates = seating.draw_table_rates(sweep.generator(1, row), tables, sweep.discount, sweep.strength)
-    weights = sweep.parent_weights(arrays.get("word.guests"), arrays.get("word.parent_tables"))
+    weights = sweep.parent_weights(arrays.pop("word.guests"), arrays.pop("word.parent_tables"))
     parent = sweep.generator(2, column).gamma(weights) / sweep.parent_total
-    customers, (contexts, words) = arrays.get("repeats"), np.divmod(arrays.sorted_keys("repeated"), max(len(parent), 1))
+    customers, (contexts, words) = arrays.pop("repeats"), np.divmod(arrays.pop_keys("repeated"), max(len(parent), 1))
     seated = seating.draw_tables(sweep.generator(3, block), customers, rates[contexts] * parent[words], sweep.discount)
     yield block, "bigram_tables", seated
     yield row, "context.joiners", np.bincount(contexts, customers - seated, len(rates))
@@ -237,8 +246,8 @@ def _seat_parent(sweep: Sweep, bucket: int, arrays: Arrays) -> Output:
 
     Every token is followed by exactly one, so a word's count is also the number of customers in its restaurant.
     """
-    counts = arrays.get("counts")
-    tables, guests = (counts - arrays.get(name, len(counts)) for name in ("context.joiners", "word.joiners"))
+    counts = arrays.pop("counts")
+    tables, guests = (counts - arrays.pop(name, len(counts)) for name in ("context.joiners", "word.joiners"))
     rate = seating.draw_table_rates(sweep.generator(4), sweep.parent_tables, sweep.parent_discount, _PARENT_STRENGTH)
     rates = np.full(len(counts), rate / (sweep.n_words + 1))
     parent_tables = seating.draw_tables(sweep.generator(5, bucket), guests, rates, sweep.parent_discount)
@@ -252,11 +261,11 @@ def _seat_parent(sweep: Sweep, bucket: int, arrays: Arrays) -> Output:
 def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: Arrays, bigrams: Bigrams) -> Batches:
     """The `_SUMS` of each tag within one block. Arrays end in an entry for what is unknown, at position -1."""
 
-    def padded(name: str) -> np.ndarray:
-        return np.append(arrays.get(name), 0)
+    def padded(name: str, dtype: type = np.int64) -> np.ndarray:
+        return np.append(arrays.pop(name, dtype=dtype), dtype(0))
 
-    discount, counts = sweeps[0].discount, padded("counts").astype(np.float32)
-    counts[counts > 1] -= discount * (arrays.get("bigram_tables") / len(sweeps) - 1)
+    discount, counts = sweeps[0].discount, padded("counts", np.float32)
+    counts[counts > 1] -= discount * (arrays.pop("bigram_tables") / len(sweeps) - 1)
     counts[:-1] -= discount
     customers, word_counts = padded("context.counts"), padded("word.counts")
     own_share = sum(1 / (sweep.strength + customers) for sweep in sweeps) / len(sweeps)
@@ -268,7 +277,7 @@ def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: A
         seated = padded(f"word.guests.{sweep.number}"), padded(f"word.parent_tables.{sweep.number}")
         parents[:, at] = sweep.parent_weights(*seated) / sweep.parent_total
     base_total = n_tokens + _BASE_PSEUDOCOUNT * (sweeps[0].n_words + 1)
-    known_contexts, known_words, known = map(arrays.sorted_keys, ("context.words", "word.words", "bigrams"))
+    known_contexts, known_words, known = map(arrays.pop_keys, ("context.words", "word.words", "bigrams"))
 
     for contexts, words, tags in bigrams:
         context, word = contexts.positions_in(known_contexts), words.positions_in(known_words)

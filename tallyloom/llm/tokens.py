@@ -90,11 +90,14 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def positions_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The position of each value in the sorted array `known`, or -1."""
-    if not len(known):
-        return np.full(len(values), -1)
-    positions = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[positions] == values, positions, -1)
+    """The position of each value in the sorted array `known`, or -1. Searching in order spares the cache."""
+    positions = np.full(len(values), -1)
+    if len(known):
+        order = np.argsort(values)
+        ordered = values[order]
+        places = np.searchsorted(known, ordered)
+        positions[order] = np.where(known.take(places, mode="clip") == ordered, places, -1)
+    return positions
 
 
 def _hash_slices(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
