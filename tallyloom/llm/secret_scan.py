@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import string
 from collections.abc import Iterable, Iterator, Sequence
@@ -27,6 +28,7 @@ _SHAPES = (
 _CANDIDATE = re.compile(r"([A-Za-z0-9+/_-]{16,})={0,2}")
 _UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _PLAIN_WORD = re.compile(rb"\b[A-Za-z]+\b")
+_DOCUMENTS_PER_TASK = 250
 
 _CLASSES = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "/", "_", "-")
 _ALPHABET = "".join(_CLASSES)
@@ -130,6 +132,7 @@ def labelled_samples(documents: DataFrame, text: str = "text", sample_size: int
 
     texts = documents.select(named(text).alias("text"))
     picked = texts.where(hash_fraction("text") < sample_size / max(documents.count(), 1)).distinct()
+    picked = picked.repartition(math.ceil(sample_size / _DOCUMENTS_PER_TASK))
     return picked.mapInArrow(derive, "value string, is_random boolean")
 
 
