@@ -33,11 +33,14 @@ _FURNITURE_WORD = re.compile(
     r"|side|sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widgets?"
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OUTSIDE_ARTICLE_WEIGHT = 0.02
+# Factors on the ratios of lines by their place. The title itself hardly counts, so that it is no region on its own.
+_CLAIM_WEIGHT = 8.0
 _BESIDE_TITLE_WEIGHT = 3.0
 _TITLE_WEIGHT = 0.01
+# The share of the dense lines that the content region must hold, with the title and without.
 _TITLED_SHARE = 0.35
 _REGION_SHARE = 0.85
+_NOT_A_WHOLE_ARTICLE = ("header", "section", "body", "html")
 
 
 def extract_text(
@@ -102,6 +105,10 @@ class _Element:
     has_main: bool = False
     has_title: bool = False
 
+    def claim(self) -> int:
+        """How clearly the markup places this in the article: not at all, by `main`, by `article`, and with a title."""
+        return 1 + (self.article.tag == "article") + 2 * self.article.has_title if self.article else 0
+
 
 @dataclass(slots=True)
 class _Line:
@@ -160,13 +167,11 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def tag_ratios(self) -> np.ndarray:
-        """Each line's characters outside links per tag; less away from the declared article or from the title."""
+        """Each line's characters outside links per tag; more in the declared article and beside the title."""
         lines = self.lines
         ratios = np.array([(len(line.text) - line.link_chars) / line.n_tags for line in lines])
         ratios[[line.element.furniture for line in lines]] = 0
-        in_article = np.array([line.element.article is not None for line in lines], bool)
-        if ratios[in_article].any():
-            ratios[~in_article] *= _OUTSIDE_ARTICLE_WEIGHT
+        ratios *= [_CLAIM_WEIGHT ** line.element.claim() for line in lines]
         ratios[[line.element.container.has_title for line in lines]] *= _BESIDE_TITLE_WEIGHT
         return ratios
 
@@ -178,7 +183,7 @@ class _Page(HTMLParser):
         for element in self.elements[:0:-1]:
             totals[element.parent.number] += totals[element.number]
         shares = {box: totals[box.number] / totals[0] for box in reversed(self.elements) if box.container is box}
-        titled = (box for box in shares if box.has_title and box.tag not in ("header", "section", "body", "html"))
+        titled = (box for box in shares if box.has_title and box.tag not in _NOT_A_WHOLE_ARTICLE)
         region = next((box for box in titled if shares[box] >= _TITLED_SHARE), None)
         region = region or next(box for box in shares if shares[box] >= _REGION_SHARE)
         return region.article if region.article and region.article.tag == "article" else region
@@ -216,8 +221,9 @@ class _Page(HTMLParser):
         parent.last = element.last = len(self.elements) - 1
         parent.n_chars += element.n_chars
         parent.link_chars += element.link_chars
-        parent.has_main |= element.has_main or (element.tag == "article" and element.has_title)
-        parent.has_title |= element.has_title and not element.furniture
+        element.has_main |= element.tag == "article" and element.has_title
+        parent.has_main |= element.has_main
+        parent.has_title |= element.has_title and (element.has_main or not element.furniture)
         return element
 
     def _end_line(self) -> None:

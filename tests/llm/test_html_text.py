@@ -29,6 +29,8 @@ LAYOUTS = {
     "misleading wrapper": f"<div class=has-sidebar><article>{STORY}</article><div class=sidebar>{CHATTER}</div></div>",
     "title apart": f"<div>{LINKS}</div><div>{TITLE}</h1><div>{BODY}</div></div><div>Imprint</div>",
     "unnamed comments": f"<article>{STORY}</article><section>{CHATTER}</section>",
+    "many comments": f"<main><article class=has-comments>{STORY}</article><div>{CHATTER * 9}</div></main>",
+    "teasers": f"<main>{STORY}</main><div><article>{prose(7, 99)}</article><article>{prose(8, 99)}</article></div>",
     "bare comments": f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>4 replies</h3>{CHATTER}</div></div>",
     "clutter inside": (
         f'<article><header>{TITLE}</h1></header><div class="ad">{prose(6, 30)}</div><p hidden>No<div>{LINKS}</div>'
@@ -43,6 +45,11 @@ def test_only_the_article_is_extracted(layout):
     assert main_text(page).split("\n") == BLOCKS
 
 
+def test_a_short_article_wins_against_long_furniture():
+    page = f"<div>{prose(1, 60)}</div><article><h1>Hi</h1><p>Hi there.</article><div>{CHATTER}</div>"
+    assert main_text(page) == "Hi\nHi there."
+
+
 def test_references_are_decoded_and_white_space_is_tidied():
     page = "<p> Fish &amp;\n\t<a href=x>chi</a>ps &#233;&lt;b&gt;<!-- no --> </p><p></p><p>next<br>line"
     assert main_text(page) == "Fish & chips é<b>\nnext\nline"
