@@ -1,7 +1,5 @@
 """Who is in which arm, and whether the split can be trusted."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,12 +64,12 @@ def planned_arms(experiments: DataFrame) -> DataFrame:
     return experiments.select("experiment", F.inline("arms"))
 
 
-def arm_sizes(units: DataFrame, experiments: DataFrame, counts: Sequence[Column] = ()) -> DataFrame:
-    """The `observed` units and other `counts` of every listed arm of the experiments that have units.
+def arm_sizes(units: DataFrame, experiments: DataFrame) -> DataFrame:
+    """The `observed` units of every listed arm of the experiments that have units.
 
     Empty arms count 0, units in unlisted arms are left out, and `total` is the experiment's units.
     """
-    sizes = units.groupBy("experiment", "arm").agg(F.count("*").alias("observed"), *counts)
+    sizes = units.groupBy("experiment", "arm").agg(F.count("*").alias("observed"))
     arms = planned_arms(experiments).join(sizes, ["experiment", "arm"], "left").fillna(0)
     total = F.sum("observed").over(Window.partitionBy("experiment"))
     return arms.withColumn("total", total).where(F.col("total") > 0)

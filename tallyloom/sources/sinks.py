@@ -1,7 +1,5 @@
 """Plain Parquet tables that can be loaded again without adding duplicates."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +31,3 @@ def write_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Add a numbered batch to a table as a partition of its own, so that repeating it adds nothing."""
     writer = rows.hint("rebalance").withColumn("batch", F.lit(batch)).write.partitionBy("batch")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
-def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Append the rows whose non-null `keys` the table lacks, and return the whole table as stored."""
-    stored = read_if_present(rows.sparkSession, path, rows.schema)
-    rows.join(stored, list(keys), "left_anti").write.mode("append").parquet(path)
-    return read_if_present(rows.sparkSession, path, rows.schema)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.sources import folders
 from tallyloom.sources.keyed import KeyedTable
 from tallyloom.sources.ledger import event_ledger
-from tallyloom.sources.sinks import append_new, replace_partitions
+from tallyloom.sources.sinks import replace_partitions, write_batch
 from tallyloom.sources.tables import extract, table_path
 from tallyloom.sources.text import parse_lines
 from tests.support import assert_same_rows, at, data_files, frame, hour, rows_of
@@ -98,10 +98,10 @@ def test_a_load_replaces_only_the_partitions_it_has(spark, tmp_path):
     assert untouched < data_files(tmp_path)
 
 
-def test_appending_skips_keys_that_are_stored(spark, tmp_path):
-    append_new(frame(spark, "id int, x int", [(1, 10)]), str(tmp_path / "t"), ["id"])
-    stored = append_new(frame(spark, "id int, x int", [(1, 11), (2, 20)]), str(tmp_path / "t"), ["id"])
-    assert rows_of(stored) == [(1, 10), (2, 20)]
+def test_a_repeated_batch_replaces_itself(spark, tmp_path):
+    for batch, rows in [(0, [(10,)]), (1, [(20,), (21,)]), (1, [(20,), (21,)])]:
+        write_batch(frame(spark, "x int", rows), str(tmp_path), batch)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(10, 0), (20, 1), (21, 1)]
 
 
 def counters(spark, path, max_layers=4):
