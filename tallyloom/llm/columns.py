@@ -46,8 +46,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def document_key() -> Column:
-    """128 bits that tell rows apart by `doc_id` and `text`, since ids may be null or repeated."""
-    return F.unhex(F.md5(F.concat_ws(":", or_empty(F.col("doc_id").cast("string")), "text")))
+    """What tells rows apart, since ids may be null or repeated: the `doc_id` with a hash of the `text`."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def hash_fraction(*values: ColumnOrName) -> Column:

@@ -122,8 +122,10 @@ def _ordered_sets(documents: DataFrame, classes: DataFrame, similarity: Similari
     postings = materialize(sets.dropDuplicates(["node"])).select("node", F.explode("shingles").alias("shingle"))
     counts = materialize(postings.groupBy("shingle").count().where("count > 1"))
     postings = lookup(postings, counts, ["shingle"], "inner", lambda: hot_keys_by_count(counts, ["shingle"]))
-    in_order = F.sort_array(F.collect_list(F.struct("count", "shingle"))).shingle
-    ordered = spread(postings, "node").groupBy("node").agg(in_order.alias("shared")).join(contenders, "node")
+    # The top byte of each hash gives way to the shingle's frequency, so that plain numbers sort from rare to common.
+    ranked = F.shiftleft(F.floor(3 * F.log2("count")) - 128, 56) + F.shiftrightunsigned("shingle", 8)
+    ordered = spread(postings.select("node", ranked.alias("ranked")), "node").groupBy("node")
+    ordered = ordered.agg(F.sort_array(F.collect_list("ranked")).alias("shared")).join(contenders, "node")
     least_overlap = F.floor((F.col("n_shingles") * similarity.min_percent + 99) / 100)
     prefix_length = (F.size("shared") - least_overlap + 1).cast("int").alias("prefix_length")
     ordered = ordered.select("node", "first.doc_id", "n_shingles", "copies", "shared", prefix_length)

@@ -3,14 +3,14 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import Batches, as_lists, chunks, flattened, list_bounds, stream_groups, utf8_values
+from tallyloom.llm.batches import Batches, as_blobs, chunks, from_blobs, stream_groups, utf8_values
 from tallyloom.llm.tokens import distinct, hash_bytes, ngrams, run_starts, split_words
 
 SHINGLES_PER_BUCKET = 4_000_000
@@ -18,7 +18,11 @@ SHINGLES_PER_BUCKET = 4_000_000
 # Equal sets, and no others short of a collision of 64-bit hashes, agree in these two columns.
 SET_KEY = ["fingerprint", "n_shingles"]
 
-_PARCEL = "bucket bigint, keys array<int>, owners array<smallint>, fingerprints array<bigint>, sizes array<int>"
+_PARCEL = "bucket bigint, keys binary, owners binary, fingerprints binary, sizes binary"
+_COUNTS = "shard bigint, fingerprints binary, sizes binary, own binary"
+# A bucket's entries are handled in ranges of keys that fit the processor's cache.
+_RANGE_STARTS = np.arange(-15, 16) << 59
+_KEY_BYTES_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -64,9 +68,9 @@ def isolated_sets(texts: DataFrame, similarity: Similarity, total_shingles: int)
             yield _parcels({fingerprint(shingles): shingles for shingles in sets}, n_buckets)
 
     parcels = texts.select("text").mapInArrow(deal, _PARCEL)
-    counts = stream_groups(parcels, ["bucket"], [], _count_private, "fingerprint bigint, n_shingles bigint, own bigint")
-    sets = counts.groupBy(*SET_KEY).agg(F.sum("own").alias("own"))
-    return sets.where(100 * F.col("own") > (100 - similarity.min_percent) * F.col("n_shingles")).select(*SET_KEY)
+    counts = stream_groups(parcels, ["bucket"], [], partial(_count_private, n_buckets), _COUNTS)
+    isolate = partial(_mostly_private, similarity.min_percent)
+    return stream_groups(counts, ["shard"], [], isolate, "fingerprint bigint, n_shingles bigint")
 
 
 def _parcels(sets: dict[int, np.ndarray], n_buckets: int) -> pa.RecordBatch:
@@ -84,31 +88,48 @@ def _parcels(sets: dict[int, np.ndarray], n_buckets: int) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "bucket": buckets[starts],
-            "keys": as_lists(keys.astype(np.int32), bounds),
-            "owners": as_lists((codes - listed_bounds[parcel]).astype(np.int16), bounds),
-            "fingerprints": as_lists(fingerprints[listed & 0xFFFF], listed_bounds),
-            "sizes": as_lists(sizes[listed & 0xFFFF], listed_bounds),
+            "keys": as_blobs(keys.astype(np.int32), bounds),
+            "owners": as_blobs((codes - listed_bounds[parcel]).astype(np.int16), bounds),
+            "fingerprints": as_blobs(fingerprints[listed & 0xFFFF], listed_bounds),
+            "sizes": as_blobs(sizes[listed & 0xFFFF], listed_bounds),
         }
     )
 
 
-def _count_private(parcels: Batches, bucket: int) -> Batches:
-    """How many of the bucket's shingles each set has to itself."""
+def _count_private(n_shards: int, parcels: Batches, bucket: int) -> Batches:
+    """How many of the bucket's shingles each set has to itself, as a row per shard of the sets."""
     parcels = list(parcels)
-    codes, fingerprints = pd.factorize(np.concatenate([flattened(batch["fingerprints"]) for batch in parcels]))
-    sizes = np.zeros(len(fingerprints), np.int64)
-    sizes[codes] = np.concatenate([flattened(batch["sizes"]) for batch in parcels])
-    entries, first = [], 0
-    while parcels:
-        batch = parcels.pop(0)
-        listed = first + list_bounds(batch["sizes"])
-        owners = codes[np.repeat(listed[:-1], np.diff(list_bounds(batch["keys"]))) + flattened(batch["owners"])]
-        entries.append(flattened(batch["keys"]).astype(np.int64) << 32 | owners)
-        first = listed[-1]
-    entries = np.concatenate(entries)
-    entries.sort()
-    entries = entries[run_starts(entries)]
-    is_first = run_starts(entries >> 32)
-    is_private = is_first & np.append(is_first[1:], True)
-    own = np.bincount(entries.astype(np.int32)[is_private], minlength=len(fingerprints))
-    yield pa.record_batch({"fingerprint": fingerprints, "n_shingles": sizes, "own": own}).filter(own > 0)
+    codes, fingerprints = pd.factorize(_joined(parcels, "fingerprints", np.int64))
+    sizes, own = np.zeros((2, len(fingerprints)), np.int32)
+    sizes[codes] = _joined(parcels, "sizes", np.int32)
+    ranges, first = [], 0
+    for batch in chunks(parcels, "keys", _KEY_BYTES_AT_ONCE):
+        (keys, bounds), (_, listed) = from_blobs(batch["keys"], np.int32), from_blobs(batch["sizes"], np.int32)
+        owners = codes[first + np.repeat(listed[:-1], np.diff(bounds)) + from_blobs(batch["owners"], np.int16)[0]]
+        entries = np.sort(keys.astype(np.int64) << 32 | owners)
+        ranges.append(np.split(entries, np.searchsorted(entries, _RANGE_STARTS)))
+        first += listed[-1]
+    for pieces in zip(*ranges):
+        entries = distinct(np.concatenate(pieces))
+        is_first = run_starts(entries >> 32)
+        is_private = is_first & np.roll(is_first, -1)
+        np.add.at(own, entries[is_private] & 0xFFFFFFFF, np.int32(1))
+    counted = np.flatnonzero(own)
+    counted = counted[np.argsort(fingerprints[counted] % n_shards)]
+    shards, starts = np.unique(fingerprints[counted] % n_shards, return_index=True)
+    blobs = (as_blobs(values[counted], np.append(starts, len(counted))) for values in (fingerprints, sizes, own))
+    yield pa.record_batch([shards, *blobs], names=["shard", "fingerprints", "sizes", "own"])
+
+
+def _mostly_private(min_percent: int, counts: Batches, shard: int) -> Batches:
+    """The shard's sets that have too many shingles to themselves to reach the similarity with any other."""
+    counts = list(counts)
+    sizes, own = (_joined(counts, name, np.int32).astype(np.int64) for name in ("sizes", "own"))
+    sets = pa.table([_joined(counts, "fingerprints", np.int64), sizes, own], names=[*SET_KEY, "own"])
+    sets = sets.group_by(SET_KEY, use_threads=False).aggregate([("own", "sum")])
+    is_isolated = 100 * sets["own_sum"].to_numpy() > (100 - min_percent) * sets["n_shingles"].to_numpy()
+    yield from sets.filter(is_isolated).select(SET_KEY).to_batches()
+
+
+def _joined(batches: Sequence[pa.RecordBatch], blobs: str, dtype: type) -> np.ndarray:
+    return np.concatenate([from_blobs(batch[blobs], dtype)[0] for batch in batches])
