@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,7 +21,7 @@ CHUNK_BYTES = 2 * 2**20
 
 _ROW_BYTES = 128
 _LEAN_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
@@ -104,12 +105,12 @@ def reuse_freed_memory() -> None:
 
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column whose row i holds `values[bounds[i]:bounds[i + 1]]`. The JVM copies these whole, unlike lists."""
-    offsets = (np.asarray(bounds) * values.itemsize).astype(np.int32)
+    offsets = (np.asarray(bounds) * values[:1].nbytes).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def from_blobs(blobs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+def from_blobs(blobs: pa.Array, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds that `as_blobs` was given."""
     blobs = blobs.cast(pa.binary())
     _, offsets, data = blobs.buffers()
@@ -118,11 +119,6 @@ def from_blobs(blobs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype, bounds[-1], offsets[0]), bounds
 
 
-def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """A list column whose row i holds `values[bounds[i]:bounds[i + 1]]`."""
-    return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)
-
-
 def flattened(lists: pa.Array) -> np.ndarray:
     """All values of a list column, row after row."""
     return pc.list_flatten(lists).to_numpy()

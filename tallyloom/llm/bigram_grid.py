@@ -16,6 +16,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,8 @@ _FIELDS = ("context", "word", "tag")
 _PARCEL = ", ".join(["part bigint", *(f"{name}s binary, {name}_codes binary" for name in _FIELDS)])
 _PARCEL_ENTRIES = 2**16 - 1
 _ENTRIES_AT_ONCE = 2**18
-_CHUNK_BYTES = 8 * 2**20
+# The larger a chunk, the fewer of its words are new to it. This takes a whole Arrow batch of `materialize`.
+_CHUNK_BYTES = 9 * 2**20
 _CACHE_BYTES = 2**19
 _HEADER = "<QB"
 
@@ -77,7 +79,7 @@ class Arrays:
 
 
 class Tally:
-    """Counts by sorted integer key, to which more are added piece by piece."""
+    """A count, or a row of sums, for each of a sorted array of integer keys. More are added piece by piece."""
 
     def __init__(self):
         self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -97,7 +99,7 @@ class Tally:
         is_new = self.keys.take(places, mode="clip") != keys
         self.counts[places[~is_new]] += counts[~is_new]
         self.keys = np.insert(self.keys, places[is_new], keys[is_new])
-        self.counts = np.insert(self.counts, places[is_new], counts[is_new])
+        self.counts = np.insert(self.counts, places[is_new], counts[is_new], axis=0)
 
     def dealt(self, n_parts: int) -> pa.RecordBatch:
         """The tally as rows of `TALLIES`, one for each remainder of the keys."""
@@ -108,11 +110,11 @@ class Tally:
         return pa.record_batch([keys[starts] % n_parts, *blobs], names=["part", "keys", "counts"])
 
     @classmethod
-    def gathered(cls, tallies: Batches) -> "Tally":
-        """The sum of rows of `TALLIES`."""
+    def gathered(cls, tallies: Batches, dtype: DTypeLike = np.int64) -> "Tally":
+        """The sum of rows of `TALLIES` whose counts have this type."""
         total = cls()
         for piece in chunks(tallies, "keys", 8 * _ENTRIES_AT_ONCE):
-            total.add(from_blobs(piece["keys"], np.int64)[0], from_blobs(piece["counts"], np.int64)[0])
+            total.add(from_blobs(piece["keys"], np.int64)[0], from_blobs(piece["counts"], dtype)[0])
         return total
 
 
@@ -170,10 +172,10 @@ class Grid:
         among as many tasks as its load needs.
         """
         ways = loads.select("part", F.ceil(F.col("tokens") / self.task_tokens).alias("ways"))
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), "tags", F.length("tag_codes")), F.col("ways"))
         parcels = lookup(texts.mapInArrow(self._parcels, _PARCEL), ways.where("ways > 1"), ["part"])
-        parcels = parcels.withColumn("salt", F.coalesce(salt, F.lit(0)))
-        arrays = lookup(arrays, ways, ["part"], "inner", dict)
+        # The salt depends on the task alone, so a retry that cuts other chunks still sends each bigram the same way.
+        parcels = parcels.withColumn("salt", F.coalesce(F.spark_partition_id() % F.col("ways"), F.lit(0)))
+        arrays = lookup(arrays, ways, ["part"], "inner", salts=lambda: {})
         arrays = arrays.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("ways") - 1)))
 
         def run(batches: Batches, part: int, salt: int) -> Batches:

@@ -45,6 +45,7 @@ SCORES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
 _BASE_PSEUDOCOUNT = 0.1
 _PARENT_STRENGTH = 1.0
+_TEXTS_AT_ONCE = 2**16
 _SUMS = ("count", "n_tokens", "n_known", "base_score", "score")
 
 
@@ -131,12 +132,10 @@ def score_texts(
     """
     tag = F.xxhash64(named(text)).alias("tag")
     texts = documents.select(named(text).alias("text"), tag)
-    score = partial(_score_bigrams, model.sweeps, model.n_tokens)
+    score = partial(_score_bigrams, model.sweeps, model.n_tokens, task_count(documents.sparkSession))
+    partial_sums = model.grid.visit(texts, model.grid.loads(texts), model.arrays, score, TALLIES)
     schema = "tag bigint" + "".join(f", {name} double" for name in _SUMS)
-    sums = model.grid.visit(texts, model.grid.loads(texts), model.arrays, score, schema)
-    # Copies of a text share a tag. They are counted by their end tokens, and divided out.
-    per_copy = ((F.sum(name) / F.sum("count")).alias(name) for name in _SUMS[1:])
-    sums = materialize(sums.groupBy("tag").agg(F.sum("count").alias("count"), *per_copy))
+    sums = materialize(stream_groups(partial_sums, ["part"], [], _add_up_texts, schema))
     carried = F.struct(*map(named, carried_names(documents, keep, SCORES))).alias("document")
     scored = lookup(documents.select(carried, tag), sums, ["tag"], "inner", lambda: hot_keys_by_count(sums, ["tag"]))
     counts = (F.round(name).cast("bigint").alias(name) for name in ("n_tokens", "n_known"))
@@ -258,7 +257,9 @@ def _seat_parent(sweep: Sweep, bucket: int, arrays: Arrays) -> Output:
     yield bucket, "figures", np.array([guests.sum(), parent_tables.sum(), *evidence])
 
 
-def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: Arrays, bigrams: Bigrams) -> Batches:
+def _score_bigrams(
+    sweeps: Sequence[Sweep], n_tokens: int, n_shards: int, block: int, arrays: Arrays, bigrams: Bigrams
+) -> Batches:
     """The `_SUMS` of each tag within one block. Arrays end in an entry for what is unknown, at position -1."""
 
     def padded(name: str, dtype: type = np.int64) -> np.ndarray:
@@ -279,6 +280,7 @@ def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: A
     base_total = n_tokens + _BASE_PSEUDOCOUNT * (sweeps[0].n_words + 1)
     known_contexts, known_words, known = map(arrays.pop_keys, ("context.words", "word.words", "bigrams"))
 
+    sums = Tally()
     for contexts, words, tags in bigrams:
         context, word = contexts.positions_in(known_contexts), words.positions_in(known_words)
         bigram = positions_in(known, np.where((context < 0) | (word < 0), -1, context * len(known_words) + word))
@@ -291,4 +293,15 @@ def _score_bigrams(sweeps: Sequence[Sweep], n_tokens: int, block: int, arrays: A
             np.log10((count + _BASE_PSEUDOCOUNT) / base_total),
             np.log10(counts[bigram] * own_share[context] + inherited),
         )
-        yield pa.record_batch([tags.values, *(np.bincount(tags.codes, term) for term in terms)], names=["tag", *_SUMS])
+        sums.add(tags.values, np.column_stack([np.bincount(tags.codes, term) for term in terms]))
+        if len(sums.keys) >= _TEXTS_AT_ONCE:
+            yield sums.dealt(n_shards)
+            sums = Tally()
+    yield sums.dealt(n_shards)
+
+
+def _add_up_texts(partial_sums: Batches, shard: int) -> Batches:
+    """Copies of a text share a tag. They are counted by their end tokens, and divided out."""
+    texts = Tally.gathered(partial_sums, (np.float64, len(_SUMS)))
+    copies, *sums = texts.counts.T
+    yield pa.record_batch([texts.keys, copies, *(total / copies for total in sums)], names=["tag", *_SUMS])

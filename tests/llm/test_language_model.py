@@ -55,6 +55,12 @@ def test_the_shape_of_the_grid_changes_no_count_and_hardly_any_score(spark):
     assert scores[0][:, 4] == pytest.approx(scores[1][:, 4], rel=0.15)
 
 
+def test_a_model_of_an_empty_table_gives_every_text_probability_one(spark):
+    model = fit_language_model(documents(spark, []), sampling=Sampling(burn_in=0, samples=1))
+    scores = score_texts(documents(spark, as_documents([None, "two words"])), model, keep=["doc_id"])
+    assert_same_rows(scores, [(0, 1, 0, 0.0, 0.0, 1.0), (1, 3, 0, 0.0, 0.0, 1.0)])
+
+
 def table_law(customers, rate, discount):
     """The law of the number of tables, by seating one customer after another."""
     log_weights = np.array([0.0])
