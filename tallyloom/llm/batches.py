@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -67,11 +67,16 @@ def annotate(
 
 
 def stream_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], process: Callable[..., Batches], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    process: Callable[..., Batches],
+    schema: str,
+    n_groups: int | None = None,
 ) -> DataFrame:
     """Call `process(batches, *key)` for each group of the integer `keys`, with its rows sorted by `order`.
 
-    The batches arrive one by one, so a group never has to fit in memory.
+    The batches arrive one by one, so a group never has to fit in memory. A known `n_groups` saves empty tasks.
     """
 
     def pieces(batches: Batches) -> Batches:
@@ -82,7 +87,8 @@ def stream_groups(
         for key, group in groupby(pieces(batches), lambda piece: [piece[key][0].as_py() for key in keys]):
             yield from process(group, *key)
 
-    return spread(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    dealt = spread(rows, *keys).coalesce(n_groups) if n_groups else spread(rows, *keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

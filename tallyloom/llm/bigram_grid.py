@@ -231,7 +231,7 @@ def each_part(arrays: DataFrame, n_parts: int, process: Callable[[int, Arrays],
             received.add(batch)
         return as_rows(process(part, received))
 
-    return materialize(stream_groups(arrays, ["part"], [], run, ARRAYS).coalesce(n_parts))
+    return materialize(stream_groups(arrays, ["part"], [], run, ARRAYS, n_parts))
 
 
 def as_rows(output: Output) -> Batches:

@@ -110,7 +110,7 @@ def fit_language_model(documents: DataFrame, text: str = "text", sampling: Sampl
     grid, keys = Grid(side, 2 * sampling.block_tokens), only(vocabulary, "words")
     loads = grid.expected_loads(documents.sparkSession, summed_figures(vocabulary, side).tolist())
     partial_counts = grid.visit(texts, loads, grid.to_rows(keys).union(grid.to_columns(keys)), _count_bigrams, ARRAYS)
-    bigrams = materialize(stream_groups(partial_counts, ["part"], [], _merge_counts, ARRAYS).coalesce(side**2))
+    bigrams = materialize(stream_groups(partial_counts, ["part"], [], _merge_counts, ARRAYS, side**2))
 
     discount, parent_discount = (seating.estimate_discount(*rare) for rare in (summed_figures(bigrams, 2), rare_words))
     start = Sweep(0, sampling.seed, n_words, discount, 1.0, parent_discount, n_tokens, n_words)
@@ -168,8 +168,8 @@ def _vocabulary(texts: DataFrame, sampling: Sampling) -> tuple[DataFrame, int, l
     shards = materialize(stream_groups(tallies, ["part"], [], store_shard, f"{TALLIES}, figures array<double>"))
     figures = [int(figure) for figure in summed_figures(shards, 4)]
     side = math.ceil(max(figures[0] / sampling.bucket_words, math.sqrt(figures[1] / sampling.block_tokens), 1))
-    buckets = stream_groups(shards.mapInArrow(deal_again, TALLIES), ["part"], [], store_bucket, ARRAYS)
-    return materialize(buckets.coalesce(side)), side, figures
+    buckets = stream_groups(shards.mapInArrow(deal_again, TALLIES), ["part"], [], store_bucket, ARRAYS, side)
+    return materialize(buckets), side, figures
 
 
 def _count_bigrams(block: int, arrays: Arrays, bigrams: Bigrams) -> Batches:
