@@ -3,13 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.values import ColumnOrName, money_total, to_money
+from tallyloom.functions.values import ColumnOrName, as_column, money_total, to_money
 
 EVENT_TYPES = ("view", "click", "purchase", "signup", "error")
+OTHER_TYPE = "other"
 
 _COUNTED_TYPE = {f"{event_type}s": event_type for event_type in EVENT_TYPES}
 
 
+def type_or_other(event_type: ColumnOrName) -> Column:
+    """A tidied event type if it is a known one, and 'other' if it is not or is null."""
+    return F.when(as_column(event_type).isin(*EVENT_TYPES), as_column(event_type)).otherwise(OTHER_TYPE)
+
+
 def measure(name: str) -> Column:
     """The aggregate of that name.
 

@@ -31,9 +31,11 @@ def dated_events(
     return tidy_events(read_table(spark, data_dir, "app_events").where(during("ts", start, end)))
 
 
-def events_with_property(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def events_with_property(
+    spark: SparkSession, data_dir: str, name: str, start: Moment | None = None, end: Moment | None = None
+) -> DataFrame:
     """`dated_events` with one of the `EVENT_PROPERTIES` unpacked; null where an event lacks it."""
-    events = spread_scan(dated_events(spark, data_dir)).withColumn("props", parse_object("props"))
+    events = spread_scan(dated_events(spark, data_dir, start, end)).withColumn("props", parse_object("props"))
     return events.withColumn(name, json_field("props", *EVENT_PROPERTIES[name]))
 
 

@@ -5,6 +5,10 @@ from datetime import date
 MONITORING_START = date(2024, 2, 5)
 FIRST_EXPERIMENT_START = date(2024, 2, 19)
 LAST_MONTH_START = date(2024, 3, 1)
+MARKET_CHANGE_DAY = date(2024, 3, 2)
 LAST_FORTNIGHT_START = date(2024, 3, 18)
 LAST_WEEK_START = date(2024, 3, 25)
 REPORT_DAY = date(2024, 4, 1)
+
+# The first day that stays raw in each of two runs of the event expiry.
+FIRST_KEPT_DAYS = (date(2024, 2, 19), date(2024, 3, 4))

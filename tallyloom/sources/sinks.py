@@ -27,6 +27,13 @@ def replace_groups(rows: DataFrame, path: str, label: str) -> DataFrame:
     return replace_partitions(keyed, path, folder).drop(folder)
 
 
+def replace_snapshot(rows: DataFrame, path: str) -> DataFrame:
+    """Reload a table that consists of one partition, and return it as stored. No rows leave it empty."""
+    partition = f"{path}/snapshot=latest"
+    rows.hint("rebalance").write.parquet(partition, mode="overwrite")
+    return read_if_present(rows.sparkSession, partition, rows.schema)
+
+
 def write_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Add a numbered batch to a table as a partition of its own, so that repeating it adds nothing."""
     writer = rows.hint("rebalance").withColumn("batch", F.lit(batch)).write.partitionBy("batch")
