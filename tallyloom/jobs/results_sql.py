@@ -4,7 +4,18 @@ from tallyloom.plans.anomalies_sql import MONITORED, monitored_buckets
 from tallyloom.plans.etl_sql import CSV_EVENTS_SQL, CURRENT_PROFILES_SQL, JSON_EVENTS_SQL
 from tallyloom.plans.experiments_sql import ADJUSTED_CLICKS, HASH_ASSIGNMENTS_SQL, SAMPLE_RATIOS
 from tallyloom.plans.reports_sql import KPI_ROWS, VALUE_TEXT
-from tallyloom.plans.shared_sql import CLICKS, KNOWN_TYPE, KPIS, LOG, REVENUE, VIEWS, incidents, iqr_scores
+from tallyloom.plans.shared_sql import (
+    CLICKS,
+    KNOWN_TYPE,
+    KPIS,
+    LOG,
+    REVENUE,
+    VIEWS,
+    incidents,
+    iqr_scores,
+    json_object,
+    json_string,
+)
 from tallyloom.plans.statistics_sql import welch_tests
 
 DAILY_REPORT_SQL = f"""
@@ -115,3 +126,71 @@ FROM ({welch_tests(_LISTED_UNITS, "experiment")})
 LEFT JOIN (SELECT experiment, max(theta) AS theta FROM units GROUP BY ALL) USING (experiment)
 LEFT JOIN (SELECT experiment, max(p_value) AS srm_p FROM ({SAMPLE_RATIOS}) GROUP BY ALL) USING (experiment)
 """
+
+RELEASE_REPORT_SQL = f"""
+WITH {LOG}, versioned AS (
+    SELECT *, {json_string("$.app_version")} AS app_version
+    FROM (SELECT *, {json_object("props")} AS doc FROM labelled WHERE user_id IS NOT NULL)
+), user_days AS (
+    SELECT day, os, app_version, bool_or(event_type = 'error') OVER (PARTITION BY day, user_id, app_version) AS failed
+    FROM versioned WHERE app_version IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY day, user_id ORDER BY ts DESC, event_id DESC) = 1
+), versions AS (
+    SELECT *, sum(users) OVER peers - users AS other_users, sum(error_users) OVER peers - error_users AS other_errors,
+           sum(error_users) OVER peers / sum(users) OVER peers AS pooled
+    FROM (
+        SELECT day, os, app_version, count(*) AS users, count(*) FILTER (failed) AS error_users
+        FROM user_days GROUP BY ALL
+    )
+    WINDOW peers AS (PARTITION BY day, os)
+)
+SELECT day, os, app_version, users, error_users, users / (users + other_users) AS adoption,
+       CASE WHEN other_users > 0 AND pooled > 0 AND pooled < 1 THEN (error_users / users - other_errors / other_users)
+           / sqrt(pooled * (1 - pooled) * (1 / users + 1 / other_users)) END AS statistic,
+       coalesce(statistic > 3 AND least(users, other_users) >= 30, false) AS regressed
+FROM versions
+"""
+
+REVIEWED_WEEKS_SQL = """
+WITH tickets AS (
+    SELECT *, coalesce(started > max(ended) OVER earlier, true) AS opens
+    FROM outage_tickets WHERE ended > started
+    WINDOW earlier AS (PARTITION BY metric, segment ORDER BY started ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), merged AS (
+    SELECT metric, segment, min(started) AS down, max(ended) AS up
+    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY metric, segment ORDER BY started) AS run FROM tickets)
+    GROUP BY metric, segment, run
+), sent AS (
+    SELECT metric, segment, started, min(sent_at) AS sent_at
+    FROM sent_alerts WHERE segment IS NOT NULL AND started IS NOT NULL GROUP BY ALL
+), matches AS (
+    FROM merged JOIN sent USING (metric, segment) WHERE sent_at >= down AND sent_at < up + INTERVAL 2 HOUR
+), downtime AS (
+    SELECT date_trunc('week', down)::DATE AS week, metric, count(*) AS outages,
+           sum((epoch_us(up) - epoch_us(down)) / 6e7) AS outage_minutes, count(told) AS detected,
+           median((epoch_us(told) - epoch_us(down)) / 6e7) AS median_delay
+    FROM merged LEFT JOIN (SELECT metric, segment, down, min(sent_at) AS told FROM matches GROUP BY ALL)
+        USING (metric, segment, down)
+    GROUP BY ALL
+), noise AS (
+    SELECT date_trunc('week', sent_at)::DATE AS week, metric, count(*) AS alerts, count(*) - count(hit) AS false_alerts
+    FROM sent LEFT JOIN (SELECT DISTINCT metric, segment, started, true AS hit FROM matches)
+        USING (metric, segment, started)
+    GROUP BY ALL
+)
+SELECT week, metric, coalesce(outages, 0) AS outages, coalesce(outage_minutes, 0) AS outage_minutes,
+       coalesce(detected, 0) AS detected, median_delay, coalesce(alerts, 0) AS alerts,
+       coalesce(false_alerts, 0) AS false_alerts
+FROM downtime FULL JOIN noise USING (week, metric)
+"""
+
+EXPIRED_ARCHIVE_SQL = f"""
+WITH archived AS (
+    SELECT least(ts, received_at)::DATE AS day, CASE WHEN {KNOWN_TYPE} THEN event_type ELSE 'other' END AS event_type,
+           user_id, value
+    FROM (SELECT DISTINCT * REPLACE (lower(trim(event_type, ' ')) AS event_type) FROM app_events)
+)
+SELECT day, event_type, count(*) AS events, {REVENUE} AS revenue, count(*) FILTER (day >= '2024-03-04') AS raw_rows,
+       count(DISTINCT user_id) FILTER (day >= '2024-03-04') AS raw_users
+FROM archived GROUP BY ALL
+"""
