@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import columns_read, counts_toward, measures, totals
-from tallyloom.functions.times import DAY, Moment, day_of, week_of
+from tallyloom.functions.times import DAY, Moment, day_of, during, week_of
 from tallyloom.functions.values import or_unknown, present
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import distinct_events, user_activity
 from tallyloom.operators.joins import lookup
 from tallyloom.operators.ranking import top_k
-from tallyloom.operators.reports import attribution, audience, behaviour, cohorts, kpis
+from tallyloom.operators.reports import attribution, audience, behaviour, cohorts, kpis, paths, survival
 from tallyloom.plans.inputs import dated_events, events_with_property, labelled_user_days
-from tallyloom.plans.periods import LAST_FORTNIGHT_START, REPORT_DAY
+from tallyloom.plans.periods import LAST_FORTNIGHT_START, MONITORING_START, REPORT_DAY
 from tallyloom.sources.tables import read_table
 
 
@@ -168,3 +168,18 @@ def user_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     user_days = user_activity(dated_events(spark, data_dir).where(present("user_id")), ["day"], counts)
     users = user_days.groupBy("user_id").agg(*totals(*counts), F.count("*").alias("active_days"))
     return behaviour.behaviour_segments(users, [*counts, "active_days"], k)
+
+
+def visit_paths(spark: SparkSession, data_dir: str, longest: int = 4) -> DataFrame:
+    """The runs of up to `longest` actions that visits take, and how likely each next action or exit is."""
+    return paths.action_paths(dated_events(spark, data_dir), longest)
+
+
+def time_to_purchase(
+    spark: SparkSession, data_dir: str, start: Moment = MONITORING_START, end: Moment = REPORT_DAY
+) -> DataFrame:
+    """Per channel, the share of those registered in [start, end) who have bought within each number of days."""
+    users = read_table(spark, data_dir, "app_users").where(during("registered_at", start, end))
+    members = users.select("user_id", "registered_at", or_unknown("channel").alias("channel"))
+    purchases = dated_events(spark, data_dir, start, end).where(counts_toward("purchases"))
+    return survival.conversion_curve(survival.days_to_first(members, purchases, "registered_at", end), ["channel"])

@@ -1,6 +1,16 @@
 """The expected results of the reports that have one exact answer, in DuckDB SQL."""
 
-from tallyloom.plans.shared_sql import CLICKS, KPIS, LOG, REVENUE, VIEWS, json_integer, json_object, json_string
+from tallyloom.plans.shared_sql import (
+    CLICKS,
+    KNOWN_TYPE,
+    KPIS,
+    LOG,
+    REVENUE,
+    VIEWS,
+    json_integer,
+    json_object,
+    json_string,
+)
 
 KPI_ROWS = """
     unnest(['dau', 'events', 'views', 'clicks', 'purchases', 'ctr', 'revenue']) AS metric,
@@ -180,3 +190,46 @@ SELECT active_days, count(*) FILTER (days = active_days) AS users,
        count(*) FILTER (days >= active_days) / count(*) AS share_at_least
 FROM regulars, range(1, 29) levels(active_days) GROUP BY ALL HAVING share_at_least > 0
 """
+
+VISIT_PATHS_SQL = f"""
+WITH {LOG}, steps AS (
+    SELECT user_id, ts, event_id, CASE WHEN {KNOWN_TYPE} THEN event_type ELSE 'other' END AS step,
+           coalesce(ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE, true) AS opens
+    FROM log WHERE user_id IS NOT NULL
+), turns AS (
+    SELECT *, count(*) FILTER (opens) OVER in_order AS visit FROM steps
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY ts, event_id)
+    QUALIFY opens OR step <> lag(step) OVER in_order
+), visits AS (
+    SELECT user_id, visit, ['start'] || list(step ORDER BY ts, event_id) || ['end'] AS actions
+    FROM turns GROUP BY user_id, visit
+), runs AS (
+    SELECT actions[place:place + size - 1] AS run, count(*) AS occurrences,
+           count(DISTINCT (user_id, visit)) AS sessions, count(DISTINCT user_id) AS users
+    FROM (SELECT *, generate_subscripts(actions, 1) AS place FROM visits), (VALUES (2), (3), (4)) AS sizes(size)
+    WHERE place + size - 1 <= len(actions) GROUP BY run
+)
+SELECT array_to_string(run, '>') AS path, len(run)::INT AS length, occurrences, sessions, users,
+       occurrences / sum(occurrences) OVER (PARTITION BY run[:-2]) AS next_share
+FROM runs
+"""
+
+TIME_TO_PURCHASE_SQL = f"""
+WITH {LOG}, members AS (
+    SELECT coalesce(channel, 'unknown') AS channel, min(ts) AS bought,
+           (epoch_us(coalesce(min(ts), '2024-04-01')) - epoch_us(registered_at)) // 86400000000 AS duration
+    FROM app_users LEFT JOIN (FROM log WHERE event_type = 'purchase' AND ts < '2024-04-01') AS purchases
+        ON purchases.user_id = app_users.user_id AND ts >= registered_at
+    WHERE registered_at >= '2024-02-05' AND registered_at < '2024-04-01'
+    GROUP BY app_users.user_id, channel, registered_at
+), steps AS (
+    SELECT channel, duration::INT AS duration,
+           (sum(count(*)) OVER (PARTITION BY channel ORDER BY duration DESC))::BIGINT AS at_risk,
+           count(bought) AS converted, count(*) - count(bought) AS censored
+    FROM members GROUP BY channel, duration
+)
+SELECT *, 1 - product(1 - converted / at_risk) OVER so_far AS conversion,
+       nullif(1 - conversion, 0) * sqrt(sum(converted / nullif(at_risk * (at_risk - converted), 0)) OVER so_far)
+           AS std_error
+FROM steps WINDOW so_far AS (PARTITION BY channel ORDER BY duration)
+"""
