@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import totals
+from tallyloom.functions.measures import counts_toward, totals
 from tallyloom.functions.times import HOUR, MINUTE, Moment, floor_time, week_of
-from tallyloom.functions.values import present
-from tallyloom.operators.anomalies import alerts, baselines, detectors, explanations, outages
+from tallyloom.functions.values import finite, or_unknown, present
+from tallyloom.operators.anomalies import alerts, baselines, detectors, drift, explanations, outages, related
 from tallyloom.operators.anomalies.series import finite_points, metric_series, regular_series, summed_series
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import distinct_events, user_activity
+from tallyloom.operators.joins import lookup
 from tallyloom.plans.inputs import dated_events, events_with_property, labelled_user_days
 from tallyloom.plans.periods import LAST_WEEK_START, MONITORING_START, REPORT_DAY
 from tallyloom.sources.reuse import checkpoint
@@ -157,3 +158,16 @@ def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     items = events.withColumnsRenamed({"user_id": "user", "post_id": "post"})
     items = items.unpivot("week", ["user", "post"], "kind", "item_id")
     return explanations.heavy_hitters(items, ["week", "kind"], "item_id")
+
+
+def value_drift(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per system and day, whether viewing times or purchase amounts are spread otherwise than in the days before."""
+    valued = dated_events(spark, data_dir).where(counts_toward("views", "purchases") & present(finite("value")))
+    labelled = lookup(valued, read_table(spark, data_dir, "app_users").select("user_id", "os"), ["user_id"])
+    events = distinct_events(labelled, "day", "event_type", or_unknown("os").alias("os"), "value")
+    return drift.daily_drift(events, ["event_type", "os"], days)
+
+
+def related_series(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each monitoring series, the `k` others whose changes from the day before follow or mirror its own most."""
+    return related.closest_series(related.hourly_changes(_finite_points(spark, data_dir)), related.PartnerSearch(k))

@@ -172,3 +172,18 @@ SELECT p.day, os, (p.views / d.views - earlier_views / e.views) * coalesce(earli
        (clicks - coalesce(earlier_ctr, e.ctr) * p.views) / d.views AS rate_effect, d.ctr - e.ctr AS total_change
 FROM paired p JOIN days d ON d.day = p.day JOIN days e ON e.day = p.day - 7
 """
+
+VALUE_DRIFT_SQL = f"""
+WITH {LOG}, samples AS (
+    SELECT day + age::INT AS day, event_type, os, value, count(*) FILTER (age = 0) AS own,
+           count(*) FILTER (age > 0) AS past
+    FROM labelled, range(8) AS ages(age) WHERE event_type IN ('view', 'purchase') AND isfinite(value) GROUP BY ALL
+), gaps AS (
+    SELECT day, event_type, os, (sum(own) OVER whole)::BIGINT AS n, (sum(past) OVER whole)::BIGINT AS n_history,
+           abs(sum(own) OVER up_to / n - sum(past) OVER up_to / nullif(n_history, 0)) AS gap
+    FROM samples
+    WINDOW whole AS (PARTITION BY day, event_type, os), up_to AS (PARTITION BY day, event_type, os ORDER BY value)
+)
+SELECT *, 1.95 * sqrt(1 / n + 1 / nullif(n_history, 0)) AS threshold, distance > threshold + 1e-9 AS drifted
+FROM (SELECT day, event_type, os, n, n_history, max(gap) AS distance FROM gaps WHERE n > 0 GROUP BY ALL)
+"""
