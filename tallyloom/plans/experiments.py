@@ -9,24 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import Moment
-from tallyloom.functions.values import money_total, or_unknown
+from tallyloom.functions.times import Moment, day_of
+from tallyloom.functions.values import money_total, or_unknown, present
 from tallyloom.operators.etl.enrichment import with_user_labels
 from tallyloom.operators.events import user_activity
 from tallyloom.operators.experiments import (
     assignment,
     clusters,
+    interactions,
     planning,
     progress,
     regression,
     resampling,
     sensitivity,
     significance,
+    synthetic,
     units,
 )
 from tallyloom.operators.experiments.significance import WELCH_COLUMNS, welch_test
+from tallyloom.operators.joins import lookup
 from tallyloom.plans.inputs import counted_events, dated_events, experiment_activity
-from tallyloom.plans.periods import FIRST_EXPERIMENT_START, MONITORING_START
+from tallyloom.plans.periods import FIRST_EXPERIMENT_START, MARKET_CHANGE_DAY, MONITORING_START, REPORT_DAY
+from tallyloom.sources.reuse import checkpoint
 from tallyloom.sources.tables import read_table
 
 _COMPARISON = ("experiment", "arm", "n_a", "n_b")
@@ -220,3 +224,27 @@ def click_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()),
     )
     return regression.uplift_scores(examples, "outcome", list(features)).withColumn("gains", F.col("uplift") > 0)
+
+
+def click_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each two logged experiments that overlap in time, whether one changes the other's effect on clicks."""
+    plan = read_table(spark, data_dir, "experiments").where(~present("salt"))
+    pairs = checkpoint(interactions.overlapping_pairs(plan))
+    served = lookup(read_table(spark, data_dir, "exposures"), plan.select("experiment"), ["experiment"], "left_semi")
+    joint = interactions.joint_units(assignment.exposed_units(served))
+    measured = units.unit_metrics(joint, pairs, experiment_activity(spark, data_dir, pairs, ["clicks"]))
+    return interactions.interaction_test(measured, pairs, "clicks")
+
+
+def market_counterfactuals(
+    spark: SparkSession,
+    data_dir: str,
+    start: Moment = MONITORING_START,
+    change: Moment = MARKET_CHANGE_DAY,
+    end: Moment = REPORT_DAY,
+) -> DataFrame:
+    """Each market's daily users against a blend of the other markets that matched it before the day of a change."""
+    user_days = dated_events(spark, data_dir, day_of(start), day_of(end)).select("user_id", "day").distinct()
+    markets = read_table(spark, data_dir, "app_users").where(present("market")).select("user_id", "market")
+    daily = user_days.join(markets, "user_id").groupBy("market", "day").agg(F.count("*").alias("users"))
+    return synthetic.synthetic_controls(daily, "market", "users", day_of(start), day_of(change), day_of(end))

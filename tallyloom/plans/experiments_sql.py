@@ -279,3 +279,32 @@ SELECT experiment, b.arm, percent, coalesce(a.n, 0) AS n_a, b.n AS n_b, a.value
        b.value - a.value AS effect
 FROM {paired_arms("arms", "experiment, percent")}
 """
+
+CLICK_INTERACTIONS_SQL = f"""
+WITH {LOG}, {_EXPOSED}, treatments AS (
+    FROM (SELECT experiment, starts_at, ends_at, unnest(arms).arm AS arm FROM experiments WHERE salt IS NULL)
+    WHERE arm <> 'a'
+), tests AS (
+    SELECT x.experiment AS experiment_1, y.experiment AS experiment_2, x.arm AS arm_1, y.arm AS arm_2,
+           greatest(x.starts_at, y.starts_at) AS opens, least(x.ends_at, y.ends_at) AS closes
+    FROM treatments x JOIN treatments y ON x.experiment < y.experiment WHERE opens < closes
+), measured AS (
+    SELECT experiment_1, experiment_2, arm_1, arm_2, x.arm = 'a' AS control_1, y.arm = 'a' AS control_2, x.unit_id,
+           count(event_id) AS clicks
+    FROM tests
+    JOIN assigned x ON x.experiment = experiment_1 AND x.arm IN (arm_1, 'a')
+    JOIN assigned y ON y.experiment = experiment_2 AND y.arm IN (arm_2, 'a') AND y.unit_id = x.unit_id
+    LEFT JOIN (FROM log WHERE event_type = 'click') ON user_id = x.unit_id AND ts >= opens AND ts < closes
+    GROUP BY ALL
+), cells AS (
+    SELECT * EXCLUDE (unit_id, clicks), count(*) AS n, avg(clicks) AS mean, var_samp(clicks) AS spread
+    FROM measured GROUP BY ALL
+), contrasts AS (
+    SELECT experiment_1, experiment_2, arm_1, arm_2, coalesce(sum(n), 0)::BIGINT AS units,
+           CASE WHEN count(mean) = 4 THEN sum(if(control_1 = control_2, mean, -mean)) END AS interaction,
+           CASE WHEN count(spread) = 4 THEN nullif(sqrt(sum(spread / n)), 0) END AS std_error
+    FROM tests LEFT JOIN cells USING (experiment_1, experiment_2, arm_1, arm_2) GROUP BY ALL
+)
+SELECT * EXCLUDE (statistic), {normal_p_value("statistic")} AS p_value
+FROM (SELECT *, interaction / std_error AS statistic FROM contrasts)
+"""
