@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.functions.times import Moment, utc
 from tallyloom.jobs import (
     activity_mart,
+    alert_review,
     batch_alerts,
     daily_report,
     event_archive,
+    event_expiry,
     experiment_readout,
     landing_ingest,
     messaging_snapshot,
     reach_summaries,
+    release_health,
     report_backfill,
     user_dimension,
     user_totals,
@@ -37,9 +40,12 @@ JOBS = {
     "activity-mart": activity_mart.run,
     "landing-ingest": landing_ingest.run,
     "event-archive": event_archive.run,
+    "event-expiry": event_expiry.run,
     "user-dimension": user_dimension.run,
     "user-totals": user_totals.run,
     "batch-alerts": batch_alerts.run,
+    "alert-review": alert_review.run,
+    "release-health": release_health.run,
     "experiment-readout": experiment_readout.run,
     "live-ingest": live_etl.run_ingest,
     "live-ingest-repair": live_etl.run_repair,

@@ -4,11 +4,14 @@ import pytest
 
 from tallyloom.jobs import (
     activity_mart,
+    alert_review,
     batch_alerts,
     daily_report,
+    event_expiry,
     experiment_readout,
     landing_ingest,
     messaging_snapshot,
+    release_health,
     report_backfill,
     results_sql,
     user_dimension,
@@ -90,6 +93,13 @@ CASES = [
     (report_backfill.repaired_report, results_sql.REPAIRED_REPORT_SQL),
     (user_totals.user_totals, results_sql.USER_TOTALS_SQL),
     (messaging_snapshot.messaging_snapshot, results_sql.MESSAGING_SNAPSHOT_SQL),
+    (release_health.release_report, results_sql.RELEASE_REPORT_SQL),
+    (alert_review.reviewed_weeks, results_sql.REVIEWED_WEEKS_SQL),
+    (event_expiry.expired_archive, results_sql.EXPIRED_ARCHIVE_SQL),
+    (reports.visit_paths, reports_sql.VISIT_PATHS_SQL),
+    (reports.time_to_purchase, reports_sql.TIME_TO_PURCHASE_SQL),
+    (anomalies.value_drift, anomalies_sql.VALUE_DRIFT_SQL),
+    (experiments.click_interactions, experiments_sql.CLICK_INTERACTIONS_SQL),
 ]
 
 pytestmark = pytest.mark.parametrize(("analysis", "sql"), CASES, ids=[analysis.__name__ for analysis, _ in CASES])
