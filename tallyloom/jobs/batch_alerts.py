@@ -14,7 +14,7 @@ from tallyloom.plans.inputs import dated_events
 from tallyloom.plans.periods import MONITORING_START, REPORT_DAY
 from tallyloom.sources.folders import new_work_folder
 from tallyloom.sources.reuse import checkpoint
-from tallyloom.sources.sinks import replace_groups, replace_partitions
+from tallyloom.sources.sinks import replace_partitions, replace_snapshot
 from tallyloom.sources.tables import read_table
 
 _METRICS = ("events", "errors")
@@ -36,10 +36,8 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, start: Moment, end
     sent = read_table(spark, input_dir, "sent_alerts")
     causes = stored.select("metric", F.col("bucket").alias("started"), "top_os", "top_change")
     incidents = alerts.incidents(stored).join(causes, ["metric", "started"])
-    unsent = checkpoint(alerts.not_yet_in(incidents, sent))
-    outbox = replace_groups(unsent, f"{output_dir}/outbox", "metric")
-    in_period = outbox.where(during("started", end=end) & during("ended", start))
-    return in_period.join(unsent, list(alerts.INCIDENT), "left_semi")
+    outbox = replace_snapshot(alerts.not_yet_in(incidents, sent), f"{output_dir}/outbox")
+    return outbox.where(during("started", end=end) & during("ended", start))
 
 
 def _hourly_by_os(spark: SparkSession, input_dir: str, start: Moment, end: Moment) -> DataFrame:

@@ -1,10 +1,10 @@
-"""The release watch and the review of the alert system, on rows that are made up for the tests."""
+"""The jobs that queue and review alerts, on rows that are made up for the tests."""
 
 import json
 import math
 from datetime import date
 
-from tallyloom.jobs import alert_review, release_health
+from tallyloom.jobs import alert_review, batch_alerts, release_health
 from tests.support import add_file, assert_same_rows, hour, rows_of, write_tables
 
 MONDAY = date(2024, 3, 4)
@@ -49,3 +49,11 @@ def test_touching_tickets_merge_and_a_later_review_leaves_nothing_stale(spark, t
     review = alert_review.run(spark, write_tables(tmp_path / "edited", sent_alerts=alerts), output)
     assert_same_rows(review, [(MONDAY, "errors", 0, 0.0, 0, None, 2, 2)])
     assert all(spark.read.parquet(f"{output}/{table}").isEmpty() for table in ("outages", "unusable_tickets"))
+
+
+def test_an_incident_leaves_the_outbox_once_it_has_been_sent(spark, tmp_path):
+    source, output = write_tables(tmp_path / "in", app_events=[use(1, 30, 1, "1.0")]), str(tmp_path / "out")
+    assert batch_alerts.run(spark, source, output, "2024-03-04", "2024-03-06").count() == 1
+    add_file(source, "sent_alerts", [(1, "events", "all", hour(30), hour(31), None)])
+    assert batch_alerts.run(spark, source, output, "2024-03-04", "2024-03-06").isEmpty()
+    assert spark.read.parquet(f"{output}/outbox").isEmpty()
