@@ -107,10 +107,10 @@ def _arrivals(
     def arrived_in(span: Span) -> Column:
         return F.col("received_at").between(*(F.timestamp_micros(F.lit(edge)) for edge in span))
 
-    edges = [edge for span in meeting(first, last).values() for edge in span]
-    whole = (min(edges), max(edges))
+    met = meeting(first, last)
+    whole = (min(low for low, _ in met.values()), max(high for _, high in met.values()))
     load = F.coalesce(*(F.when(arrived_in(span), number) for number, span in meeting(*whole).items()))
-    return _as_stored(events.where(arrived_in(whole)), load), loads
+    return _as_stored(events.where(arrived_in(whole) & load.isin(*met)), load), loads
 
 
 def _as_stored(events: DataFrame, load: Column) -> DataFrame:
