@@ -45,6 +45,16 @@ def test_overlapping_runs_count_each_event_once_and_no_file_keeps_an_expired_one
     assert sorted(row["event_id"] for row in personal) == [4, 5]
 
 
+def test_a_load_that_a_run_only_borders_is_not_recounted_in_part(spark, tmp_path):
+    events = [purchase(day, "2024-02-10", f"2024-03-{day}") for day in (10, 12, 14)]
+    source, output = write_tables(tmp_path / "in", app_events=events), str(tmp_path / "out")
+    event_expiry.run(spark, source, output, KEPT, end="2024-03-13")
+    event_expiry.run(spark, source, output, KEPT, start="2024-03-11")
+    add_file(source, "app_events", [purchase(number, "2024-02-10", "2024-03-12") for number in range(3)])
+    assert event_expiry.run(spark, source, output, KEPT, start="2024-03-14").first().events == 3
+    assert event_expiry.run(spark, source, output, KEPT, start="2024-03-12").first().events == 6
+
+
 def test_totals_outlive_an_input_that_has_dropped_its_old_files(spark, tmp_path):
     event_expiry.run(spark, write_tables(tmp_path / "old", app_events=EVENTS[:2]), str(tmp_path / "out"), KEPT)
     late = write_tables(tmp_path / "new", app_events=[EVENTS[3]])
