@@ -19,7 +19,7 @@ from tallyloom.llm.columns import hash_fraction, named
 SAMPLE_DOCUMENTS = 1000
 MIN_BITS_PER_CHARACTER = 1.0
 
-# The known shapes of secrets: the kind, a pattern whose group is the secret, and the secret's least length.
+# The known shapes of secrets: the kind, a pattern whose group is the secret value, and the value's least length.
 _SHAPES = (
     ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
     ("access", r"(AKIA[A-Z0-9]+)", 18),
@@ -56,8 +56,8 @@ def find_secrets(
 ) -> DataFrame:
     """Each document with its `secrets` (kind, start, end), by start and then kind, beside `keep` or all columns.
 
-    The kinds `assign`, `access` and `hex` are known shapes: the value given to a name such as password, a cloud
-    access key, and a long hexadecimal number. Any other run of 16 or more key characters, UUIDs aside, is of
+    The kinds `assign`, `access` and `hex` are known shapes: a name such as password with the value given to it, a
+    cloud access key, and a long hexadecimal number. Any other run of 16 or more key characters, UUIDs aside, is of
     kind `random` if the model finds it at least `min_bits` per character likelier to be random.
 
     A null or empty text has no secrets. Every row is scanned on its own, repeats too, without a shuffle; an
@@ -75,12 +75,15 @@ def find_secrets(
 def redact_secrets(
     documents: DataFrame, model: RandomnessModel, text: str = "text", marker: str = "[SECRET]"
 ) -> DataFrame:
-    """The documents with each stretch of overlapping secrets replaced by `marker`. A null text stays null."""
+    """The documents with each stretch of overlapping secrets replaced by `marker`.
+
+    An assignment loses its value and keeps its name. A null text stays null.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def redacted(original: str) -> str | None:
-        pieces, position = [], 0
-        for _, start, end in _secrets_in(original, RandomnessModel(shared.value), MIN_BITS_PER_CHARACTER):
+        pieces, position, local = [], 0, RandomnessModel(shared.value)
+        for _, start, end in _secrets_in(original, local, MIN_BITS_PER_CHARACTER, values_only=True):
             if start >= position:
                 pieces += [original[position:start], marker]
             position = max(position, end)
@@ -136,10 +139,13 @@ def labelled_samples(documents: DataFrame, text: str = "text", sample_size: int
     return picked.mapInArrow(derive, "value string, is_random boolean")
 
 
-def _secrets_in(text: str, model: RandomnessModel, min_bits: float) -> list[tuple[str, int, int]]:
+def _secrets_in(
+    text: str, model: RandomnessModel, min_bits: float, values_only: bool = False
+) -> list[tuple[str, int, int]]:
     secrets, covered = [], bytearray(len(text))
     for kind, pattern, shortest in _SHAPES:
-        for start, end in (match.span(1) for match in re.finditer(pattern, text) if len(match[1]) >= shortest):
+        for match in (match for match in re.finditer(pattern, text) if len(match[1]) >= shortest):
+            start, end = match.span(1) if values_only else match.span()
             secrets.append((kind, start, end))
             covered[start:end] = b"\1" * (end - start)
     for match in _CANDIDATE.finditer(text):

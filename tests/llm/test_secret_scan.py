@@ -35,7 +35,7 @@ def model(spark, sample_dir):
 
 def known_shapes(text):
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, shortest)) in enumerate(SHAPES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -53,6 +53,15 @@ def test_known_shapes_match_brute_force_and_prose_raises_no_alarm(spark, sample_
     assert not any(row[-1] for row in result if (row[0] or 0) >= 0)
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_the_length_of_its_value(spark, tmp_path):
+    texts = ["😀 Token = '0123456789abcdef'", "password=eleven-long", "my_apikey:twelve-chars AKIA" + "X" * 14]
+    expected = [(1, 0, 1, "assign:2:27,hex:11:27"), (0, 0, 0, ""), (1, 1, 0, "assign:3:22,access:23:41")]
+    result = queries.secret_report(spark, write_corpus(tmp_path, documents=as_documents(texts))).sort("doc_id")
+    assert [row[1:6] for row in result.collect()] == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 @pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "ABCDEF"])
 def test_unseen_random_keys_are_recognised(model, alphabet):
     generator = random.Random(1)
@@ -70,7 +79,7 @@ def test_random_keys_are_added_to_the_known_shapes_and_all_are_redacted(spark, m
     text = f"é {RANDOM_KEY}, token=0123456789abcdef0, id 123e4567-e89b-12d3-a456-426614174000"
     rows = documents(spark, as_documents([text, None, ""])).withColumns({"secrets": F.lit(1), "redacted": F.lit(2)})
     found = secret_scan.find_secrets(rows, model).sort("doc_id").collect()
-    assert [row.secrets for row in found] == [[("random", 2, 26), ("assign", 34, 51), ("hex", 34, 51)], [], []]
+    assert [row.secrets for row in found] == [[("random", 2, 26), ("assign", 28, 51), ("hex", 34, 51)], [], []]
     assert rows_of(secret_scan.redact_secrets(rows, model).select("doc_id", "text", "secrets", "redacted")) == [
         (0, "é [SECRET], token=[SECRET], id 123e4567-e89b-12d3-a456-426614174000", 1, 2),
         (1, None, 1, 2),
