@@ -65,3 +65,42 @@ def test_many_series_find_their_family_without_comparing_all_pairs(spark, tmp_pa
     changes = related.hourly_changes(finite_points(read_table(spark, folder, "metric_points")))
     assert_near_best(related.closest_series(changes, related.PartnerSearch(tile_size=16)), folder, 0.9)
     assert sum(compared_with_all) < 80
+
+
+def packed_changes(spark, changes, hours):
+    rows = [("m", f"s{at}", list(hours), row.tolist()) for at, row in enumerate(changes)]
+    return spark.createDataFrame(rows, "metric string, segment string, hours array<bigint>, changes array<double>")
+
+
+def test_series_that_share_only_a_spike_meet_without_comparing_all_pairs(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    changes = random.normal(size=(1500, 170))
+    for row in changes:
+        row[random.choice(170, 2, replace=False)] += random.choice([-1, 1], 2) * random.uniform(8, 16, 2)
+
+    compared_with_all, true_partners = [], related._true_partners
+
+    def recording(asking, *arguments):
+        compared_with_all.append(asking.count())
+        return true_partners(asking, *arguments)
+
+    monkeypatch.setattr(related, "_true_partners", recording)
+    found = related.closest_series(packed_changes(spark, changes, range(170)), related.PartnerSearch(tile_size=64))
+    assert sum(compared_with_all) < 150
+
+    correlations = np.corrcoef(changes) - np.eye(1500)
+    best = np.argsort(-np.abs(correlations))[:, :5]
+    pairs = {(int(row.segment[1:]), int(row.other_segment[1:])): row.correlation for row in found.collect()}
+    assert sorted(one for one, _ in pairs) == sorted([*range(1500)] * 5)
+    assert list(pairs.values()) == pytest.approx([correlations[pair] for pair in pairs], abs=1e-9)
+    assert np.mean([other in best[one] for one, other in pairs]) >= 0.9
+
+
+def test_a_crowd_of_copies_and_mirror_images_over_a_long_span_is_split_into_small_tiles(spark):
+    shape = np.random.default_rng(3).normal(size=200)
+    changes = packed_changes(spark, np.outer([1, -1e200] * 200, shape), range(-5000, 5000, 50))
+    search = related.PartnerSearch(tile_size=32)
+    tiles = related._deal(changes, 13, search, seed=1).groupBy("_tile", "_part").count()
+    assert max(row["count"] for row in tiles.collect()) <= 2 * search.tile_size
+    strengths = [abs(row.correlation) for row in related.closest_series(changes, search).collect()]
+    assert strengths == pytest.approx([1.0] * 2000)
