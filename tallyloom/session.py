Stop counting state rows on every write of a live job

Symptom: etl_stream_sessions took 1342 CPU seconds per GB on 0.07 GB of events, most of it in the state store.
Evidence: RocksDB lookups were 55% of the native profile samples; Spark repeats a lookup before each put and delete only to report numRowsTotal, which no job reads.
Fix: Turn trackTotalNumberOfRows off where the library selects RocksDB, unless the session sets it. Progress reports then show numRowsTotal as 0; late rows are still counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1540 -> 1131 s, shuffle 1.59 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 6047 -> 4534 s, shuffle 9.51 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1267 -> 940 s, shuffle 1.44 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -34,10 +34,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def keep_state_on_disk(spark: SparkSession) -> SparkSession:
-    """Replace Spark's default store of stream state, which fills the executors' heaps, by RocksDB."""
+    """Replace Spark's default store of stream state, which fills the executors' heaps, by RocksDB.
+
+    Counting the rows of that state costs a lookup before every write and delete. So progress reports
+    leave `numRowsTotal` at 0, unless the session asks for it with `trackTotalNumberOfRows`.
+    """
     if spark.conf.get(f"{_STATE_STORE}.providerClass") == f"{_STATE_PROVIDERS}.HDFSBackedStateStoreProvider":
         spark.conf.set(f"{_STATE_STORE}.providerClass", f"{_STATE_PROVIDERS}.RocksDBStateStoreProvider")
         spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+        counts_rows = f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows"
+        spark.conf.set(counts_rows, spark.conf.get(counts_rows, "false"))
     return spark
 
 

@@ -10,8 +10,8 @@ import pytest
 
 from tallyloom.sources.schemas import TABLES
 from tallyloom.streaming import alerts, etl, experiments, reports, results_sql
-from tallyloom.streaming.files import Pace
-from tallyloom.streaming.operators import drop_nearby_copies
+from tallyloom.streaming.files import Pace, stream_table
+from tallyloom.streaming.operators import closed_sessions, drop_nearby_copies
 from tests.support import (
     add_file,
     assert_matches_sql,
@@ -184,6 +184,28 @@ def test_a_session_with_default_settings_keeps_stream_state_on_disk(spark, tmp_p
     assert list(tmp_path.glob("_checkpoints/metrics/state/**/*.changelog"))
 
 
+@pytest.mark.parametrize("asked", [False, True])
+def test_state_rows_are_counted_only_if_the_session_asks_for_it(spark, tmp_path, asked):
+    session, input_dir = spark.newSession(), write_tables(tmp_path / "in", app_events=[event(1, hour(0))])
+    if asked:
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    writer = closed_sessions(stream_table(session, input_dir, "app_events")).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "out"))
+    query.awaitTermination()
+    states = query.recentProgress[0].stateOperators
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(1, int(asked))] * 2
+
+
+def test_sessions_skip_rows_without_user_or_time_and_count_copies_once_across_runs(spark, tmp_path):
+    input_dir, output_dir = write_tables(tmp_path / "in"), str(tmp_path / "out")
+    assert etl.run_sessions(spark, input_dir, output_dir).isEmpty()
+    visit = [event(1, hour(1) - TICK), event(2, hour(1), event_type=None)]
+    add_file(input_dir, "app_events", [*visit, *visit, event(3, hour(1), user=None), (*event(4, None)[:-1], hour(1))])
+    assert etl.run_sessions(spark, input_dir, output_dir).isEmpty()
+    add_file(input_dir, "app_events", [*visit, event(5, hour(1) + TICK), event(6, hour(3))])
+    assert rows_of(etl.run_sessions(spark, input_dir, output_dir)) == [(1, hour(1) - TICK, hour(1) + TICK, 3)]
+
+
 def test_a_late_event_rewrites_only_its_own_day(spark, tmp_path):
     input_dir = write_tables(tmp_path / "in", app_events=[event(1, hour(0)), event(2, hour(24))])
     reports.run_daily_kpis(spark, input_dir, str(tmp_path / "out"))
