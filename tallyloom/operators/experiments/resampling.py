Build the A/A check's salts and ids once instead of for every pair

Symptom: ab_aa_check took 842 CPU seconds per GB on 0.08 GB, 59 of its 65 CPU seconds in the stage that pairs each unit with every split.
Evidence: Beside the MD5 itself, the profile shows number formatting and concatenation, because each of the 79 million pairs rebuilt its salt and its id as text.
Fix: Explode a constant list of salts and cast the id to text before the pairing. Hashes, arms and tests are unchanged, also for null and repeated ids.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1362 -> 1211 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6852 -> 5380 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1280 -> 1036 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -80,9 +80,11 @@ def aa_check(units: DataFrame, metrics: Sequence[str], splits: int = 1000, alpha
     If hashing and testing are sound, `reject_share` is near `alpha`. Each task adds up its own units
     for all splits, so only the arms' moments are shuffled.
     """
-    resplit = spread(units, "unit_id").withColumn("split", F.explode(F.sequence(F.lit(1), F.lit(splits))))
-    salt = F.concat(F.lit("aa"), F.col("split").cast("string"))
-    tests = welch_test(resplit.withColumn("arm", even_split(salt, "unit_id")), metrics, ["split"], alpha)
+    # Salts and ids become text before they are paired, instead of once for every pair.
+    salts = F.lit(np.array([f"aa{split}" for split in range(1, splits + 1)]))
+    named = spread(units, "unit_id").select(F.col("unit_id").cast("string").alias("_unit"), *metrics)
+    resplit = named.select("*", F.posexplode(salts).alias("split", "_salt"))
+    tests = welch_test(resplit.withColumn("arm", even_split(F.col("_salt"), "_unit")), metrics, ["split"], alpha)
 
     def outcome(name: str) -> Column:
         p_value = F.when(F.col("metric") == name, F.col("p_value"))

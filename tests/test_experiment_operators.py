@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions import distributions
 from tallyloom.operators.experiments import assignment, planning, progress, regression, sensitivity, significance
+from tallyloom.operators.experiments.resampling import aa_check
 from tallyloom.operators.experiments.units import observed_period
 from tallyloom.sources.schemas import TABLES
-from tests.support import assert_same_rows, frame, hour, rows_of
+from tests.support import assert_same_rows, frame, hour, md5_bucket, rows_of
 
 UNITS = "experiment string, arm string, clicks bigint, views bigint, pre_clicks bigint"
 
@@ -145,3 +146,17 @@ def test_daily_looks_find_a_real_effect_and_few_false_ones(spark):
 def test_sample_size_for_variance_four_and_effect_one(spark):
     history = frame(spark, "y double", [(8,), (10,), (12,)])
     assert_values(planning.sample_size(history, "y", [10]), variance=4.0, effect=1.0, units_per_arm=63)
+
+
+@pytest.mark.parametrize("ids", [[], [1], [None, None, 3, 3, 0, -(2**63), 2**63 - 1, *range(4, 12)]])
+def test_the_aa_check_keeps_repeated_ids_and_puts_null_ids_in_the_second_arm(spark, ids):
+    rows = [(unit, None if unit == 5 else index**2 % 7) for index, unit in enumerate(ids)]
+    resplit = [
+        (split, "a" if unit is not None and md5_bucket(f"aa{split}", unit) < 5000 else "b", clicks)
+        for split in range(1, 41)
+        for unit, clicks in rows
+    ]
+    tests = significance.welch_test(frame(spark, "split int, arm string, y bigint", resplit), ["y"], ["split"])
+    rejects = [p_value < 0.5 for (p_value,) in rows_of(tests.select("p_value").dropna())]
+    expected = ("y", len(ids), len(rejects), sum(rejects), sum(rejects) / len(rejects) if rejects else None)
+    assert_same_rows(aa_check(frame(spark, "unit_id bigint, y bigint", rows), ["y"], 40, 0.5), [expected])

@@ -161,6 +161,12 @@ def test_no_plan_pairs_all_rows_or_reads_properties_it_does_not_need(spark, samp
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ReadSchema:.*props", plan)
 
 
+def test_the_aa_check_turns_no_number_into_text_once_units_are_paired_with_splits(spark, sample_dir, plan_of):
+    plan = plan_of(experiments.aa_check(spark, sample_dir, splits=3))
+    (hashing,) = (line for line in plan.splitlines() if "md5(" in line)
+    assert not re.search(r"cast\(\w+#\d+L? as string\)", hashing)
+
+
 def test_top_rows_are_limited_before_their_shuffle(spark, sample_dir, plan_of):
     assert steps(plan_of(reports.top_posts(spark, sample_dir)), "WindowGroupLimit") == 2
 
