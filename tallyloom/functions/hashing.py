Cut a hash bucket's digits from the digest as bytes

Symptom: ab_aa_check still took 772 CPU seconds per GB on 0.08 GB, 53 of its 59 CPU seconds in the stage that hashes every unit and split.
Evidence: The text substring was 6% of the profile's samples, because it counts the characters of every digest before taking the first eight.
Fix: Take the eight hex digits from the digest's bytes. Buckets are unchanged, here and wherever else users are assigned by hash.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1362 -> 1211 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6852 -> 5380 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1280 -> 1036 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,4 +14,6 @@ def hash_bucket(salt: Column, unit: ColumnOrName, buckets: int = BUCKETS) -> Col
     Any client can compute the same number, and it depends on no other row.
     """
     digest = F.md5(F.concat(salt, F.lit(":"), as_column(unit).cast("string")))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+    # Hex digits are single bytes, and cutting bytes spares Spark a count of the digest's characters.
+    digits = F.substring(digest.cast("binary"), 1, 8).cast("string")
+    return (F.conv(digits, 16, 10).cast("bigint") % buckets).cast("int")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.functions import distributions
+from tallyloom.functions.hashing import hash_bucket
 from tallyloom.operators.experiments import assignment, planning, progress, regression, sensitivity, significance
 from tallyloom.operators.experiments.resampling import aa_check
 from tallyloom.operators.experiments.units import observed_period
@@ -160,3 +161,12 @@ def test_the_aa_check_keeps_repeated_ids_and_puts_null_ids_in_the_second_arm(spa
     rejects = [p_value < 0.5 for (p_value,) in rows_of(tests.select("p_value").dropna())]
     expected = ("y", len(ids), len(rejects), sum(rejects), sum(rejects) / len(rejects) if rejects else None)
     assert_same_rows(aa_check(frame(spark, "unit_id bigint, y bigint", rows), ["y"], 40, 0.5), [expected])
+
+
+def test_buckets_are_cut_from_the_digest_as_bytes_and_match_those_of_a_client(spark, capsys):
+    pairs = [(salt, unit) for salt in ("aa1", "", "größe", None) for unit in (0, -1, 2**63 - 1, None)]
+    hashed = frame(spark, "salt string, unit bigint", pairs).repartition(1)
+    hashed = hashed.withColumn("bucket", hash_bucket(F.col("salt"), "unit"))
+    assert_same_rows(hashed, [(*pair, None if None in pair else md5_bucket(*pair)) for pair in pairs])
+    hashed.explain()
+    assert "substring(cast(md5(" in capsys.readouterr().out
