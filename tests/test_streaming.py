@@ -206,6 +206,21 @@ def test_sessions_skip_rows_without_user_or_time_and_count_copies_once_across_ru
     assert rows_of(etl.run_sessions(spark, input_dir, output_dir)) == [(1, hour(1) - TICK, hour(1) + TICK, 3)]
 
 
+def test_state_stores_reserve_no_disk_ahead_of_use(spark, tmp_path):
+    session = stream_table(spark.newSession(), write_tables(tmp_path), "app_events").sparkSession
+    assert session.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true") == "false"
+
+
+def test_alerts_count_rows_without_user_or_type_skip_those_without_time_and_drop_copies(spark, tmp_path):
+    events = [event(1, hour(0), user=None), event(2, hour(0), event_type=None), (*event(3, None)[:-1], hour(0))]
+    input_dir, output_dir = write_tables(tmp_path / "in", app_events=events * 2), str(tmp_path / "out")
+    assert alerts.run_alerts(spark, input_dir, output_dir).isEmpty()
+    add_file(input_dir, "app_events", [*events, event(4, hour(1) - TICK, event_type=" VIEW"), event(5, hour(2))])
+    assert alerts.run_alerts(spark, input_dir, output_dir).isEmpty()
+    scores = spark.read.parquet(f"{output_dir}/hourly_scores").select("segment", "bucket", "value")
+    assert rows_of(scores) == [("other", hour(0), 1.0), ("view", hour(0), 2.0)]
+
+
 def test_a_late_event_rewrites_only_its_own_day(spark, tmp_path):
     input_dir = write_tables(tmp_path / "in", app_events=[event(1, hour(0)), event(2, hour(24))])
     reports.run_daily_kpis(spark, input_dir, str(tmp_path / "out"))
