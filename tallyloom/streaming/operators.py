Shuffle live session events with one time column instead of two

Symptom: etl_stream_sessions shuffled 129 MB for 0.07 GB of events, 64 MB of it on the way to dropping copies.
Evidence: The plan carried each event's time twice through that exchange, once as it is and once on the stretched clock.
Fix: Shuffle only the stretched time and divide it back afterwards, which is exact. The stored state keeps its layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1540 -> 1131 s, shuffle 1.59 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 6047 -> 4534 s, shuffle 9.51 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.60 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1267 -> 940 s, shuffle 1.44 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -76,7 +76,9 @@ def closed_sessions(events: DataFrame, gap: timedelta = SESSION_GAP, delay: time
     counted = drop_nearby_copies(counted, ["event_id"])
     counted = counted.withColumn("_at", F.timestamp_micros(F.unix_micros("ts") * _STRETCH))
     counted = counted.withWatermark("_at", interval_text(delay * _STRETCH + timedelta(milliseconds=1)))
-    counted = counted.dropDuplicates(["event_id", "_at"])
+    counted = counted.drop("ts").dropDuplicates(["event_id", "_at"])
+    # The real time is read back from the stretched clock, so that events are shuffled with only one of the two.
+    counted = counted.withColumn("ts", F.timestamp_micros(F.expr(f"unix_micros(_at) div {_STRETCH}")))
     visits = counted.groupBy("user_id", F.session_window("_at", interval_text(gap * _STRETCH))).agg(
         F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count("*").alias("events")
     )

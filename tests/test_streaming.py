@@ -1,5 +1,6 @@
 """Live jobs: their result must depend neither on batch sizes nor on restarts."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -184,15 +185,27 @@ def test_a_session_with_default_settings_keeps_stream_state_on_disk(spark, tmp_p
     assert list(tmp_path.glob("_checkpoints/metrics/state/**/*.changelog"))
 
 
+def drained_sessions(spark, folder):
+    """The finished query that has cut a stream of one event into visits."""
+    input_dir = write_tables(folder / "in", app_events=[event(1, hour(0))])
+    writer = closed_sessions(stream_table(spark, input_dir, "app_events")).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(folder / "out"))
+    query.awaitTermination()
+    return query
+
+
+def test_session_events_are_shuffled_with_a_single_time(spark, tmp_path, capsys):
+    drained_sessions(spark, tmp_path).explain()
+    shuffled = re.search(r"hashpartitioning\(event_id.*?Project \[(.*?)\]", capsys.readouterr().out, re.DOTALL)[1]
+    assert re.findall(r"(\w+)#\d+L?(?:,|$)", shuffled) == ["event_id", "user_id", "_at"]
+
+
 @pytest.mark.parametrize("asked", [False, True])
 def test_state_rows_are_counted_only_if_the_session_asks_for_it(spark, tmp_path, asked):
-    session, input_dir = spark.newSession(), write_tables(tmp_path / "in", app_events=[event(1, hour(0))])
+    session = spark.newSession()
     if asked:
         session.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
-    writer = closed_sessions(stream_table(session, input_dir, "app_events")).writeStream.format("noop")
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "out"))
-    query.awaitTermination()
-    states = query.recentProgress[0].stateOperators
+    states = drained_sessions(session, tmp_path).recentProgress[0].stateOperators
     assert [(state.numRowsUpdated, state.numRowsTotal) for state in states] == [(1, int(asked))] * 2
 
 
